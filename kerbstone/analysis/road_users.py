@@ -1,7 +1,4 @@
-"""Who is involved in crashes, in what, and with which outcome.
-
-Child rows are counted per report before any join, so that a huge report joins as a few rows.
-"""
+"""Who is involved in crashes, in what, and with which outcome."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +7,7 @@ from kerbstone.functions.bands import age_band
 from kerbstone.functions.measures import conditional_counts, rate_pct, row_count, safe_ratio, sums
 from kerbstone.functions.numbers import lenient_int
 from kerbstone.functions.text import folded
+from kerbstone.operators.joins import join_counts, salted_join
 from kerbstone.operators.rows import require_not_null, union_all
 from kerbstone.schema import FATAL
 
@@ -53,16 +51,16 @@ def vehicle_age_at_crash(units: DataFrame, crash: DataFrame) -> DataFrame:
 
     The median is exact. It comes from a count per age, which stays small for any number of units.
     """
-    vehicles = (
-        require_not_null(units, "unit_type")
-        .groupBy("report_id", "unit_type", "vehicle_year")
-        .agg(row_count("unit_rows"))
+    vehicles = require_not_null(units, "unit_type").selectExpr(
+        "report_id", "unit_type", "vehicle_year", "1 AS unit_rows"
+    )
+    years = require_not_null(crash, "crash_year").selectExpr(
+        "report_id", "crash_year", "1 AS crash_rows"
     )
-    years = require_not_null(crash, "crash_year").groupBy("report_id", "crash_year").count()
     return (
-        vehicles.join(years, "report_id")
+        join_counts(vehicles, years, ["report_id"], ["unit_rows", "crash_rows"])
         .groupBy("crash_year", "unit_type", F.expr("bigint(crash_year) - vehicle_year AS age"))
-        .agg(F.expr("sum(unit_rows * count) AS n"))
+        .agg(F.expr("sum(unit_rows * crash_rows) AS n"))
         .groupBy("crash_year", "unit_type")
         .agg(
             F.expr("sum(n) AS units"),
@@ -120,18 +118,15 @@ def responsible_driver_rates(units: DataFrame, crash: DataFrame) -> DataFrame:
         .groupBy("report_id")
         .agg(F.min("culprit").alias("culprit"))
     )
-    parties = (
-        units.where("unit_number IN (1, 2) AND driver_age IS NOT NULL")
-        .withColumn("age_group", age_band(F.col("driver_age")))
-        .groupBy("report_id", "unit_number", "age_group", "driver_sex")
-        .agg(row_count("n"))
+    parties = units.where("unit_number IN (1, 2) AND driver_age IS NOT NULL").select(
+        "report_id", "unit_number", age_band(F.col("driver_age")).alias("age_group"), "driver_sex"
     )
     return (
-        parties.join(culprits, "report_id")
+        salted_join(parties, culprits, ["report_id"], right_is_unique=True)
         .groupBy("age_group", "driver_sex")
         .agg(
-            F.expr("sum(if(unit_number = culprit, n, 0)) AS responsible"),
-            F.expr("sum(if(unit_number = culprit, 0, n)) AS not_responsible"),
+            F.expr("count_if(unit_number = culprit) AS responsible"),
+            F.expr("count_if(unit_number != culprit) AS not_responsible"),
         )
         .withColumn("responsibility_ratio", safe_ratio("responsible", "not_responsible"))
     )

@@ -20,6 +20,8 @@ MAP_EXTENT = (1, 100_000_000)
 
 # A cell's number is cell_x times this, plus cell_y, so numbers sort by x and then y.
 _COLUMN_HEIGHT = 2**32
+# Search cells are this many times the search distance, so a search touches three on average.
+_CELL_SIZE = 4
 
 
 def on_the_map(crash: DataFrame) -> DataFrame:
@@ -123,17 +125,17 @@ def secondary_crashes(crash: DataFrame, metres: int = 500, seconds: int = 3_600)
 
 def _nearby_pairs(points: DataFrame, metres: int, seconds: int) -> DataFrame:
     """Each point with every `earlier` one in reach, by an equi-join on cells of space and time."""
-    side = 2 * metres
+    side, span = _CELL_SIZE * metres, _CELL_SIZE * seconds
     earlier = points.selectExpr(
         f"floor(x / {side}) AS cell_x",
         f"floor(y / {side}) AS cell_y",
-        f"floor(t / {seconds}) AS cell_t",
+        f"floor(t / {span}) AS cell_t",
         "struct(t, x, y, first_id, scattered_id, reports) AS earlier",
     )
     reach = {
         "cell_x": f"floor((x - {metres}) / {side}), floor((x + {metres}) / {side})",
         "cell_y": f"floor((y - {metres}) / {side}), floor((y + {metres}) / {side})",
-        "cell_t": f"floor(t / {seconds}) - 1, floor(t / {seconds})",
+        "cell_t": f"floor((t - {seconds}) / {span}), floor(t / {span})",
     }
     for name, ends in reach.items():
         points = points.withColumn(name, F.expr(f"explode(sequence({ends}))"))
@@ -174,9 +176,14 @@ def _assign(points: DataFrame, centres: Sequence[tuple[float, float]]) -> list[R
     """Summarise the points nearest to each centre. A centre without points is its own mean."""
     if not centres:
         return []
-    squares = ", ".join(f"pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2)" for x, y in centres)
+    # As a subquery and not literals, the centres leave the generated code the same every time.
+    flat = [coordinate for centre in centres for coordinate in centre]
+    positions = local_frame(points.sparkSession, [(flat,)], "at array<double>").scalar()
+    offsets = [(f"(x - at[{i}])", f"(y - at[{i + 1}])") for i in range(0, len(flat), 2)]
+    squares = ", ".join(f"{dx} * {dx} + {dy} * {dy}" for dx, dy in offsets)
     summaries = (
-        points.selectExpr("x", "y", f"array({squares}) AS squares")
+        points.withColumn("at", positions)
+        .selectExpr("x", "y", f"array({squares}) AS squares")
         .groupBy(F.expr("array_position(squares, array_min(squares)) AS centre"))
         .agg(
             F.expr("avg(x) AS x"),

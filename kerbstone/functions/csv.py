@@ -5,6 +5,8 @@ Releases differ in layout and their broken lines must be reported, so lines are
 split with these expressions.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,17 +35,46 @@ MISSING_VALUE_TOKENS = (
     "null",
 )
 
-# Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+")++|(?!")[^,]*+'
+_MISSING_FIELDS = (*MISSING_VALUE_TOKENS, *(f'"{token}"' for token in MISSING_VALUE_TOKENS))
+
+# Possessive quantifiers keep matching linear, and off the stack, however long a line is.
+_QUOTED = r'(?:"[^"]*+")++'
+_FIELD = rf'{_QUOTED}|(?!")[^,]*+'
 _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_MISSING = f"(?:{'|'.join(map(re.escape, _MISSING_FIELDS))})"
+_BLANK = rf"\A(?:{_MISSING},)*+{_MISSING}\z"
+
+
+def is_well_quoted(line: Column) -> Column:
+    """Whether every field that starts with a quote also ends with its closing quote."""
+    return ~line.contains('"') | line.rlike(_WELL_QUOTED)
+
+
+def _before_comma(text: Column, count: Column) -> Column:
+    return F.call_function("substring_index", text, F.lit(","), count)
+
+
+def is_malformed(line: Column, width: Column) -> Column:
+    """Whether a line is badly quoted or has more than `width` fields. It is not split for this."""
 
+    def has_too_many_commas(text: Column) -> Column:
+        return _before_comma(text, width) != text
 
-def split_fields(line: Column) -> Column:
-    """A line's fields, still quoted. Null if a quote is unclosed or followed by more text."""
+    outside_quotes = F.regexp_replace(line, rf'"(?<![^,]")[^"]*+"(?:{_QUOTED})?+', "")
+    too_long = has_too_many_commas(line) & has_too_many_commas(outside_quotes)
+    return (width == 0) | ~is_well_quoted(line) | too_long
+
+
+def is_blank(line: Column) -> Column:
+    """Whether every field of a line is a missing-value token."""
+    return line.rlike(_BLANK)
+
+
+def split_fields(line: Column, at_least: Column | None = None) -> Column:
+    """A well-quoted line's fields, still quoted. Those after the first `at_least` may be left out."""
+    head = line if at_least is None else _before_comma(line, at_least)
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED), quoted_fields
-    )
+    return F.when(head.contains('"'), quoted_fields).otherwise(F.split(head, ","))
 
 
 def unquote(field: Column) -> Column:
@@ -52,21 +83,16 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def is_missing(field: Column) -> Column:
-    """Whether a field, quoted or not, is a missing-value token."""
-    return field.isin(*MISSING_VALUE_TOKENS, *(f'"{token}"' for token in MISSING_VALUE_TOKENS))
-
-
 def cell_value(field: Column) -> Column:
     """A field's unquoted text, or null if it is missing."""
-    return F.when(~is_missing(field), unquote(field))
+    return F.when(~field.isin(*_MISSING_FIELDS), unquote(field))
 
 
 def header_titles(header_line: Column) -> Column:
     """A header's unquoted titles. A null, empty or badly quoted header has none."""
     header = F.regexp_replace(header_line, "\\A\ufeff", "")
-    titles = F.when(header != "", F.transform(split_fields(header), unquote))
-    return F.coalesce(titles, F.array())
+    titles = F.transform(split_fields(header), unquote)
+    return F.when((header != "") & is_well_quoted(header), titles).otherwise(F.array())
 
 
 def column_name(title: Column) -> Column:

@@ -12,6 +12,7 @@ No pairs are ever listed.
 """
 
 import logging
+from functools import partial
 from itertools import combinations
 from typing import NamedTuple
 
@@ -23,8 +24,7 @@ from kerbstone.functions.measures import row_count
 from kerbstone.functions.text import release_tag, report_stem
 from kerbstone.functions.times import clock_time, minute_of_day
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.rows import dedup_first
-from kerbstone.session import materialize
+from kerbstone.session import materialize, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -67,15 +67,18 @@ def match_renumbered_crashes(
 
     `agrees_on` and `confidence` describe the best rule that ties the report's stem to another.
     """
-    reports = materialize(_describe_reports(crash, units))
-    shared_facts = reports.groupBy("facts").count().where("count > 1")
-    comparable = materialize(lookup(reports, shared_facts, ["facts"], "left_semi"))
-
+    reports = materialize(_describe_reports(crash))
+    comparable = materialize(_comparable_reports(reports, units))
     confidence = _learn_confidence(reports, comparable)
     rules = {rule: trust for rule, trust in confidence.items() if trust >= min_confidence}
-    recall = _recall(reports, rules)
+    matches, recall = run_concurrently(
+        crash.sparkSession, [partial(step, reports, comparable, rules) for step in (_match, _recall)]
+    )
     log.info("Trusted rules: %s; recall on unchanged stems: %s", rules, recall)
+    return Linkage(matches, rules, recall)
 
+
+def _match(reports: DataFrame, comparable: DataFrame, rules: dict[Rule, float]) -> DataFrame:
     links = materialize(_link(comparable, rules))
     evidence = (
         links.selectExpr("explode(array(stem, hub)) AS stem", "confidence", "agrees_on")
@@ -85,14 +88,13 @@ def match_renumbered_crashes(
     matched = lookup(reports.select("report_id", "stem"), evidence, ["stem"], "inner")
     matched = materialize(matched)
     clusters = cluster_reports(matched, links.select("stem", "hub"))
-    matches = clusters.join(matched, "report_id").selectExpr(
+    return clusters.join(matched, "report_id").selectExpr(
         "report_id",
         "cluster_id AS crash_id",
         "cluster_size AS reports",
         "best.agrees_on",
         "best.confidence",
     )
-    return Linkage(matches, rules, recall)
 
 
 def _digest(columns: tuple[str, ...]) -> str:
@@ -101,30 +103,29 @@ def _digest(columns: tuple[str, ...]) -> str:
     return f"if({' AND '.join(f'{name} IS NULL' for name in columns)}, NULL, xxhash64({parts}))"
 
 
-def _describe_reports(crash: DataFrame, units: DataFrame) -> DataFrame:
-    """One narrow row per dated report, with a hash for its date, its facts and each facet."""
+def _describe_reports(crash: DataFrame) -> DataFrame:
+    """One narrow row per dated report, with a hash for its date, its facts and each crash facet."""
     # Old releases have the weekday in place of the day, but their timestamps still give it.
     day = F.coalesce("crash_day", F.dayofmonth(clock_time(F.col("crash_date_time"))))
-    described = (
+    digests = {"date": _DATE, "facts": _BASIC_FACTS, **_CRASH_FACETS}
+    report_id = F.col("report_id")
+    return (
         crash.withColumns({"day_of_month": day, "minute": minute_of_day(F.col("crash_time"))})
-        .selectExpr(
-            "report_id",
-            f"{_digest(_DATE)} AS date",
-            f"{_digest(_BASIC_FACTS)} AS facts",
-            *(f"{_digest(columns)} AS {facet}" for facet, columns in _CRASH_FACETS.items()),
-        )
+        .groupBy("report_id")
+        .agg(*(F.expr(f"min({_digest(columns)}) AS {name}") for name, columns in digests.items()))
+        .where("date IS NOT NULL")
+        .withColumns({"stem": report_stem(report_id), "tag": release_tag(report_id)})
     )
+
+
+def _comparable_reports(reports: DataFrame, units: DataFrame) -> DataFrame:
+    """The reports whose facts also occur in another release, with a hash for their units."""
+    recurring = reports.groupBy("facts").agg(F.expr("min(xxhash64(tag)) != max(xxhash64(tag)) AS recurs"))
+    comparable = lookup(reports, recurring.where("recurs"), ["facts"], "left_semi")
     unit = "xxhash64(unit_type, vehicle_year, driver_sex, driver_age)"
     # The extremes identify a small set of units, whatever their order and repeats.
     fleets = units.groupBy("report_id").agg(F.expr(f"xxhash64(min({unit}), max({unit})) AS units"))
-    report_id = F.col("report_id")
-    return (
-        dedup_first(described, ["report_id"], ["facts", *_CRASH_FACETS])
-        .drop("copies")
-        .join(fleets, "report_id", "left")
-        .withColumns({"stem": report_stem(report_id), "tag": release_tag(report_id)})
-        .where("date IS NOT NULL")
-    )
+    return comparable.join(fleets, "report_id", "left")
 
 
 def _match_keys(reports: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -158,9 +159,13 @@ def _count_pairs(keyed: DataFrame) -> dict[int, tuple[float, float]]:
 
 def _learn_confidence(reports: DataFrame, comparable: DataFrame) -> dict[Rule, float]:
     """Of the pairs across releases that agree on exactly a rule's facets, the share not by chance."""
-    same_day = _count_pairs(reports.selectExpr("0 AS rule", "date AS key", "tag"))
-    day_within, day_across = same_day.get(0, (0, 0))
+    coarse = _count_pairs(reports.selectExpr("posexplode(array(date, facts)) AS (rule, key)", "tag"))
     at_least = _count_pairs(_match_keys(comparable, RULES))
+    if not at_least:
+        return {}
+    (day_within, day_across), (facts_within, _) = coarse[0], coarse[1]
+    comparable_by_chance = day_across * (facts_within + 0.5) / (day_within + 1)
+    comparable_within, _ = at_least[RULES.index(())]
 
     confidence = {}
     for rule in RULES:
@@ -172,7 +177,7 @@ def _learn_confidence(reports: DataFrame, comparable: DataFrame) -> dict[Rule, f
         ]
         within, across = (sum(sign * pairs[side] for sign, pairs in signed) for side in (0, 1))
         if across > 0:
-            by_chance = day_across * (within + 0.5) / (day_within + 1)
+            by_chance = comparable_by_chance * (within + 0.5) / (comparable_within + 1)
             confidence[rule] = max(1 - by_chance / across, 0.0)
     return confidence
 
@@ -209,9 +214,9 @@ def _link(comparable: DataFrame, rules: dict[Rule, float]) -> DataFrame:
     )
 
 
-def _recall(reports: DataFrame, rules: dict[Rule, float]) -> float | None:
+def _recall(reports: DataFrame, comparable: DataFrame, rules: dict[Rule, float]) -> float | None:
     republished = reports.groupBy("stem").agg(row_count("releases")).where("releases > 1")
-    known = lookup(reports, republished, ["stem"], "left_semi")
+    known = lookup(comparable, republished, ["stem"], "left_semi")
     repeated_keys = _match_keys(known, list(rules)).groupBy("stem", "rule", "key").count()
     found = repeated_keys.where("count > 1").selectExpr("stem", "true AS found").distinct()
     return republished.join(found, "stem", "left").selectExpr("avg(if(found, 1, 0))").first()[0]

@@ -1,11 +1,12 @@
 """The five marts.
 
 The casualty and vehicle marts count pairs of a child row and a crash row with the same report id.
-They never form those pairs: both sides are tallied per report first and the tallies multiplied,
-so a report that holds millions of rows joins as a handful.
+Both sides are written as counts that get multiplied, so a report that holds millions of rows on
+each side can be joined as a handful.
 """
 
 from collections.abc import Callable, Collection, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.bands import VEHICLE_AGE_YEAR, age_band, vehicle_age_band
 from kerbstone.functions.measures import conditional_counts, rate_pct, row_count, sums
+from kerbstone.operators.joins import join_counts
 from kerbstone.operators.rows import require_not_null
 from kerbstone.schema import FATAL, MINOR_INJURY, PROPERTY_DAMAGE, SERIOUS_INJURY
+from kerbstone.session import run_concurrently
 
 LOCATION = ("suburb", "lga_name", "postcode")
 CONDITIONS = (
@@ -26,14 +29,26 @@ CONDITIONS = (
 )
 CRASH_CLASS = ("crash_year", "csef_severity")
 CASUALTY_PROFILE = ("age_group", "sex", "casualty_type", "injury_extent")
-CASUALTY_COUNTS = (
-    "total_casualties",
-    "hospitalised_count",
-    "no_seatbelt_count",
-    "thrown_out_count",
-)
+
+# What one row adds to each count.
+CRASH_COUNTS = {"crash_rows": "1", "dui_crashes": "dui_involved", "drug_crashes": "drugs_involved"}
+CASUALTY_COUNTS = {
+    "total_casualties": "1",
+    "hospitalised_count": "hospitalised",
+    "no_seatbelt_count": "0",
+    "thrown_out_count": "thrown_out",
+}
+_UNBELTED = "coalesce(upper(seat_belt) IN ('NOT WORN', 'UNKNOWN'), false)"
+_UNIT_COUNTS = {
+    "units": "1",
+    "casualties": "casualties_in_unit",
+    "rollovers": "rolled_over",
+    "fires": "caught_fire",
+    "towing": "is_towing",
+}
 
 _PEOPLE = ("total_fatalities", "total_serious_injuries", "total_minor_injuries", "total_casualties")
+SEVERITY_TRENDS_INPUTS = ("report_id", *CRASH_CLASS, "dui_involved", "drugs_involved", *_PEOPLE)
 _SEVERITY_COUNTS = {
     "fatal_crashes": FATAL,
     "serious_injury_crashes": SERIOUS_INJURY,
@@ -61,6 +76,10 @@ def _substance_counts() -> list[Column]:
     return conditional_counts(dui_crashes="dui_involved", drug_crashes="drugs_involved")
 
 
+def _as_counts(counts: Mapping[str, str]) -> list[str]:
+    return [f"int({amount}) AS {name}" for name, amount in counts.items()]
+
+
 def with_location(crash: DataFrame) -> DataFrame:
     """The crashes that can be placed in a suburb and a council."""
     return require_not_null(crash, "suburb", "lga_name")
@@ -123,37 +142,27 @@ def mart_conditions_analysis(crash: DataFrame) -> DataFrame:
     )
 
 
-def crash_tallies(crash: DataFrame) -> DataFrame:
-    """How many crash rows each report has per year and severity, and how many with substances."""
-    return crash.groupBy("report_id", *CRASH_CLASS).agg(
-        row_count("crash_rows"), *_substance_counts()
-    )
+def crash_counts(crash: DataFrame) -> DataFrame:
+    """Each crash row as counts, with its report, year and severity."""
+    return crash.selectExpr("report_id", *CRASH_CLASS, *_as_counts(CRASH_COUNTS))
 
 
-def casualty_tallies(casualty: DataFrame, count_unbelted: bool = False) -> DataFrame:
-    """The casualty mart's counts per report and kind of casualty."""
-    unbelted = F.upper("seat_belt").isin("NOT WORN", "UNKNOWN") if count_unbelted else F.lit(False)
+def casualty_counts(casualty: DataFrame, count_unbelted: bool = False) -> DataFrame:
+    """Each casualty of the mart as counts, with its report and profile."""
+    counts = CASUALTY_COUNTS | ({"no_seatbelt_count": _UNBELTED} if count_unbelted else {})
     return (
         require_not_null(casualty, "sex", "casualty_type")
         .withColumn("age_group", age_band(F.col("age")))
-        .groupBy("report_id", *CASUALTY_PROFILE)
-        .agg(
-            row_count("total_casualties"),
-            *conditional_counts(
-                hospitalised_count="hospitalised",
-                no_seatbelt_count=unbelted,
-                thrown_out_count="thrown_out",
-            ),
-        )
+        .selectExpr("report_id", *CASUALTY_PROFILE, *_as_counts(counts))
     )
 
 
-def sum_casualty_tallies(tallies: DataFrame) -> DataFrame:
-    """Add up tallies that have a crash year and severity into mart rows, each `weight` times."""
+def sum_casualty_counts(counts: DataFrame) -> DataFrame:
+    """Add up counts that have a crash year and severity into mart rows, each `weight` times."""
     key = ("crash_year", *CASUALTY_PROFILE, "csef_severity")
     weighted = [F.expr(f"sum({name} * weight) AS {name}") for name in CASUALTY_COUNTS]
     return (
-        tallies.groupBy(*key)
+        counts.groupBy(*key)
         .agg(*weighted)
         .select(
             *key,
@@ -174,10 +183,9 @@ def mart_casualty_demographics(
     Casualties without a crash stay, under a null year. In the published mart `no_seatbelt_count`
     is always 0; `count_unbelted` fills it with the belts that were not worn or not known.
     """
-    paired = casualty_tallies(casualty, count_unbelted).join(
-        crash_tallies(crash), "report_id", "left"
-    )
-    return sum_casualty_tallies(paired.withColumn("weight", F.expr("coalesce(crash_rows, 1)")))
+    people, counts = casualty_counts(casualty, count_unbelted), [*CASUALTY_COUNTS, *CRASH_COUNTS]
+    paired = join_counts(people, crash_counts(crash), ["report_id"], counts, "left")
+    return sum_casualty_counts(paired.withColumn("weight", F.expr("coalesce(crash_rows, 1)")))
 
 
 def mart_vehicle_analysis(
@@ -187,23 +195,19 @@ def mart_vehicle_analysis(
 
     Units without a crash drop out. Substance flags belong to the crash, so all its units count.
     """
-    unit_tallies = (
+    vehicles = (
         require_not_null(units, "unit_type")
         .withColumn("vehicle_age_group", vehicle_age_band(F.col("vehicle_year"), as_of))
-        .groupBy("report_id", "unit_type", "vehicle_age_group")
-        .agg(
-            row_count("units"),
-            *sums("casualties_in_unit"),
-            *conditional_counts(rollovers="rolled_over", fires="caught_fire", towing="is_towing"),
-        )
+        .selectExpr("report_id", "unit_type", "vehicle_age_group", *_as_counts(_UNIT_COUNTS))
     )
+    crashes = crash_counts(require_not_null(crash, "crash_year"))
     key = ("crash_year", "unit_type", "vehicle_age_group", "csef_severity")
     return (
-        unit_tallies.join(crash_tallies(require_not_null(crash, "crash_year")), "report_id")
+        join_counts(vehicles, crashes, ["report_id"], [*_UNIT_COUNTS, *CRASH_COUNTS])
         .groupBy(*key)
         .agg(
             F.expr("sum(units * crash_rows) AS total_units_involved"),
-            F.expr("sum(casualties_in_unit * crash_rows) AS total_casualties"),
+            F.expr("sum(casualties * crash_rows) AS total_casualties"),
             F.expr("sum(rollovers * crash_rows) AS rollover_count"),
             F.expr("sum(fires * crash_rows) AS fire_count"),
             F.expr("sum(units * dui_crashes) AS dui_involved_units"),
@@ -274,9 +278,9 @@ def build_marts(
     staged: Mapping[str, DataFrame], names: Collection[str] = tuple(MARTS)
 ) -> dict[str, DataFrame]:
     """The named marts, from the staged tables by name."""
-    return {
-        name: MARTS[name].build(*(staged[table] for table in MARTS[name].inputs)) for name in names
-    }
+    builders = [partial(MARTS[name].build, *map(staged.get, MARTS[name].inputs)) for name in names]
+    built = run_concurrently(staged["stg_crash"].sparkSession, builders)
+    return dict(zip(names, built, strict=True))
 
 
 def order_mart(name: str, mart: DataFrame) -> DataFrame:

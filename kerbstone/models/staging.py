@@ -1,6 +1,6 @@
 """Staging: the raw tables under standard names and types, as views that store nothing."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 from typing import NamedTuple
 
@@ -121,6 +121,16 @@ def publish_views(tables: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
+def raw_columns(table_type: TableType, staged_names: Iterable[str]) -> list[str]:
+    """The raw columns that some staged ones are read from."""
+    return list(dict.fromkeys(FIELDS[table_type][name].source for name in staged_names))
+
+
+def stage_only(raw: DataFrame, table_type: TableType, names: Iterable[str]) -> DataFrame:
+    """Stage some columns, from a table that need have no more than their raw columns."""
+    return require_not_null(raw, "report_id").select([staged_column(table_type, n) for n in names])
+
+
 def missing_columns(raw: DataFrame, table_type: TableType) -> list[str]:
     """The standard columns that a raw table lacks."""
     present = set(raw.columns)

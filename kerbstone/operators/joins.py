@@ -1,19 +1,21 @@
 """Joins that do not pile a hot key onto one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbstone.functions.measures import sums_or_zero
-from kerbstone.operators.rows import union_all
+from kerbstone.operators.rows import require_not_null, tally, union_all
 from kerbstone.session import local_frame
 
 # The sample only decides how work is divided; every row takes part in the join.
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS_PER_SLICE = 20
 _SLICES_PER_PARTITION = 4
+_MAX_PAIRS_PER_ROW = 2
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -31,29 +33,37 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    right_is_unique: bool = False,
 ) -> DataFrame:
     """An inner or left equi-join for keys that may be hot on either side, or on both.
 
-    Each side of a hot key is cut into slices, and every left slice meets every right slice in a
-    task of its own. Rows of other keys are not copied. Nothing is salted when the right side is
-    small enough for Spark to broadcast. Both inputs are read twice, so they should be scans.
+    Each side of a hot key is cut into slices, and every left slice meets every right slice under
+    a join key of its own. Rows of other keys are not copied, and nothing is salted when the right
+    side is small enough for Spark to broadcast. Finding the hot keys takes an extra read of the
+    left keys, and of the right ones unless they are known to be unique.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
-    hot_keys = [] if _fits_broadcast(right) else _hot_keys(left, right, key)
-    if not hot_keys:
-        return left.join(right, list(key), how)
+    if _fits_broadcast(right):
+        return _join_in_slices(left, right, key, how, hot_keys=[])
+    sample = _sample_keys(left, right.limit(0) if right_is_unique else right, key)
+    return _join_in_slices(left, right, key, how, sample.hot_keys)
 
-    schema = left.selectExpr(*key, "0 AS left_slices", "0 AS right_slices").schema
-    slices = local_frame(left.sparkSession, hot_keys, schema)
-    left_salted = _salt(left, key, slices, own="left", other="right")
-    right_salted = _salt(right, key, slices, own="right", other="left")
-    right_salted = right_salted.drop("right_slices").withColumn("matched", F.lit(True))
-    joined = left_salted.join(right_salted, [*key, "left_salt", "right_salt"], how)
-    # A key with several right slices certainly has partners, so an empty slice is no miss.
-    joined = joined.where("matched OR right_slices = 1")
-    return joined.drop("left_salt", "right_salt", "right_slices", "matched")
+
+def join_counts(
+    left: DataFrame, right: DataFrame, key: Sequence[str], counts: Collection[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables for a caller that only sums products of their `counts` columns.
+
+    If keys repeat on both sides, so that pairs would far outnumber rows, each side is tallied
+    first and the pairs are never formed. Otherwise a salted join does it with half the shuffles.
+    """
+    sample = _sample_keys(left, right, key)
+    if sample.pairs_per_row > _MAX_PAIRS_PER_ROW:
+        return tally(left, counts).join(tally(right, counts), list(key), how)
+    return _join_in_slices(left, right, key, how, [] if _fits_broadcast(right) else sample.hot_keys)
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
@@ -62,31 +72,62 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return int(estimate) <= settings.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> list[tuple]:
-    """The keys that overflow one slice, each with its number of left and right slices."""
-    slice_count = _SLICES_PER_PARTITION * int(
-        left.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    )
+class _KeySample(NamedTuple):
+    """The keys that overflow a slice, each with its left and right slices, and the join's growth."""
+
+    hot_keys: list[tuple]
+    pairs_per_row: float
+
+
+def _sample_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> _KeySample:
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * partitions
+    sides = {"left_rows": left, "right_rows": require_not_null(right, *key)}
     sampled = union_all(
-        rows.select(*key, F.lit(1).alias(side)).sample(_SAMPLE_SHARE, seed=1)
-        for side, rows in (("left_rows", left), ("right_rows", right))
+        rows.selectExpr(*key, f"1D AS {side}").sample(_SAMPLE_SHARE, seed=seed * 2**32)
+        for seed, (side, rows) in enumerate(sides.items())
     )
+    totals = Observation()
     # No more keys than there are slices can overflow one, so the limit misses none.
     busiest = (
-        sampled.groupingSets([list(key), []], *key)
-        .agg(F.grouping_id().alias("is_total"), *sums_or_zero("left_rows", "right_rows"))
-        .orderBy(F.desc("is_total"), F.expr("left_rows + right_rows").desc())
-        .take(slice_count + 1)
+        sampled.groupBy(*key)
+        .agg(*sums_or_zero(*sides))
+        .observe(
+            totals,
+            F.expr("sum(left_rows + right_rows) AS rows"),
+            F.expr("sum(left_rows * right_rows) AS pairs"),
+        )
+        .orderBy(F.expr("-left_rows - right_rows"))
+        .take(slices)
     )
     if not busiest:
-        return []
-    total, *keys = busiest
-    size = max((total.left_rows + total.right_rows) / slice_count, _MIN_SAMPLED_ROWS_PER_SLICE)
-    return [
-        (*row[: len(key)], math.ceil(row.left_rows / size), math.ceil(row.right_rows / size))
-        for row in keys
-        if max(row.left_rows, row.right_rows) > size
+        return _KeySample([], 0.0)
+    rows, pairs = totals.get["rows"], totals.get["pairs"]
+    size = max(rows / slices, _MIN_SAMPLED_ROWS_PER_SLICE)
+    hot_keys = [
+        (*values, math.ceil(left_rows / size), math.ceil(right_rows / size))
+        for *values, left_rows, right_rows in busiest
+        if max(left_rows, right_rows) > size
     ]
+    return _KeySample(hot_keys, pairs / rows / _SAMPLE_SHARE)
+
+
+def _join_in_slices(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, hot_keys: list[tuple]
+) -> DataFrame:
+    if how not in ("inner", "left"):
+        raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
+    if not hot_keys:
+        return left.join(right, list(key), how)
+    schema = left.selectExpr(*key, "0 AS left_slices", "0 AS right_slices").schema
+    slices = F.broadcast(local_frame(left.sparkSession, hot_keys, schema))
+    left_salted = _salt(left, key, slices, own="left", other="right")
+    right_salted = _salt(right, key, slices, own="right", other="left")
+    right_salted = right_salted.drop("right_slices").withColumn("matched", F.lit(True))
+    joined = left_salted.join(right_salted, [*key, "left_salt", "right_salt"], how)
+    # A key with several right slices certainly has partners, so an empty slice is no miss.
+    joined = joined.where("matched OR right_slices = 1")
+    return joined.drop("left_salt", "right_salt", "right_slices", "matched")
 
 
 def _salt(
@@ -95,12 +136,10 @@ def _salt(
     """Put each row in one of its own side's slices, and copy it for each of the other side's."""
     # The partition number separates identical rows. Unlike a random salt, it does not depend on
     # row order, so a task that is run again sends every row to the same place.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    at_least_one = {name: F.greatest(name, F.lit(1)) for name in ("left_slices", "right_slices")}
-    return (
-        rows.join(F.broadcast(slices), list(key), "left")
-        .withColumns(at_least_one)
-        .withColumn(f"{own}_salt", F.pmod(scatter, f"{own}_slices").cast("int") + 1)
-        .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(1), f"{other}_slices")))
-        .drop("left_slices")
+    scatter = f"xxhash64(spark_partition_id(), {', '.join(f'`{name}`' for name in rows.columns)})"
+    return lookup(rows, slices, key).selectExpr(
+        "* EXCEPT (left_slices, right_slices)",
+        "greatest(right_slices, 1) AS right_slices",
+        f"if({own}_slices > 1, int(pmod({scatter}, {own}_slices)) + 1, 1) AS {own}_salt",
+        f"explode(if({other}_slices > 1, sequence(1, {other}_slices), array(1))) AS {other}_salt",
     )

@@ -1,12 +1,12 @@
 """Filtering, stacking, counting and deduplicating rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.measures import row_count
+from kerbstone.functions.measures import row_count, sums
 
 
 def require_not_null(rows: DataFrame, *columns: str) -> DataFrame:
@@ -32,6 +32,18 @@ def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     return dict.fromkeys(frames, 0) | dict(stacked.groupBy("name").count().collect())
 
 
+def tally(rows: DataFrame, counts: Collection[str]) -> DataFrame:
+    """Merge the rows that agree in all other columns, adding up their `counts` columns."""
+    measures = [name for name in rows.columns if name in counts]
+    return rows.groupBy(*(name for name in rows.columns if name not in counts)).agg(*sums(*measures))
+
+
+def spread(scan: DataFrame, by: str) -> DataFrame:
+    """Share out a scan that would leave most cores idle. A large scan is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, by) if scan.rdd.getNumPartitions() * 4 <= cores else scan
+
+
 def dedup_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key, with the number of rows that had the key in `copies`.
 

@@ -179,4 +179,5 @@ def _store_screened(warehouse: Warehouse, kind: TableType, screened: DataFrame)
     kept, quarantine = kept_table(kind), quarantine_table(kind)
     route = F.when(F.col(REASON).isNull(), kept).otherwise(quarantine)
     columns = {kept: screened.drop(REASON).columns, quarantine: screened.columns}
-    warehouse.replace_routed(screened, route, columns)
+    for name, version in warehouse.write_routed(screened, route, columns).items():
+        warehouse.publish(name, version)

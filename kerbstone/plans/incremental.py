@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.models.marts import mart_crash_severity_trends
-from kerbstone.models.staging import stage, with_standard_columns
+from kerbstone.models.marts import SEVERITY_TRENDS_INPUTS, mart_crash_severity_trends
+from kerbstone.models.staging import raw_columns, stage_only
 from kerbstone.operators.rows import union_all
 from kerbstone.plans.ingest import SOURCE_FILE, raw_rows, record_rejects, stored_crash_ids
 from kerbstone.releases.merge import ReadingPlan, merge_lines, merge_releases, natural_key
@@ -21,9 +21,6 @@ from kerbstone.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 SEVERITY_MART = "mart_crash_severity_trends"
-_SEVERITY_MART_INPUTS = (
-    "report_id year csef_severity dui_involved drugs_involved total_cas total_fats total_si total_mi"
-).split()
 
 
 def apply_new_releases(source: ReleaseSource, warehouse: Warehouse) -> DataFrame:
@@ -133,8 +130,8 @@ def _differences(stored: DataFrame, target: DataFrame) -> DataFrame:
 
 def refresh_severity_mart(source: ReleaseSource, warehouse: Warehouse) -> list[int]:
     """Update the stored severity mart from the releases. Returns the years that were rewritten."""
-    merged = merge_releases(source, CRASH, _SEVERITY_MART_INPUTS)
-    mart = mart_crash_severity_trends(stage(with_standard_columns(merged, CRASH), CRASH))
+    merged = merge_releases(source, CRASH, raw_columns(CRASH, SEVERITY_TRENDS_INPUTS))
+    mart = mart_crash_severity_trends(stage_only(merged, CRASH, SEVERITY_TRENDS_INPUTS))
     if not (warehouse.exists(SEVERITY_MART) and warehouse.version(SEVERITY_MART).partition_by):
         warehouse.replace(SEVERITY_MART, mart, partition_by="crash_year")
         return sorted(map(int, warehouse.version(SEVERITY_MART).folders))

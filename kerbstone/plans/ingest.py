@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbstone.operators.rows import union_all
 from kerbstone.plans.fetch import land_resources
 from kerbstone.releases.catalog import release_catalog
-from kerbstone.releases.lines import name_array, named_cells
+from kerbstone.releases.lines import named_cells
 from kerbstone.releases.merge import ReadingPlan, merge_lines
 from kerbstone.schema import CHILD_TYPES, CRASH, TABLE_TYPES, TableType
 from kerbstone.session import local_frame, run_concurrently
@@ -109,8 +109,7 @@ def record_rejects(plan: ReadingPlan, warehouse: Warehouse) -> None:
         level = logging.WARNING if status == "unparseable" else logging.INFO
         log.log(level, "%d files are %s; see %s", count, status, FILE_CATALOG)
 
-    malformed = plan.parse(name_array(())).where("status = 'malformed'")
-    warehouse.replace(MALFORMED_LINES, malformed.select("file_path", "line_text"))
+    warehouse.replace(MALFORMED_LINES, plan.malformed().select("file_path", "line_text"))
     if count := warehouse.read(MALFORMED_LINES).count():
         log.warning("%d lines are malformed; see %s", count, MALFORMED_LINES)
 

@@ -36,31 +36,36 @@ def _year_and_key() -> Column:
     return _per_type(lambda kind: ("year", *kind.key))
 
 
-def _count_fates(plan: ReadingPlan, parsed: DataFrame) -> DataFrame:
-    """Follow lines through the merge, carrying only their keys. The counts are per file and key.
+def _key_parts() -> dict[str, Column]:
+    """The key of a line of any type that was parsed for `_year_and_key`."""
+    return {
+        "report_id": F.expr("cells[1]"),
+        "unit": canonical_number(F.expr("get(cells, 2)")),
+        "casualty": canonical_number(F.expr("get(cells, 3)")),
+    }
 
-    The lines must have been parsed for `_year_and_key`. Ok lines of unused files count as unread.
-    """
-    is_crash = F.col("table_type") == CRASH.name
+
+def _passes_year_filter() -> Column:
+    return (F.col("table_type") != CRASH.name) | owns_year(F.expr("cells[0]"))
+
+
+def _count_fates(plan: ReadingPlan) -> DataFrame:
+    """Follow the used files' lines through the merge by their keys; counts are per file and key."""
     fate = (
         F.when(F.col("status") != "ok", F.col("status"))
-        .when(F.col("file_rank").isNull(), "unread")
-        .when(~is_crash | owns_year(F.expr("cells[0]")), "candidate")
+        .when(_passes_year_filter(), "candidate")
         .otherwise("filtered")
     )
-    tallies = parsed.groupBy(
-        "table_type",
-        "file_path",
-        "file_rank",
-        fate.alias("fate"),
-        F.expr("cells[1] AS report_id"),
-        canonical_number(F.expr("get(cells, 2)")).alias("unit"),
-        canonical_number(F.expr("get(cells, 3)")).alias("casualty"),
-    ).agg(row_count("lines"))
-
+    key = _key_parts()
     # After tallying, a key has at most one row per file.
-    rivals = Window.partitionBy("table_type", "fate", "report_id", "unit", "casualty")
-    tallies = tallies.withColumn("wins", F.col("file_rank") == F.min("file_rank").over(rivals))
+    rivals = Window.partitionBy("table_type", "fate", *key)
+    tallies = (
+        plan.parse(_year_and_key())
+        .withColumns({"fate": fate, **key})
+        .groupBy("table_type", "file_path", "file_rank", "fate", *key)
+        .agg(row_count("lines"))
+        .withColumn("wins", F.col("file_rank") == F.min("file_rank").over(rivals))
+    )
     if (parents := crash_ids(plan)) is not None:
         tallies = lookup(tallies, parents.withColumn("has_crash", F.lit(True)), ["report_id"])
         tallies = tallies.withColumn(
@@ -69,7 +74,9 @@ def _count_fates(plan: ReadingPlan, parsed: DataFrame) -> DataFrame:
     return tallies.selectExpr(
         "file_path",
         "table_type",
-        *(f"if(fate = '{name}', lines, 0) AS {name}_lines" for name in _FATES[:4]),
+        "if(fate = 'malformed', lines, 0) AS malformed_lines",
+        "if(fate = 'empty', lines, 0) AS empty_lines",
+        "if(fate = 'filtered', lines, 0) AS filtered_lines",
         "if(fate = 'candidate', lines - int(wins), 0) AS duplicate_lines",
         "if(fate = 'candidate', int(wins), 0) AS loaded_lines",
     )
@@ -88,7 +95,7 @@ def release_line_audit(source: ReleaseTables) -> DataFrame:
     )
     counts = [f"{fate}_lines" for fate in _FATES]
     return (
-        union_all([_count_fates(plan, plan.parse(_year_and_key())), unread, typed])
+        union_all([_count_fates(plan), unread, typed])
         .groupBy("file_path", "table_type")
         .agg(*sums_or_zero(*counts))
         .selectExpr("file_path", "table_type", f"{' + '.join(counts)} AS total_lines", *counts)
@@ -99,12 +106,23 @@ def release_overlap_inflation(source: ReleaseTables) -> DataFrame:
     """By how much simply concatenating all dated releases would overcount each table."""
     plan = ReadingPlan.resolve(source)
     dated = require_not_null(_typed_layouts(source.files), "start_year")
-    ranks = F.broadcast(plan.frame().select("file_path", "file_rank", "years"))
-    parsed = parse_lines(source.lines, dated, _year_and_key()).join(ranks, "file_path", "left")
-    rows = _count_fates(plan, parsed).selectExpr(
-        "table_type",
-        "unread_lines + filtered_lines + duplicate_lines + loaded_lines AS naive_rows",
-        "loaded_lines AS resolved_rows",
+    used = F.broadcast(plan.frame().select("file_path", "years"))
+    is_candidate = F.col("years").isNotNull() & _passes_year_filter()
+    key = F.struct(*(part.alias(name) for name, part in _key_parts().items()))
+    # After tallying, a report has at most one row per table type.
+    has_crash = F.expr(
+        f"bool_or(table_type = '{CRASH.name}' AND keys > 0) OVER (PARTITION BY report_id)"
+    )
+    survives = has_crash if plan.of(CRASH).releases else F.lit(True)
+    rows = (
+        parse_lines(source.lines, dated, _year_and_key())
+        .where("status = 'ok'")
+        .join(used, "file_path", "left")
+        .groupBy("table_type", F.when(is_candidate, key).alias("key"))
+        .agg(row_count("naive_rows"))
+        .groupBy("table_type", "key.report_id")
+        .agg(*sums("naive_rows"), F.count("key").alias("keys"))
+        .withColumn("resolved_rows", F.when(survives, F.col("keys")))
     )
     return (
         union_all([dated.selectExpr("table_type", "1 AS file_count"), rows])

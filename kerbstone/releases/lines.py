@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions import csv
+from kerbstone.operators.rows import spread
 
 
 @cache
@@ -44,18 +45,25 @@ def normalize_headers(files: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _is_malformed() -> Column:
+    return csv.is_malformed(F.col("line_text"), F.col("width"))
+
+
 @cache
 def _line_steps() -> tuple[Column, Column]:
-    fields = F.col("fields")
-    status = (
-        F.when(fields.isNull() | (F.size(fields) > F.col("width")), "malformed")
-        .when(F.forall(fields, csv.is_missing), "empty")
-        .otherwise("ok")
-    )
-    picked = F.transform("positions", lambda position: F.get(fields, position))
-    parsed = F.struct(status.alias("status"), F.transform(picked, csv.cell_value).alias("cells"))
+    line = F.col("line_text")
+    status = F.when(_is_malformed(), "malformed").when(csv.is_blank(line), "empty").otherwise("ok")
+    picked = F.transform("positions", lambda position: F.get("fields", position))
     # Filters stay above a generator. Below it, each of them would split the line again.
-    return csv.split_fields(F.col("line_text")), F.inline(F.array(parsed))
+    split = F.struct(status.alias("status"), csv.split_fields(line, F.col("reach")).alias("fields"))
+    return F.inline(F.array(split)), F.explode(F.array(F.transform(picked, csv.cell_value)))
+
+
+def malformed_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The malformed lines of the files in `layouts`, found at a fraction of the cost of parsing."""
+    widths = layouts.selectExpr("file_path", "size(names) AS width")
+    return lines.join(widths, "file_path").where(_is_malformed()).drop("width")
 
 
 def parse_lines(lines: DataFrame, layouts: DataFrame, wanted: Column | None = None) -> DataFrame:
@@ -71,13 +79,16 @@ def parse_lines(lines: DataFrame, layouts: DataFrame, wanted: Column | None = No
     else:
         layouts = layouts.withColumn("wanted", wanted)
         positions = F.expr("transform(wanted, name -> int(array_position(names, name)) - 1)")
-    layouts = layouts.withColumns({"positions": positions, "width": F.size("names")})
-    fields, parsed = _line_steps()
+    layouts = layouts.withColumn("positions", positions).selectExpr(
+        "*", "size(names) AS width", "greatest(array_max(positions), 0) + 1 AS reach"
+    )
+    split, cells = _line_steps()
     return (
-        lines.join(layouts.drop("names", "wanted"), "file_path")
-        .withColumn("fields", fields)
-        .select("*", parsed)
-        .drop("fields", "positions", "width")
+        spread(lines, "line_id")
+        .join(layouts.drop("names", "wanted"), "file_path")
+        .select("*", split)
+        .withColumn("cells", cells)
+        .drop("fields", "positions", "width", "reach")
     )
 
 

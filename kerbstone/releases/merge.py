@@ -11,10 +11,17 @@ from kerbstone.functions.numbers import canonical_number
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import dedup_first
 from kerbstone.releases.catalog import release_plan
-from kerbstone.releases.lines import header_layouts, name_array, named_cells, parse_lines
+from kerbstone.releases.lines import (
+    header_layouts,
+    malformed_lines,
+    name_array,
+    named_cells,
+    parse_lines,
+)
 from kerbstone.schema import CRASH, TableType
 from kerbstone.session import local_frame
 from kerbstone.sources.landing import ReleaseSource
+from kerbstone.sources.tables import SCHEMAS
 
 
 class Release(NamedTuple):
@@ -68,10 +75,19 @@ class ReadingPlan:
         """One row per release."""
         return local_frame(self.spark, self.releases, _RELEASE_SCHEMA)
 
+    def lines(self) -> DataFrame:
+        """The releases' lines, unparsed."""
+        if not self.releases:
+            return local_frame(self.spark, [], SCHEMAS["release_lines"])
+        return self.source.lines_of([release.file_path for release in self.releases])
+
     def parse(self, wanted: Column) -> DataFrame:
-        """Read and parse the releases' lines."""
-        lines = self.source.lines_of([release.file_path for release in self.releases])
-        return parse_lines(lines, F.broadcast(self.frame()), wanted)
+        """The releases' lines, with their status and the wanted cells."""
+        return parse_lines(self.lines(), F.broadcast(self.frame()), wanted)
+
+    def malformed(self) -> DataFrame:
+        """The releases' malformed lines."""
+        return malformed_lines(self.lines(), F.broadcast(self.frame()))
 
 
 def natural_key(table_type: TableType, cell: Callable[[str], Column]) -> dict[str, Column]:

@@ -76,7 +76,10 @@ class Warehouse:
 
     def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
         """Scan the table as it is now, or only some of its partitions."""
-        version = self.version(name)
+        return self.scan(self.version(name), partitions)
+
+    def scan(self, version: Version, partitions: Collection | None = None) -> DataFrame:
+        """Scan one version of a table, published or not."""
         wanted = version.folders.keys() if partitions is None else set(map(str, partitions))
         paths = [
             self._folder.pattern(path) for part, path in version.folders.items() if part in wanted
@@ -123,6 +126,19 @@ class Warehouse:
         }
         return Version(schema, folders, partition_by=partition_by)
 
+    def write_routed(
+        self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]
+    ) -> dict[str, Version]:
+        """Write for several tables in one pass. `route` names each row's table in `columns`."""
+        written = self.write(next(iter(columns)), rows.withColumn(_PARTITION, route), _PARTITION)
+        return {
+            name: Version(
+                rows.select(*own).schema.jsonValue(),
+                {path: path for table, path in written.folders.items() if table == name},
+            )
+            for name, own in columns.items()
+        }
+
     def publish(self, name: str, version: Version) -> None:
         """Switch readers to a version, in one step."""
         files = self._version_files(name)
@@ -130,6 +146,14 @@ class Warehouse:
         content = io.BytesIO(json.dumps(version._asdict()).encode())
         self._folder.write(f"{name}/_versions/{number:010d}.json", content)
 
+    def extend(self, name: str, written: Version) -> None:
+        """Show readers written rows in addition to those that the table has, in one step."""
+        if self.exists(name):
+            current = self.version(name)
+            folders = current.folders | written.folders
+            written = written._replace(folders=folders, external_path=current.external_path)
+        self.publish(name, written)
+
     def attach(self, name: str, path: str) -> None:
         """Make Parquet data that lies elsewhere readable as a table, without copying it."""
         schema = self.spark.read.parquet(path).schema
@@ -150,15 +174,6 @@ class Warehouse:
         """Replace several tables, writing them side by side."""
         run_concurrently(self.spark, (partial(self.replace, *table) for table in tables.items()))
 
-    def replace_routed(
-        self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]
-    ) -> None:
-        """Replace several tables in one pass. `route` names each row's table in `columns`."""
-        written = self.write(next(iter(columns)), rows.withColumn(_PARTITION, route), _PARTITION)
-        for name, own in columns.items():
-            folders = {path: path for table, path in written.folders.items() if table == name}
-            self.publish(name, Version(rows.select(*own).schema.jsonValue(), folders))
-
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection) -> None:
         """Put rows in place of the listed partitions, and leave the others as they are stored."""
         current = self.version(name)
@@ -174,7 +189,7 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's rows to the table, once however often the batch is replayed."""
         if not self.has_batch(name, batch_id):
-            self._extend(name, self.write(name, rows)._replace(batch_id=batch_id))
+            self.extend(name, self.write(name, rows)._replace(batch_id=batch_id))
 
     def upsert(
         self,
@@ -194,19 +209,12 @@ class Warehouse:
             return
         rows = rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))
         current = self.version(name) if self.exists(name) else None
-        commit = self._extend
+        commit = self.extend
         if current and (not current.key or len(current.folders) >= _UPSERTS_BEFORE_COMPACTION):
             stored = self.read(name).withColumn(_BATCH, F.lit(-1))
             rows, commit = _resolve_upserts(union_all([rows, stored]), key, order), self.publish
         commit(name, self.write(name, rows)._replace(batch_id=batch_id, key=key, order=order))
 
-    def _extend(self, name: str, written: Version) -> None:
-        if self.exists(name):
-            current = self.version(name)
-            folders = current.folders | written.folders
-            written = written._replace(folders=folders, external_path=current.external_path)
-        self.publish(name, written)
-
     def _version_files(self, name: str) -> list[str]:
         return [file for file in self._folder.files(f"{name}/_versions") if file.endswith(".json")]
 

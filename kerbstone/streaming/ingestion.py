@@ -10,7 +10,7 @@ from kerbstone.models.staging import FIELDS, stage, staged_column
 from kerbstone.operators.joins import salted_join
 from kerbstone.operators.rows import dedup_first, union_all
 from kerbstone.quality.screening import REASON, first_reason
-from kerbstone.releases.lines import name_array, named_cells
+from kerbstone.releases.lines import named_cells
 from kerbstone.releases.merge import ReadingPlan, merge_lines
 from kerbstone.schema import CRASH, UNITS
 from kerbstone.session import materialize
@@ -73,14 +73,12 @@ def merge_crashes(lines: DataFrame, files: DataFrame, warehouse: Warehouse) -> D
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = replace(plan, source=ReleaseTables(files, batch))
-        malformed = arrived.parse(name_array(())).where("status = 'malformed'")
-        warehouse.append(MALFORMED_LINES, malformed.select(*batch.columns), batch_id)
+        warehouse.append(MALFORMED_LINES, arrived.malformed(), batch_id)
         winners = merge_lines(arrived, CRASH, CRASH.columns)
         rows = winners.selectExpr(*named_cells(CRASH.columns), "file_path", *precedence)
         warehouse.upsert(MERGED_CRASHES, rows, batch_id, CRASH.key, precedence)
 
-    chosen = plan.source.lines_of([release.file_path for release in plan.releases])
-    return each_batch_once(chosen, warehouse, MERGED_CRASHES, apply)
+    return each_batch_once(plan.lines(), warehouse, MERGED_CRASHES, apply)
 
 
 def stage_units(
@@ -101,16 +99,16 @@ def stage_units(
         orphan=F.col("has_crash").isNull(),
     )
     staged = [staged_column(UNITS, name) for name in FIELDS[UNITS]]
+    route = F.when(F.col(REASON).isNull(), STAGED_UNITS).otherwise(UNIT_QUARANTINE)
+    rejected = F.when(F.col(REASON).isNotNull(), F.struct(*raw_units.columns)).alias("rejected")
+    columns = {STAGED_UNITS: [*FIELDS[UNITS], "crash_year"], UNIT_QUARANTINE: ["rejected", REASON]}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        judged = salted_join(batch, crash_years, ["report_id"], "left").withColumn(REASON, reason)
-        judged.persist()
-        try:
-            rejected = judged.where(F.col(REASON).isNotNull()).select(*batch.columns, REASON)
-            accepted = judged.where(F.col(REASON).isNull()).select(*staged, "crash_year")
-            warehouse.append(UNIT_QUARANTINE, rejected, batch_id)
-            warehouse.append(STAGED_UNITS, accepted, batch_id)
-        finally:
-            judged.unpersist()
+        joined = salted_join(batch, crash_years, ["report_id"], "left", right_is_unique=True)
+        judged = joined.withColumn(REASON, reason).select(*staged, "crash_year", rejected, REASON)
+        written = warehouse.write_routed(judged, route, columns)
+        quarantined = warehouse.scan(written[UNIT_QUARANTINE]).select("rejected.*", REASON)
+        warehouse.append(UNIT_QUARANTINE, quarantined, batch_id)
+        warehouse.extend(STAGED_UNITS, written[STAGED_UNITS]._replace(batch_id=batch_id))
 
     return each_batch_once(raw_units, warehouse, STAGED_UNITS, apply)

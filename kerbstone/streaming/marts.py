@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kerbstone.functions.measures import sums
 from kerbstone.models import marts
-from kerbstone.models.staging import stage
-from kerbstone.operators.rows import union_all, union_labelled
+from kerbstone.models.staging import stage_only
+from kerbstone.operators.rows import tally, union_all
 from kerbstone.schema import CASUALTY, CRASH
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming.runner import each_batch_once
@@ -19,11 +19,14 @@ SEVERITY_TRENDS = "live_severity_trends"
 CASUALTY_DEMOGRAPHICS = "live_casualty_demographics"
 REPORT_TALLIES = "live_report_tallies"
 
-_CRASH_INPUTS = ("report_id", *marts.CRASH_CLASS, "dui_involved", "drugs_involved")
-_CASUALTY_INPUTS = (
-    "report_id age sex casualty_type injury_extent hospitalised seat_belt thrown_out"
+# The staged columns that the casualty mart needs from each stream.
+CRASH_INPUTS = ("report_id", *marts.CRASH_CLASS)
+CASUALTY_INPUTS = (
+    "report_id age sex casualty_type injury_extent hospitalised thrown_out"
 ).split()
 
+_COUNTS = (*marts.CASUALTY_COUNTS, "crash_rows")
+
 
 def severity_trends(raw_crash: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """The batch mart run as a streaming aggregate. Its state is one row per year and severity."""
@@ -31,7 +34,8 @@ def severity_trends(raw_crash: DataFrame, warehouse: Warehouse) -> DataStreamWri
     def store(mart: DataFrame, batch_id: int) -> None:
         warehouse.replace(SEVERITY_TRENDS, mart, batch_id=batch_id)
 
-    mart = marts.mart_crash_severity_trends(stage(raw_crash, CRASH))
+    crash = stage_only(raw_crash, CRASH, marts.SEVERITY_TRENDS_INPUTS)
+    mart = marts.mart_crash_severity_trends(crash)
     return each_batch_once(mart, warehouse, SEVERITY_TRENDS, store, "complete")
 
 
@@ -44,26 +48,19 @@ def casualty_demographics(
     So each batch is added to per-report tallies, and the mart is corrected by what the batch's
     reports contribute now, less what they contributed before.
     """
-    sides = {
-        "casualty": stage(raw_casualty, CASUALTY).select(*_CASUALTY_INPUTS),
-        "crash": stage(raw_crash, CRASH).select(*_CRASH_INPUTS),
-    }
+    people = marts.casualty_counts(stage_only(raw_casualty, CASUALTY, CASUALTY_INPUTS))
+    crashes = stage_only(raw_crash, CRASH, CRASH_INPUTS).withColumn("crash_rows", F.lit(1))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tallies = union_all(
-            [
-                marts.casualty_tallies(batch.where("side = 'casualty'")),
-                marts.crash_tallies(batch.where("side = 'crash'")),
-            ]
-        )
-        warehouse.append(REPORT_TALLIES, tallies.withColumn("batch", F.lit(batch_id)), batch_id)
+        tallies = tally(batch, _COUNTS).withColumn("batch", F.lit(batch_id))
+        warehouse.append(REPORT_TALLIES, tallies, batch_id)
         parts = [_corrections(warehouse.read(REPORT_TALLIES), batch_id)]
         if warehouse.exists(CASUALTY_DEMOGRAPHICS):
             parts.append(warehouse.read(CASUALTY_DEMOGRAPHICS).withColumn("weight", F.lit(1)))
-        mart = marts.sum_casualty_tallies(union_all(parts)).where("total_casualties > 0")
+        mart = marts.sum_casualty_counts(union_all(parts)).where("total_casualties > 0")
         warehouse.replace(CASUALTY_DEMOGRAPHICS, mart, batch_id=batch_id)
 
-    return each_batch_once(union_labelled(sides, "side"), warehouse, CASUALTY_DEMOGRAPHICS, apply)
+    return each_batch_once(union_all([people, crashes]), warehouse, CASUALTY_DEMOGRAPHICS, apply)
 
 
 def _corrections(tallies: DataFrame, batch_id: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kerbstone.functions.text import release_tag
 from kerbstone.functions.times import clock_time
-from kerbstone.models.staging import stage
+from kerbstone.models.staging import stage_only
 from kerbstone.operators.rows import require_not_null
 from kerbstone.schema import CRASH, FINGERPRINT, SEVERE_SEVERITIES
 from kerbstone.sources.warehouse import Warehouse
@@ -21,13 +21,16 @@ from kerbstone.streaming.runner import each_batch_once
 COUNCIL_WINDOWS = "live_council_windows"
 RELEASE_CONFLICTS = "live_release_conflicts"
 
+# The staged columns that the council windows need.
+WINDOW_INPUTS = ("report_id", "lga_name", "crash_date_time", "csef_severity")
+
 # Windows count from 1970-01-01, which was a Thursday.
 _MONDAY = "4 days"
 
 
 def council_windows(raw_crash: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Distinct reports per council, in four-week windows of crash time that start every Monday."""
-    crashes = stage(raw_crash, CRASH).select(
+    crashes = stage_only(raw_crash, CRASH, WINDOW_INPUTS).select(
         "report_id",
         "lga_name",
         clock_time(F.col("crash_date_time")).alias("crash_at"),

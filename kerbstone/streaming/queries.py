@@ -1,12 +1,16 @@
 """Replay the tables of a data folder through each streaming job, and read what it stored."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.functions.measures import row_count
+from kerbstone.models.marts import SEVERITY_TRENDS_INPUTS
+from kerbstone.models.staging import raw_columns
 from kerbstone.operators.rows import union_all
 from kerbstone.quality.screening import REASON
+from kerbstone.schema import CASUALTY, CRASH, FINGERPRINT, TableType
 from kerbstone.session import scratch_folder
 from kerbstone.sources.tables import read_table
 from kerbstone.sources.warehouse import Warehouse
@@ -14,47 +18,55 @@ from kerbstone.streaming import ingestion, marts, monitors
 from kerbstone.streaming.runner import Job, replay
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Job, *streamed: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    tables = [read_table(spark, data_dir, name) for name in streamed]
+def _replayed(job: Job, *tables: DataFrame) -> Warehouse:
+    warehouse = Warehouse.scratch(tables[0].sparkSession)
     replay(partial(job, warehouse=warehouse), *tables)
     return warehouse
 
 
+def _raw(spark: SparkSession, data_dir: str, kind: TableType, staged: Iterable[str]) -> DataFrame:
+    """Only what a job needs of a raw table, so that the replay copies no more than that."""
+    return read_table(spark, data_dir, kind.raw_table).select(raw_columns(kind, staged))
+
+
 def stream_severity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The severity mart, kept current while crash rows arrive."""
-    warehouse = _replayed(spark, data_dir, marts.severity_trends, "raw_crash")
-    return warehouse.read(marts.SEVERITY_TRENDS)
+    crashes = _raw(spark, data_dir, CRASH, SEVERITY_TRENDS_INPUTS)
+    return _replayed(marts.severity_trends, crashes).read(marts.SEVERITY_TRENDS)
 
 
 def stream_casualty_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The casualty mart, kept current while casualties and crashes arrive independently."""
-    warehouse = _replayed(spark, data_dir, marts.casualty_demographics, "raw_casualty", "raw_crash")
+    casualties = _raw(spark, data_dir, CASUALTY, marts.CASUALTY_INPUTS)
+    crashes = _raw(spark, data_dir, CRASH, marts.CRASH_INPUTS)
+    warehouse = _replayed(marts.casualty_demographics, casualties, crashes)
     return warehouse.read(marts.CASUALTY_DEMOGRAPHICS)
 
 
 def stream_council_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes and severe crashes per council, in sliding four-week windows."""
-    warehouse = _replayed(spark, data_dir, monitors.council_windows, "raw_crash")
-    return warehouse.read(monitors.COUNCIL_WINDOWS)
+    crashes = _raw(spark, data_dir, CRASH, monitors.WINDOW_INPUTS)
+    return _replayed(monitors.council_windows, crashes).read(monitors.COUNCIL_WINDOWS)
 
 
 def stream_release_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for crashes that arrived under more than one release tag."""
-    warehouse = _replayed(spark, data_dir, monitors.release_conflicts, "raw_crash")
-    return warehouse.read(monitors.RELEASE_CONFLICTS)
+    crashes = read_table(spark, data_dir, "raw_crash").select("report_id", *FINGERPRINT)
+    return _replayed(monitors.release_conflicts, crashes).read(monitors.RELEASE_CONFLICTS)
 
 
 def stream_land_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest copy of every file that the downloads yield, and how often it was delivered."""
     job = partial(ingestion.land_downloads, landing=scratch_folder(spark, "landing"))
-    return _replayed(spark, data_dir, job, "portal_downloads").read(ingestion.LANDED_FILES)
+    downloads = read_table(spark, data_dir, "portal_downloads")
+    return _replayed(job, downloads).read(ingestion.LANDED_FILES)
 
 
 def stream_release_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that won each crash report after all release lines have arrived."""
     job = partial(ingestion.merge_crashes, files=read_table(spark, data_dir, "release_files"))
-    merged = _replayed(spark, data_dir, job, "release_lines").read(ingestion.MERGED_CRASHES)
+    lines = read_table(spark, data_dir, "release_lines")
+    merged = _replayed(job, lines).read(ingestion.MERGED_CRASHES)
     return merged.select(
         "report_id", "file_path", "line_id", "year", "suburb", "csef_severity", "crash_type"
     )
@@ -63,7 +75,7 @@ def stream_release_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stage_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many arriving units were accepted per crash year, and how many rejected per reason."""
     job = partial(ingestion.stage_units, raw_crash=read_table(spark, data_dir, "raw_crash"))
-    warehouse = _replayed(spark, data_dir, job, "raw_units")
+    warehouse = _replayed(job, read_table(spark, data_dir, "raw_units"))
     outcomes = [
         warehouse.read(ingestion.STAGED_UNITS).selectExpr("'accepted' AS outcome", "crash_year"),
         warehouse.read(ingestion.UNIT_QUARANTINE).selectExpr(f"{REASON} AS outcome"),
