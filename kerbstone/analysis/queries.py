@@ -7,8 +7,8 @@ from kerbstone.models.queries import (
     mart_conditions_analysis,
     mart_crash_severity_trends,
     mart_high_risk_locations,
-    read_staged,
 )
+from kerbstone.models.staging import read_staged
 from kerbstone.schema import CASUALTY, CRASH, UNITS
 from kerbstone.sources.tables import read_table
 from kerbstone.sources.warehouse import Warehouse

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.learning import forecast, hospitalisation, injury_risk, linkage, typology
-from kerbstone.models.queries import read_staged
+from kerbstone.models.staging import read_staged
 from kerbstone.schema import CASUALTY, CRASH, UNITS
 from kerbstone.session import scratch_folder
 

@@ -5,13 +5,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.measures import row_count
-from kerbstone.operators.joins import lookup
+from kerbstone.operators import bit_kmeans
 from kerbstone.operators.rows import require_not_null, union_all
 from kerbstone.schema import SEVERE_SEVERITIES
 from kerbstone.session import local_frame, materialize
@@ -77,22 +74,29 @@ def learn_typology(
         .where("is_crash")
     )
 
-    bits = ", ".join(f"double(getbit(traits, {bit}))" for bit in range(len(traits)))
-    profiles = materialize(reports.groupBy("traits").agg(row_count("crashes")).orderBy("traits"))
-    profiles = profiles.withColumn("point", F.expr(f"array({bits})"))
-    clustered, centres = _cluster(profiles, k, seed)
-    sizes = dict(clustered.groupBy("cluster").sum("crashes").collect())
-    kinds = _describe(crash.sparkSession, traits, centres, sizes)
-
-    squares = "aggregate(zip_with(point, centre, (p, c) -> pow(p - c, 2)), 0D, (a, b) -> a + b)"
-    placed = clustered.join(F.broadcast(kinds), "cluster").selectExpr(
-        "traits", "kind_id", "description", f"sqrt({squares}) AS distance"
+    profiles = materialize(reports.groupBy("traits").count())
+    centres, sizes = bit_kmeans.fit(profiles, len(traits), k, seed)
+    overall = sizes @ centres / max(sizes.sum(), 1)
+    descriptions = [_describe(traits, centre - overall) for centre in centres]
+    log.info("Kinds of crash: %s", "; ".join(descriptions))
+
+    nearest = bit_kmeans.nearest_centre(F.col("traits"), centres)
+    assignments = reports.withColumn("nearest", nearest).select(
+        "report_id",
+        F.expr("nearest.index + 1 AS kind_id"),
+        F.get(F.lit(descriptions).cast("array<string>"), "nearest.index").alias("description"),
+        "nearest.distance",
     )
-    shares = "inline(arrays_zip(trait, centre, overall)) AS (trait, kind_share, overall_share)"
-    return Typology(
-        lookup(reports, placed, ["traits"]).drop("traits", "is_crash"),
-        kinds.selectExpr("kind_id", "description", "size AS crashes", shares),
+    kinds = local_frame(
+        crash.sparkSession,
+        [
+            (index + 1, description, trait, centres[index, bit], overall[bit])
+            for index, description in enumerate(descriptions)
+            for bit, trait in enumerate(traits)
+        ],
+        "kind_id int, description string, trait string, kind_share double, overall_share double",
     )
+    return Typology(assignments, kinds)
 
 
 def _commonest(rows: DataFrame, column: str) -> list[str]:
@@ -113,31 +117,7 @@ def _trait_bits(
     return F.expr(fixed).bitwiseOR(label_bit).alias("traits")
 
 
-def _cluster(profiles: DataFrame, k: int, seed: int) -> tuple[DataFrame, list[np.ndarray]]:
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster", F.lit(0)), []
-    points = profiles.withColumn("features", array_to_vector("point"))
-    model = KMeans(k=k, seed=seed, weightCol="crashes", predictionCol="cluster", tol=0.01).fit(points)
-    return model.transform(points), model.clusterCenters()
-
-
-def _describe(
-    spark: SparkSession, traits: list[str], centres: list[np.ndarray], sizes: dict[int, int]
-) -> DataFrame:
-    """Name each cluster by the traits that it has most in excess of crashes in general."""
-    overall = sum(centres[c] * size for c, size in sizes.items()) / max(sum(sizes.values()), 1)
-    kinds = []
-    for kind_id, cluster in enumerate(sorted(sizes, key=lambda c: (-sizes[c], c)), 1):
-        centre = centres[cluster]
-        leading = np.argsort(overall - centre, kind="stable")[:_TRAITS_IN_DESCRIPTION]
-        description = ", ".join(traits[i] for i in leading if centre[i] > overall[i]) or "typical"
-        log.info("Kind %d, %d crashes: %s", kind_id, sizes[cluster], description)
-        kinds.append(
-            (cluster, kind_id, description, sizes[cluster], traits, list(centre), list(overall))
-        )
-    return local_frame(
-        spark,
-        kinds,
-        """cluster int, kind_id int, description string, size long, trait array<string>,
-        centre array<double>, overall array<double>""",
-    )
+def _describe(traits: Sequence[str], excess: np.ndarray) -> str:
+    """Name a kind by the traits that it has most in excess of crashes in general."""
+    leading = np.argsort(-excess, kind="stable")[:_TRAITS_IN_DESCRIPTION]
+    return ", ".join(traits[bit] for bit in leading if excess[bit] > 0) or "typical"

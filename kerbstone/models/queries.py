@@ -3,14 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.models import context, marts, reports
-from kerbstone.models.staging import publish_views, stage
+from kerbstone.models.staging import publish_views, read_staged
 from kerbstone.schema import CASUALTY, CRASH, UNITS, TableType
-from kerbstone.sources.tables import read_table
-
-
-def read_staged(spark: SparkSession, data_dir: str, table_type: TableType) -> DataFrame:
-    """A data folder's raw table of the given type, staged."""
-    return stage(read_table(spark, data_dir, table_type.raw_table), table_type)
 
 
 def _staging_view(spark: SparkSession, data_dir: str, table_type: TableType) -> DataFrame:

@@ -35,7 +35,7 @@ def ingest_releases(
 
 
 def ingest_from_portal(
-    pages: DataFrame, downloads: DataFrame, landing: str, warehouse: str
+    pages: DataFrame, downloads: DataFrame, landing: str, warehouse: str, strict_keys: bool = False
 ) -> DataFrame:
     """Land the portal's new files, then load the whole folder. Returns the rows loaded per file."""
     spark = pages.sparkSession
@@ -43,7 +43,7 @@ def ingest_from_portal(
     land_resources(pages, downloads, LandingFolder(spark, landing).files, landing, tables)
 
     plan = ReadingPlan.resolve(LandingFolder(spark, landing))
-    loaded = [row.table_name for row in load_releases(plan, tables).collect()]
+    loaded = [row.table_name for row in load_releases(plan, tables, strict_keys).collect()]
     origins = [tables.read(name).select(SOURCE_FILE) for name in loaded]
     rows = dict(union_all(origins).groupBy(SOURCE_FILE).count().collect()) if loaded else {}
     return local_frame(

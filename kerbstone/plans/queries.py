@@ -13,10 +13,9 @@ from kerbstone.models.reports import YearRange
 from kerbstone.models.staging import stage_all
 from kerbstone.plans import build, dashboard, export, fetch, incremental, ingest, refresh
 from kerbstone.releases.merge import ReadingPlan
-from kerbstone.releases.queries import read_releases
 from kerbstone.schema import TABLE_TYPES
 from kerbstone.session import scratch_folder
-from kerbstone.sources.landing import restore_landing_folder
+from kerbstone.sources.landing import read_releases, restore_landing_folder
 from kerbstone.sources.tables import read_raw_tables, read_table, table_path
 from kerbstone.sources.warehouse import Warehouse
 

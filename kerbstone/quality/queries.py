@@ -5,8 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.models.marts import MARTS, build_marts
-from kerbstone.models.queries import read_staged
-from kerbstone.models.staging import stage_all
+from kerbstone.models.staging import read_staged, stage_all
 from kerbstone.operators.rows import union_labelled
 from kerbstone.quality import checks
 from kerbstone.quality.profile import profile_columns

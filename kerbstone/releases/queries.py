@@ -5,17 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.releases import audit, catalog, history, lines
 from kerbstone.releases.merge import merge_releases
 from kerbstone.schema import CASUALTY, CRASH, UNITS
-from kerbstone.sources.landing import ReleaseTables
+from kerbstone.sources.landing import read_releases
 from kerbstone.sources.tables import read_table
 
 
-def read_releases(spark: SparkSession, data_dir: str) -> ReleaseTables:
-    """The landed files and their lines."""
-    return ReleaseTables(
-        read_table(spark, data_dir, "release_files"), read_table(spark, data_dir, "release_lines")
-    )
-
-
 def release_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file as used, superseded, unparseable or ignored."""
     return catalog.release_catalog(read_table(spark, data_dir, "release_files"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kerbstone.operators.rows import union_all
 from kerbstone.session import local_frame
 from kerbstone.sources.files import Folder
+from kerbstone.sources.tables import read_table
 
 _PIECE_SUFFIX = ".part-{:06d}"
 _PIECE = re.compile(r"(.+\.csv)\.part-[0-9]{6}", re.DOTALL)
@@ -55,6 +56,13 @@ class ReleaseTables:
         return replace(self, files=self.files.where(F.col("landed_at") < moment))
 
 
+def read_releases(spark: SparkSession, data_dir: str) -> ReleaseTables:
+    """The archived landing folder of a data folder."""
+    return ReleaseTables(
+        read_table(spark, data_dir, "release_files"), read_table(spark, data_dir, "release_lines")
+    )
+
+
 class LandingFolder:
     """The files directly inside a folder, as they were when this object was made.
 

@@ -8,12 +8,18 @@ import re
 from functools import cache
 from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def has_statement(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _FILES
+
 
 @cache
 def statement(name: str) -> str:
     """The named statement, complete and over the input tables alone."""
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    return expand(path.read_text(encoding="utf-8"))
+    return expand(_FILES[name].read_text(encoding="utf-8"))
 
 
 def expand(sql: str) -> str:

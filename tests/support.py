@@ -2,12 +2,18 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kerbstone.sources.tables import SCHEMAS, table_path
+from kerbstone.statements import expand
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
@@ -17,6 +23,26 @@ def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def write_table(path: Path, name: str, rows: Sequence[dict]) -> None:
+    """Write rows of an input table to a Parquet file. Cells that a row does not give are null."""
+    schema = SCHEMAS[name]
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(struct)), path)
+
+
+def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
+    """Make a data folder, in which the tables that are not given are empty."""
+    for name in SCHEMAS:
+        write_table(Path(table_path(folder, name)), name, tables.get(name, []))
+    return str(folder)
+
+
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    """An input table in plain Python."""
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each input table."""
     connection = duckdb.connect()
@@ -25,6 +51,21 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_sql(data_dir: str, sql: str) -> list[tuple]:
+    """The rows that DuckDB gives for SQL, which may name the library's statements."""
+    return connect(data_dir).sql(expand(sql)).fetchall()
+
+
+def files_in(folder: Path) -> dict[str, bytes]:
+    """The content of every file under a folder, hidden ones included."""
+    return {str(p.relative_to(folder)): p.read_bytes() for p in folder.rglob("*") if p.is_file()}
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
