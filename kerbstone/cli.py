@@ -69,11 +69,12 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Stage and check the raw tables, and replace the marts."""
+    arguments = (spark, options.warehouse, options.fill_missing)
     if options.bad_data == "quarantine":
-        return _show(build.build_with_quarantine(spark, options.warehouse), options)
+        return _show(build.build_with_quarantine(*arguments), options)
     if options.bad_data == "ignore":
-        return _show(build.rebuild_marts(spark, options.warehouse), options)
-    result = build.build_warehouse(spark, options.warehouse)
+        return _show(build.rebuild_marts(*arguments), options)
+    result = build.build_warehouse(*arguments)
     return _show(result.to_frame(spark), options, result.passed)
 
 
@@ -147,9 +148,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--portal", help="first land new files from this folder's portal tables")
     load.add_argument("--strict-keys", action="store_true", help="refuse files that lack a key")
     command(_update, "landing", "warehouse")
-    command(_build, "warehouse").add_argument(
-        "--bad-data", choices=("block", "quarantine", "ignore"), default="block"
-    )
+    model = command(_build, "warehouse")
+    model.add_argument("--bad-data", choices=("block", "quarantine", "ignore"), default="block")
+    model.add_argument("--fill-missing", action="store_true", help="read lacking columns as null")
     command(_dashboard, "warehouse").add_argument(
         "--years", type=int, nargs=2, metavar=("FIRST", "LAST")
     )

@@ -97,3 +97,10 @@ def top_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten unit types most often in crashes, over the years on record."""
     years = reports.year_domain(mart_crash_severity_trends(spark, data_dir))
     return reports.top_vehicle_types(mart_vehicle_analysis(spark, data_dir), years)
+
+
+def unbelted_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the hurt vehicle occupants whose seat belt was not worn or not known."""
+    casualty, crash = (read_staged(spark, data_dir, kind) for kind in (CASUALTY, CRASH))
+    mart = marts.mart_casualty_demographics(casualty, crash, count_unbelted=True)
+    return reports.unbelted_casualties(mart)

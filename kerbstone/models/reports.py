@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.measures import sums_or_zero
+from kerbstone.functions.measures import rate_pct, sums_or_zero
 from kerbstone.models.marts import LOCATION
 
 
@@ -77,6 +77,16 @@ def top_vehicle_types(vehicles: DataFrame, years: YearRange, k: int = 10) -> Dat
     return _top(totals, "total_units_involved", ("unit_type",), k)
 
 
+def unbelted_casualties(demographics: DataFrame) -> DataFrame:
+    """Hurt vehicle occupants per year, from a casualty mart that was built with `count_unbelted`."""
+    return (
+        demographics.where("casualty_type IN ('Driver', 'Passenger')")
+        .groupBy("crash_year")
+        .agg(*sums_or_zero("total_casualties", "no_seatbelt_count"))
+        .withColumn("no_seatbelt_rate_pct", rate_pct("no_seatbelt_count", "total_casualties", 2))
+    )
+
+
 class Headline(NamedTuple):
     """The columns that label a report's rows, and the measure that a chart of it shows."""
 

@@ -113,17 +113,17 @@ def _report_unreadable(raw: Mapping[str, DataFrame], warehouse: Warehouse) -> No
         log.warning("%d different cells are no numbers; see %s", count, UNREADABLE_CELLS)
 
 
-def store_marts(warehouse: Warehouse, raw: Mapping[str, DataFrame] | None = None) -> None:
-    """Publish the staging views and replace all marts; by default from the stored raw tables."""
-    staged = stage_all(raw or read_raw(warehouse))
+def store_marts(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> None:
+    """Publish the staging views over the raw tables, and replace all marts."""
+    staged = stage_all(raw)
     publish_views(staged)
     warehouse.replace_all(build_marts(staged))
 
 
-def rebuild_marts(spark: SparkSession, warehouse: str) -> DataFrame:
+def rebuild_marts(spark: SparkSession, warehouse: str, fill_missing: bool = False) -> DataFrame:
     """Replace all marts without checking anything. Returns each stored mart's size and totals."""
     tables = Warehouse(spark, warehouse)
-    store_marts(tables)
+    store_marts(tables, read_raw(tables, fill_missing))
     totals = {
         name: tables.read(name).selectExpr(
             "count(*) AS row_count",
@@ -145,13 +145,15 @@ def quarantine_table(kind: TableType) -> str:
     return f"{kind.raw_table}_quarantine"
 
 
-def build_with_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
+def build_with_quarantine(
+    spark: SparkSession, warehouse: str, fill_missing: bool = False
+) -> DataFrame:
     """Set aside the rows that would fail a check, and replace all marts from the rest.
 
     The raw tables stay as they are. Returns the stored row counts per table and outcome.
     """
     tables = Warehouse(spark, warehouse)
-    raw = read_raw(tables)
+    raw = read_raw(tables, fill_missing)
     _store_screened(tables, CRASH, screen_crashes(raw[CRASH.raw_table]))
     kept_crashes = tables.read(kept_table(CRASH))
 

@@ -100,7 +100,7 @@ def publish_dashboard(
 ) -> DataFrame:
     """Store the marts and the six reports; the labels and main measure of every report row."""
     warehouse = _warehouse_over_raw_tables(spark, data_dir)
-    build.store_marts(warehouse)
+    build.store_marts(warehouse, build.read_raw(warehouse))
     return dashboard.headline_figures(dashboard.publish_dashboard(spark, warehouse.location, years))
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from kerbstone.functions.measures import row_count, safe_ratio, sums_or_zero
 from kerbstone.functions.numbers import is_unreadable
 from kerbstone.functions.text import release_tag
-from kerbstone.models.staging import FIELDS
+from kerbstone.models.staging import FIELDS, staged_column
 from kerbstone.operators.rows import require_not_null, union_all, union_labelled
-from kerbstone.schema import FINGERPRINT, TABLE_TYPES, TableType
+from kerbstone.schema import CRASH, FINGERPRINT, TABLE_TYPES, TableType
 
 # Deduplicating units on the wrong key pushes their number per crash out of this range.
 UNITS_PER_CRASH = (1.5, 3.0)
@@ -69,14 +69,25 @@ def _side_by_side_counts(tables: Mapping[str, DataFrame], *key: str) -> DataFram
     return marked.groupBy(*key).agg(*sums_or_zero(*tables))
 
 
-def orphans(children: Mapping[str, DataFrame], parent: DataFrame, key: str) -> DataFrame:
+def orphans(children: Mapping[str, DataFrame], parent: DataFrame, *key: str) -> DataFrame:
     """Each child table's non-null keys that the parent lacks, with their row counts."""
     return (
-        require_not_null(_side_by_side_counts({**children, "parent_rows": parent}, key), key)
+        require_not_null(_side_by_side_counts({**children, "parent_rows": parent}, *key), *key)
         .where("parent_rows = 0")
         .unpivot(key, list(children), "table_name", "orphan_rows")
         .where("orphan_rows > 0")
-        .select("table_name", key, "orphan_rows")
+        .select("table_name", *key, "orphan_rows")
+    )
+
+
+def month_spellings(raw_crash: DataFrame) -> DataFrame:
+    """Each way in which staged crashes spell their month, and whether it gives one from 1 to 12."""
+    return (
+        require_not_null(raw_crash, "report_id")
+        .groupBy("month")
+        .agg(row_count("row_count"))
+        .select(*(staged_column(CRASH, n) for n in ("crash_month_name", "crash_month")), "row_count")
+        .withColumn("passed", F.expr("coalesce(crash_month BETWEEN 1 AND 12, false)"))
     )
 
 

@@ -10,7 +10,7 @@ from kerbstone.operators.rows import union_labelled
 from kerbstone.quality import checks
 from kerbstone.quality.profile import profile_columns
 from kerbstone.quality.suite import ACCEPTED, KEYS, REQUIRED, run_checks
-from kerbstone.schema import CHILD_TYPES, CRASH, TABLE_TYPES, UNITS
+from kerbstone.schema import CASUALTY, CHILD_TYPES, CRASH, TABLE_TYPES, UNITS
 from kerbstone.sources.tables import read_raw_tables, read_table
 
 
@@ -59,6 +59,18 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.orphans(children, read_staged(spark, data_dir, CRASH), "report_id")
 
 
+def check_casualty_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that casualties name but the unit table lacks."""
+    casualties = {CASUALTY.staged_table: read_staged(spark, data_dir, CASUALTY)}
+    units = read_staged(spark, data_dir, UNITS)
+    return checks.orphans(casualties, units, *KEYS[UNITS.staged_table]).drop("table_name")
+
+
+def check_month_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each spelling of a month resolves, and how many crashes use it."""
+    return checks.month_spellings(read_table(spark, data_dir, "raw_crash"))
+
+
 def check_counts_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staging view has as many rows as its raw table."""
     tables = _tables(spark, data_dir)

@@ -10,7 +10,7 @@ from kerbstone.functions.measures import rate_pct, row_count, sums, sums_or_zero
 from kerbstone.functions.numbers import canonical_number
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import require_not_null, union_all
-from kerbstone.releases.catalog import release_ranges
+from kerbstone.releases.catalog import release_coverage, release_ranges, year_owner
 from kerbstone.releases.lines import header_layouts, name_array, parse_lines
 from kerbstone.releases.merge import ReadingPlan, crash_ids, owns_year
 from kerbstone.schema import CRASH, TABLE_TYPES, TableType
@@ -102,6 +102,31 @@ def release_line_audit(source: ReleaseTables) -> DataFrame:
     )
 
 
+def superseded_files(source: ReleaseTables) -> DataFrame:
+    """The dated files that own no year, the files that took their years, and their line counts."""
+    owners = year_owner(source.files).selectExpr("table_type", "year", "file_path AS owner")
+    displaced = (
+        release_coverage(source.files)
+        .join(F.broadcast(owners), ["table_type", "year"])
+        .select("file_path", "table_type", "owner")
+    )
+    dated = require_not_null(release_ranges(source.files), "start_year")
+    lines = source.lines.groupBy("file_path").agg(row_count("lines"))
+    return (
+        union_all([displaced, dated.select("file_path", "table_type")])
+        .groupBy("file_path", "table_type")
+        .agg(F.collect_set("owner").alias("owners"))
+        .where("NOT array_contains(owners, file_path)")
+        .join(lines, "file_path", "left")
+        .selectExpr(
+            "file_path",
+            "table_type",
+            "array_join(sort_array(owners), ',') AS superseded_by",
+            "coalesce(lines, 0) AS unread_lines",
+        )
+    )
+
+
 def release_overlap_inflation(source: ReleaseTables) -> DataFrame:
     """By how much simply concatenating all dated releases would overcount each table."""
     plan = ReadingPlan.resolve(source)

@@ -24,6 +24,11 @@ def release_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.release_plan(read_table(spark, data_dir, "release_files"))
 
 
+def superseded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The releases that a load never opens, and the newer ones that took their years."""
+    return audit.superseded_files(read_releases(spark, data_dir))
+
+
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header title with its standard column name, and whether that name can be used."""
     return lines.normalize_headers(read_table(spark, data_dir, "release_files"))

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # The inputs are tiny, so the optimising compiler would cost more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.log.level": "OFF",
         },
     )

@@ -43,6 +43,9 @@ def test_the_stages_can_be_run_one_by_one(tmp_path, warehouse):
         assert main([command, str(tmp_path / "landing"), warehouse.location]) == 0
     with pytest.raises(ValueError, match="raw_crash lacks the columns stats_area"):
         main(["build", warehouse.location])
+    assert main(["build", warehouse.location, "--fill-missing", "--bad-data", "quarantine"]) == 0
+    assert main(["dashboard", warehouse.location, "--years", "2019", "2019"]) == 0
+    assert warehouse.read("top_vehicle_types").first().total_units_involved == 2
 
 
 def test_a_stream_catches_up_and_stops(tmp_path, warehouse):
