@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from kerbstone.functions.measures import row_count
 from kerbstone.functions.text import release_tag, report_stem
 from kerbstone.operators.components import connected_components
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, salted_lookup
 from kerbstone.operators.rows import require_not_null
 from kerbstone.schema import FINGERPRINT
+from kerbstone.session import materialize
 
 
 def duplicate_crash_clusters(raw_crash: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def duplicate_crash_clusters(raw_crash: DataFrame) -> DataFrame:
         .agg(F.expr("min(stem) AS hub"), F.expr("min(tag) != max(tag) AS spans_releases"))
         .where("spans_releases")
     )
-    links = lookup(sightings, hubs, FINGERPRINT, "inner").where("stem != hub")
+    links = salted_lookup(sightings, hubs, FINGERPRINT, "inner").where("stem != hub")
     return cluster_reports(raw_crash, links.select("stem", "hub"))
 
 
@@ -34,12 +35,11 @@ def cluster_reports(reports: DataFrame, stem_links: DataFrame) -> DataFrame:
     """Each id that shares its stem, or a chain of linked stems, with others; named by the smallest."""
     ids = require_not_null(reports, "report_id").select("report_id").distinct()
     ids = ids.withColumn("node", report_stem(F.col("report_id")))
-    grouped = lookup(ids, connected_components(stem_links), ["node"]).selectExpr(
-        "report_id", "coalesce(component, node) AS component"
-    )
+    linked = lookup(ids, connected_components(stem_links), ["node"])
+    grouped = materialize(linked.selectExpr("report_id", "coalesce(component, node) AS component"))
     clusters = (
         grouped.groupBy("component")
         .agg(F.min("report_id").alias("cluster_id"), row_count("cluster_size"))
         .where("cluster_size > 1")
     )
-    return lookup(grouped, clusters, ["component"], "inner").drop("component")
+    return salted_lookup(grouped, clusters, ["component"], "inner").drop("component")

@@ -7,7 +7,7 @@ from kerbstone.functions.bands import age_band
 from kerbstone.functions.measures import conditional_counts, rate_pct, row_count, safe_ratio, sums
 from kerbstone.functions.numbers import lenient_int
 from kerbstone.functions.text import folded
-from kerbstone.operators.joins import join_counts, salted_join
+from kerbstone.operators.joins import join_counts, salted_lookup
 from kerbstone.operators.rows import require_not_null, union_all
 from kerbstone.schema import FATAL
 
@@ -122,7 +122,7 @@ def responsible_driver_rates(units: DataFrame, crash: DataFrame) -> DataFrame:
         "report_id", "unit_number", age_band(F.col("driver_age")).alias("age_group"), "driver_sex"
     )
     return (
-        salted_join(parties, culprits, ["report_id"], right_is_unique=True)
+        salted_lookup(parties, culprits, ["report_id"], "inner")
         .groupBy("age_group", "driver_sex")
         .agg(
             F.expr("count_if(unit_number = culprit) AS responsible"),

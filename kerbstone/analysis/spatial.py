@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.measures import row_count
 from kerbstone.functions.times import clock_seconds, clock_time
 from kerbstone.operators.components import connected_components
-from kerbstone.operators.joins import lookup, salted_join
+from kerbstone.operators.joins import lookup, salted_join, salted_lookup
 from kerbstone.operators.rows import require_not_null, union_all
 from kerbstone.schema import INJURY_SEVERITIES
 from kerbstone.session import local_frame, materialize
@@ -22,6 +22,7 @@ MAP_EXTENT = (1, 100_000_000)
 _COLUMN_HEIGHT = 2**32
 # Search cells are this many times the search distance, so a search touches three on average.
 _CELL_SIZE = 4
+_SPOT = ("t", "x", "y")
 
 
 def on_the_map(crash: DataFrame) -> DataFrame:
@@ -78,48 +79,43 @@ def secondary_crashes(crash: DataFrame, metres: int = 500, seconds: int = 3_600)
         .select("report_id", clock_seconds(F.col("crash_at")).alias("t"), "x", "y")
         .distinct()
     ).where("t IS NOT NULL")
-    scattered = sightings.groupBy("report_id").count().where("count > 1")
-    members = lookup(sightings, scattered, ["report_id"]).selectExpr(
-        "report_id",
-        "t",
-        "x",
-        "y",
-        "if(count IS NULL, struct(t, x, y), NULL) AS only_spot",
-        "if(count IS NULL, NULL, report_id) AS scattered_id",
+    scattered = (
+        sightings.groupBy("report_id").agg(F.expr("count(*) > 1 AS scattered")).where("scattered")
     )
-    party = ["only_spot", "scattered_id"]
+    # A party is named by its smallest id. A report with several sightings is a party by itself.
     points = materialize(
-        members.groupBy(*party, "t", "x", "y").agg(
-            F.expr("min(report_id) AS first_id"), row_count("reports")
-        )
+        salted_lookup(sightings, scattered, ["report_id"])
+        .groupBy(*_SPOT, F.expr("if(scattered, report_id, NULL) AS own_id"))
+        .agg(F.expr("min(report_id) AS party"), row_count("reports"))
+        .selectExpr("* EXCEPT (own_id)", "own_id IS NOT NULL AS scattered")
     )
 
-    pairs = _nearby_pairs(points, metres, seconds).where("first_id != earlier.first_id")
     # Two parties can meet several times only if one is scattered. All other pairs are summed at
     # once, in the task that finds them, and never shuffled.
-    may_repeat = "scattered_id IS NOT NULL OR earlier.scattered_id IS NOT NULL"
-    followed = (
-        pairs.groupBy(*party, F.expr(f"if({may_repeat}, earlier.first_id, NULL) AS partner"))
+    crowded_spot = [F.expr(f"if(reports > 1, {axis}, NULL) AS {axis}") for axis in _SPOT]
+    partner = F.expr("if(scattered OR earlier.scattered, earlier.party, NULL) AS partner")
+    followers = materialize(
+        _nearby_pairs(points, metres, seconds)
+        .where("party != earlier.party")
+        .groupBy("party", *crowded_spot, partner)
         .agg(
-            F.expr("min(struct(t - earlier.t AS gap, earlier.first_id)) AS closest"),
+            F.expr("min(struct(t - earlier.t AS gap, earlier.party)) AS closest"),
             F.expr("sum(earlier.reports) AS each_once"),
             F.expr("max(earlier.reports) AS partner_size"),
         )
-        .groupBy(*party)
+        .groupBy("party", *_SPOT)
         .agg(
             F.expr("min(closest) AS closest"),
             F.expr("sum(if(partner IS NULL, each_once, partner_size)) AS earlier_reports"),
         )
     )
-    return (
-        lookup(members, followed, party, "inner")
-        .selectExpr(
-            "report_id",
-            "closest.first_id AS primary_report_id",
-            "closest.gap AS gap_seconds",
-            "earlier_reports",
-        )
-        .distinct()
+    single_reports = followers.where("t IS NULL").withColumnRenamed("party", "report_id")
+    crowds = salted_lookup(sightings, followers.where("t IS NOT NULL"), _SPOT, "inner")
+    return union_all([single_reports, crowds.join(scattered, "report_id", "left_anti")]).selectExpr(
+        "report_id",
+        "closest.party AS primary_report_id",
+        "closest.gap AS gap_seconds",
+        "earlier_reports",
     )
 
 
@@ -130,7 +126,7 @@ def _nearby_pairs(points: DataFrame, metres: int, seconds: int) -> DataFrame:
         f"floor(x / {side}) AS cell_x",
         f"floor(y / {side}) AS cell_y",
         f"floor(t / {span}) AS cell_t",
-        "struct(t, x, y, first_id, scattered_id, reports) AS earlier",
+        "struct(*) AS earlier",
     )
     reach = {
         "cell_x": f"floor((x - {metres}) / {side}), floor((x + {metres}) / {side})",

@@ -1,4 +1,10 @@
-"""Joins that do not pile a hot key onto one task."""
+"""Joins that do not pile a hot key onto one task.
+
+`lookup` leaves the splitting to Spark and costs nothing extra. The salted joins first read the
+keys once more to find the hot ones, so they suit inputs that are scans. They then cut each side
+of a hot key into slices, and every left slice meets every right slice under a key of its own.
+Rows of other keys are not copied, and nothing is salted if Spark will broadcast the right side.
+"""
 
 import math
 from collections.abc import Collection, Sequence
@@ -16,6 +22,7 @@ _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS_PER_SLICE = 20
 _SLICES_PER_PARTITION = 4
 _MAX_PAIRS_PER_ROW = 2
+_SALTS = ("left_salt", "right_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,24 +39,23 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return joined.drop(*renamed.values())
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: Sequence[str],
-    how: str = "inner",
-    right_is_unique: bool = False,
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """An inner or left equi-join for keys that may be hot on either side, or on both.
+    """A `lookup` that salts the hot keys of `rows`. The table is computed only once."""
+    hot_keys = [] if _fits_broadcast(table) else _sample_keys(rows, rows.limit(0), key).hot_keys
+    if not hot_keys:
+        return lookup(rows, table, key, how)
+    rows, table = _salt_both(rows, table, key, hot_keys)
+    return lookup(rows, table, [*key, *_SALTS], how).drop(*_SALTS, "right_slices")
 
-    Each side of a hot key is cut into slices, and every left slice meets every right slice under
-    a join key of its own. Rows of other keys are not copied, and nothing is salted when the right
-    side is small enough for Spark to broadcast. Finding the hot keys takes an extra read of the
-    left keys, and of the right ones unless they are known to be unique.
-    """
-    if _fits_broadcast(right):
-        return _join_in_slices(left, right, key, how, hot_keys=[])
-    sample = _sample_keys(left, right.limit(0) if right_is_unique else right, key)
-    return _join_in_slices(left, right, key, how, sample.hot_keys)
+
+def salted_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left equi-join for keys that may be hot on either side, or on both."""
+    hot_keys = [] if _fits_broadcast(right) else _sample_keys(left, right, key).hot_keys
+    return _join_in_slices(left, right, key, how, hot_keys)
 
 
 def join_counts(
@@ -119,27 +125,30 @@ def _join_in_slices(
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
     if not hot_keys:
         return left.join(right, list(key), how)
-    schema = left.selectExpr(*key, "0 AS left_slices", "0 AS right_slices").schema
-    slices = F.broadcast(local_frame(left.sparkSession, hot_keys, schema))
-    left_salted = _salt(left, key, slices, own="left", other="right")
-    right_salted = _salt(right, key, slices, own="right", other="left")
-    right_salted = right_salted.drop("right_slices").withColumn("matched", F.lit(True))
-    joined = left_salted.join(right_salted, [*key, "left_salt", "right_salt"], how)
+    left, right = _salt_both(left, right, key, hot_keys)
+    joined = left.join(right.withColumn("matched", F.lit(True)), [*key, *_SALTS], how)
     # A key with several right slices certainly has partners, so an empty slice is no miss.
-    joined = joined.where("matched OR right_slices = 1")
-    return joined.drop("left_salt", "right_salt", "right_slices", "matched")
+    return joined.where("matched OR right_slices = 1").drop(*_SALTS, "right_slices", "matched")
 
 
-def _salt(
-    rows: DataFrame, key: Sequence[str], slices: DataFrame, own: str, other: str
-) -> DataFrame:
+def _salt_both(
+    left: DataFrame, right: DataFrame, key: Sequence[str], hot_keys: list[tuple]
+) -> tuple[DataFrame, DataFrame]:
     """Put each row in one of its own side's slices, and copy it for each of the other side's."""
-    # The partition number separates identical rows. Unlike a random salt, it does not depend on
-    # row order, so a task that is run again sends every row to the same place.
-    scatter = f"xxhash64(spark_partition_id(), {', '.join(f'`{name}`' for name in rows.columns)})"
-    return lookup(rows, slices, key).selectExpr(
-        "* EXCEPT (left_slices, right_slices)",
-        "greatest(right_slices, 1) AS right_slices",
-        f"if({own}_slices > 1, int(pmod({scatter}, {own}_slices)) + 1, 1) AS {own}_salt",
-        f"explode(if({other}_slices > 1, sequence(1, {other}_slices), array(1))) AS {other}_salt",
-    )
+    schema = left.selectExpr(*key, "0 AS left_slices", "0 AS right_slices").schema
+    slices = F.broadcast(local_frame(left.sparkSession, hot_keys, schema))
+
+    def salt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # The partition number separates identical rows. Unlike a random salt, it does not depend
+        # on row order, so a task that is run again sends every row to the same place.
+        cells = ", ".join(f"`{name}`" for name in rows.columns)
+        own_slice = f"int(pmod(xxhash64(spark_partition_id(), {cells}), {own}_slices)) + 1"
+        other_slices = f"if({other}_slices > 1, sequence(1, {other}_slices), array(1))"
+        return lookup(rows, slices, key).selectExpr(
+            "* EXCEPT (left_slices, right_slices)",
+            "greatest(right_slices, 1) AS right_slices",
+            f"if({own}_slices > 1, {own_slice}, 1) AS {own}_salt",
+            f"explode({other_slices}) AS {other}_salt",
+        )
+
+    return salt(left, "left", "right"), salt(right, "right", "left").drop("right_slices")

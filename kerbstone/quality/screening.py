@@ -1,4 +1,7 @@
-"""Give each raw row the reason, if any, for which it would fail the checks."""
+"""Give each raw row the reason, if any, for which it would fail the checks.
+
+Faults that involve other rows are worked out on the keys alone, so whole rows are joined once.
+"""
 
 from functools import reduce
 from operator import or_
@@ -6,11 +9,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.models.staging import stage, staged_column
-from kerbstone.operators.joins import lookup
-from kerbstone.quality.checks import multi_release_fingerprints, repeated_keys
+from kerbstone.models.staging import staged_column
+from kerbstone.operators.joins import salted_lookup
+from kerbstone.quality.checks import multi_release_fingerprints
 from kerbstone.quality.suite import ACCEPTED, KEYS, REQUIRED, Check
 from kerbstone.schema import CRASH, FINGERPRINT, TableType
+from kerbstone.session import materialize
 
 REASON = "quarantine_reason"
 
@@ -32,35 +36,43 @@ def _cell_faults(table_type: TableType) -> dict[str, Column]:
     return {"missing_value": reduce(or_, missing), "bad_value": reduce(or_, bad, F.lit(False))}
 
 
-def _with_key_copies(raw: DataFrame, table_type: TableType) -> DataFrame:
-    """Add `key_copies`, which is null unless another row has the same staged key."""
-    key = KEYS[table_type.staged_table]
-    parts = {f"staged_{name}": staged_column(table_type, name) for name in key}
-    repeated = repeated_keys(stage(raw, table_type), key).toDF(*parts, "key_copies")
-    return lookup(raw.withColumns(parts), repeated, list(parts))
-
-
 def screen_crashes(raw_crash: DataFrame) -> DataFrame:
     """The raw crashes with a reason column. All copies of a repeated id are rejected."""
-    rows = _with_key_copies(raw_crash, CRASH)
-    rows = lookup(rows, multi_release_fingerprints(raw_crash), FINGERPRINT)
+    fingerprints = raw_crash.select("report_id", *FINGERPRINT)
+    suspects = (
+        salted_lookup(fingerprints, multi_release_fingerprints(raw_crash), FINGERPRINT)
+        .groupBy("report_id")
+        .agg(F.expr("count(*) > 1 AS is_repeated"), F.expr("count(release_count) > 0 AS conflicts"))
+        .where("is_repeated OR conflicts")
+    )
     reason = first_reason(
         null_id=F.col("report_id").isNull(),
-        repeated_key=F.col("key_copies").isNotNull(),
-        multi_release=F.col("release_count").isNotNull(),
+        repeated_key=F.col("is_repeated"),
+        multi_release=F.col("conflicts"),
         **_cell_faults(CRASH),
     )
+    rows = salted_lookup(raw_crash, materialize(suspects), ["report_id"])
     return rows.select(*raw_crash.columns, reason.alias(REASON))
 
 
 def screen_children(raw: DataFrame, table_type: TableType, kept_crashes: DataFrame) -> DataFrame:
     """The raw units or casualties with a reason column. A rejected crash takes its children."""
-    parents = kept_crashes.selectExpr("report_id", "true AS has_crash")
-    rows = lookup(_with_key_copies(raw, table_type), parents, ["report_id"])
+    key = {
+        f"staged_{name}": staged_column(table_type, name) for name in KEYS[table_type.staged_table]
+    }
+    keyed = raw.withColumns(key)
+    parents = kept_crashes.selectExpr("report_id AS staged_report_id", "true AS has_crash")
+    suspects = (
+        salted_lookup(keyed.select(*key), parents, ["staged_report_id"])
+        .groupBy(*key)
+        .agg(F.expr("count(*) > 1 AS is_repeated"), F.expr("count(has_crash) = 0 AS is_orphan"))
+        .where("is_repeated OR is_orphan")
+    )
     reason = first_reason(
         null_id=F.col("report_id").isNull(),
-        repeated_key=F.col("key_copies").isNotNull(),
+        repeated_key=F.col("is_repeated"),
         **_cell_faults(table_type),
-        orphan=F.col("has_crash").isNull(),
+        orphan=F.col("is_orphan"),
     )
+    rows = salted_lookup(keyed, materialize(suspects), list(key))
     return rows.select(*raw.columns, reason.alias(REASON))

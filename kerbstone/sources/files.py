@@ -5,7 +5,8 @@ import re
 import shutil
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import BinaryIO
 
@@ -15,6 +16,8 @@ from pyspark import cloudpickle
 # Tasks receive this module's classes by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_CONCURRENT_MOVES = 64
+
 
 class Folder:
     """A folder given by a path or a URI. All other paths are relative to it."""
@@ -64,10 +67,13 @@ class Folder:
         """Make a subfolder, unless it exists."""
         self._storage.create_dir(self._path(relative))
 
-    def move(self, source: str, target: str) -> None:
-        """Give a file its final name, replacing any file of that name."""
-        self.create(posixpath.dirname(target))
-        self._storage.move(self._path(source), self._path(target))
+    def move(self, targets: Mapping[str, str]) -> None:
+        """Rename files, many at a time, because object stores are slow at it."""
+        for parent in set(map(posixpath.dirname, targets.values())):
+            self.create(parent)
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            paths = (map(self._path, names) for names in (targets.keys(), targets.values()))
+            list(pool.map(self._storage.move, *paths))
 
     def write(self, relative: str, content: BinaryIO) -> None:
         """Write a file so that it appears under its name whole or not at all."""

@@ -19,7 +19,7 @@ from kerbstone.sources.files import Folder
 from kerbstone.sources.tables import read_table
 
 _PIECE_SUFFIX = ".part-{:06d}"
-_PIECE = re.compile(r"(.+\.csv)\.part-[0-9]{6}", re.DOTALL)
+_PIECE = re.compile(r"(.+)\.part-[0-9]{6}", re.DOTALL)
 _ROWS_PER_PARTITION_ID = 2**33
 
 
@@ -148,10 +148,12 @@ def restore_landing_folder(archive: ReleaseTables, location: str) -> None:
     with folder.workspace() as workspace:
         written = f"{workspace}/lines"
         ordered.write.partitionBy("file_path").text(folder.uri(written), lineSep="\r\n")
+        names = {}
         for partition in folder.subfolders(written):
             file_path = unquote(partition.removeprefix("file_path="))
             parts = [p for p in folder.files(f"{written}/{partition}") if p.startswith("part-")]
             parts.sort(key=lambda part: int(part.split("-")[1]))
             for number, part in enumerate(parts):
                 suffix = _PIECE_SUFFIX.format(number) if len(parts) > 1 else ""
-                folder.move(f"{written}/{partition}/{part}", file_path + suffix)
+                names[f"{written}/{partition}/{part}"] = file_path + suffix
+        folder.move(names)

@@ -146,13 +146,16 @@ class Warehouse:
         content = io.BytesIO(json.dumps(version._asdict()).encode())
         self._folder.write(f"{name}/_versions/{number:010d}.json", content)
 
-    def extend(self, name: str, written: Version) -> None:
-        """Show readers written rows in addition to those that the table has, in one step."""
+    def extend(self, name: str, written: Version, batch_id: int) -> None:
+        """Add a micro-batch's written rows in one step, as a partition named by the batch id."""
+        version = written._replace(
+            folders={str(batch_id): path for path in written.folders.values()}, batch_id=batch_id
+        )
         if self.exists(name):
             current = self.version(name)
-            folders = current.folders | written.folders
-            written = written._replace(folders=folders, external_path=current.external_path)
-        self.publish(name, written)
+            folders = current.folders | version.folders
+            version = version._replace(folders=folders, external_path=current.external_path)
+        self.publish(name, version)
 
     def attach(self, name: str, path: str) -> None:
         """Make Parquet data that lies elsewhere readable as a table, without copying it."""
@@ -189,7 +192,7 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's rows to the table, once however often the batch is replayed."""
         if not self.has_batch(name, batch_id):
-            self.extend(name, self.write(name, rows)._replace(batch_id=batch_id))
+            self.extend(name, self.write(name, rows), batch_id)
 
     def upsert(
         self,
@@ -209,11 +212,12 @@ class Warehouse:
             return
         rows = rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))
         current = self.version(name) if self.exists(name) else None
-        commit = self.extend
         if current and (not current.key or len(current.folders) >= _UPSERTS_BEFORE_COMPACTION):
             stored = self.read(name).withColumn(_BATCH, F.lit(-1))
-            rows, commit = _resolve_upserts(union_all([rows, stored]), key, order), self.publish
-        commit(name, self.write(name, rows)._replace(batch_id=batch_id, key=key, order=order))
+            compacted = self.write(name, _resolve_upserts(union_all([rows, stored]), key, order))
+            self.publish(name, compacted._replace(batch_id=batch_id, key=key, order=order))
+        else:
+            self.extend(name, self.write(name, rows)._replace(key=key, order=order), batch_id)
 
     def _version_files(self, name: str) -> list[str]:
         return [file for file in self._folder.files(f"{name}/_versions") if file.endswith(".json")]

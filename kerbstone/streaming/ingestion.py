@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbstone.models.staging import FIELDS, stage, staged_column
-from kerbstone.operators.joins import salted_join
+from kerbstone.operators.joins import salted_lookup
 from kerbstone.operators.rows import dedup_first, union_all
 from kerbstone.quality.screening import REASON, first_reason
 from kerbstone.releases.lines import named_cells
@@ -104,11 +104,11 @@ def stage_units(
     columns = {STAGED_UNITS: [*FIELDS[UNITS], "crash_year"], UNIT_QUARANTINE: ["rejected", REASON]}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        joined = salted_join(batch, crash_years, ["report_id"], "left", right_is_unique=True)
+        joined = salted_lookup(batch, crash_years, ["report_id"])
         judged = joined.withColumn(REASON, reason).select(*staged, "crash_year", rejected, REASON)
         written = warehouse.write_routed(judged, route, columns)
         quarantined = warehouse.scan(written[UNIT_QUARANTINE]).select("rejected.*", REASON)
         warehouse.append(UNIT_QUARANTINE, quarantined, batch_id)
-        warehouse.extend(STAGED_UNITS, written[STAGED_UNITS]._replace(batch_id=batch_id))
+        warehouse.extend(STAGED_UNITS, written[STAGED_UNITS], batch_id)
 
     return each_batch_once(raw_units, warehouse, STAGED_UNITS, apply)

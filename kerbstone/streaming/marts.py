@@ -54,7 +54,7 @@ def casualty_demographics(
     def apply(batch: DataFrame, batch_id: int) -> None:
         tallies = tally(batch, _COUNTS).withColumn("batch", F.lit(batch_id))
         warehouse.append(REPORT_TALLIES, tallies, batch_id)
-        parts = [_corrections(warehouse.read(REPORT_TALLIES), batch_id)]
+        parts = [_corrections(warehouse, batch_id)]
         if warehouse.exists(CASUALTY_DEMOGRAPHICS):
             parts.append(warehouse.read(CASUALTY_DEMOGRAPHICS).withColumn("weight", F.lit(1)))
         mart = marts.sum_casualty_counts(union_all(parts)).where("total_casualties > 0")
@@ -63,11 +63,12 @@ def casualty_demographics(
     return each_batch_once(union_all([people, crashes]), warehouse, CASUALTY_DEMOGRAPHICS, apply)
 
 
-def _corrections(tallies: DataFrame, batch_id: int) -> DataFrame:
+def _corrections(warehouse: Warehouse, batch_id: int) -> DataFrame:
     """The batch's reports as they are now with positive weights, and as they were with negative."""
-    arrived = tallies.where(F.col("batch") == batch_id)
+    arrived = warehouse.read(REPORT_TALLIES, partitions=[batch_id])
     signed = (
-        tallies.join(arrived, "report_id", "left_semi")
+        warehouse.read(REPORT_TALLIES)
+        .join(arrived, "report_id", "left_semi")
         .withColumn("sign", F.expr(f"explode(if(batch = {batch_id}, array(1), array(1, -1)))"))
         .repartition("report_id", "sign")
     )

@@ -68,8 +68,8 @@ def replay(job: Job, *tables: DataFrame, deliveries: int = 3) -> None:
     for remaining in range(deliveries, 0, -1):
         for folder in folders:
             waiting = [name for name in folder.files("waiting") if name.startswith("part-")]
-            for name in waiting[: math.ceil(len(waiting) / remaining)]:
-                folder.move(f"waiting/{name}", f"inbox/{name}")
+            due = waiting[: math.ceil(len(waiting) / remaining)]
+            folder.move({f"waiting/{name}": f"inbox/{name}" for name in due})
         drain(writer)
 
 

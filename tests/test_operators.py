@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators import components
 from kerbstone.operators.iceberg import iceberg_cube
-from kerbstone.operators.joins import join_counts, lookup, salted_join
+from kerbstone.operators.joins import join_counts, lookup, salted_join, salted_lookup
 from kerbstone.operators.rows import count_rows, dedup_first, spread
 from kerbstone.session import local_frame, materialize
 from tests.support import assert_rows, executed_plan
@@ -45,6 +45,17 @@ def test_salted_join_splits_hot_keys_of_either_side(spark, settings, how):
     assert largest_task_share(salted) < 0.1 < 0.24 < largest_task_share(plain)
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_salted_lookup_splits_a_hot_key_with_a_null_in_it(spark, settings, how):
+    settings(SHUFFLE_EVERYTHING | {"spark.sql.shuffle.partitions": 32})
+    rows = spark.range(100_000).selectExpr("if(id % 3 > 0, id, NULL) AS k", "'x' AS j", "id")
+    table = rows.groupBy("k", "j").count().where("k IS NULL OR k % 2 = 0")
+    plain, salted = (join(rows, table, ["k", "j"], how) for join in (lookup, salted_lookup))
+    assert salted.columns == plain.columns
+    assert checksum(salted) == checksum(plain)
+    assert largest_task_share(salted) < 0.15 < 0.33 < largest_task_share(plain)
+
+
 def test_salted_join_refuses_other_join_types(spark):
     with pytest.raises(ValueError, match="inner"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
