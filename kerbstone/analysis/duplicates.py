@@ -32,7 +32,7 @@ def duplicate_crash_clusters(raw_crash: DataFrame) -> DataFrame:
 
 
 def cluster_reports(reports: DataFrame, stem_links: DataFrame) -> DataFrame:
-    """Each id that shares its stem, or a chain of linked stems, with others; named by the smallest."""
+    """Cluster the ids that share a stem or a chain of linked stems. The smallest id names each."""
     ids = require_not_null(reports, "report_id").select("report_id").distinct()
     ids = ids.withColumn("node", report_stem(F.col("report_id")))
     linked = lookup(ids, connected_components(stem_links), ["node"])

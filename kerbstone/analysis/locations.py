@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbstone.functions.measures import row_count
+from kerbstone.functions.measures import commonest, row_count
 from kerbstone.models.marts import LOCATION, with_location
 from kerbstone.operators.rows import require_not_null
 from kerbstone.schema import INJURY_SEVERITIES
@@ -18,14 +18,11 @@ def location_top_crash_type(crash: DataFrame) -> DataFrame:
         .groupBy(*LOCATION, "crash_type")
         .agg(row_count("n"))
         .groupBy(*LOCATION)
-        .agg(
-            F.expr("sum(n) AS total_crashes"),
-            F.expr("min(struct(-n AS rank, crash_type)) FILTER (WHERE crash_type IS NOT NULL) AS top"),
-        )
+        .agg(F.expr("sum(n) AS total_crashes"), commonest("crash_type", "n").alias("top"))
         .select(
             *LOCATION,
             "total_crashes",
-            F.expr("top.crash_type AS top_crash_type"),
+            F.expr("top.value AS top_crash_type"),
             F.expr("coalesce(-top.rank, 0) AS top_type_crashes"),
             F.rank().over(busiest_first).alias("rank_in_lga"),
         )

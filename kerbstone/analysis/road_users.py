@@ -86,7 +86,7 @@ def unit_type_pairs(units: DataFrame, crash: DataFrame) -> DataFrame:
         .agg(row_count("n"))
         .groupBy("report_id")
         .agg(
-            F.expr("collect_list(struct(unit_type, n)) FILTER (WHERE unit_type IS NOT NULL) AS mix"),
+            F.expr("collect_list(if(unit_type IS NULL, NULL, struct(unit_type, n))) AS mix"),
             F.expr("bool_or(unit_type IS NULL) AS fatal"),
         )
     )

@@ -37,7 +37,7 @@ def approx_distinct_sites(site_sketches: DataFrame) -> DataFrame:
 
 
 def approx_driver_age_quantiles(units: DataFrame) -> DataFrame:
-    """The 10th, 50th and 90th percentile of driver age, within 0.1% of rank, by unit type and sex."""
+    """The 10th, 50th and 90th percentile of age, within 0.1% of rank, by unit type and sex."""
     ages = F.percentile_approx("driver_age", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY)
     return (
         require_not_null(units, "unit_type", "driver_age")

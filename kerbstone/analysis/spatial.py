@@ -55,7 +55,9 @@ def hotspot_zones(
     zoned = dense.join(components, "node", "left").selectExpr(
         "node", "crashes", "coalesce(component, node) AS zone"
     )
-    zones = zoned.groupBy("zone").agg(row_count("zone_cells"), F.expr("sum(crashes) AS zone_crashes"))
+    zones = zoned.groupBy("zone").agg(
+        row_count("zone_cells"), F.expr("sum(crashes) AS zone_crashes")
+    )
     return lookup(zoned, zones, ["zone"]).selectExpr(
         f"node DIV {_COLUMN_HEIGHT} AS cell_x",
         f"node % {_COLUMN_HEIGHT} AS cell_y",

@@ -47,7 +47,9 @@ def hour_of_week_profile(crash: DataFrame) -> DataFrame:
     """Crashes by weekday, Monday being 1, and hour. Those without a valid time share a null row."""
     return (
         crash.withColumn("crash_at", clock_time(F.col("crash_date_time")))
-        .groupBy(F.expr("weekday(crash_at) + 1 AS weekday"), F.expr("hour(crash_at) AS hour_of_day"))
+        .groupBy(
+            F.expr("weekday(crash_at) + 1 AS weekday"), F.expr("hour(crash_at) AS hour_of_day")
+        )
         .agg(
             row_count("total_crashes"),
             *conditional_counts(dui_crashes="dui_involved"),

@@ -75,7 +75,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.bad_data == "ignore":
         return _show(build.rebuild_marts(*arguments), options)
     result = build.build_warehouse(*arguments)
-    return _show(result.to_frame(spark), options, result.passed)
+    return _show(build.build_results(spark, result), options, result.passed)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -71,7 +71,7 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column, at_least: Column | None = None) -> Column:
-    """A well-quoted line's fields, still quoted. Those after the first `at_least` may be left out."""
+    """A well-quoted line's fields, still quoted. Any beyond `at_least` may be left out."""
     head = line if at_least is None else _before_comma(line, at_least)
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.when(head.contains('"'), quoted_fields).otherwise(F.split(head, ","))

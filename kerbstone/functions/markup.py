@@ -20,9 +20,10 @@ _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
 _TEXT_ONLY_ELEMENT = r"<(script|style|textarea|title)(?=[\s/>]).*?(?:</\1(?=[\s/>])|\z)"
 
 # Other markup is matched too, uncaptured, so that nothing inside it passes for an anchor.
+# As in a browser, a tag that never closes takes the rest of the page, which keeps matching linear.
 _MARKUP = (
     rf"(?is){_COMMENT}|{_TEXT_ONLY_ELEMENT}"
-    rf"|<a(?=[\s/>])({_REST_OF_TAG})|</?[a-z][^\s/>]*+{_REST_OF_TAG}"
+    rf"|<a(?=[\s/>])({_REST_OF_TAG})|</?[a-z][^\s/>]*+(?:{_REST_OF_TAG}|.*)"
 )
 _ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+[;=]?)")
 

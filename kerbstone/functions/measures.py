@@ -24,6 +24,16 @@ def conditional_counts(**conditions: Column | str) -> list[Column]:
     return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
 
 
+def commonest(column: str, count: str) -> Column:
+    """From rows that count values, the commonest non-null `value`, the smallest on ties.
+
+    It comes in a struct whose `rank` is the negated count, and that is null if all values are.
+    """
+    return F.expr(
+        f"min(struct(-{count} AS rank, {column} AS value)) FILTER (WHERE {column} IS NOT NULL)"
+    )
+
+
 def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A ratio that is null, rather than an error, when the denominator is 0."""
     return F.try_divide(numerator, denominator)

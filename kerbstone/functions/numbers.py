@@ -9,7 +9,8 @@ _PLAIN_DECIMAL = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
 _SHORT_INTEGER = r"\A[0-9]{1,9}\z"
 _CANONICAL_INTEGER = r"\A[1-9][0-9]*+\z"
 _ZERO = r"\A *+[+-]?0++(?:\.0++)? *+\z"
-_SIGN_WHOLE_FRACTION = r"\A *+(?:\+|(-))?(?:0(?=[0-9]))*+([0-9]++)(?:\.0++|(\.[0-9]*[1-9])0*+)? *+\z"
+# Captures a minus sign, the whole part without leading zeros and the fraction without final ones.
+_SIGNIFICANT = r"\A *+(?:\+|(-))?(?:0(?=[0-9]))*+([0-9]++)(?:\.0++|(\.[0-9]*[1-9])0*+)? *+\z"
 
 
 def is_plain_decimal(text: Column) -> Column:
@@ -49,5 +50,5 @@ def canonical_number(text: Column) -> Column:
     return (
         F.when(text.rlike(_CANONICAL_INTEGER), text)
         .when(text.rlike(_ZERO), "0")
-        .otherwise(F.regexp_replace(text, _SIGN_WHOLE_FRACTION, "$1$2$3"))
+        .otherwise(F.regexp_replace(text, _SIGNIFICANT, "$1$2$3"))
     )

@@ -6,8 +6,9 @@ its drift and season are pulled towards those of all councils together.
 """
 
 import logging
-from statistics import median
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,16 @@ _DRIFT_PRECISION = 1 / 0.01**2
 _SEASON_PRIOR_CRASHES = 5_000
 
 
+class _Pooled(NamedTuple):
+    """What all councils show together. An age is the number of years before the forecast year."""
+
+    next_total: float
+    season: list[float]
+    volume: float
+    mean_age: float
+    age_variance: float
+
+
 def backtest(crash: DataFrame, year: int = 2025) -> Backtest:
     """Forecast the year without looking at it, next to what happened in it and the year before.
 
@@ -37,43 +48,67 @@ def backtest(crash: DataFrame, year: int = 2025) -> Backtest:
         require_not_null(crash, "lga_name")
         .groupBy("lga_name", F.expr(f"{year}L - crash_year AS age"), "crash_month")
         .agg(row_count("crashes"))
-    ).where("age >= 0 AND crash_month BETWEEN 1 AND 12")
-    history = counts.where(F.col("age").between(1, _HISTORY_YEARS))
-    pooled = history.groupBy("age", "crash_month").sum("crashes").collect()
-
-    totals, season = {}, dict.fromkeys(range(1, 13), 1.0)
-    for age, month, crashes in pooled:
-        totals[age] = totals.get(age, 0) + crashes
-        season[month] += crashes * _DISCOUNT**age
-    weights = {age: crashes * _DISCOUNT**age for age, crashes in totals.items()} or {1: 1.0}
-    exposure = sum(weights.values())
-    mean_age = sum(age * weight for age, weight in weights.items()) / exposure
-    age_variance = sum((age - mean_age) ** 2 * weight for age, weight in weights.items()) / exposure
-
-    weighted = f"if(age BETWEEN 1 AND {_HISTORY_YEARS}, crashes * pow({_DISCOUNT}D, age), 0)"
-    counts = counts.withColumn("weighted", F.expr(weighted))
-    # The drift is one penalised Newton step of a Poisson regression of the share on time.
-    drift = F.col("recency") / (F.col("volume") * age_variance + _DRIFT_PRECISION)
-    yearly = F.col("volume") * (_next_total(totals) / exposure) * F.exp(drift * mean_age)
+    ).where("crash_month BETWEEN 1 AND 12")
+    discounted = f"if(age BETWEEN 1 AND {_HISTORY_YEARS}, crashes * pow({_DISCOUNT}D, age), 0)"
+    counts = counts.withColumn("volume", F.expr(discounted))
+
+    forecasts = materialize(_forecast(counts, _fit_pooled(counts)))
+    errors = forecasts.selectExpr(
+        "sum(pow(forecast_crashes - actual_crashes, 2))",
+        "sum(pow(last_year_crashes - actual_crashes, 2))",
+    ).first()
+    log.info("Squared error for %d: model %s, baseline %s", year, *errors)
+    return Backtest(forecasts, *errors)
+
+
+def _fit_pooled(counts: DataFrame) -> _Pooled:
+    monthly = np.zeros((_HISTORY_YEARS, 12))
+    history = counts.where("volume > 0").groupBy("age", "crash_month").sum("crashes")
+    for age, month, crashes in history.collect():
+        monthly[age - 1, month - 1] = crashes
+    if not monthly.any():
+        return _Pooled(next_total=0.0, season=[1 / 12] * 12, volume=1.0, mean_age=0, age_variance=0)
+
+    ages, totals = np.arange(1, _HISTORY_YEARS + 1), monthly.sum(axis=1)
+    volumes = totals * _DISCOUNT**ages
+    # Medians shrug off one unusual year, and their weights do the same for stray ones.
+    overlap = np.minimum(volumes[:-1], volumes[1:])
+    growth = _median(totals[:-1] / np.maximum(totals[1:], 1), overlap) if overlap.any() else 1.0
+    recent = np.flatnonzero(totals)[:_LEVEL_YEARS]
+    next_total = _median(totals[recent] * growth ** ages[recent], volumes[recent])
+
+    season = _DISCOUNT**ages @ monthly + 1
+    mean_age = np.average(ages, weights=volumes)
+    spread = (volumes.sum(), mean_age, np.average((ages - mean_age) ** 2, weights=volumes))
+    return _Pooled(next_total, (season / season.sum()).tolist(), *map(float, spread))
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf"))
+
+
+def _forecast(counts: DataFrame, pooled: _Pooled) -> DataFrame:
     councils = (
         counts.where("age > 0")
         .groupBy("lga_name")
         .agg(
-            F.sum("weighted").alias("volume"),
-            F.sum(F.col("weighted") * (mean_age - F.col("age"))).alias("recency"),
+            F.expr("sum(volume) AS volume"),
+            F.expr(f"sum(volume * ({pooled.mean_age}D - age)) AS recency"),
         )
-        .select("lga_name", "volume", yearly.alias("yearly"))
         .withColumn("crash_month", F.expr("explode(sequence(1, 12))"))
     )
     months = counts.groupBy("lga_name", "crash_month").agg(
         F.expr("sum(if(age = 0, crashes, 0)) AS actual_crashes"),
         F.expr("sum(if(age = 1, crashes, 0)) AS last_year_crashes"),
-        F.expr("sum(weighted) AS month_volume"),
+        F.expr("sum(volume) AS month_volume"),
     )
-    scale = _SEASON_PRIOR_CRASHES / sum(season.values())
-    common = F.element_at(F.lit([scale * share for share in season.values()]), F.col("crash_month"))
-    month_share = (F.col("month_volume") + common) / (F.col("volume") + _SEASON_PRIOR_CRASHES)
-    forecasts = materialize(
+    volume = F.col("volume")
+    # The drift is one penalised Newton step of a Poisson regression of the share on time.
+    drift = F.col("recency") / (volume * pooled.age_variance + _DRIFT_PRECISION)
+    council_share = volume / pooled.volume * F.exp(drift * pooled.mean_age)
+    common = F.element_at(F.lit(pooled.season), F.col("crash_month")) * _SEASON_PRIOR_CRASHES
+    month_share = (F.col("month_volume") + common) / (volume + _SEASON_PRIOR_CRASHES)
+    return (
         councils.join(months, ["lga_name", "crash_month"], "left")
         .fillna(0)
         .select(
@@ -81,21 +116,6 @@ def backtest(crash: DataFrame, year: int = 2025) -> Backtest:
             "crash_month",
             "actual_crashes",
             "last_year_crashes",
-            (F.col("yearly") * month_share).alias("forecast_crashes"),
+            (pooled.next_total * council_share * month_share).alias("forecast_crashes"),
         )
     )
-    errors = forecasts.selectExpr(
-        "sum(pow(forecast_crashes - actual_crashes, 2))",
-        "sum(pow(last_year_crashes - actual_crashes, 2))",
-    ).first()
-    log.info("Squared error for %d: model %s, baseline %s", year, *errors)
-    return Backtest(forecasts, *errors)
-
-
-def _next_total(totals: dict[int, int]) -> float:
-    """Extend yearly totals, given by age, to age 0. Medians shrug off a single unusual year."""
-    if not totals:
-        return 0.0
-    growth = median([totals[age] / totals[age + 1] for age in totals if age + 1 in totals] or [1])
-    latest = min(totals)
-    return median(totals[age] * growth**age for age in totals if age < latest + _LEVEL_YEARS)

@@ -31,7 +31,7 @@ FEATURES = (
 _HASH_BUCKETS = 2**12
 # The spread of effects, in log odds, that is expected before seeing any data.
 _PRIOR_DEVIATION = 0.5
-_LEAST_PROBABILITY = 1e-9
+_MIN_PROBABILITY = 1e-9
 
 
 def _encode(crashes: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def _encode(crashes: DataFrame) -> DataFrame:
 
 
 def fit(profiles: DataFrame, model_path: str) -> None:
-    """Fit a ridge logistic regression to counts of crashes per features and outcome, and save it."""
+    """Fit and save a ridge logistic regression, from crash counts per features and outcome."""
     # As in Laplace's rule, one blank crash of each outcome keeps the fit defined for any data.
     prior = profiles.sparkSession.range(2, numPartitions=1).selectExpr(
         "id = 1 AS injured", "1L AS crashes"
@@ -65,7 +65,7 @@ def fit(profiles: DataFrame, model_path: str) -> None:
 def score(crashes: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add each crash's `probability` of injury, which is never quite 0 or 1."""
     estimate = vector_to_array(F.col("probability"))[1]
-    bounded = F.least(F.greatest(estimate, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
+    bounded = F.least(F.greatest(estimate, F.lit(_MIN_PROBABILITY)), F.lit(1 - _MIN_PROBABILITY))
     return model.transform(_encode(crashes)).select(*crashes.columns, bounded.alias("probability"))
 
 
@@ -103,4 +103,5 @@ def backtest(crash: DataFrame, model_path: str, last_training_year: int = 2022)
 
 
 def _log_loss(probability: str) -> Column:
-    return F.expr(f"-sum(crashes * ln(if(injured, {probability}, 1 - {probability}))) / sum(crashes)")
+    likelihood = f"if(injured, {probability}, 1 - {probability})"
+    return F.expr(f"-sum(crashes * ln({likelihood})) / sum(crashes)")

@@ -4,14 +4,17 @@ Two reports are comparable if they have the same date and the same basic facts.
 may agree on any subset of four facets: time, site, road and units. Each subset is a possible
 matching rule, and the data says which rules to trust. One release lists a crash once, so reports
 of the same release agree only by chance. A rule is trusted if reports of different releases
-satisfy it far more often than that. No labels are needed, which leaves the ids whose stem did not
-change free to test the result.
+satisfy it far more often than that. Chance is a likelier explanation on a crowded day, so such
+days are judged apart. No labels are needed, which leaves the ids whose stem did not change free
+to test the result.
 
 All rules are equalities, so pairs are counted from group sizes and matches are found by grouping.
 No pairs are ever listed.
 """
 
 import logging
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations
 from typing import NamedTuple
@@ -23,8 +26,8 @@ from kerbstone.analysis.duplicates import cluster_reports
 from kerbstone.functions.measures import row_count
 from kerbstone.functions.text import release_tag, report_stem
 from kerbstone.functions.times import clock_time, minute_of_day
-from kerbstone.operators.joins import lookup
-from kerbstone.session import materialize, run_concurrently
+from kerbstone.operators.joins import lookup, salted_lookup
+from kerbstone.session import local_frame, materialize, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -45,21 +48,37 @@ _CRASH_FACETS = {
 }
 FACETS = (*_CRASH_FACETS, "units")
 
-Rule = tuple[str, ...]
-RULES: list[Rule] = [rule for size in range(len(FACETS) + 1) for rule in combinations(FACETS, size)]
+# Rules are known by their position in this list. The first compares no facet at all.
+RULES = [rule for size in range(len(FACETS) + 1) for rule in combinations(FACETS, size)]
+
+
+class TrustedRule(NamedTuple):
+    """A rule that holds on days whose number of reports has `crowding` digits."""
+
+    crowding: int
+    rule: int
+    agrees_on: str
+    confidence: float
 
 
 class Linkage(NamedTuple):
-    """The matched reports, the trusted rules with their confidence, and a test of those rules.
+    """The matched reports, the trusted rules, and a test of those rules.
 
     `recall` is the share of stems in several releases that the rules recognise without the id.
     """
 
     matches: DataFrame
-    rules: dict[Rule, float]
+    rules: list[TrustedRule]
     recall: float | None
 
 
+class _Pairs(NamedTuple):
+    """Numbers of pairs of reports: within one release, and across releases."""
+
+    within: float
+    across: float
+
+
 def match_renumbered_crashes(
     crash: DataFrame, units: DataFrame, min_confidence: float = 0.9
 ) -> Linkage:
@@ -67,40 +86,30 @@ def match_renumbered_crashes(
 
     `agrees_on` and `confidence` describe the best rule that ties the report's stem to another.
     """
+    spark = crash.sparkSession
     reports = materialize(_describe_reports(crash))
-    comparable = materialize(_comparable_reports(reports, units))
-    confidence = _learn_confidence(reports, comparable)
-    rules = {rule: trust for rule, trust in confidence.items() if trust >= min_confidence}
+    days = reports.groupBy("date").agg(F.expr("length(string(count(*))) AS crowding"))
+    dated = salted_lookup(reports, materialize(days), ["date"])
+    comparable = materialize(_comparable_reports(dated, units))
+    rules = [rule for rule in _rate_rules(dated, comparable) if rule.confidence >= min_confidence]
+
+    # A count has at most 19 digits, which bounds this table.
+    trusted = local_frame(
+        spark, rules, "crowding int, rule int, agrees_on string, confidence double"
+    )
+    keyed = _match_keys(comparable).join(F.broadcast(trusted), ["crowding", "rule"])
     matches, recall = run_concurrently(
-        crash.sparkSession, [partial(step, reports, comparable, rules) for step in (_match, _recall)]
+        spark, [partial(_match, reports, keyed), partial(_recall, reports, keyed)]
     )
     log.info("Trusted rules: %s; recall on unchanged stems: %s", rules, recall)
     return Linkage(matches, rules, recall)
 
 
-def _match(reports: DataFrame, comparable: DataFrame, rules: dict[Rule, float]) -> DataFrame:
-    links = materialize(_link(comparable, rules))
-    evidence = (
-        links.selectExpr("explode(array(stem, hub)) AS stem", "confidence", "agrees_on")
-        .groupBy("stem")
-        .agg(F.expr("max(struct(confidence, agrees_on)) AS best"))
-    )
-    matched = lookup(reports.select("report_id", "stem"), evidence, ["stem"], "inner")
-    matched = materialize(matched)
-    clusters = cluster_reports(matched, links.select("stem", "hub"))
-    return clusters.join(matched, "report_id").selectExpr(
-        "report_id",
-        "cluster_id AS crash_id",
-        "cluster_size AS reports",
-        "best.agrees_on",
-        "best.confidence",
-    )
-
-
-def _digest(columns: tuple[str, ...]) -> str:
+def _digest(columns: Sequence[str]) -> str:
     """A hash of the columns that tells apart which of them are null; null if all are."""
+    all_null = " AND ".join(f"{name} IS NULL" for name in columns)
     parts = ", ".join(f"{name}, {name} IS NULL" for name in columns)
-    return f"if({' AND '.join(f'{name} IS NULL' for name in columns)}, NULL, xxhash64({parts}))"
+    return f"if({all_null}, NULL, xxhash64({parts}))"
 
 
 def _describe_reports(crash: DataFrame) -> DataFrame:
@@ -120,103 +129,107 @@ def _describe_reports(crash: DataFrame) -> DataFrame:
 
 def _comparable_reports(reports: DataFrame, units: DataFrame) -> DataFrame:
     """The reports whose facts also occur in another release, with a hash for their units."""
-    recurring = reports.groupBy("facts").agg(F.expr("min(xxhash64(tag)) != max(xxhash64(tag)) AS recurs"))
-    comparable = lookup(reports, recurring.where("recurs"), ["facts"], "left_semi")
+    facts = reports.groupBy("facts").agg(F.expr("min(tag) != max(tag) AS recur"))
+    comparable = salted_lookup(reports, facts.where("recur"), ["facts"], "left_semi")
     unit = "xxhash64(unit_type, vehicle_year, driver_sex, driver_age)"
     # The extremes identify a small set of units, whatever their order and repeats.
     fleets = units.groupBy("report_id").agg(F.expr(f"xxhash64(min({unit}), max({unit})) AS units"))
     return comparable.join(fleets, "report_id", "left")
 
 
-def _match_keys(reports: DataFrame, rules: list[Rule]) -> DataFrame:
+def _match_keys(reports: DataFrame) -> DataFrame:
     """One row per report and rule whose facets it has. Reports that satisfy a rule share a key."""
-    keys = [
-        f"if({' OR '.join(f'{name} IS NULL' for name in parts)}, NULL, xxhash64({', '.join(parts)}))"
-        for parts in (("facts", *rule) for rule in rules)
-    ]
-    keyed = reports.selectExpr(
-        "stem",
-        "tag",
-        "facts",
-        f"posexplode(cast(array({', '.join(keys)}) AS array<long>)) AS (rule, key)",
-    )
-    return keyed.where("key IS NOT NULL")
 
+    def key(*parts: str) -> str:
+        any_null = " OR ".join(f"{name} IS NULL" for name in parts)
+        return f"if({any_null}, NULL, xxhash64({', '.join(parts)}))"
+
+    keys = ", ".join(key("facts", *rule) for rule in RULES)
+    return reports.selectExpr(
+        "stem", "tag", "facts", "crowding", f"posexplode(array({keys})) AS (rule, key)"
+    ).where("key IS NOT NULL")
 
-def _count_pairs(keyed: DataFrame) -> dict[int, tuple[float, float]]:
-    """Per rule, the pairs of reports that share a key: within a release, and across releases."""
-    groups = (
-        keyed.groupBy("rule", "key", "tag")
+
+def _count_pairs(keyed: DataFrame) -> dict[int, dict[int, _Pairs]]:
+    """The pairs of reports that share a key, by crowding and then by rule."""
+    totals = (
+        keyed.groupBy("crowding", "rule", "key", "tag")
         .agg(F.expr("double(count(*)) AS n"))
-        .groupBy("rule", "key")
+        .groupBy("crowding", "rule", "key")
         .agg(F.expr("sum(n) AS n"), F.expr("sum(n * n) AS squares"))
+        .groupBy("crowding", "rule")
+        .agg(F.expr("sum(squares - n) / 2"), F.expr("sum(n * n - squares) / 2"))
     )
-    pairs = groups.groupBy("rule").agg(
-        F.expr("sum(squares - n) / 2"), F.expr("sum(n * n - squares) / 2")
-    )
-    return {rule: (within, across) for rule, within, across in pairs.collect()}
-
-
-def _learn_confidence(reports: DataFrame, comparable: DataFrame) -> dict[Rule, float]:
-    """Of the pairs across releases that agree on exactly a rule's facets, the share not by chance."""
-    coarse = _count_pairs(reports.selectExpr("posexplode(array(date, facts)) AS (rule, key)", "tag"))
-    at_least = _count_pairs(_match_keys(comparable, RULES))
-    if not at_least:
-        return {}
-    (day_within, day_across), (facts_within, _) = coarse[0], coarse[1]
-    comparable_by_chance = day_across * (facts_within + 0.5) / (day_within + 1)
-    comparable_within, _ = at_least[RULES.index(())]
-
-    confidence = {}
-    for rule in RULES:
-        # Inclusion and exclusion keep a loose rule from taking credit for what stricter ones find.
-        signed = [
-            ((-1) ** (len(RULES[number]) - len(rule)), pairs)
-            for number, pairs in at_least.items()
-            if set(rule) <= set(RULES[number])
-        ]
-        within, across = (sum(sign * pairs[side] for sign, pairs in signed) for side in (0, 1))
-        if across > 0:
-            by_chance = comparable_by_chance * (within + 0.5) / (comparable_within + 1)
-            confidence[rule] = max(1 - by_chance / across, 0.0)
-    return confidence
-
-
-def _link(comparable: DataFrame, rules: dict[Rule, float]) -> DataFrame:
-    """Link each stem to the smallest one that it shares a key with.
+    pairs = defaultdict(dict)
+    for crowding, rule, *counts in sorted(totals.collect()):
+        pairs[crowding][rule] = _Pairs(*counts)
+    return pairs
+
+
+def _exactly(rule: int, at_least: dict[int, _Pairs]) -> _Pairs:
+    """The pairs that agree on a rule's facets and no others, by inclusion and exclusion."""
+    signed = [
+        [(-1) ** (len(RULES[other]) - len(RULES[rule])) * count for count in pairs]
+        for other, pairs in at_least.items()
+        if set(RULES[rule]) <= set(RULES[other])
+    ]
+    return _Pairs(*map(sum, zip(*signed, strict=True)))
+
+
+def _rate_rules(reports: DataFrame, comparable: DataFrame) -> Iterator[TrustedRule]:
+    """A rule's confidence is the share of its pairs across releases that chance does not explain.
+
+    Pairs that a stricter rule finds too are left out, so that a loose rule gets no credit for them.
+    """
+    by_day_and_facts = reports.selectExpr("*", "posexplode(array(date, facts)) AS (rule, key)")
+    coarse = _count_pairs(by_day_and_facts)
+    for crowding, at_least in _count_pairs(_match_keys(comparable)).items():
+        same_day, same_facts = coarse[crowding].values()
+        comparable_by_chance = same_day.across * _share(same_facts.within, same_day.within)
+        for rule in at_least:
+            pairs = _exactly(rule, at_least)
+            if pairs.across > 0:
+                by_chance = comparable_by_chance * _share(pairs.within, at_least[0].within)
+                agrees_on = "+".join(("facts", *RULES[rule]))
+                yield TrustedRule(crowding, rule, agrees_on, 1 - by_chance / pairs.across)
+
+
+def _share(part: float, whole: float) -> float:
+    """Jeffreys' estimate of a share, which is never 0 just because nothing was seen."""
+    return (part + 0.5) / (whole + 1)
+
+
+def _match(reports: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Link each stem to the smallest one that it shares a trusted key with, and follow the chains.
 
     A key that two stems of one release share does not single out a crash, so it links nothing.
     """
-    per_release = (
-        _match_keys(comparable, list(rules))
-        .groupBy("rule", "facts", "key", "tag")
-        .agg(F.expr("min(stem) AS stem"), F.expr("min(stem) = max(stem) AS is_alone"))
-    )
+    group = ("rule", "facts", "key")
     hubs = (
-        per_release.groupBy("rule", "facts", "key")
-        .agg(
-            F.expr("min(stem) AS hub"),
-            F.expr("bool_and(is_alone) AND min(stem) != max(stem) AS is_match"),
-        )
+        keyed.groupBy(*group, "tag")
+        .agg(F.expr("min(stem) AS stem"), row_count("reports"))
+        .groupBy(*group)
+        .agg(F.expr("min(stem) AS hub"), F.expr("max(reports) = 1 AND count(*) > 1 AS is_match"))
         .where("is_match")
     )
-    names = F.lit(["+".join(("facts", *rule)) for rule in rules]).cast("array<string>")
-    trust = F.lit(list(rules.values())).cast("array<double>")
-    return (
-        lookup(per_release, hubs, ["rule", "facts", "key"], "inner")
-        .where("stem != hub")
-        .select(
-            "stem",
-            "hub",
-            F.get(names, "rule").alias("agrees_on"),
-            F.get(trust, "rule").alias("confidence"),
-        )
+    links = materialize(lookup(keyed, hubs, group, "inner").where("stem != hub"))
+    evidence = (
+        links.selectExpr("explode(array(stem, hub)) AS stem", "confidence", "agrees_on")
+        .groupBy("stem")
+        .agg(F.expr("max(struct(confidence, agrees_on)) AS best"))
+    )
+    matched = materialize(lookup(reports.select("report_id", "stem"), evidence, ["stem"], "inner"))
+    clusters = cluster_reports(matched, links.select("stem", "hub"))
+    return clusters.join(matched, "report_id").selectExpr(
+        "report_id",
+        "cluster_id AS crash_id",
+        "cluster_size AS reports",
+        "best.agrees_on",
+        "best.confidence",
     )
 
 
-def _recall(reports: DataFrame, comparable: DataFrame, rules: dict[Rule, float]) -> float | None:
-    republished = reports.groupBy("stem").agg(row_count("releases")).where("releases > 1")
-    known = lookup(comparable, republished, ["stem"], "left_semi")
-    repeated_keys = _match_keys(known, list(rules)).groupBy("stem", "rule", "key").count()
-    found = repeated_keys.where("count > 1").selectExpr("stem", "true AS found").distinct()
-    return republished.join(found, "stem", "left").selectExpr("avg(if(found, 1, 0))").first()[0]
+def _recall(reports: DataFrame, keyed: DataFrame) -> float | None:
+    republished = reports.groupBy("stem").count().where("count > 1").count()
+    recognised = keyed.groupBy("stem", "rule", "key").count().where("count > 1")
+    return recognised.select("stem").distinct().count() / republished if republished else None

@@ -78,7 +78,7 @@ def top_vehicle_types(vehicles: DataFrame, years: YearRange, k: int = 10) -> Dat
 
 
 def unbelted_casualties(demographics: DataFrame) -> DataFrame:
-    """Hurt vehicle occupants per year, from a casualty mart that was built with `count_unbelted`."""
+    """Hurt vehicle occupants per year, from a casualty mart built with `count_unbelted`."""
     return (
         demographics.where("casualty_type IN ('Driver', 'Passenger')")
         .groupBy("crash_year")

@@ -22,7 +22,8 @@ SELECT report_id, stats_area, suburb, postcode, lga_name,
     int_day AS crash_day, time AS crash_time, crash_date_time, csef_severity, crash_type,
     daynight AS day_or_night, unit_resp AS responsible_unit, int_area_speed AS speed_limit,
     road_surface, moisture_cond AS moisture_condition, weather_cond AS weather_condition,
-    horizontal_align, vertical_align, other_feat AS other_feature, traffic_ctrls AS traffic_controls,
+    horizontal_align, vertical_align, other_feat AS other_feature,
+    traffic_ctrls AS traffic_controls,
     (dui_involved IN ('Y', 'y')) IS TRUE AS dui_involved,
     (drugs_involved IN ('Y', 'y')) IS TRUE AS drugs_involved,
     int_total_units AS total_units, int_total_cas AS total_casualties,

@@ -36,8 +36,8 @@ def fit(points: DataFrame, width: int, k: int, seed: int) -> tuple[np.ndarray, n
     bits, weights = np.array(heaviest).T
     centres = _seed(_unpack(bits, width), weights, min(k, len(bits)), np.random.default_rng(seed))
     for _ in range(_MAX_ITERATIONS):
-        partial_sums = points.mapInPandas(partial(_sum_partition, centres), "slot int, total double")
-        slots = sorted(partial_sums.groupBy("slot").sum("total").collect())
+        per_batch = points.mapInPandas(partial(_sum_partition, centres), "slot int, total double")
+        slots = sorted(per_batch.groupBy("slot").sum("total").collect())
         sums = np.array([total for _, total in slots]).reshape(len(centres), width + 1)
         previous, centres = centres, _means(sums, centres)
         if np.abs(centres - previous).max() < _SETTLED:
@@ -82,7 +82,9 @@ def _sum_partition(centres: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iter
         yield pd.DataFrame({"slot": np.arange(len(totals)), "total": totals})
 
 
-def _seed(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _seed(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
     """The best of a few runs of weighted k-means++."""
 
     def costs(centres: np.ndarray) -> np.ndarray:

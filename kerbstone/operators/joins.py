@@ -59,7 +59,11 @@ def salted_join(
 
 
 def join_counts(
-    left: DataFrame, right: DataFrame, key: Sequence[str], counts: Collection[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    counts: Collection[str],
+    how: str = "inner",
 ) -> DataFrame:
     """Join two tables for a caller that only sums products of their `counts` columns.
 
@@ -79,7 +83,7 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 
 class _KeySample(NamedTuple):
-    """The keys that overflow a slice, each with its left and right slices, and the join's growth."""
+    """The hot keys, each with its numbers of left and right slices, and the join's growth."""
 
     hot_keys: list[tuple]
     pairs_per_row: float

@@ -34,8 +34,8 @@ def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
 
 def tally(rows: DataFrame, counts: Collection[str]) -> DataFrame:
     """Merge the rows that agree in all other columns, adding up their `counts` columns."""
-    measures = [name for name in rows.columns if name in counts]
-    return rows.groupBy(*(name for name in rows.columns if name not in counts)).agg(*sums(*measures))
+    key = [name for name in rows.columns if name not in counts]
+    return rows.groupBy(*key).agg(*sums(*(name for name in rows.columns if name in counts)))
 
 
 def spread(scan: DataFrame, by: str) -> DataFrame:

@@ -6,7 +6,6 @@ spoil, `build_with_quarantine` sets the bad rows aside, and `rebuild_marts` lets
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from kerbstone.models.staging import (
     stage_all,
     with_standard_columns,
 )
-from kerbstone.operators.rows import count_rows, union_all, union_labelled
+from kerbstone.operators.rows import union_all, union_labelled
 from kerbstone.quality.checks import unreadable_cells
 from kerbstone.quality.screening import REASON, screen_children, screen_crashes
 from kerbstone.quality.suite import CHECKS, CheckReport, run_checks
@@ -36,35 +35,18 @@ UNREADABLE_CELLS = "unreadable_cells"
 _MODELS = (*(kind.staged_table for kind in TABLE_TYPES), *MARTS)
 
 
-@dataclass(frozen=True)
-class Build:
-    """What a build did: the row counts of the tables that it read or built, and its checks."""
+def skipped_marts(build: CheckReport) -> list[str]:
+    """The marts that a failed check held back."""
+    return [name for name in MARTS if name not in build.row_counts]
 
-    row_counts: Mapping[str, int]
-    checks: CheckReport
 
-    @property
-    def passed(self) -> bool:
-        """Whether no check failed."""
-        return not self.checks.failed
-
-    @property
-    def skipped(self) -> list[str]:
-        """The marts that a failed check held back."""
-        return [name for name in MARTS if name not in self.row_counts]
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per model and per check."""
-        models = [
-            (name, "model", "skipped" if rows is None else "built", rows)
-            for name, rows in zip(_MODELS, map(self.row_counts.get, _MODELS), strict=True)
-        ]
-        checks = [
-            (check.name, "check", self.checks.status(check), self.checks.failures.get(check))
-            for check in CHECKS
-        ]
-        schema = "node string, kind string, status string, row_count long"
-        return local_frame(spark, models + checks, schema)
+def build_results(spark: SparkSession, build: CheckReport) -> DataFrame:
+    """One row per model, with its size, and one per check, with its failures."""
+    sizes = build.row_counts
+    models = [(m, "model", "built" if m in sizes else "skipped", sizes.get(m)) for m in _MODELS]
+    checks = [(c.name, "check", build.status(c), build.failures.get(c)) for c in CHECKS]
+    schema = "node string, kind string, status string, row_count long"
+    return local_frame(spark, models + checks, schema)
 
 
 def read_raw(warehouse: Warehouse, fill_missing: bool = False) -> dict[str, DataFrame]:
@@ -81,10 +63,11 @@ def read_raw(warehouse: Warehouse, fill_missing: bool = False) -> dict[str, Data
     return raw
 
 
-def build_warehouse(spark: SparkSession, warehouse: str, fill_missing: bool = False) -> Build:
+def build_warehouse(spark: SparkSession, warehouse: str, fill_missing: bool = False) -> CheckReport:
     """Stage and check the raw tables, then replace and check the marts that nothing blocks.
 
     A failed check blocks every mart that reads its table, and a blocked mart keeps its old rows.
+    The returned report says whether all checks `passed`; it is also stored.
     """
     tables = Warehouse(spark, warehouse)
     raw = read_raw(tables, fill_missing)
@@ -99,10 +82,9 @@ def build_warehouse(spark: SparkSession, warehouse: str, fill_missing: bool = Fa
     unblocked = [name for name, mart in MARTS.items() if faulty.isdisjoint(mart.inputs)]
     tables.replace_all(build_marts(staged, unblocked))
 
-    marts = {name: tables.read(name) for name in unblocked}
-    build = Build(count_rows(raw | staged | marts), gate | run_checks(spark, marts))
-    tables.replace(BUILD_RESULTS, build.to_frame(spark).coalesce(1))
-    for name in build.skipped:
+    build = gate | run_checks(spark, {name: tables.read(name) for name in unblocked})
+    tables.replace(BUILD_RESULTS, build_results(spark, build).coalesce(1))
+    for name in skipped_marts(build):
         log.warning("%s was not rebuilt, because a check on its input failed", name)
     return build
 

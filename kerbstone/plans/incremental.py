@@ -89,7 +89,7 @@ def _apply(plan: ReadingPlan, warehouse: Warehouse, kind: TableType) -> Counter:
 
 
 def _comparable(rows: DataFrame, kind: TableType, columns: Sequence[str]) -> DataFrame:
-    """Each row as a `record`, with its key and digests, so that stored rows need not be shuffled."""
+    """Each row as a `record`, with its key and digests. Only those are shuffled of stored rows."""
     present = set(rows.columns)
 
     def cell(name: str) -> str:

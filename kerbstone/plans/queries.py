@@ -43,8 +43,8 @@ def _portal(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def land_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the newly linked files and unpack the archives; one row per resource."""
     landed = read_table(spark, data_dir, "release_files")
-    landing = scratch_folder(spark, "landing")
-    return fetch.land_resources(*_portal(spark, data_dir), landed, landing, Warehouse.scratch(spark))
+    landing, warehouse = scratch_folder(spark, "landing"), Warehouse.scratch(spark)
+    return fetch.land_resources(*_portal(spark, data_dir), landed, landing, warehouse)
 
 
 def ingest_releases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def refresh_mart_incremental(
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage, check and build what no failed check blocks; one row per model and check."""
     warehouse = _warehouse_over_raw_tables(spark, data_dir)
-    return build.build_warehouse(spark, warehouse.location).to_frame(spark)
+    return build.build_results(spark, build.build_warehouse(spark, warehouse.location))
 
 
 def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:

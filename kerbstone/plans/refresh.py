@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.models.marts import MARTS
 from kerbstone.models.reports import REPORTS
 from kerbstone.operators.rows import count_rows
-from kerbstone.plans.build import Build, build_warehouse
+from kerbstone.plans.build import build_warehouse, skipped_marts
 from kerbstone.plans.dashboard import publish_dashboard
 from kerbstone.plans.ingest import ingest_releases
+from kerbstone.quality.suite import CheckReport
 from kerbstone.schema import TABLE_TYPES
 from kerbstone.session import local_frame
 
@@ -25,7 +26,7 @@ class Refresh(NamedTuple):
     """One row per table, view and report, and the build's results."""
 
     objects: DataFrame
-    build: Build
+    build: CheckReport
 
 
 def refresh_warehouse(spark: SparkSession, landing: str, warehouse: str) -> Refresh:
@@ -36,7 +37,7 @@ def refresh_warehouse(spark: SparkSession, landing: str, warehouse: str) -> Refr
     ingest_releases(spark, landing, warehouse)
     build = build_warehouse(spark, warehouse, fill_missing=True)
     counts = dict(build.row_counts)
-    if not build.skipped:
+    if not skipped_marts(build):
         counts |= count_rows(publish_dashboard(spark, warehouse))
     objects = [
         (name, layer, "built" if name in counts else "skipped", counts.get(name))

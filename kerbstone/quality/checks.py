@@ -82,11 +82,12 @@ def orphans(children: Mapping[str, DataFrame], parent: DataFrame, *key: str) ->
 
 def month_spellings(raw_crash: DataFrame) -> DataFrame:
     """Each way in which staged crashes spell their month, and whether it gives one from 1 to 12."""
+    months = [staged_column(CRASH, name) for name in ("crash_month_name", "crash_month")]
     return (
         require_not_null(raw_crash, "report_id")
         .groupBy("month")
         .agg(row_count("row_count"))
-        .select(*(staged_column(CRASH, n) for n in ("crash_month_name", "crash_month")), "row_count")
+        .select(*months, "row_count")
         .withColumn("passed", F.expr("coalesce(crash_month BETWEEN 1 AND 12, false)"))
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.measures import row_count
+from kerbstone.functions.measures import commonest, row_count
 from kerbstone.functions.numbers import is_plain_decimal
 
 
@@ -32,7 +32,9 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.expr("count(value) AS distinct_values"),
             F.expr("sum(if(is_number, n, 0)) AS numeric_rows"),
             F.expr("max(length(value)) AS max_length"),
-            F.expr("min(struct(-n AS rank, value)) FILTER (WHERE value IS NOT NULL) AS top"),
+            commonest("value", "n").alias("top"),
+        )
+        .selectExpr(
+            "* EXCEPT (top)", "top.value AS top_value", "coalesce(-top.rank, 0) AS top_rows"
         )
-        .selectExpr("* EXCEPT (top)", "top.value AS top_value", "coalesce(-top.rank, 0) AS top_rows")
     )

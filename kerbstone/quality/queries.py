@@ -74,8 +74,12 @@ def check_month_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_counts_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staging view has as many rows as its raw table."""
     tables = _tables(spark, data_dir)
-    pairs = {kind.staged_table: kind.raw_table for kind in TABLE_TYPES}
-    counts = {view: checks.counts_reconcile(tables[view], tables[raw]) for view, raw in pairs.items()}
+    counts = {
+        kind.staged_table: checks.counts_reconcile(
+            tables[kind.staged_table], tables[kind.raw_table]
+        )
+        for kind in TABLE_TYPES
+    }
     return union_labelled(counts, "table_name")
 
 

@@ -99,12 +99,13 @@ CHECKS = (
 
 @dataclass(frozen=True)
 class CheckReport:
-    """The number of failures of each check that was run."""
+    """The number of failures of each check that was run, and the size of each checked table."""
 
-    failures: Mapping[Check, int]
+    failures: dict[Check, int]
+    row_counts: dict[str, int]
 
     def __or__(self, other: "CheckReport") -> "CheckReport":
-        return CheckReport({**self.failures, **other.failures})
+        return CheckReport(self.failures | other.failures, self.row_counts | other.row_counts)
 
     def status(self, check: Check) -> str:
         """One of 'pass', 'warn', 'fail' and 'skipped'."""
@@ -119,6 +120,11 @@ class CheckReport:
         """The checks that failed. A warning is no failure."""
         return [check for check in self.failures if self.status(check) == "fail"]
 
+    @property
+    def passed(self) -> bool:
+        """Whether no check failed."""
+        return not self.failed
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per check that was run."""
         rows = [(c.name, c.severity, count, self.status(c)) for c, count in self.failures.items()]
@@ -140,7 +146,10 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame]) -> CheckRep
     if with_sources:
         found |= _judge_row_counts(found)
 
-    report = CheckReport({check: found[check.name] for check in CHECKS if check.table in tables})
+    report = CheckReport(
+        failures={check: found[check.name] for check in CHECKS if check.table in tables},
+        row_counts={name: found[name] for name in tables},
+    )
     log.info("Checks: %s", dict(Counter(map(report.status, report.failures))))
     for check, failures in report.failures.items():
         if failures:

@@ -60,6 +60,7 @@ def year_owner(files: DataFrame) -> DataFrame:
 
 def release_plan(files: DataFrame) -> DataFrame:
     """The files to load and the years to take from each, ranked from oldest to newest."""
+    # The owners are at most 300 rows, so one task finishes the plan without more shuffles.
     owned = (
         year_owner(files)
         .coalesce(1)

@@ -34,7 +34,7 @@ def normalize_headers(files: DataFrame) -> DataFrame:
     """One row per header field. A name that is empty, or repeats an earlier one, is not usable."""
     return (
         _read_headers(files)
-        .selectExpr("file_path", "posexplode(arrays_zip(titles, column_names, names)) AS (i, field)")
+        .selectExpr("*", "posexplode(arrays_zip(titles, column_names, names)) AS (i, field)")
         .selectExpr(
             "file_path",
             "i + 1 AS pos",

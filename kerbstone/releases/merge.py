@@ -21,7 +21,6 @@ from kerbstone.releases.lines import (
 from kerbstone.schema import CRASH, TableType
 from kerbstone.session import local_frame
 from kerbstone.sources.landing import ReleaseSource
-from kerbstone.sources.tables import SCHEMAS
 
 
 class Release(NamedTuple):
@@ -77,8 +76,6 @@ class ReadingPlan:
 
     def lines(self) -> DataFrame:
         """The releases' lines, unparsed."""
-        if not self.releases:
-            return local_frame(self.spark, [], SCHEMAS["release_lines"])
         return self.source.lines_of([release.file_path for release in self.releases])
 
     def parse(self, wanted: Column) -> DataFrame:

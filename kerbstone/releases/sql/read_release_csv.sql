@@ -9,7 +9,8 @@ WITH csv_texts AS (
     -- The listed texts stand for a missing value.
     SELECT *, [
         if(field IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
-            '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'), NULL, field)
+            '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'),
+            NULL, field)
         FOR field IN fields
     ] AS found
     FROM {{csv_fields}}

@@ -14,7 +14,9 @@ WITH headers AS (
     SELECT *, [
         coalesce(TRY_CAST(regexp_extract(text, '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1)
             AS DECIMAL(18, 6))::VARCHAR, text)
-        FOR text IN [cell['year'], cell['unit_no'], cell['und_unit_number'], cell['casualty_number']]
+        FOR text IN [
+            cell['year'], cell['unit_no'], cell['und_unit_number'], cell['casualty_number']
+        ]
     ] AS numbers
     FROM mapped
 )

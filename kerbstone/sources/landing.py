@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kerbstone.operators.rows import union_all
 from kerbstone.session import local_frame
 from kerbstone.sources.files import Folder
-from kerbstone.sources.tables import read_table
+from kerbstone.sources.tables import SCHEMAS, read_table
 
 _PIECE_SUFFIX = ".part-{:06d}"
 _PIECE = re.compile(r"(.+)\.part-[0-9]{6}", re.DOTALL)
@@ -90,6 +90,8 @@ class LandingFolder:
         return local_frame(self._spark, rows, "file_path string, header_line string")
 
     def lines_of(self, file_paths: Sequence[str]) -> DataFrame:
+        if not file_paths:
+            return local_frame(self._spark, [], SCHEMAS["release_lines"])
         pieces = [piece for path in file_paths for piece in self._pieces[path]]
         scan = self._spark.read.text([self._folder.pattern(p) for p in pieces], lineSep="\n")
         scan = scan.select(

@@ -18,7 +18,7 @@ DATA_SUFFIXES = (".csv", ".zip")
 def resource_links(
     pages: DataFrame, css_class: str = RESOURCE_CLASS, suffixes: Sequence[str] = DATA_SUFFIXES
 ) -> DataFrame:
-    """Every link to a data file. `pos` numbers all of a page's marked links, whatever they offer."""
+    """Every link to a data file. `pos` counts all a page's marked links, whatever they offer."""
     marked = F.filter(anchors(F.col("html")), lambda element: has_class(element, css_class))
     url = decode_entities(attribute(F.col("element"), "href"))
     return (

@@ -52,7 +52,8 @@ def council_windows(raw_crash: DataFrame, warehouse: Warehouse) -> DataStreamWri
     )
     key = ("lga_name", "window_start")
     windows = facts.groupBy(*key).agg(
-        F.expr("count_if(NOT as_severe) AS crashes"), F.expr("count_if(as_severe) AS severe_crashes")
+        F.expr("count_if(NOT as_severe) AS crashes"),
+        F.expr("count_if(as_severe) AS severe_crashes"),
     )
     store = partial(warehouse.upsert, COUNCIL_WINDOWS, key=key)
     return each_batch_once(windows, warehouse, COUNCIL_WINDOWS, store, "update")

@@ -5,7 +5,8 @@ the trigger and starts it.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from kerbstone.sources.warehouse import Warehouse
 Job = Callable[..., DataStreamWriter]
 
 MAX_BATCH_BYTES = 256 * 2**30
+_ROWS_PER_STATE_PARTITION = 1_000_000
 
 
 def read_inbox(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
@@ -62,21 +64,43 @@ def replay(job: Job, *tables: DataFrame, deliveries: int = 3) -> None:
     The job is run once per delivery and resumes each time, as it would on a schedule.
     """
     spark = tables[0].sparkSession
-    folders = run_concurrently(spark, [partial(_split, table, deliveries) for table in tables])
-    inboxes = zip(folders, tables, strict=True)
-    writer = job(*(read_inbox(spark, at.pattern("inbox"), rows.schema) for at, rows in inboxes))
-    for remaining in range(deliveries, 0, -1):
-        for folder in folders:
-            waiting = [name for name in folder.files("waiting") if name.startswith("part-")]
-            due = waiting[: math.ceil(len(waiting) / remaining)]
-            folder.move({f"waiting/{name}": f"inbox/{name}" for name in due})
-        drain(writer)
-
-
-def _split(table: DataFrame, files: int) -> Folder:
-    """Copy a table to scratch space in at least so many files, if it has that many rows."""
-    folder = Folder(scratch_folder(table.sparkSession, "replay"))
-    rows_per_file = math.ceil(table.count() / files)
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.uri("waiting"))
-    folder.create("inbox")
-    return folder
+    feeds = run_concurrently(spark, [partial(_Feed, table, deliveries) for table in tables])
+    writer = job(*(feed.stream for feed in feeds))
+    with _partitions_for(spark, sum(feed.rows for feed in feeds)):
+        for remaining in range(deliveries, 0, -1):
+            for feed in feeds:
+                feed.deliver(remaining)
+            drain(writer)
+
+
+class _Feed:
+    """A table copied to scratch space, from where its files are moved into an inbox."""
+
+    def __init__(self, table: DataFrame, deliveries: int):
+        self.rows = table.count()
+        self._folder = Folder(scratch_folder(table.sparkSession, "replay"))
+        writer = table.write.option("maxRecordsPerFile", math.ceil(self.rows / deliveries))
+        writer.parquet(self._folder.uri("waiting"))
+        self._folder.create("inbox")
+        self.stream = read_inbox(table.sparkSession, self._folder.pattern("inbox"), table.schema)
+
+    def deliver(self, remaining_deliveries: int) -> None:
+        waiting = [name for name in self._folder.files("waiting") if name.startswith("part-")]
+        due = waiting[: math.ceil(len(waiting) / remaining_deliveries)]
+        self._folder.move({f"waiting/{name}": f"inbox/{name}" for name in due})
+
+
+@contextmanager
+def _partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Use no more shuffle partitions than the rows need.
+
+    Spark cannot merge the partitions of streaming state, and each writes files for every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = int(spark.conf.get(setting))
+    needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_PARTITION)
+    spark.conf.set(setting, min(configured, needed))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)

@@ -1,11 +1,16 @@
 """Fixtures that all tests share."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from kerbstone.session import create_session
 from kerbstone.sources.warehouse import Warehouse
 from tests.samples import awkward_tables
-from tests.support import data_folder, write_tables
+from tests.support import changed_settings, data_folder, write_tables
+
+# The inputs are tiny, so the optimising compiler would cost more than it saves.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -16,8 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.driver.memory": "4g",
-            # The inputs are tiny, so the optimising compiler would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
             "spark.log.level": "OFF",
         },
     )
@@ -28,16 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
-    before = {}
-
-    def change(values: dict[str, object]) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture

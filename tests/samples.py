@@ -81,7 +81,7 @@ _CELLS = {
     "lga_name": ["Hills", "Hills", "Coast, City of", 'The "Flats"'],
     "accloc_x": ["1000", "1000", "1099.99", "1100", "1300", "1500", "1999.5", "2001", "0", "1e3"],
     "accloc_y": ["1000", "1000", "1000", "1100", "1400", "100000001"],
-    "year": ["2019", "2019", "2020", "2020", "2020.0", "02021", "2023", "2024", "2025", "20X9", "7"],
+    "year": "2019 2019 2020 2020 2020.0 02021 2023 2024 2025 20X9 7".split(),
     "month": ["May", "May", "\xa0aug ", "13"],
     "day": ["4", "Monday"],
     "time": ["17:05", "05:05 pm"],
@@ -132,7 +132,8 @@ _RELEASES = {
 def _awkward_row(chance: random.Random, columns: tuple[str, ...]) -> dict:
     row = {name: chance.choice(_CELLS.get(name, "abc")) for name in columns}
     tagged = f"{chance.randrange(60)}-{chance.choice(['R1', 'R1', 'R1', 'R2'])}"
-    row["report_id"] = chance.choices([tagged, "holding-R1", "plain", "7-", ""], [40, 8, 1, 1, 1])[0]
+    ids = [tagged, "holding-R1", "plain", "7-", ""]
+    (row["report_id"],) = chance.choices(ids, weights=[40, 8, 1, 1, 1])
     return {name: None if chance.random() < 0.06 else cell for name, cell in row.items()}
 
 
@@ -163,7 +164,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             columns = chance.sample(columns, len(columns)) + [columns[1]]
             header = ",".join(f" {name.replace('_', ' ').title()}." for name in columns)
             file_path = f"{prefix}_DATA_SA_{kind.name}.csv"
-            header_line = None if (prefix, kind) == ("2021", UNITS) else f"\N{BYTE ORDER MARK}{header}"
+            is_headless = (prefix, kind) == ("2021", UNITS)
+            header_line = None if is_headless else f"\N{BYTE ORDER MARK}{header}"
             tables["release_files"].append(
                 {"file_path": file_path, "landed_at": landed_at, "header_line": header_line}
             )

@@ -86,8 +86,8 @@ def test_age_quantiles_are_within_one_percent_of_rank(spark, any_data):
 def test_busiest_sites_are_exactly_those_over_the_share(spark, any_data):
     expected = run_sql(
         any_data,
-        """SELECT unique_loc, count(*) AS n, (sum(count(*)) OVER ())::BIGINT AS total FROM {{stg_crash}}
-        WHERE unique_loc IS NOT NULL GROUP BY 1 QUALIFY 1000 * n >= total""",
+        """SELECT unique_loc, count(*) AS n, (sum(count(*)) OVER ())::BIGINT AS total
+        FROM {{stg_crash}} WHERE unique_loc IS NOT NULL GROUP BY 1 QUALIFY 1000 * n >= total""",
     )
     assert_rows(queries.approx_busiest_sites(spark, any_data), expected)
 
@@ -110,7 +110,9 @@ def test_ten_billion_pairs_at_one_spot_are_counted_without_being_listed(spark):
 
 
 def test_the_pairs_in_a_huge_report_are_counted_without_being_listed(spark):
-    units = spark.range(10**6).selectExpr("'a' AS report_id", "if(id = 0, 'Bus', 'Car') AS unit_type")
+    units = spark.range(10**6).selectExpr(
+        "'a' AS report_id", "if(id = 0, 'Bus', 'Car') AS unit_type"
+    )
     crashes = spark.range(10**6).selectExpr("'a' AS report_id", "'4: Fatal' AS csef_severity")
     expected = [("Bus", "Car", 999_999, 1, 1), ("Car", "Car", math.comb(999_999, 2), 1, 1)]
     assert_rows(road_users.unit_type_pairs(units, crashes), expected)

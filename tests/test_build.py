@@ -47,7 +47,7 @@ def test_a_warning_blocks_nothing(spark, warehouse, load):
     [
         ("raw_crash", crash("e-R1", year="20X9"), "stg_crash.not_null.crash_year", ALL_MARTS),
         ("raw_crash", crash("a-R1"), "stg_crash.unique.report_id", ALL_MARTS),
-        ("raw_crash", crash("b-R2", suburb="Suburb of b-R1"), "raw_crash.single_release", ALL_MARTS),
+        ("raw_crash", crash("b-R1") | {"report_id": "b-R2"}, "raw_crash.single_release", ALL_MARTS),
         ("raw_units", unit("a-R1", "01"), "stg_units.unique_key", [VEHICLE_MART]),
         ("raw_units", unit(None, "1"), "stg_units.count_reconciles", [VEHICLE_MART]),
         ("raw_casualty", casualty("a-R2"), "stg_casualty.relationships.report_id", [CASUALTY_MART]),
@@ -65,11 +65,11 @@ def test_each_defect_fails_its_check_and_blocks_its_marts(
     load(**{table: [row]})
     warehouse.replace(blocked[0], spark.range(1).toDF("old"))
     result = build.build_warehouse(spark, warehouse.location)
-    assert [check.name for check in result.checks.failed] == [failing]
-    assert (result.passed, result.skipped) == (False, blocked)
+    assert [check.name for check in result.failed] == [failing]
+    assert (result.passed, build.skipped_marts(result)) == (False, blocked)
     assert warehouse.read(blocked[0]).columns == ["old"]
     assert all(warehouse.exists(name) for name in ALL_MARTS if name not in blocked)
-    assert {c.table for c in CHECKS if result.checks.status(c) == "skipped"} == set(blocked)
+    assert {c.table for c in CHECKS if result.status(c) == "skipped"} == set(blocked)
 
 
 @pytest.mark.parametrize(("more_units", "failing"), [(4, []), (5, ["stg_units.units_per_crash"])])
@@ -104,7 +104,9 @@ def test_reports_come_from_the_stored_marts_and_follow_the_year_range(spark, war
     load(raw_crash=[crash("not yet in the marts")])
     versions = [warehouse.version(name) for name in ALL_MARTS]
 
-    published = dashboard.publish_dashboard(spark, warehouse.location, reports.YearRange(2020, 2020))
+    published = dashboard.publish_dashboard(
+        spark, warehouse.location, reports.YearRange(2020, 2020)
+    )
     assert_rows(published["kpi_summary"], [(2019, 2020, "2019,2020", 4, 0, 0, 4)])
     assert_rows(published["top_weather"], [("Clear", 4, 0, 0)])
     assert_rows(published["casualties_by_age_type"], [("26–39", "Rider", 3)])
@@ -151,7 +153,8 @@ def test_vehicle_age_can_be_measured_at_the_crash(load):
     staged = stage_all(load(raw_units=[unit("a-R1", "3", veh_year="2018")]))
     units = staged["stg_units"].where("unit_number = 3")
     for as_of, band in ((2024, "6–10 years"), (F.col("crash_year"), "0–2 years")):
-        assert context.unit_context(units, staged["stg_crash"], as_of).first().vehicle_age_group == band
+        paired = context.unit_context(units, staged["stg_crash"], as_of)
+        assert paired.first().vehicle_age_group == band
 
 
 def test_strict_staging_fails_only_on_strict_columns(load):

@@ -32,8 +32,8 @@ def test_refresh_reports_on_good_data_and_holds_back_on_bad(tmp_path, warehouse,
     publish(landing, "2021", {"raw_crash": [crash("e-R2", year="2021", daynight="Dusk")]})
     assert main(["refresh", str(landing), warehouse.location]) == 1
     assert capsys.readouterr().out.count("skipped") == 11
-    statement = "SELECT count(*) || ' of ' || (SELECT total_crashes FROM kpi_summary) FROM stg_crash"
-    main(["sql", warehouse.location, statement])
+    query = "SELECT count(*) || ' of ' || (SELECT total_crashes FROM kpi_summary) FROM stg_crash"
+    main(["sql", warehouse.location, query])
     assert "5 of 4" in capsys.readouterr().out
 
 

@@ -64,7 +64,9 @@ def test_strict_cast_names_the_unreadable_cell(check):
 
 
 def test_flags(check):
-    check(text.yes_flag, {"Y": True, "y": True} | dict.fromkeys(["N", "Yes", " Y", "", None], False))
+    check(
+        text.yes_flag, {"Y": True, "y": True} | dict.fromkeys(["N", "Yes", " Y", "", None], False)
+    )
     check(lambda cell: text.yes_flag(cell, ["Trailer"]), {"Trailer": True, "Y": False})
 
 
@@ -148,5 +150,5 @@ def test_only_exact_tokens_are_missing(check):
 
 
 def test_column_names(check):
-    titles = {f"{NBSP}Total Cas\t": "total_cas", "Speed (km/h)": "speed_kmh", "A - B": "a__b", "?": ""}
-    check(csv.column_name, titles | {name: name for name in titles.values()})
+    titles = {f"{NBSP}Total Cas\t": "total_cas", "Speed (km/h)": "speed_kmh", "A - B": "a__b"}
+    check(csv.column_name, titles | {"?": ""} | {name: name for name in titles.values()})

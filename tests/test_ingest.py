@@ -62,7 +62,11 @@ def test_newer_beats_wider_and_wider_beats_narrower(spark):
     assert dict(catalog.collect()) == statuses
     assert_rows(
         release_plan(files).select("years", "span", "file_rank"),
-        [("2019", "2019", 1), ("2020,2021,2022", "2020–2022", 2), ("2023,2024,2025", "2023–2025", 3)],
+        [
+            ("2019", "2019", 1),
+            ("2020,2021,2022", "2020–2022", 2),
+            ("2023,2024,2025", "2023–2025", 3),
+        ],
     )
 
 
@@ -70,11 +74,20 @@ def test_a_load_merges_by_column_name_and_reports_what_it_passes_over(spark, lan
     audit = ingest.ingest_releases(spark, put(landing, NEWER), warehouse.location)
     assert_rows(
         audit,
-        [("raw_crash", 3, 5, 5, 4, 1), ("raw_casualty", 1, 3, 1, 1, 0), ("raw_units", 1, 2, 5, 4, 1)],
+        [
+            ("raw_crash", 3, 5, 5, 4, 1),
+            ("raw_casualty", 1, 3, 1, 1, 0),
+            ("raw_units", 1, 2, 5, 4, 1),
+        ],
     )
     assert_rows(
         warehouse.read("raw_crash").select("report_id", "suburb", "notes"),
-        [("z", None, None), ("a", "first", None), ("b", "new, revised", "checked"), ("f", "late", None)],
+        [
+            ("z", None, None),
+            ("a", "first", None),
+            ("b", "new, revised", "checked"),
+            ("f", "late", None),
+        ],
     )
     units = warehouse.read("raw_units").drop(ingest.SOURCE_FILE)
     assert_rows(units, [("a", "01"), ("a", "2"), ("b", "1"), ("f", "1")])
@@ -100,7 +113,8 @@ def test_a_stopped_load_is_finished_by_running_it_again(spark, landing, warehous
         patch.setattr(Warehouse, "publish", fail_on_casualties)
         ingest.ingest_releases(spark, put(landing, NEWER), warehouse.location)
     assert "notes" in warehouse.read("raw_crash").columns
-    assert (warehouse.read("raw_casualty").count(), warehouse.version("raw_units")) == (2, old_units)
+    assert warehouse.read("raw_casualty").count() == 2
+    assert warehouse.version("raw_units") == old_units
 
     undisturbed = Warehouse.scratch(spark)
     for target in (warehouse, undisturbed):
@@ -108,7 +122,9 @@ def test_a_stopped_load_is_finished_by_running_it_again(spark, landing, warehous
     assert_same_tables(warehouse, undisturbed)
 
 
-def test_a_delivery_without_crashes_keeps_that_table_and_all_children(spark, tmp_path, warehouse, caplog):
+def test_a_delivery_without_crashes_keeps_that_table_and_all_children(
+    spark, tmp_path, warehouse, caplog
+):
     warehouse.replace("raw_crash", local_frame(spark, [("a",)], "report_id string"))
     folder = put(tmp_path / "landing", {n: text for n, text in FILES.items() if "Crash" not in n})
     ingest.ingest_releases(spark, folder, warehouse.location)
@@ -138,7 +154,11 @@ def test_upserting_equals_a_full_load_and_rewrites_only_what_changed(spark, land
     source = LandingFolder(spark, put(landing, NEWER))
     assert_rows(
         incremental.apply_new_releases(source, warehouse),
-        [("raw_crash", 1, 1, 1, 2, 4), ("raw_casualty", 0, 0, 1, 1, 1), ("raw_units", 1, 0, 1, 3, 4)],
+        [
+            ("raw_crash", 1, 1, 1, 2, 4),
+            ("raw_casualty", 0, 0, 1, 1, 1),
+            ("raw_units", 1, 0, 1, 3, 4),
+        ],
     )
     assert untouched in warehouse.version("raw_crash").folders.values()
     reloaded = Warehouse.scratch(spark)
@@ -153,7 +173,9 @@ def test_upserting_equals_a_full_load_and_rewrites_only_what_changed(spark, land
 
 def test_a_mart_refresh_rewrites_only_changed_years(spark, landing, warehouse):
     def refresh(files):
-        return incremental.refresh_severity_mart(LandingFolder(spark, put(landing, files)), warehouse)
+        return incremental.refresh_severity_mart(
+            LandingFolder(spark, put(landing, files)), warehouse
+        )
 
     assert refresh({}) == [2018, 2019, 2020]
     untouched = warehouse.version(incremental.SEVERITY_MART).folders["2019"]
@@ -166,7 +188,9 @@ def test_a_mart_refresh_rewrites_only_changed_years(spark, landing, warehouse):
     assert warehouse.version(incremental.SEVERITY_MART) == version
 
 
-def test_lines_keep_their_order_across_splits_and_only_the_first_is_a_header(spark, settings, tmp_path):
+def test_lines_keep_their_order_across_splits_and_only_the_first_is_a_header(
+    spark, settings, tmp_path
+):
     settings({"spark.sql.files.maxPartitionBytes": 2_000, "spark.sql.files.openCostInBytes": 0})
     sizes = {"a é+%41[1].csv": 3_000, "b.csv": 2, "c.csv": 3, "d.csv": 0}
     lines = {name: ["head", *map(str, range(size))] for name, size in sizes.items()}
@@ -184,7 +208,8 @@ def test_line_ends_and_invalid_bytes(spark, tmp_path):
 def test_a_whole_file_replaces_its_pieces(spark, tmp_path):
     put(tmp_path, {"a.csv.part-000000": "head\n1\n", "a.csv.part-000001": "2\n"})
     assert lines_in_order(LandingFolder(spark, tmp_path), "a.csv") == ["1", "2"]
-    assert lines_in_order(LandingFolder(spark, put(tmp_path, {"a.csv": "head\n3"})), "a.csv") == ["3"]
+    put(tmp_path, {"a.csv": "head\n3"})
+    assert lines_in_order(LandingFolder(spark, tmp_path), "a.csv") == ["3"]
 
 
 def test_a_restored_folder_reads_back_exactly(spark, awkward_data, tmp_path):

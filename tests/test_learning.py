@@ -66,7 +66,7 @@ def test_odds_zero_the_gradient_of_the_penalised_loss(spark, any_data):
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_last_year(spark, size):
     result = forecast.backtest(read_staged(spark, data_folder(size), CRASH))
-    *_, actual, last_year, predicted = map(np.array, zip(*result.predictions.collect(), strict=True))
+    actual, last_year, predicted = np.array([row[2:] for row in result.predictions.collect()]).T
     errors = [((guess - actual) ** 2).sum() for guess in (predicted, last_year)]
     assert result[1:] == pytest.approx(errors)
     assert result.model_error < 0.75 * result.baseline_error
@@ -136,7 +136,9 @@ def test_renumbered_crashes_are_matched_despite_a_revised_time_or_site(spark, tm
         row | {"report_id": f"renumbered{n}-R2" if n < 200 else f"{n}-R2"} | [time, site][n % 2]()
         for n, row in enumerate(originals[:300])
     ]
-    data_dir = write_tables(tmp_path, {"raw_crash": originals + strangers + copies})
+    placeholder = {"day": "31", "time": "00:00", "unique_loc": "L0"}
+    crowd = [new_crash(f"undated{n}-R{n % 40}") | placeholder for n in range(1_200)]
+    data_dir = write_tables(tmp_path, {"raw_crash": originals + strangers + copies + crowd})
     staged = (read_staged(spark, data_dir, kind) for kind in (CRASH, UNITS))
     result = linkage.match_renumbered_crashes(*staged)
 
@@ -145,7 +147,7 @@ def test_renumbered_crashes_are_matched_despite_a_revised_time_or_site(spark, tm
     truth = {(f"renumbered{n}-R2", f"{n}-R1") for n in range(200)}
     assert len(found & truth) > 0.95 * max(len(found), len(truth))
     assert result.recall > 0.95
-    assert ("road",) not in result.rules
+    assert "facts+road" not in [rule.agrees_on for rule in result.rules]
 
 
 def test_matching_recognises_republished_crashes_without_their_ids(spark):

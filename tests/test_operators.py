@@ -63,7 +63,9 @@ def test_salted_join_refuses_other_join_types(spark):
 
 def test_join_counts_never_forms_the_pairs_of_a_key_hot_on_both_sides(spark):
     keys = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id) AS k")
-    joined = join_counts(keys.selectExpr("k", "1 AS a"), keys.selectExpr("k", "2 AS b"), ["k"], ["a", "b"])
+    joined = join_counts(
+        keys.selectExpr("k", "1 AS a"), keys.selectExpr("k", "2 AS b"), ["k"], ["a", "b"]
+    )
     assert joined.selectExpr("count(*)", "sum(a * b)").first() == (200_001, 2 * (10**10 + 200_000))
 
 
@@ -89,7 +91,13 @@ def test_lookup_matches_null_keys(spark):
 
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_dedup_first_keeps_one_whole_row(spark, partitions):
-    lines = [("a", 2, 1, "x"), ("a", 1, 5, "y"), ("a", 1, 2, None), (None, 1, 9, "z"), (None, 3, 1, "")]
+    lines = [
+        ("a", 2, 1, "x"),
+        ("a", 1, 5, "y"),
+        ("a", 1, 2, None),
+        (None, 1, 9, "z"),
+        (None, 3, 1, ""),
+    ]
     rows = local_frame(spark, lines, "k string, rank int, line int, v string")
     first = dedup_first(rows.repartition(partitions), ["k"], ["rank", "line"])
     assert_rows(first, [("a", 1, 2, None, 3), (None, 1, 9, "z", 2)])
@@ -124,7 +132,9 @@ def test_components_of_a_long_chain_a_hub_and_noise_take_few_levels(spark, setti
     monkeypatch.setattr(components, "materialize", lambda r: writes.append(r) or materialize(r))
     chance = random.Random(1)
     edges = [(n, n + 1) for n in range(3_000)] + [(5_000, n) for n in range(4_000, 6_000)]
-    edges += [(chance.randrange(7_000, 9_000), chance.randrange(7_000, 9_000)) for _ in range(1_200)]
+    edges += [
+        (chance.randrange(7_000, 9_000), chance.randrange(7_000, 9_000)) for _ in range(1_200)
+    ]
     found = components.connected_components(local_frame(spark, edges, "a long, b long"))
     assert_rows(found, flood_fill(edges))
     assert 2 < len(writes) < 25

@@ -17,7 +17,9 @@ RELATIONAL = [
 
 @pytest.fixture
 def plan_of(spark, settings):
-    settings({"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.debug.maxToStringFields": 999})
+    settings(
+        {"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.debug.maxToStringFields": 999}
+    )
     return lambda name: executed_plan(QUERIES[name](spark, data_folder("sf0.001")))
 
 

@@ -10,11 +10,10 @@ from kerbstone.plans import queries as plans
 from kerbstone.sources import queries
 from kerbstone.sources.landing import LandingFolder
 from kerbstone.sources.tables import read_table
-from kerbstone.statements import expand
 from kerbstone.streaming.queries import stream_land_downloads
 from tests import by_hand
 from tests.samples import archive, portal
-from tests.support import assert_rows, connect, data_folder, files_in, read_rows, write_tables
+from tests.support import assert_rows, data_folder, files_in, read_rows, run_sql, write_tables
 
 # Made-up markup, in which @ stands for the class of download links.
 TRICKY_PAGE = """
@@ -27,7 +26,9 @@ TRICKY_PAGE = """
 <p title='<a class="@" href="no.csv"> <!--'> 1 < 2 <a href="it's 5.csv"class="@">
 """.replace("@", "resource-url-analytics")
 
-SOUND = archive(("t/", b""), ("../up.csv", b"1"), ("/t/./é.csv", b""), ("up.csv", b"22"), ("..", b"x"))
+SOUND = archive(
+    ("t/", b""), ("../up.csv", b"1"), ("/t/./é.csv", b""), ("up.csv", b"22"), ("..", b"x")
+)
 # Made-up downloads, several of them damaged on purpose.
 TRICKY_DOWNLOADS = [
     ("a/sound.zip", SOUND),
@@ -49,7 +50,8 @@ def data_dir(request, spark, tmp_path):
     if request.param == "sample":
         return data_folder("sf0.01")
     tables = portal(*TRICKY_DOWNLOADS) | {"release_files": [{"file_path": "1.csv"}]}
-    tables["portal_pages"] += [{"page_id": n, "html": TRICKY_PAGE} for n in (3, 2)] + [{"page_id": 4}]
+    tables["portal_pages"] += [{"page_id": n, "html": TRICKY_PAGE} for n in (3, 2)]
+    tables["portal_pages"].append({"page_id": 4})
     return write_tables(tmp_path / "data", tables)
 
 
@@ -86,6 +88,13 @@ def test_a_query_parameter_is_not_mistaken_for_an_entity(spark, tmp_path):
     assert queries.resource_links(spark, data_dir).first().url == "get?a&copy=1&notes/x.csv"
 
 
+def test_a_huge_page_is_read_to_its_end_in_linear_time(spark, tmp_path):
+    (page,) = portal(("last.csv", None))["portal_pages"]
+    page["html"] = "<p " + "a='b' " * 200_000 + ">" + page["html"] + "<a " * 200_000
+    data_dir = write_tables(tmp_path, {"portal_pages": [page]})
+    assert_rows(queries.resource_links(spark, data_dir), [(1, 1, "last.csv", "last.csv")])
+
+
 def test_archives_are_expanded_or_reported(spark, data_dir):
     expected = []
     for download in read_rows(data_dir, "portal_downloads"):
@@ -97,14 +106,18 @@ def test_archives_are_expanded_or_reported(spark, data_dir):
     assert_rows(queries.expand_archives(spark, data_dir), expected)
 
 
-def test_landing_writes_the_newest_bytes_and_reports_each_resource(spark, data_dir, tmp_path, warehouse):
+def test_landing_writes_the_newest_bytes_and_reports_each_resource(
+    spark, data_dir, tmp_path, warehouse
+):
     chosen, expected = chosen_by_hand(data_dir), []
     for name, download in chosen.items():
         files = download and by_hand.unpack(download)
         status = "unpacked" if name.endswith(".zip") else "saved"
         status = "failed" if download is None else "corrupt" if files is None else status
         sizes = [len(content) for content in (files or {}).values()]
-        expected.append((name, download and download["download_id"], status, len(sizes), sum(sizes)))
+        expected.append(
+            (name, download and download["download_id"], status, len(sizes), sum(sizes))
+        )
 
     landed = read_table(spark, data_dir, "release_files")
     assert_rows(land(spark, data_dir, landed, tmp_path / "outer/inner", warehouse), expected)
@@ -113,7 +126,8 @@ def test_landing_writes_the_newest_bytes_and_reports_each_resource(spark, data_d
 
 
 def test_a_rerun_completes_the_folder_without_reviving_older_copies(spark, tmp_path, warehouse):
-    data_dir, folder = write_tables(tmp_path / "data", portal(*TRICKY_DOWNLOADS)), tmp_path / "landing"
+    data_dir = write_tables(tmp_path / "data", portal(*TRICKY_DOWNLOADS))
+    folder = tmp_path / "landing"
     land(spark, data_dir, LandingFolder(spark, folder).files, folder, warehouse)
     complete = files_in(folder)
     (folder / "up.csv").unlink()
@@ -124,7 +138,8 @@ def test_a_rerun_completes_the_folder_without_reviving_older_copies(spark, tmp_p
 
 def test_names_that_cannot_be_stored_do_not_stop_the_others(spark, tmp_path, warehouse):
     members = archive(("x" * 300, b"1"), ("fine.csv", b"2"))
-    data_dir, folder = write_tables(tmp_path / "data", portal(("a.zip", members))), tmp_path / "landing"
+    data_dir = write_tables(tmp_path / "data", portal(("a.zip", members)))
+    folder = tmp_path / "landing"
     land(spark, data_dir, LandingFolder(spark, folder).files, folder, warehouse)
     assert files_in(folder) == {"fine.csv": b"2"}
     assert warehouse.read(fetch.UNSAVED_FILES).first().file_path == "x" * 300
@@ -135,7 +150,12 @@ def test_streamed_downloads_keep_the_newest_copy(spark, data_dir):
     for download in sorted(read_rows(data_dir, "portal_downloads"), key=lambda d: d["download_id"]):
         for path, content in (by_hand.unpack(download) or {}).items():
             deliveries = expected.get(path, [0])[-1] + 1
-            expected[path] = (path, download["download_id"], *size_and_checksum(content), deliveries)
+            expected[path] = (
+                path,
+                download["download_id"],
+                *size_and_checksum(content),
+                deliveries,
+            )
     assert_rows(stream_land_downloads(spark, data_dir), expected.values())
 
 
@@ -152,10 +172,10 @@ def test_new_files_compete_for_years_with_those_already_landed(spark, tmp_path):
         tables["release_lines"] += [
             {"file_path": path, "line_id": n, "line_text": line} for n, line in enumerate(lines)
         ]
-    loaded_per_file = expand(
+    expected = run_sql(
+        write_tables(tmp_path, tables),
         """SELECT plan.table_type, file_path, span, count(*) FILTER (fate = 'loaded')
-        FROM {{release_plan}} AS plan LEFT JOIN {{line_fates}} USING (file_path) GROUP BY ALL"""
+        FROM {{release_plan}} AS plan LEFT JOIN {{line_fates}} USING (file_path) GROUP BY ALL""",
     )
-    expected = connect(write_tables(tmp_path, tables)).sql(loaded_per_file).fetchall()
     assert any(path in new for _, path, _, _ in expected)
     assert_rows(plans.ingest_from_portal(spark, data_dir), expected)

@@ -66,7 +66,9 @@ def test_a_late_crash_claims_its_casualties(deliver, deliver_and_fail, warehouse
     assert_rows(stored(), [(None, 2)])
     deliver(job, raw_casualty=[casualty("b")], raw_crash=[crash("a")])
     assert_rows(stored(), [(2020, 2), (2021, 1)])
-    deliver_and_fail(marts.REPORT_TALLIES, job, raw_casualty=[casualty("a")], raw_crash=[crash("a")])
+    deliver_and_fail(
+        marts.REPORT_TALLIES, job, raw_casualty=[casualty("a")], raw_crash=[crash("a")]
+    )
     assert_rows(stored(), [(2020, 2), (2021, 1)])
     deliver(job, raw_casualty=[], raw_crash=[])
     assert_rows(stored(), [(2020, 6), (2021, 1)])
@@ -104,14 +106,16 @@ def test_an_older_download_that_arrives_later_replaces_nothing(deliver, warehous
     members = archive(("a.csv", b"middle"), ("b.csv", b"middle"))
     deliver(job, portal_downloads=downloads((5, "x.zip", members), (6, "cut.zip", members[:20])))
     assert files_in(tmp_path / "landing") == {"a.csv": b"newest", "b.csv": b"middle"}
-    register = warehouse.read(ingestion.LANDED_FILES).select("file_path", "download_id", "deliveries")
+    register = warehouse.read(ingestion.LANDED_FILES).drop("size_bytes", "sha256")
     assert_rows(register, [("a.csv", 9, 2), ("b.csv", 5, 2)])
     assert_rows(warehouse.read(ingestion.LANDING_PROBLEMS), [(6, None, "corrupt")])
 
 
 def test_the_earliest_line_wins_whenever_it_arrives(spark, deliver, deliver_and_fail, warehouse):
     name = "2020_DATA_SA_Crash.csv"
-    files = local_frame(spark, [(name, "REPORT_ID,Year,Suburb")], "file_path string, header_line string")
+    files = local_frame(
+        spark, [(name, "REPORT_ID,Year,Suburb")], "file_path string, header_line string"
+    )
 
     def lines(texts):
         return [{"line_id": n, "file_path": name, "line_text": text} for n, text in texts.items()]
@@ -119,7 +123,9 @@ def test_the_earliest_line_wins_whenever_it_arrives(spark, deliver, deliver_and_
     job = partial(ingestion.merge_crashes, files=files)
     first = lines({5: "a,2020,later", 1: ",2020,stays", 3: '"broken'})
     deliver_and_fail(ingestion.MALFORMED_LINES, job, release_lines=first)
-    deliver(job, release_lines=lines({2: "a,2020,earlier", 7: "NA,2020,loses", 0: "a,2019,unowned"}))
+    deliver(
+        job, release_lines=lines({2: "a,2020,earlier", 7: "NA,2020,loses", 0: "a,2019,unowned"})
+    )
     merged = warehouse.read(ingestion.MERGED_CRASHES)
     assert_rows(merged.select("report_id", "suburb"), [("a", "earlier"), (None, "stays")])
     assert_rows(warehouse.read(ingestion.MALFORMED_LINES).select("line_text"), [('"broken',)])

@@ -19,7 +19,9 @@ def pairs(spark, *rows):
 def test_a_failed_write_leaves_the_old_table(spark, warehouse):
     warehouse.replace("t", spark.range(3))
     with pytest.raises(PySparkException, match="lost"):
-        warehouse.replace("t", spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) id"))
+        warehouse.replace(
+            "t", spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) id")
+        )
     assert_rows(warehouse.read("t"), [(0,), (1,), (2,)])
 
 
