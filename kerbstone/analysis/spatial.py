@@ -81,7 +81,7 @@ def secondary_crashes(crash: DataFrame, metres: int = 500, seconds: int = 3_600)
         .select("report_id", clock_seconds(F.col("crash_at")).alias("t"), "x", "y")
         .distinct()
     ).where("t IS NOT NULL")
-    scattered = (
+    scattered = materialize(
         sightings.groupBy("report_id").agg(F.expr("count(*) > 1 AS scattered")).where("scattered")
     )
     # A party is named by its smallest id. A report with several sightings is a party by itself.

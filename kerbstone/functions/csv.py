@@ -5,8 +5,6 @@ Releases differ in layout and their broken lines must be reported, so lines are
 split with these expressions.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,64 +33,79 @@ MISSING_VALUE_TOKENS = (
     "null",
 )
 
-_MISSING_FIELDS = (*MISSING_VALUE_TOKENS, *(f'"{token}"' for token in MISSING_VALUE_TOKENS))
-
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
-_QUOTED = r'(?:"[^"]*+")++'
-_FIELD = rf'{_QUOTED}|(?!")[^,]*+'
+_FIELD = r'(?:"[^"]*+")++|(?!")[^,]*+'
 _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_MISSING = f"(?:{'|'.join(map(re.escape, _MISSING_FIELDS))})"
-_BLANK = rf"\A(?:{_MISSING},)*+{_MISSING}\z"
 
 
-def is_well_quoted(line: Column) -> Column:
-    """Whether every field that starts with a quote also ends with its closing quote."""
-    return ~line.contains('"') | line.rlike(_WELL_QUOTED)
+def split_fields(line: Column) -> Column:
+    """A line's unquoted fields; null if a quote is unclosed or followed by more text.
+
+    A field that starts with a quote may hold commas and doubled quotes. In other fields, quotes
+    are ordinary text. Regular expressions are slow, so they get only the lines that need them.
+    """
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    quick = F.when(quotes % 2 == 0, F.coalesce(_split_all_quoted(line), _split_at_quotes(line)))
+    return F.when(line.contains('"'), F.coalesce(quick, _split_by_pattern(line))).otherwise(
+        F.split(line, ",")
+    )
+
+
+def _enclosed(text: Column, mark: str) -> Column:
+    return text.startswith(mark) & text.endswith(mark)
 
 
-def _before_comma(text: Column, count: Column) -> Column:
-    return F.call_function("substring_index", text, F.lit(","), count)
+def _inside(text: Column) -> Column:
+    return F.substring(text, 2, F.length(text) - 2)
 
 
-def is_malformed(line: Column, width: Column) -> Column:
-    """Whether a line is badly quoted or has more than `width` fields. It is not split for this."""
+def _split_all_quoted(line: Column) -> Column:
+    """The fields if each is quoted and none holds a quote; else null."""
+    only_separators = ~F.replace(_inside(line), F.lit('","')).contains('"')
+    return F.when(_enclosed(line, '"') & only_separators, F.split(_inside(line), '","'))
 
-    def has_too_many_commas(text: Column) -> Column:
-        return _before_comma(text, width) != text
 
-    outside_quotes = F.regexp_replace(line, rf'"(?<![^,]")[^"]*+"(?:{_QUOTED})?+', "")
-    too_long = has_too_many_commas(line) & has_too_many_commas(outside_quotes)
-    return (width == 0) | ~is_well_quoted(line) | too_long
+def _split_at_quotes(line: Column) -> Column:
+    """The fields if every quote opens or closes one, given that they pair up; else null."""
 
+    def fields_in(piece: Column, index: Column) -> Column:
+        return (
+            F.when(index % 2 == 1, F.array(piece))
+            .when(piece == ",", F.array())
+            .when(_enclosed(piece, ","), F.split(_inside(piece), ","))
+        )
 
-def is_blank(line: Column) -> Column:
-    """Whether every field of a line is a missing-value token."""
-    return line.rlike(_BLANK)
+    pieces = F.split(F.concat(F.lit(","), line, F.lit(",")), '"')
+    return F.flatten(F.transform(pieces, fields_in))
 
 
-def split_fields(line: Column, at_least: Column | None = None) -> Column:
-    """A well-quoted line's fields, still quoted. Any beyond `at_least` may be left out."""
-    head = line if at_least is None else _before_comma(line, at_least)
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(head.contains('"'), quoted_fields).otherwise(F.split(head, ","))
+def _split_by_pattern(line: Column) -> Column:
+    def unquote(field: Column) -> Column:
+        text = F.replace(_inside(field), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), text).otherwise(field)
 
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line.rlike(_WELL_QUOTED), F.transform(fields, unquote))
 
-def unquote(field: Column) -> Column:
-    """A field's text without its enclosing quotes, and with doubled quotes halved."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+def line_status(fields: Column, width: Column) -> Column:
+    """'malformed' if badly quoted or wider than the header, 'empty' if all is missing, or 'ok'."""
+    return (
+        F.when(fields.isNull() | (F.size(fields) > width), "malformed")
+        .when(F.forall(fields, lambda field: field.isin(*MISSING_VALUE_TOKENS)), "empty")
+        .otherwise("ok")
+    )
 
 
 def cell_value(field: Column) -> Column:
-    """A field's unquoted text, or null if it is missing."""
-    return F.when(~field.isin(*_MISSING_FIELDS), unquote(field))
+    """A field's text, or null if it is a missing-value token."""
+    return F.when(~field.isin(*MISSING_VALUE_TOKENS), field)
 
 
 def header_titles(header_line: Column) -> Column:
     """A header's unquoted titles. A null, empty or badly quoted header has none."""
-    header = F.regexp_replace(header_line, "\\A\ufeff", "")
-    titles = F.transform(split_fields(header), unquote)
-    return F.when((header != "") & is_well_quoted(header), titles).otherwise(F.array())
+    header = F.regexp_replace(header_line, "\\A\N{BYTE ORDER MARK}", "")
+    return F.coalesce(F.when(header != "", _split_by_pattern(header)), F.array())
 
 
 def column_name(title: Column) -> Column:

@@ -31,6 +31,7 @@ FEATURES = (
 _HASH_BUCKETS = 2**12
 # The spread of effects, in log odds, that is expected before seeing any data.
 _PRIOR_DEVIATION = 0.5
+_PASSES = 20
 _MIN_PROBABILITY = 1e-9
 
 
@@ -57,7 +58,7 @@ def fit(profiles: DataFrame, model_path: str) -> None:
         weightCol="crashes",
         regParam=1 / (crashes * _PRIOR_DEVIATION**2),
         standardization=False,
-        tol=1e-4,
+        maxIter=_PASSES,
     )
     regression.fit(_encode(examples)).save(model_path)
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from kerbstone.models.marts import SEVERITY_TRENDS_INPUTS, mart_crash_severity_trends
 from kerbstone.models.staging import raw_columns, stage_only
 from kerbstone.operators.rows import union_all
-from kerbstone.plans.ingest import SOURCE_FILE, raw_rows, record_rejects, stored_crash_ids
+from kerbstone.plans import ingest
+from kerbstone.plans.ingest import SOURCE_FILE
+from kerbstone.releases.lines import named_cells
 from kerbstone.releases.merge import ReadingPlan, merge_lines, merge_releases, natural_key
 from kerbstone.schema import CHILD_TYPES, CRASH, TABLE_TYPES, TableType
 from kerbstone.session import local_frame, materialize, run_concurrently
@@ -34,7 +36,7 @@ def apply_new_releases(source: ReleaseSource, warehouse: Warehouse) -> DataFrame
     before = _stored_counts(warehouse)
     apply = partial(_apply, plan, warehouse)
     crash_changes, _ = run_concurrently(
-        plan.spark, [partial(apply, CRASH), partial(record_rejects, plan, warehouse)]
+        plan.spark, [partial(apply, CRASH), partial(_update_rejects, plan, warehouse)]
     )
     child_changes = run_concurrently(plan.spark, [partial(apply, kind) for kind in CHILD_TYPES])
     after = _stored_counts(warehouse)
@@ -53,6 +55,18 @@ def apply_new_releases(source: ReleaseSource, warehouse: Warehouse) -> DataFrame
     )
 
 
+def _update_rejects(plan: ReadingPlan, warehouse: Warehouse) -> None:
+    """Renew the file catalog, and look for malformed lines only in files that were not used yet."""
+    known, parts = set(), []
+    if warehouse.exists(ingest.FILE_CATALOG) and warehouse.exists(ingest.MALFORMED_LINES):
+        used = warehouse.read(ingest.FILE_CATALOG).where("status = 'used'").collect()
+        known = {row.file_path for row in used} & {one.file_path for one in plan.releases}
+        parts = [warehouse.read(ingest.MALFORMED_LINES).where(F.col("file_path").isin(known))]
+    new = tuple(release for release in plan.releases if release.file_path not in known)
+    ingest.store_malformed([*parts, ReadingPlan(plan.source, new).malformed()], warehouse)
+    ingest.store_catalog(plan, warehouse)
+
+
 def _stored_counts(warehouse: Warehouse) -> Counter:
     names = [kind.raw_table for kind in TABLE_TYPES if warehouse.exists(kind.raw_table)]
     return Counter(warehouse.row_counts(names))
@@ -62,8 +76,10 @@ def _apply(plan: ReadingPlan, warehouse: Warehouse, kind: TableType) -> Counter:
     name, columns = kind.raw_table, plan.of(kind).columns()
     if not plan.of(kind).releases:
         return Counter()
-    parents = None if kind is CRASH else stored_crash_ids(plan, warehouse)
-    target = raw_rows(merge_lines(plan, kind, columns, parents), columns)
+    parents = None if kind is CRASH else ingest.stored_crash_ids(plan, warehouse)
+    target = merge_lines(plan, kind, columns, parents).selectExpr(
+        *named_cells(columns), f"file_path AS `{SOURCE_FILE}`"
+    )
     if not warehouse.exists(name):
         warehouse.replace(name, target, SOURCE_FILE)
         return Counter(inserted=warehouse.read(name).count())

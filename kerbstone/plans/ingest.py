@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ MALFORMED_LINES = "malformed_lines"
 
 # Raw tables are partitioned by this lineage column. No header title normalises to its name.
 SOURCE_FILE = "source-file"
+_SET_ASIDE = "set-aside"
 
 
 def ingest_releases(
@@ -66,20 +68,24 @@ def load_releases(
     release that lacks a key column is refused instead of warned about.
     """
     _review_plan(plan, strict_keys)
-    lines_merged, _ = run_concurrently(
+    loads, _ = run_concurrently(
         plan.spark,
         [
             partial(_replace_tables, plan, warehouse, on_loaded),
-            partial(record_rejects, plan, warehouse),
+            partial(store_catalog, plan, warehouse),
         ],
     )
-    stored = warehouse.row_counts([kind.raw_table for kind in lines_merged])
-    audit = []
-    for kind, before in lines_merged.items():
-        own, after = plan.of(kind), stored[kind.raw_table]
-        audit.append(
-            (kind.raw_table, len(own.releases), len(own.columns()), before, after, before - after)
-        )
+    stored, _ = run_concurrently(
+        plan.spark,
+        [
+            partial(warehouse.row_counts, [load.table for load in loads]),
+            partial(store_malformed, [load.malformed for load in loads], warehouse),
+        ],
+    )
+    audit = [
+        (load.table, load.files, load.columns, load.lines, rows, load.lines - rows)
+        for load, rows in zip(loads, stored.values(), strict=True)
+    ]
     return local_frame(
         plan.spark,
         audit,
@@ -88,11 +94,6 @@ def load_releases(
     )
 
 
-def raw_rows(merged: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Merged lines in the shape of a stored raw table."""
-    return merged.selectExpr(*named_cells(columns), f"file_path AS `{SOURCE_FILE}`")
-
-
 def stored_crash_ids(plan: ReadingPlan, warehouse: Warehouse) -> DataFrame | None:
     """The ids that children must have; None if the plan brings no crashes to compare with."""
     if not plan.of(CRASH).releases:
@@ -102,14 +103,20 @@ def stored_crash_ids(plan: ReadingPlan, warehouse: Warehouse) -> DataFrame | Non
     return crashes.selectExpr("report_id" if has_ids else "string(NULL) AS report_id")
 
 
-def record_rejects(plan: ReadingPlan, warehouse: Warehouse) -> None:
-    """Store which files are passed over and why, and the chosen files' malformed lines."""
+def store_catalog(plan: ReadingPlan, warehouse: Warehouse) -> None:
+    """Record which files are used, and why the others are passed over."""
     warehouse.replace(FILE_CATALOG, release_catalog(plan.source.files, plan.frame()))
     for status, count in warehouse.read(FILE_CATALOG).groupBy("status").count().collect():
         level = logging.WARNING if status == "unparseable" else logging.INFO
         log.log(level, "%d files are %s; see %s", count, status, FILE_CATALOG)
 
-    warehouse.replace(MALFORMED_LINES, plan.malformed().select("file_path", "line_text"))
+
+def store_malformed(lines: Sequence[DataFrame], warehouse: Warehouse) -> None:
+    """Record the malformed lines of the used files."""
+    none = local_frame(warehouse.spark, [], "file_path string, line_text string")
+    warehouse.replace(
+        MALFORMED_LINES, union_all(part.select(none.columns) for part in (none, *lines))
+    )
     if count := warehouse.read(MALFORMED_LINES).count():
         log.warning("%d lines are malformed; see %s", count, MALFORMED_LINES)
 
@@ -128,26 +135,51 @@ def _review_plan(plan: ReadingPlan, strict_keys: bool) -> None:
                 log.warning("%s, so different rows may be merged", problem)
 
 
+class _Load(NamedTuple):
+    """A table that has been written, with the numbers of files, columns and lines merged in it."""
+
+    table: str
+    version: Version
+    files: int
+    columns: int
+    lines: int
+    malformed: DataFrame
+
+
 def _replace_tables(
     plan: ReadingPlan, warehouse: Warehouse, on_loaded: Callable[[str], None]
-) -> dict[TableType, int]:
-    """Load crashes, then both child tables side by side. Returns the lines merged into each."""
-
-    def write(kind: TableType) -> tuple[Version, int]:
-        columns = plan.of(kind).columns()
-        parents = None if kind is CRASH else stored_crash_ids(plan, warehouse)
-        tally = Observation()
-        merged = merge_lines(plan, kind, columns, parents)
-        merged = merged.observe(tally, F.sum("copies").alias("lines"))
-        version = warehouse.write(kind.raw_table, raw_rows(merged, columns), SOURCE_FILE)
-        return version, tally.get["lines"] if version.folders else 0
-
-    lines_merged = {}
+) -> list[_Load]:
+    """Load crashes, then both child tables side by side."""
+    loads = []
     for wave in ((CRASH,), CHILD_TYPES):
-        kinds = [kind for kind in wave if plan.of(kind).releases]
-        written = run_concurrently(plan.spark, [partial(write, kind) for kind in kinds])
-        for kind, (version, lines) in zip(kinds, written, strict=True):
-            warehouse.publish(kind.raw_table, version)
-            lines_merged[kind] = lines
-            on_loaded(kind.raw_table)
-    return lines_merged
+        writes = [partial(_write, plan, warehouse, kind) for kind in wave if plan.of(kind).releases]
+        for load in run_concurrently(plan.spark, writes):
+            warehouse.publish(load.table, load.version)
+            on_loaded(load.table)
+            loads.append(load)
+    return loads
+
+
+def _write(plan: ReadingPlan, warehouse: Warehouse, kind: TableType) -> _Load:
+    """Read a type's releases once. Malformed lines go to a partition that the table leaves out."""
+    files, columns = [one.file_path for one in plan.of(kind).releases], plan.of(kind).columns()
+    parents = None if kind is CRASH else stored_crash_ids(plan, warehouse)
+    tally = Observation()
+    rows = (
+        merge_lines(plan, kind, columns, parents, keep_malformed=True)
+        .observe(tally, F.expr("sum(if(malformed IS NULL, copies, 0)) AS lines"))
+        .selectExpr(
+            *named_cells(columns),
+            f"if(malformed IS NULL, file_path, '{_SET_ASIDE}') AS `{SOURCE_FILE}`",
+            f"malformed AS `{_SET_ASIDE}`",
+        )
+    )
+    written = warehouse.write(kind.raw_table, rows, SOURCE_FILE)
+    return _Load(
+        table=kind.raw_table,
+        version=written.subset([*columns, SOURCE_FILE], files),
+        files=len(files),
+        columns=len(columns),
+        lines=tally.get["lines"] if written.folders else 0,
+        malformed=warehouse.scan(written, [_SET_ASIDE]).select(f"{_SET_ASIDE}.*"),
+    )

@@ -19,21 +19,15 @@ def _header_steps() -> dict[str, Column]:
     }
 
 
-def _read_headers(files: DataFrame) -> DataFrame:
-    for name, step in _header_steps().items():
-        files = files.withColumn(name, step)
-    return files
-
-
 def header_layouts(files: DataFrame) -> DataFrame:
     """Replace header_line by `names`: the column name at each position, null where unusable."""
-    return _read_headers(files).drop("header_line", "titles", "column_names")
+    return _with_steps(files, _header_steps()).drop("header_line", "titles", "column_names")
 
 
 def normalize_headers(files: DataFrame) -> DataFrame:
     """One row per header field. A name that is empty, or repeats an earlier one, is not usable."""
     return (
-        _read_headers(files)
+        _with_steps(files, _header_steps())
         .selectExpr("*", "posexplode(arrays_zip(titles, column_names, names)) AS (i, field)")
         .selectExpr(
             "file_path",
@@ -46,50 +40,40 @@ def normalize_headers(files: DataFrame) -> DataFrame:
 
 
 @cache
-def _is_malformed() -> Column:
-    return csv.is_malformed(F.col("line_text"), F.col("width"))
+def _line_steps() -> dict[str, Column]:
+    picked = F.transform("positions", lambda position: F.get("fields", position))
+    return {
+        "fields": _once(csv.split_fields(F.col("line_text"))),
+        "status": csv.line_status(F.col("fields"), F.col("width")),
+        "cells": _once(F.transform(picked, csv.cell_value)),
+    }
 
 
-@cache
-def _line_steps() -> tuple[Column, Column]:
-    line = F.col("line_text")
-    status = F.when(_is_malformed(), "malformed").when(csv.is_blank(line), "empty").otherwise("ok")
-    picked = F.transform("positions", lambda position: F.get("fields", position))
-    # Filters stay above a generator. Below it, each of them would split the line again.
-    split = F.struct(status.alias("status"), csv.split_fields(line, F.col("reach")).alias("fields"))
-    return F.inline(F.array(split)), F.explode(F.array(F.transform(picked, csv.cell_value)))
+def _once(costly: Column) -> Column:
+    """Spark copies a column's expression into each filter on it, unless a generator makes it."""
+    return F.explode(F.array(costly))
 
 
-def malformed_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The malformed lines of the files in `layouts`, found at a fraction of the cost of parsing."""
-    widths = layouts.selectExpr("file_path", "size(names) AS width")
-    return lines.join(widths, "file_path").where(_is_malformed()).drop("width")
+def _with_steps(rows: DataFrame, steps: dict[str, Column]) -> DataFrame:
+    for name, step in steps.items():
+        rows = rows.withColumn(name, step)
+    return rows
 
 
 def parse_lines(lines: DataFrame, layouts: DataFrame, wanted: Column | None = None) -> DataFrame:
     """Give each line of the files in `layouts` a status, its `cells` and its file's other columns.
 
-    The status is 'malformed' for bad quoting or more fields than the header has, 'empty' if every
-    field is missing, and else 'ok'. `wanted` is an array of column names, which may differ by
-    file. Cells follow its order, and are null where the file lacks the column. Without it, they
-    follow the header.
+    `wanted` is an array of column names, which may differ by file. Cells follow its order, and are
+    null where the file lacks the column. Without it, they follow the header.
     """
     if wanted is None:
         positions = F.expr("transform(names, (name, i) -> i)")
     else:
         layouts = layouts.withColumn("wanted", wanted)
         positions = F.expr("transform(wanted, name -> int(array_position(names, name)) - 1)")
-    layouts = layouts.withColumn("positions", positions).selectExpr(
-        "*", "size(names) AS width", "greatest(array_max(positions), 0) + 1 AS reach"
-    )
-    split, cells = _line_steps()
-    return (
-        spread(lines, "line_id")
-        .join(layouts.drop("names", "wanted"), "file_path")
-        .select("*", split)
-        .withColumn("cells", cells)
-        .drop("fields", "positions", "width", "reach")
-    )
+    layouts = layouts.withColumns({"positions": positions, "width": F.size("names")})
+    lines = spread(lines, "line_id").join(layouts.drop("names", "wanted"), "file_path")
+    return _with_steps(lines, _line_steps()).drop("fields", "positions", "width")
 
 
 def read_release_csv(files: DataFrame, lines: DataFrame) -> DataFrame:

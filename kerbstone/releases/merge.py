@@ -11,13 +11,7 @@ from kerbstone.functions.numbers import canonical_number
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import dedup_first
 from kerbstone.releases.catalog import release_plan
-from kerbstone.releases.lines import (
-    header_layouts,
-    malformed_lines,
-    name_array,
-    named_cells,
-    parse_lines,
-)
+from kerbstone.releases.lines import header_layouts, name_array, named_cells, parse_lines
 from kerbstone.schema import CRASH, TableType
 from kerbstone.session import local_frame
 from kerbstone.sources.landing import ReleaseSource
@@ -84,7 +78,8 @@ class ReadingPlan:
 
     def malformed(self) -> DataFrame:
         """The releases' malformed lines."""
-        return malformed_lines(self.lines(), F.broadcast(self.frame()))
+        malformed = self.parse(name_array(())).where("status = 'malformed'")
+        return malformed.select("line_id", "file_path", "line_text")
 
 
 def natural_key(table_type: TableType, cell: Callable[[str], Column]) -> dict[str, Column]:
@@ -98,18 +93,27 @@ def owns_year(year: Column) -> Column:
     return F.array_contains("years", canonical_number(year))
 
 
-def candidate_lines(plan: ReadingPlan, table_type: TableType, columns: Sequence[str]) -> DataFrame:
+def candidate_lines(
+    plan: ReadingPlan, table_type: TableType, columns: Sequence[str], keep_malformed: bool = False
+) -> DataFrame:
     """A type's ok lines with their key parts; for crashes, only those of their file's years."""
     wanted = list(dict.fromkeys([*columns, *table_type.key, "year"]))
 
     def cell(name: str) -> Column:
         return F.expr(f"cells[{wanted.index(name)}]")
 
-    lines = plan.of(table_type).parse(name_array(wanted)).where("status = 'ok'")
+    is_candidate = F.expr("status = 'ok'")
     if table_type is CRASH:
-        lines = lines.where(owns_year(cell("year")))
-    keyed = lines.withColumns(natural_key(table_type, cell))
-    return keyed.select(*table_type.key, "file_path", "file_rank", "line_id", "cells")
+        is_candidate &= owns_year(cell("year"))
+    is_malformed = F.expr("status = 'malformed'" if keep_malformed else "false")
+    malformed = F.when(is_malformed, F.struct("file_path", "line_id", "line_text"))
+    return (
+        plan.of(table_type)
+        .parse(name_array(wanted))
+        .where(is_candidate | is_malformed)
+        .withColumns({**natural_key(table_type, cell), "malformed": malformed})
+        .select(*table_type.key, "malformed", "file_path", "file_rank", "line_id", "cells")
+    )
 
 
 def crash_ids(plan: ReadingPlan) -> DataFrame | None:
@@ -119,9 +123,12 @@ def crash_ids(plan: ReadingPlan) -> DataFrame | None:
     return candidate_lines(plan, CRASH, ()).select("report_id").distinct()
 
 
-def keep_children(children: DataFrame, parents: DataFrame | None) -> DataFrame:
-    """Keep the rows whose report id is among the parents', or all if there is no parent table."""
-    return children if parents is None else lookup(children, parents, ["report_id"], "left_semi")
+def keep_children(lines: DataFrame, parents: DataFrame | None) -> DataFrame:
+    """Drop the ok lines whose report id is not among the parents'; none without a parent table."""
+    if parents is None:
+        return lines
+    marked = lookup(lines, parents.withColumn("has_crash", F.lit(True)), ["report_id"])
+    return marked.where("has_crash OR malformed IS NOT NULL").drop("has_crash")
 
 
 def merge_lines(
@@ -129,14 +136,17 @@ def merge_lines(
     table_type: TableType,
     columns: Sequence[str],
     parents: DataFrame | None = None,
+    keep_malformed: bool = False,
 ) -> DataFrame:
     """The winning line of each key: the one from the oldest release, then the first in its file.
 
     Its `cells` begin with the given columns, and `copies` counts the lines that had its key.
     A key column that a release lacks is null, so its rows collapse on the other key parts.
+    With `keep_malformed`, each such line comes along as a row whose `malformed` is not null,
+    so that a load can set it aside without reading the files again.
     """
-    candidates = candidate_lines(plan, table_type, columns)
-    winners = dedup_first(candidates, table_type.key, ["file_rank", "line_id"])
+    candidates = candidate_lines(plan, table_type, columns, keep_malformed)
+    winners = dedup_first(candidates, [*table_type.key, "malformed"], ["file_rank", "line_id"])
     return keep_children(winners, parents)
 
 

@@ -44,6 +44,12 @@ class Version(NamedTuple):
     key: Sequence[str] = ()
     order: Sequence[str] = ()
 
+    def subset(self, columns: Collection[str], partitions: Collection[str]) -> "Version":
+        """The same files, seen as a table of fewer columns and partitions."""
+        fields = [field for field in self.schema["fields"] if field["name"] in columns]
+        folders = {part: path for part, path in self.folders.items() if part in partitions}
+        return self._replace(schema=self.schema | {"fields": fields}, folders=folders)
+
 
 class Warehouse:
     """The tables under one location."""
@@ -131,13 +137,8 @@ class Warehouse:
     ) -> dict[str, Version]:
         """Write for several tables in one pass. `route` names each row's table in `columns`."""
         written = self.write(next(iter(columns)), rows.withColumn(_PARTITION, route), _PARTITION)
-        return {
-            name: Version(
-                rows.select(*own).schema.jsonValue(),
-                {path: path for table, path in written.folders.items() if table == name},
-            )
-            for name, own in columns.items()
-        }
+        unpartitioned = written._replace(partition_by=None)
+        return {name: unpartitioned.subset(own, [name]) for name, own in columns.items()}
 
     def publish(self, name: str, version: Version) -> None:
         """Switch readers to a version, in one step."""

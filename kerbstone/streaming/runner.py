@@ -21,6 +21,7 @@ Job = Callable[..., DataStreamWriter]
 
 MAX_BATCH_BYTES = 256 * 2**30
 _ROWS_PER_STATE_PARTITION = 1_000_000
+_ROWS_WORTH_A_TASK = 25_000
 
 
 def read_inbox(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
@@ -79,8 +80,10 @@ class _Feed:
     def __init__(self, table: DataFrame, deliveries: int):
         self.rows = table.count()
         self._folder = Folder(scratch_folder(table.sparkSession, "replay"))
-        writer = table.write.option("maxRecordsPerFile", math.ceil(self.rows / deliveries))
-        writer.parquet(self._folder.uri("waiting"))
+        per_delivery = math.ceil(self.rows / deliveries)
+        per_core = per_delivery // table.sparkSession.sparkContext.defaultParallelism + 1
+        per_file = min(per_delivery, max(per_core, _ROWS_WORTH_A_TASK))
+        table.write.option("maxRecordsPerFile", per_file).parquet(self._folder.uri("waiting"))
         self._folder.create("inbox")
         self.stream = read_inbox(table.sparkSession, self._folder.pattern("inbox"), table.schema)
 

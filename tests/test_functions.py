@@ -124,29 +124,29 @@ def test_rates_take_exact_halves_away_from_zero(spark):
 
 def test_csv_splitting_agrees_with_a_state_machine_on_all_short_lines(check):
     lines = {line: split_line(line) for line in all_texts('a,"', 8)}
-    sound = {line: fields for line, fields in lines.items() if fields is not None}
-    check(lambda line: F.transform(csv.split_fields(line), csv.unquote), sound)
-    check(
-        lambda line: F.transform(F.slice(csv.split_fields(line, F.lit(2)), 1, 2), csv.unquote),
-        {line: fields[:2] for line, fields in sound.items()},
-    )
-    check(csv.is_blank, {line: not any(fields) for line, fields in sound.items()})
-    check(
-        lambda line: F.array(*(csv.is_malformed(line, F.lit(width)) for width in range(4))),
-        {line: [not cells or len(cells) > n for n in range(4)] for line, cells in lines.items()},
-    )
+    check(csv.split_fields, lines)
+
+    def status(fields, width):
+        if fields is None or len(fields) > width:
+            return "malformed"
+        return "ok" if any(fields) else "empty"
+
+    for width in (0, 2):
+        check(
+            lambda line, width=width: csv.line_status(csv.split_fields(line), F.lit(width)),
+            {line: status(fields, width) for line, fields in lines.items()},
+        )
 
 
 def test_huge_csv_lines_do_not_overflow_the_stack(check):
-    lines = {'"' + 'a"",' * 100_000 + '"': 1, '"a",' * 100_000: 100_001, "," * 100_000: 100_001}
-    check(lambda line: F.size(csv.split_fields(line)), lines)
-    check(lambda line: csv.is_malformed(line, F.lit(1)), {line: n > 1 for line, n in lines.items()})
-    check(csv.is_blank, {line: "a" not in line for line in lines})
+    lines = ['"' + 'a"",' * 100_000 + '"', '"é𝒜",' * 100_000, 'a",' * 100_000, "," * 100_000]
+    check(csv.split_fields, {line: split_line(line) for line in lines})
 
 
 def test_only_exact_tokens_are_missing(check):
     kept = {" NA": " NA", "na": "na", '"""NA"""': '"NA"', " ": " "}
-    check(csv.cell_value, kept | dict.fromkeys(["", '""', "N/A", '"NULL"', "#N/A N/A"]))
+    missing = dict.fromkeys(["", '""', "N/A", '"NULL"', "#N/A N/A"])
+    check(lambda line: csv.cell_value(csv.split_fields(line)[0]), kept | missing)
 
 
 def test_column_names(check):

@@ -20,13 +20,15 @@ FILES = {
     ),
     "2019_DATA_SA_Crash.csv": "REPORT_ID,Year\nsuperseded,2019\n",
     "latest_DATA_SA_Crash.csv": "REPORT_ID,Year\nunparseable,2019\n",
-    "2019-2020_DATA_SA_Units.csv": "REPORT_ID,Unit No.\na,01\na,1.0\na,2\nb,1\nc,1\nf,1\n",
+    "2019-2020_DATA_SA_Units.csv": (
+        "REPORT_ID,Unit No.\na,01\na,1.0\na,2\nb,1\nc,1\nf,1\nx,1,2\nx,1,2\n"
+    ),
     "2019-2020_DATA_SA_Casualty.csv": "REPORT_ID,UND_UNIT_NUMBER,Casualty Number\na,1,1\nc,1,1\n",
 }
 NEWER = {
     "2020-2021_DATA_SA_Crash.csv": (
         '\N{BYTE ORDER MARK}"Suburb", Year ,Notes,REPORT_ID,CSEF Severity\r\n'
-        '"new, revised",2020.0,checked,b,3: SI\r\nlate,2021,,f,2: MI\r\n'
+        '"new, revised",2020.0,checked,b,3: SI\r\nlate,2021,,f,2: MI\r\n"cut\r\n'
     ),
 }
 
@@ -43,7 +45,7 @@ def lines_in_order(source, name):
 
 
 def assert_same_tables(left, right):
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, ingest.FILE_CATALOG, ingest.MALFORMED_LINES):
         assert left.read(name).columns == right.read(name).columns
         assert_rows(left.read(name), right.read(name).collect())
 
@@ -92,7 +94,7 @@ def test_a_load_merges_by_column_name_and_reports_what_it_passes_over(spark, lan
     units = warehouse.read("raw_units").drop(ingest.SOURCE_FILE)
     assert_rows(units, [("a", "01"), ("a", "2"), ("b", "1"), ("f", "1")])
     malformed = warehouse.read(ingest.MALFORMED_LINES).select("line_text")
-    assert_rows(malformed, [('"unclosed,2019',), ("d,2019,one,too,many",)])
+    assert_rows(malformed, zip(['"unclosed,2019', "d,2019,one,too,many", '"cut', "x,1,2", "x,1,2"]))
     assert_rows(
         warehouse.read(ingest.FILE_CATALOG).where("status != 'used'").select("file_path", "status"),
         [("2019_DATA_SA_Crash.csv", "superseded"), ("latest_DATA_SA_Crash.csv", "unparseable")],
