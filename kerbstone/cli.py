@@ -64,7 +64,10 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
 def _update(spark: SparkSession, options: argparse.Namespace) -> int:
     """Apply newly landed releases to the raw tables, writing only what changed."""
     source, warehouse = LandingFolder(spark, options.landing), Warehouse(spark, options.warehouse)
-    return _show(incremental.apply_new_releases(source, warehouse), options)
+    changes = incremental.apply_new_releases(source, warehouse)
+    if options.severity_mart:
+        incremental.refresh_severity_mart(source, warehouse)
+    return _show(changes, options)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -147,7 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_ingest, "landing", "warehouse")
     load.add_argument("--portal", help="first land new files from this folder's portal tables")
     load.add_argument("--strict-keys", action="store_true", help="refuse files that lack a key")
-    command(_update, "landing", "warehouse")
+    update = command(_update, "landing", "warehouse")
+    update.add_argument("--severity-mart", action="store_true", help="refresh its changed years")
     model = command(_build, "warehouse")
     model.add_argument("--bad-data", choices=("block", "quarantine", "ignore"), default="block")
     model.add_argument("--fill-missing", action="store_true", help="read lacking columns as null")

@@ -43,7 +43,7 @@ def salted_lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """A `lookup` that salts the hot keys of `rows`. The table is computed only once."""
-    hot_keys = [] if _fits_broadcast(table) else _sample_keys(rows, rows.limit(0), key).hot_keys
+    hot_keys = [] if _fits_broadcast(table) else _sample_keys(rows, None, key).hot_keys
     if not hot_keys:
         return lookup(rows, table, key, how)
     rows, table = _salt_both(rows, table, key, hot_keys)
@@ -89,10 +89,11 @@ class _KeySample(NamedTuple):
     pairs_per_row: float
 
 
-def _sample_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> _KeySample:
+def _sample_keys(left: DataFrame, right: DataFrame | None, key: Sequence[str]) -> _KeySample:
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = _SLICES_PER_PARTITION * partitions
-    sides = {"left_rows": left, "right_rows": require_not_null(right, *key)}
+    right = left.where("false") if right is None else require_not_null(right, *key)
+    sides = {"left_rows": left, "right_rows": right}
     sampled = union_all(
         rows.selectExpr(*key, f"1D AS {side}").sample(_SAMPLE_SHARE, seed=seed * 2**32)
         for seed, (side, rows) in enumerate(sides.items())

@@ -17,7 +17,7 @@ def export_marts(spark: SparkSession, marts: Mapping[str, DataFrame], location:
 
     The index gives the first and last row position of every pair of sort values.
     """
-    folder = Folder(location)
+    folder = Folder(spark, location)
 
     def export(name: str) -> DataFrame:
         order_mart(name, marts[name]).write.parquet(folder.uri(name))

@@ -4,6 +4,7 @@ This tries a job out, or reprocesses an archive, without touching a live warehou
 """
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ def _restored_landing(spark: SparkSession, data_dir: str) -> str:
 
 def _warehouse_over_raw_tables(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    for kind in TABLE_TYPES:
-        warehouse.attach(kind.raw_table, table_path(data_dir, kind.raw_table))
+    names = (kind.raw_table for kind in TABLE_TYPES)
+    run_concurrently(spark, [partial(warehouse.attach, n, table_path(data_dir, n)) for n in names])
     return warehouse
 
 

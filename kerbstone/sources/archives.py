@@ -74,7 +74,7 @@ def save_files(downloads: DataFrame, wanted: DataFrame, location: str) -> DataFr
     paths = wanted.groupBy("download_id").agg(F.collect_list("file_path").alias("file_paths"))
     return _map_rows(
         downloads.join(paths, "download_id").select("download_id", "url", "payload", "file_paths"),
-        partial(_save, str(location)),
+        partial(_save, Folder(downloads.sparkSession, location)),
         "download_id long, file_path string, problem string",
     )
 
@@ -126,9 +126,9 @@ def _size_and_checksum(opener: Callable[[], BinaryIO]) -> tuple[int, str]:
 
 
 def _save(
-    location: str, download_id: int, url: str, payload: bytes, file_paths: list[str]
+    folder: Folder, download_id: int, url: str, payload: bytes, file_paths: list[str]
 ) -> Iterator[tuple]:
-    folder, openers = Folder(location), dict(_members(url, payload))
+    openers = dict(_members(url, payload))
     for path in file_paths:
         try:
             with openers[path]() as content:

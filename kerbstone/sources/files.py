@@ -8,10 +8,13 @@ import uuid
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from os import PathLike
 from typing import BinaryIO
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 # Tasks receive this module's classes by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,18 +23,18 @@ _CONCURRENT_MOVES = 64
 
 
 class Folder:
-    """A folder given by a path or a URI. All other paths are relative to it."""
-
-    def __init__(self, location: str):
-        location = re.sub(r"^file:(//)?", "", str(location))
-        if "://" in location:
-            self.location = location.rstrip("/")
-            self._storage, self._root = fs.FileSystem.from_uri(
-                re.sub(r"^s3[an]://", "s3://", self.location)
-            )
+    """A folder that can be sent to tasks. All paths given to its methods are relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str | PathLike):
+        # As for Spark itself, a location without a scheme lies on the default file system.
+        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = file_system.makeQualified(path).toString()
+        if self.location.startswith("file:"):
+            self._storage, self._root = fs.LocalFileSystem(), self.location.removeprefix("file:")
         else:
-            self._storage, self._root = fs.LocalFileSystem(), posixpath.abspath(location)
-            self.location = f"file:{self._root}"
+            uri = quote(re.sub(r"^s3[an]:", "s3:", self.location), safe="/:@")
+            self._storage, self._root = fs.FileSystem.from_uri(uri)
 
     def _path(self, relative: str) -> str:
         if ".." in relative.split("/"):

@@ -72,7 +72,7 @@ class LandingFolder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._folder = Folder(location)
+        self._folder = Folder(spark, location)
         pieces, whole = defaultdict(list), {}
         for name in self._folder.files():
             if match := _PIECE.fullmatch(name):
@@ -139,12 +139,13 @@ def restore_landing_folder(archive: ReleaseTables, location: str) -> None:
 
     Lines are spread evenly over tasks, so a large release comes out in pieces.
     """
-    folder = Folder(location)
+    spark = archive.files.sparkSession
+    folder = Folder(spark, location)
     if folder.files():
         raise FileExistsError(f"{folder.location} already holds files.")
     headers = archive.files.selectExpr("file_path", "coalesce(header_line, '') AS line_text")
     lines = union_all([archive.lines.join(archive.files, "file_path", "left_semi"), headers])
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ("file_path", F.asc_nulls_first("line_id"))
     ordered = lines.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("line_id")
     with folder.workspace() as workspace:

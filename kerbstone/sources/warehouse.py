@@ -56,7 +56,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._folder = Folder(location)
+        self._folder = Folder(spark, location)
         self.location = self._folder.location
 
     @classmethod

@@ -78,14 +78,15 @@ class _Feed:
     """A table copied to scratch space, from where its files are moved into an inbox."""
 
     def __init__(self, table: DataFrame, deliveries: int):
+        spark = table.sparkSession
         self.rows = table.count()
-        self._folder = Folder(scratch_folder(table.sparkSession, "replay"))
+        self._folder = Folder(spark, scratch_folder(spark, "replay"))
         per_delivery = math.ceil(self.rows / deliveries)
-        per_core = per_delivery // table.sparkSession.sparkContext.defaultParallelism + 1
+        per_core = per_delivery // spark.sparkContext.defaultParallelism + 1
         per_file = min(per_delivery, max(per_core, _ROWS_WORTH_A_TASK))
         table.write.option("maxRecordsPerFile", per_file).parquet(self._folder.uri("waiting"))
         self._folder.create("inbox")
-        self.stream = read_inbox(table.sparkSession, self._folder.pattern("inbox"), table.schema)
+        self.stream = read_inbox(spark, self._folder.pattern("inbox"), table.schema)
 
     def deliver(self, remaining_deliveries: int) -> None:
         waiting = [name for name in self._folder.files("waiting") if name.startswith("part-")]

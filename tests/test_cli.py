@@ -39,8 +39,9 @@ def test_refresh_reports_on_good_data_and_holds_back_on_bad(tmp_path, warehouse,
 
 def test_the_stages_can_be_run_one_by_one(tmp_path, warehouse):
     publish(tmp_path / "landing", "2019-2020", clean_tables())
-    for command in ("ingest", "update"):
-        assert main([command, str(tmp_path / "landing"), warehouse.location]) == 0
+    for command in (["ingest"], ["update", "--severity-mart"]):
+        assert main([*command, str(tmp_path / "landing"), warehouse.location]) == 0
+    assert warehouse.read("mart_crash_severity_trends").count() == 2
     with pytest.raises(ValueError, match="raw_crash lacks the columns stats_area"):
         main(["build", warehouse.location])
     assert main(["build", warehouse.location, "--fill-missing", "--bad-data", "quarantine"]) == 0
