@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.measures import row_count
 from kerbstone.learning.evaluation import Backtest
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, salted_lookup
 from kerbstone.operators.rows import require_not_null, union_all
 from kerbstone.schema import PROPERTY_DAMAGE, SEVERITIES
 from kerbstone.session import materialize
@@ -84,23 +84,25 @@ def backtest(crash: DataFrame, model_path: str, last_training_year: int = 2022)
         (severity != PROPERTY_DAMAGE).alias("injured"),
         (F.col("crash_year") > last_training_year).alias("held_out"),
     )
-    # Crashes in equal circumstances are fitted as one weighted row.
+    # Crashes in equal circumstances are fitted and scored as one weighted row.
     profiles = materialize(
         labelled.groupBy("held_out", "injured", *FEATURES).agg(row_count("crashes"))
     )
     training = profiles.where("NOT held_out")
     fit(training, model_path)
     model = LogisticRegressionModel.load(model_path)
+    scored = materialize(score(profiles.where("held_out"), model))
 
     type_rates = training.groupBy("crash_type").agg(
         F.expr("(sum(if(injured, crashes, 0)) + 1) / (sum(crashes) + 2) AS type_rate")
     )
-    tested = lookup(score(profiles.where("held_out"), model), type_rates, ["crash_type"])
+    tested = lookup(scored, type_rates, ["crash_type"])
     losses = tested.agg(_log_loss("probability"), _log_loss("coalesce(type_rate, 0.5D)")).first()
     log.info("Held-out log loss: model %s, baseline %s", *losses)
 
-    scored = score(labelled.where("held_out"), model)
-    return Backtest(scored.select("report_id", "crash_year", "injured", "probability"), *losses)
+    probabilities = scored.select("injured", *FEATURES, "probability")
+    rows = salted_lookup(labelled.where("held_out"), probabilities, ["injured", *FEATURES])
+    return Backtest(rows.select("report_id", "crash_year", "injured", "probability"), *losses)
 
 
 def _log_loss(probability: str) -> Column:

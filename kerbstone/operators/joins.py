@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.measures import sums_or_zero
 from kerbstone.operators.rows import require_not_null, tally, union_all
-from kerbstone.session import local_frame
+from kerbstone.session import local_frame, shuffle_partitions
 
 # The sample only decides how work is divided; every row takes part in the join.
 _SAMPLE_SHARE = 0.01
@@ -90,8 +90,7 @@ class _KeySample(NamedTuple):
 
 
 def _sample_keys(left: DataFrame, right: DataFrame | None, key: Sequence[str]) -> _KeySample:
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = _SLICES_PER_PARTITION * partitions
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(left.sparkSession)
     right = left.where("false") if right is None else require_not_null(right, *key)
     sides = {"left_rows": left, "right_rows": right}
     sampled = union_all(

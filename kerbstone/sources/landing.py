@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.rows import union_all
-from kerbstone.session import local_frame
+from kerbstone.session import local_frame, shuffle_partitions
 from kerbstone.sources.files import Folder
 from kerbstone.sources.tables import SCHEMAS, read_table
 
@@ -145,7 +145,7 @@ def restore_landing_folder(archive: ReleaseTables, location: str) -> None:
         raise FileExistsError(f"{folder.location} already holds files.")
     headers = archive.files.selectExpr("file_path", "coalesce(header_line, '') AS line_text")
     lines = union_all([archive.lines.join(archive.files, "file_path", "left_semi"), headers])
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     order = ("file_path", F.asc_nulls_first("line_id"))
     ordered = lines.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("line_id")
     with folder.workspace() as workspace:

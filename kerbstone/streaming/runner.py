@@ -5,15 +5,14 @@ the trigger and starts it.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from kerbstone.session import run_concurrently, scratch_folder
+from kerbstone.session import changed_settings, run_concurrently, scratch_folder, shuffle_partitions
 from kerbstone.sources.files import Folder
 from kerbstone.sources.warehouse import Warehouse
 
@@ -22,6 +21,8 @@ Job = Callable[..., DataStreamWriter]
 MAX_BATCH_BYTES = 256 * 2**30
 _ROWS_PER_STATE_PARTITION = 1_000_000
 _ROWS_WORTH_A_TASK = 25_000
+_MAX_ROWS_ON_HEAP = 10_000_000
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_inbox(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
@@ -67,7 +68,7 @@ def replay(job: Job, *tables: DataFrame, deliveries: int = 3) -> None:
     spark = tables[0].sparkSession
     feeds = run_concurrently(spark, [partial(_Feed, table, deliveries) for table in tables])
     writer = job(*(feed.stream for feed in feeds))
-    with _partitions_for(spark, sum(feed.rows for feed in feeds)):
+    with changed_settings(spark, _state_settings(spark, sum(feed.rows for feed in feeds))):
         for remaining in range(deliveries, 0, -1):
             for feed in feeds:
                 feed.deliver(remaining)
@@ -94,17 +95,11 @@ class _Feed:
         self._folder.move({f"waiting/{name}": f"inbox/{name}" for name in due})
 
 
-@contextmanager
-def _partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Use no more shuffle partitions than the rows need.
-
-    Spark cannot merge the partitions of streaming state, and each writes files for every batch.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    configured = int(spark.conf.get(setting))
+def _state_settings(spark: SparkSession, rows: int) -> dict[str, object]:
+    """Size the streaming state for so many rows, and take it off the heap if they are many."""
+    # Spark cannot merge the partitions of state, and each of them writes files for every batch.
     needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_PARTITION)
-    spark.conf.set(setting, min(configured, needed))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+    settings = {"spark.sql.shuffle.partitions": min(shuffle_partitions(spark), needed)}
+    if rows > _MAX_ROWS_ON_HEAP:
+        settings["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
+    return settings

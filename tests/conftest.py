@@ -4,10 +4,10 @@ from contextlib import ExitStack
 
 import pytest
 
-from kerbstone.session import create_session
+from kerbstone.session import changed_settings, create_session
 from kerbstone.sources.warehouse import Warehouse
 from tests.samples import awkward_tables
-from tests.support import changed_settings, data_folder, write_tables
+from tests.support import data_folder, write_tables
 
 # The inputs are tiny, so the optimising compiler would cost more than it saves.
 QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"

@@ -11,7 +11,7 @@ from kerbstone.quality.screening import REASON
 from kerbstone.session import local_frame
 from kerbstone.sources.tables import SCHEMAS, read_table
 from kerbstone.sources.warehouse import Warehouse
-from kerbstone.streaming import ingestion, marts, monitors
+from kerbstone.streaming import ingestion, marts, monitors, runner
 from kerbstone.streaming.runner import drain, read_inbox
 from tests.samples import archive, casualty, crash, unit
 from tests.support import assert_rows, files_in, write_table, write_tables
@@ -86,6 +86,31 @@ def test_a_redelivered_report_counts_once_even_if_upgraded(deliver, warehouse):
     assert_rows(warehouse.read(monitors.COUNCIL_WINDOWS).drop("lga_name"), expected)
 
 
+def test_a_window_batch_that_failed_before_it_was_stored_counts_on_replay(
+    deliver, warehouse, monkeypatch
+):
+    def die(*_):
+        raise ConnectionError("lost")
+
+    rows = [crash("a", crash_date_time="2020-01-27 00:00:00")]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(Warehouse, "publish", die)
+        deliver(monitors.council_windows, raw_crash=rows)
+    deliver(monitors.council_windows, raw_crash=rows)
+    assert_rows(warehouse.read(monitors.COUNCIL_WINDOWS).select("crashes"), [(1,)] * 4)
+
+
+def test_a_large_replay_keeps_its_state_off_the_heap(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "_MAX_ROWS_ON_HEAP", 1)
+    rows = [crash("a-R1"), crash("a-R1") | {"report_id": "a-R2"}]
+    table = read_table(spark, write_tables(tmp_path / "data", {"raw_crash": rows}), "raw_crash")
+    runner.replay(partial(monitors.release_conflicts, warehouse=warehouse), table, deliveries=2)
+    assert warehouse.read(monitors.RELEASE_CONFLICTS).first().release_tags == "R1,R2"
+    assert warehouse.version(monitors.RELEASE_CONFLICTS).batch_id == 1
+    assert "RocksDB" in next(tmp_path.glob("warehouse/_streams/*/offsets/0")).read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_an_alert_is_raised_by_the_second_tag_and_then_updated(deliver, warehouse):
     for ids, alerts in (
         (["a-R2", "b-R2", None], []),
