@@ -4,11 +4,12 @@ import pytest
 
 from kerbstone.plans import incremental, ingest
 from kerbstone.releases.catalog import release_catalog, release_plan
-from kerbstone.releases.merge import ReadingPlan
+from kerbstone.releases.merge import ReadingPlan, merge_releases
+from kerbstone.schema import UNITS
 from kerbstone.session import local_frame
 from kerbstone.sources.landing import LandingFolder, read_releases, restore_landing_folder
 from kerbstone.sources.warehouse import Warehouse
-from tests.support import assert_rows, read_rows
+from tests.support import assert_rows, executed_plan, read_rows
 
 RAW_TABLES = ("raw_crash", "raw_casualty", "raw_units")
 FILES = {
@@ -201,6 +202,25 @@ def test_lines_keep_their_order_across_splits_and_only_the_first_is_a_header(
     assert found == [(name, line) for name in lines for line in lines[name]]
 
 
+def test_the_units_of_one_huge_report_are_split_among_tasks(spark, settings, tmp_path):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    units = "".join(f"holding,{number}\n" for number in range(20_000))
+    files = {
+        "2020_DATA_SA_Crash.csv": "REPORT_ID,Year\nholding,2020\n",
+        "2020_DATA_SA_Units.csv": f"REPORT_ID,Unit No.\n{units}",
+    }
+    merged = merge_releases(LandingFolder(spark, put(tmp_path, files)), UNITS, ["unit_no"])
+    assert len(merged.collect()) == 20_000
+    assert "skew=true" in executed_plan(merged)
+
+
 def test_line_ends_and_invalid_bytes(spark, tmp_path):
     source = LandingFolder(spark, put(tmp_path, {"a.csv": b"h\xff\r\na\rb\r\n\n\xffc\nlast"}))
     assert source.headers(["a.csv"]).first().header_line == "h\N{REPLACEMENT CHARACTER}"
