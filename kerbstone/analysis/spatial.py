@@ -91,14 +91,25 @@ def secondary_crashes(crash: DataFrame, metres: int = 500, seconds: int = 3_600)
         .agg(F.expr("min(report_id) AS party"), row_count("reports"))
         .selectExpr("* EXCEPT (own_id)", "own_id IS NOT NULL AS scattered")
     )
+    followers = materialize(_followers(_nearby_pairs(points, metres, seconds)))
+    single_reports = followers.where("t IS NULL").withColumnRenamed("party", "report_id")
+    crowds = salted_lookup(sightings, followers.where("t IS NOT NULL"), _SPOT, "inner")
+    return union_all([single_reports, crowds.join(scattered, "report_id", "left_anti")]).selectExpr(
+        "report_id",
+        "closest.party AS primary_report_id",
+        "closest.gap AS gap_seconds",
+        "earlier_reports",
+    )
 
+
+def _followers(pairs: DataFrame) -> DataFrame:
+    """One row per later party. It keeps its time and place if it stands for several reports."""
+    crowded_spot = [F.expr(f"if(reports > 1, {axis}, NULL) AS {axis}") for axis in _SPOT]
     # Two parties can meet several times only if one is scattered. All other pairs are summed at
     # once, in the task that finds them, and never shuffled.
-    crowded_spot = [F.expr(f"if(reports > 1, {axis}, NULL) AS {axis}") for axis in _SPOT]
     partner = F.expr("if(scattered OR earlier.scattered, earlier.party, NULL) AS partner")
-    followers = materialize(
-        _nearby_pairs(points, metres, seconds)
-        .where("party != earlier.party")
+    return (
+        pairs.where("party != earlier.party")
         .groupBy("party", *crowded_spot, partner)
         .agg(
             F.expr("min(struct(t - earlier.t AS gap, earlier.party)) AS closest"),
@@ -111,14 +122,6 @@ def secondary_crashes(crash: DataFrame, metres: int = 500, seconds: int = 3_600)
             F.expr("sum(if(partner IS NULL, each_once, partner_size)) AS earlier_reports"),
         )
     )
-    single_reports = followers.where("t IS NULL").withColumnRenamed("party", "report_id")
-    crowds = salted_lookup(sightings, followers.where("t IS NOT NULL"), _SPOT, "inner")
-    return union_all([single_reports, crowds.join(scattered, "report_id", "left_anti")]).selectExpr(
-        "report_id",
-        "closest.party AS primary_report_id",
-        "closest.gap AS gap_seconds",
-        "earlier_reports",
-    )
 
 
 def _nearby_pairs(points: DataFrame, metres: int, seconds: int) -> DataFrame:

@@ -14,7 +14,7 @@ from kerbstone.operators.rows import union_all
 from kerbstone.plans import ingest
 from kerbstone.plans.ingest import SOURCE_FILE
 from kerbstone.releases.lines import named_cells
-from kerbstone.releases.merge import ReadingPlan, merge_lines, merge_releases, natural_key
+from kerbstone.releases.merge import ReadingPlan, merge_lines, natural_key
 from kerbstone.schema import CHILD_TYPES, CRASH, TABLE_TYPES, TableType
 from kerbstone.session import local_frame, materialize, run_concurrently
 from kerbstone.sources.landing import ReleaseSource
@@ -28,9 +28,9 @@ SEVERITY_MART = "mart_crash_severity_trends"
 def apply_new_releases(source: ReleaseSource, warehouse: Warehouse) -> DataFrame:
     """Insert, update and delete raw rows until the tables equal a full load of the source.
 
-    All chosen releases are read, because a new one can bring back lines of an old one that had
-    lost their key or lacked their crash. Only partitions with a change are written, so applying
-    the same files again writes nothing. Returns the number of changes per table.
+    A table whose releases are unchanged is not read at all. Otherwise all its releases are, because
+    a new one can bring back lines of an old one that had lost their key or lacked their crash.
+    Only partitions with a change are written. Returns the number of changes per table.
     """
     plan = ReadingPlan.resolve(source)
     before = _stored_counts(warehouse)
@@ -56,14 +56,14 @@ def apply_new_releases(source: ReleaseSource, warehouse: Warehouse) -> DataFrame
 
 
 def _update_rejects(plan: ReadingPlan, warehouse: Warehouse) -> None:
-    """Renew the file catalog, and look for malformed lines only in files that were not used yet."""
-    known, parts = set(), []
-    if warehouse.exists(ingest.FILE_CATALOG) and warehouse.exists(ingest.MALFORMED_LINES):
-        used = warehouse.read(ingest.FILE_CATALOG).where("status = 'used'").collect()
-        known = {row.file_path for row in used} & {one.file_path for one in plan.releases}
-        parts = [warehouse.read(ingest.MALFORMED_LINES).where(F.col("file_path").isin(known))]
-    new = tuple(release for release in plan.releases if release.file_path not in known)
-    ingest.store_malformed([*parts, ReadingPlan(plan.source, new).malformed()], warehouse)
+    """Renew the file catalog, and look for malformed lines only in releases that are new."""
+    known = set(warehouse.inputs(ingest.MALFORMED_LINES) or ())
+    new = tuple(release for release in plan.releases if release.identity not in known)
+    kept = [release.file_path for release in plan.releases if release not in new]
+    parts = [ReadingPlan(plan.source, new).malformed()]
+    if kept:
+        parts.append(warehouse.read(ingest.MALFORMED_LINES).where(F.col("file_path").isin(kept)))
+    ingest.store_malformed(plan, warehouse, parts)
     ingest.store_catalog(plan, warehouse)
 
 
@@ -73,15 +73,15 @@ def _stored_counts(warehouse: Warehouse) -> Counter:
 
 
 def _apply(plan: ReadingPlan, warehouse: Warehouse, kind: TableType) -> Counter:
-    name, columns = kind.raw_table, plan.of(kind).columns()
-    if not plan.of(kind).releases:
+    name, columns, inputs = kind.raw_table, plan.of(kind).columns(), plan.inputs(kind)
+    if not plan.of(kind).releases or warehouse.inputs(name) == inputs:
         return Counter()
     parents = None if kind is CRASH else ingest.stored_crash_ids(plan, warehouse)
     target = merge_lines(plan, kind, columns, parents).selectExpr(
         *named_cells(columns), f"file_path AS `{SOURCE_FILE}`"
     )
     if not warehouse.exists(name):
-        warehouse.replace(name, target, SOURCE_FILE)
+        warehouse.replace(name, target, SOURCE_FILE, inputs=inputs)
         return Counter(inserted=warehouse.read(name).count())
     if warehouse.version(name).partition_by != SOURCE_FILE:
         raise ValueError(f"{name} was not written by ingestion; run a full load first.")
@@ -91,11 +91,10 @@ def _apply(plan: ReadingPlan, warehouse: Warehouse, kind: TableType) -> Counter:
     changes = materialize(_differences(comparable(stored), comparable(target)))
     summary = changes.groupBy("change", "old_file", "new_file").count().collect()
     touched = {file for row in summary for file in (row.old_file, row.new_file) if file}
-    if touched or stored.columns != target.columns:
-        staying = comparable(warehouse.read(name, touched)).join(changes, "key", "left_anti")
-        arriving = changes.where("change != 'deleted'")
-        rows = union_all(part.select("record.*") for part in (staying, arriving))
-        warehouse.replace_partitions(name, rows, touched)
+    staying = comparable(warehouse.read(name, touched)).join(changes, "key", "left_anti")
+    arriving = changes.where("change != 'deleted'")
+    rows = union_all(part.select("record.*") for part in (staying, arriving))
+    warehouse.replace_partitions(name, rows, touched, inputs)
 
     counts = Counter()
     for row in summary:
@@ -105,7 +104,7 @@ def _apply(plan: ReadingPlan, warehouse: Warehouse, kind: TableType) -> Counter:
 
 
 def _comparable(rows: DataFrame, kind: TableType, columns: Sequence[str]) -> DataFrame:
-    """Each row as a `record`, with its key and digests. Only those are shuffled of stored rows."""
+    """Each row as a `record`, with a key and digests that stand in for it in comparisons."""
     present = set(rows.columns)
 
     def cell(name: str) -> str:
@@ -146,18 +145,21 @@ def _differences(stored: DataFrame, target: DataFrame) -> DataFrame:
 
 def refresh_severity_mart(source: ReleaseSource, warehouse: Warehouse) -> list[int]:
     """Update the stored severity mart from the releases. Returns the years that were rewritten."""
-    merged = merge_releases(source, CRASH, raw_columns(CRASH, SEVERITY_TRENDS_INPUTS))
+    plan, columns = ReadingPlan.resolve(source), raw_columns(CRASH, SEVERITY_TRENDS_INPUTS)
+    inputs = plan.inputs(CRASH)
+    if warehouse.inputs(SEVERITY_MART) == inputs:
+        return []
+    merged = merge_lines(plan, CRASH, columns).selectExpr(*named_cells(columns))
     mart = mart_crash_severity_trends(stage_only(merged, CRASH, SEVERITY_TRENDS_INPUTS))
     if not (warehouse.exists(SEVERITY_MART) and warehouse.version(SEVERITY_MART).partition_by):
-        warehouse.replace(SEVERITY_MART, mart, partition_by="crash_year")
+        warehouse.replace(SEVERITY_MART, mart, partition_by="crash_year", inputs=inputs)
         return sorted(map(int, warehouse.version(SEVERITY_MART).folders))
 
     mart = materialize(mart)
     both = union_all([mart, warehouse.read(SEVERITY_MART)])
     differing = both.groupBy(both.columns).count().where("count = 1")
     years = sorted(row.crash_year for row in differing.select("crash_year").distinct().collect())
-    if years:
-        changed = mart.where(F.col("crash_year").isin(years))
-        warehouse.replace_partitions(SEVERITY_MART, changed, years)
+    changed = mart.where(F.col("crash_year").isin(years))
+    warehouse.replace_partitions(SEVERITY_MART, changed, years, inputs)
     log.info("%s: rewrote the years %s", SEVERITY_MART, years)
     return years

@@ -79,7 +79,7 @@ def load_releases(
         plan.spark,
         [
             partial(warehouse.row_counts, [load.table for load in loads]),
-            partial(store_malformed, [load.malformed for load in loads], warehouse),
+            partial(store_malformed, plan, warehouse, [load.malformed for load in loads]),
         ],
     )
     audit = [
@@ -111,12 +111,11 @@ def store_catalog(plan: ReadingPlan, warehouse: Warehouse) -> None:
         log.log(level, "%d files are %s; see %s", count, status, FILE_CATALOG)
 
 
-def store_malformed(lines: Sequence[DataFrame], warehouse: Warehouse) -> None:
+def store_malformed(plan: ReadingPlan, warehouse: Warehouse, parts: Sequence[DataFrame]) -> None:
     """Record the malformed lines of the used files."""
     none = local_frame(warehouse.spark, [], "file_path string, line_text string")
-    warehouse.replace(
-        MALFORMED_LINES, union_all(part.select(none.columns) for part in (none, *lines))
-    )
+    lines = union_all(part.select(none.columns) for part in (none, *parts))
+    warehouse.replace(MALFORMED_LINES, lines, inputs=plan.inputs(*TABLE_TYPES))
     if count := warehouse.read(MALFORMED_LINES).count():
         log.warning("%d lines are malformed; see %s", count, MALFORMED_LINES)
 
@@ -174,7 +173,7 @@ def _write(plan: ReadingPlan, warehouse: Warehouse, kind: TableType) -> _Load:
             f"malformed AS `{_SET_ASIDE}`",
         )
     )
-    written = warehouse.write(kind.raw_table, rows, SOURCE_FILE)
+    written = warehouse.write(kind.raw_table, rows, SOURCE_FILE)._replace(inputs=plan.inputs(kind))
     return _Load(
         table=kind.raw_table,
         version=written.subset([*columns, SOURCE_FILE], files),

@@ -26,10 +26,16 @@ class Release(NamedTuple):
     span: str
     file_rank: int
     names: list[str | None]
+    stamp: str
+
+    @property
+    def identity(self) -> str:
+        """Equal between two loads if the file and its years are the same."""
+        return f"{self.file_path} {self.span} {self.stamp}"
 
 
 _RELEASE_SCHEMA = """table_type string, file_path string, years array<string>, span string,
-    file_rank int, names array<string>"""
+    file_rank int, names array<string>, stamp string"""
 
 
 @dataclass(frozen=True)
@@ -43,10 +49,10 @@ class ReadingPlan:
     def resolve(cls, source: ReleaseSource) -> "ReadingPlan":
         """Choose the releases. There are at most 300, so they can be held as literals."""
         chosen = sorted(release_plan(source.files).collect(), key=lambda row: row.file_rank)
-        headers = source.headers([row.file_path for row in chosen])
-        names = dict(header_layouts(headers).collect())
+        headers = header_layouts(source.headers([row.file_path for row in chosen]))
+        layouts = {row.file_path: (row.names, row.stamp) for row in headers.collect()}
         releases = tuple(
-            Release(table_type, path, years.split(","), span, rank, names[path])
+            Release(table_type, path, years.split(","), span, rank, *layouts[path])
             for table_type, path, years, span, rank in chosen
         )
         return cls(source, releases)
@@ -60,6 +66,11 @@ class ReadingPlan:
         own = tuple(release for release in self.releases if release.table_type == table_type.name)
         return ReadingPlan(self.source, own)
 
+    def inputs(self, *table_types: TableType) -> list[str]:
+        """What decides these tables' rows: their own releases, and those of the crashes."""
+        names = {kind.name for kind in (CRASH, *table_types)}
+        return sorted(one.identity for one in self.releases if one.table_type in names)
+
     def columns(self) -> list[str]:
         """Every usable column name in any of the releases, in order of first appearance."""
         return list(dict.fromkeys(name for one in self.releases for name in one.names if name))
@@ -150,12 +161,9 @@ def merge_lines(
     return keep_children(winners, parents)
 
 
-def merge_releases(
-    source: ReleaseSource, table_type: TableType, columns: Sequence[str] | None = None
-) -> DataFrame:
-    """A type's merged rows as delivered, with their file; by default in all standard columns."""
-    columns = columns or table_type.columns
+def merge_releases(source: ReleaseSource, table_type: TableType) -> DataFrame:
+    """A type's merged rows: the standard columns as delivered, and the file that they came from."""
     plan = ReadingPlan.resolve(source)
     parents = None if table_type is CRASH else crash_ids(plan)
-    merged = merge_lines(plan, table_type, columns, parents)
-    return merged.selectExpr(*named_cells(columns), "file_path")
+    merged = merge_lines(plan, table_type, table_type.columns, parents)
+    return merged.selectExpr(*named_cells(table_type.columns), "file_path")

@@ -62,6 +62,11 @@ class Folder:
         """The sorted names of the folders directly inside."""
         return self._names(relative, fs.FileType.Directory)
 
+    def stamp(self, relative: str) -> str:
+        """Text that changes when the file is written again."""
+        info = self._storage.get_file_info(self._path(relative))
+        return f"{info.size}@{info.mtime_ns}"
+
     def open(self, relative: str) -> BinaryIO:
         """Open a file to read its bytes."""
         return self._storage.open_input_stream(self._path(relative), compression=None)

@@ -31,7 +31,7 @@ class ReleaseSource(Protocol):
         """One row per landed file, with its file_path."""
 
     def headers(self, file_paths: Sequence[str]) -> DataFrame:
-        """The file_path and header_line of the given files."""
+        """The given files' file_path, header_line, and a stamp that changes if they land anew."""
 
     def lines_of(self, file_paths: Sequence[str]) -> DataFrame:
         """Their other lines: file_path, line_text, and a line_id that sorts in line order."""
@@ -46,7 +46,9 @@ class ReleaseTables:
 
     def headers(self, file_paths: Sequence[str]) -> DataFrame:
         chosen = self.files.where(F.col("file_path").isin(*file_paths))
-        return chosen.select("file_path", "header_line")
+        return chosen.selectExpr(
+            "file_path", "header_line", "string(unix_micros(landed_at)) AS stamp"
+        )
 
     def lines_of(self, file_paths: Sequence[str]) -> DataFrame:
         return self.lines.where(F.col("file_path").isin(*file_paths))
@@ -86,8 +88,9 @@ class LandingFolder:
         return local_frame(self._spark, zip(self._pieces), "file_path string")
 
     def headers(self, file_paths: Sequence[str]) -> DataFrame:
-        rows = [(path, self._first_line(self._pieces[path][0])) for path in file_paths]
-        return local_frame(self._spark, rows, "file_path string, header_line string")
+        firsts = ((path, self._pieces[path][0]) for path in file_paths)
+        rows = [(path, self._first_line(name), self._folder.stamp(name)) for path, name in firsts]
+        return local_frame(self._spark, rows, "file_path string, header_line string, stamp string")
 
     def lines_of(self, file_paths: Sequence[str]) -> DataFrame:
         if not file_paths:

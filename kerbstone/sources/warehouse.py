@@ -34,7 +34,11 @@ _UPSERTS_BEFORE_COMPACTION = 16
 
 
 class Version(NamedTuple):
-    """One state of a table. Folders are listed under their partition value, if they have one."""
+    """One state of a table. Folders are listed under their partition value, if they have one.
+
+    `batch_id` is the last micro-batch applied, `key` and `order` resolve upserted rows, and
+    `inputs` names what the rows were made from, so that a job can tell whether they are current.
+    """
 
     schema: dict
     folders: dict[str, str]
@@ -43,6 +47,7 @@ class Version(NamedTuple):
     batch_id: int | None = None
     key: Sequence[str] = ()
     order: Sequence[str] = ()
+    inputs: Sequence[str] | None = None
 
     def subset(self, columns: Collection[str], partitions: Collection[str]) -> "Version":
         """The same files, seen as a table of fewer columns and partitions."""
@@ -104,6 +109,10 @@ class Warehouse:
         """Count the stored rows of several tables."""
         return count_rows({name: self.read(name) for name in names})
 
+    def inputs(self, name: str) -> Sequence[str] | None:
+        """What the table was made from; None if it does not exist or that was not recorded."""
+        return self.version(name).inputs if self.exists(name) else None
+
     def has_batch(self, name: str, batch_id: int) -> bool:
         """Whether a stream has already applied this micro-batch to the table."""
         applied = self.version(name).batch_id if self.exists(name) else None
@@ -169,16 +178,24 @@ class Warehouse:
         rows: DataFrame,
         partition_by: str | None = None,
         batch_id: int | None = None,
+        inputs: Sequence[str] | None = None,
     ) -> None:
         """Replace the whole table. A micro-batch that was applied before is skipped."""
         if batch_id is None or not self.has_batch(name, batch_id):
-            self.publish(name, self.write(name, rows, partition_by)._replace(batch_id=batch_id))
+            written = self.write(name, rows, partition_by)
+            self.publish(name, written._replace(batch_id=batch_id, inputs=inputs))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         run_concurrently(self.spark, (partial(self.replace, *table) for table in tables.items()))
 
-    def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection) -> None:
+    def replace_partitions(
+        self,
+        name: str,
+        rows: DataFrame,
+        partitions: Collection,
+        inputs: Sequence[str] | None = None,
+    ) -> None:
         """Put rows in place of the listed partitions, and leave the others as they are stored."""
         current = self.version(name)
         if current.partition_by is None:
@@ -188,7 +205,7 @@ class Warehouse:
         if not written.folders.keys() <= replaced:
             raise ValueError(f"Some rows for {name} lie outside the partitions to replace.")
         kept = {part: path for part, path in current.folders.items() if part not in replaced}
-        self.publish(name, written._replace(folders=kept | written.folders))
+        self.publish(name, written._replace(folders=kept | written.folders, inputs=inputs))
 
     def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's rows to the table, once however often the batch is replayed."""

@@ -21,9 +21,7 @@ REPORT_TALLIES = "live_report_tallies"
 
 # The staged columns that the casualty mart needs from each stream.
 CRASH_INPUTS = ("report_id", *marts.CRASH_CLASS)
-CASUALTY_INPUTS = (
-    "report_id age sex casualty_type injury_extent hospitalised thrown_out"
-).split()
+CASUALTY_INPUTS = "report_id age sex casualty_type injury_extent hospitalised thrown_out".split()
 
 _COUNTS = (*marts.CASUALTY_COUNTS, "crash_rows")
 

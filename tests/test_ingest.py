@@ -174,6 +174,20 @@ def test_upserting_equals_a_full_load_and_rewrites_only_what_changed(spark, land
     assert [warehouse.version(name) for name in RAW_TABLES] == versions
 
 
+def test_a_republished_file_is_noticed_and_other_tables_are_not_read(
+    spark, landing, warehouse, monkeypatch
+):
+    ingest.ingest_releases(spark, landing, warehouse.location)
+    name = "2019-2020_DATA_SA_Units.csv"
+    source = LandingFolder(spark, put(landing, {name: "REPORT_ID,Unit No.\na,1\na,2\na,3\n"}))
+    opened, lines_of = set(), source.lines_of
+    monkeypatch.setattr(source, "lines_of", lambda paths: opened.update(paths) or lines_of(paths))
+    changes = incremental.apply_new_releases(source, warehouse)
+    assert changes.collect()[-1] == ("raw_units", 1, 1, 2, 1, 3)
+    assert opened == {name}
+    assert warehouse.read(ingest.MALFORMED_LINES).count() == 2
+
+
 def test_a_mart_refresh_rewrites_only_changed_years(spark, landing, warehouse):
     def refresh(files):
         return incremental.refresh_severity_mart(
@@ -216,7 +230,7 @@ def test_the_units_of_one_huge_report_are_split_among_tasks(spark, settings, tmp
         "2020_DATA_SA_Crash.csv": "REPORT_ID,Year\nholding,2020\n",
         "2020_DATA_SA_Units.csv": f"REPORT_ID,Unit No.\n{units}",
     }
-    merged = merge_releases(LandingFolder(spark, put(tmp_path, files)), UNITS, ["unit_no"])
+    merged = merge_releases(LandingFolder(spark, put(tmp_path, files)), UNITS)
     assert len(merged.collect()) == 20_000
     assert "skew=true" in executed_plan(merged)
 

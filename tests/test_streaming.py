@@ -13,7 +13,7 @@ from kerbstone.sources.tables import SCHEMAS, read_table
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming import ingestion, marts, monitors, runner
 from kerbstone.streaming.runner import drain, read_inbox
-from tests.samples import archive, casualty, crash, unit
+from tests.samples import EARLY, archive, casualty, crash, unit
 from tests.support import assert_rows, files_in, write_table, write_tables
 
 
@@ -138,9 +138,7 @@ def test_an_older_download_that_arrives_later_replaces_nothing(deliver, warehous
 
 def test_the_earliest_line_wins_whenever_it_arrives(spark, deliver, deliver_and_fail, warehouse):
     name = "2020_DATA_SA_Crash.csv"
-    files = local_frame(
-        spark, [(name, "REPORT_ID,Year,Suburb")], "file_path string, header_line string"
-    )
+    files = local_frame(spark, [(name, EARLY, "REPORT_ID,Year,Suburb")], SCHEMAS["release_files"])
 
     def lines(texts):
         return [{"line_id": n, "file_path": name, "line_text": text} for n, text in texts.items()]
