@@ -62,11 +62,17 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = pa.Table.from_batches(batches).columns
     nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
     left, right = (pc.index_in(end, nodes).to_numpy() for end in ends)
-    parent = np.arange(len(nodes))
+    roots = nodes.take(smallest_linked(len(nodes), left, right))
+    yield from pa.table({"node": nodes, "root": roots}).to_batches(65_536)
+
+
+def smallest_linked(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of `count` numbered nodes, the smallest one that these edges connect it to."""
+    parent = np.arange(count)
     while len(left):
         np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(parent, grandparent := parent[parent]):
             parent = grandparent
         apart = parent[left] != parent[right]
         left, right = parent[left[apart]], parent[right[apart]]
-    yield from pa.table({"node": nodes, "root": nodes.take(parent)}).to_batches(65_536)
+    return parent
