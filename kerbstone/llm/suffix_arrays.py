@@ -114,7 +114,7 @@ def repeated_windows(texts: Texts, width: int, shard_bytes: int) -> np.ndarray:
     leading_at = octets(texts.data, ">")
     merged, merged_heads = np.empty(0, np.int64), np.empty(0, np.uint64)
     for windows, repeated in sorted_shards(texts, width, shard_bytes):
-        heads = leading_at[windows].astype(np.uint64)
+        heads = leading_at[windows] >> 8 * max(8 - width, 0)
         bounds = (np.searchsorted(merged_heads, heads, side) for side in ("left", "right"))
         places, found = _bisect(sliding_window_view(texts.data, width), merged, windows, *bounds)
         is_repeated[np.concatenate([repeated, windows[found], merged[places[found]]])] = True
