@@ -81,11 +81,13 @@ def remove_repeats(
                 rest = "".join(part.decode(errors="ignore") for part in _outside(texts[row], cuts))
                 texts[row], stays[row] = rest.encode(), bool(rest.strip())
         column = pa.array(texts, pa.binary()).view(pa.string())
-        columns = dict(zip(rows.column_names, rows.columns), text=column)
-        return {name: values.filter(stays) for name, values in columns.items()}
+        return {"text": column.filter(stays), "rest": rows["rest"].filter(stays)}
 
-    rows = docs.withColumn("text", F.col("text").cast("string"))
-    return _search(rows, _Level.first(min_bytes, shard_bytes), rewrite, rows.schema)
+    without_text = F.struct("*").withField("text", F.lit("")).alias("rest")
+    rows = docs.select(F.col("text").cast("string"), without_text)
+    rewritten = _search(rows, _Level.first(min_bytes, shard_bytes), rewrite, rows.schema)
+    whole = F.col("rest").withField("text", F.col("text")).alias("row")
+    return rewritten.select(whole).select("row.*")
 
 
 def _outside(text: bytes, spans: list[dict]) -> list[bytes]:
