@@ -15,7 +15,12 @@ from pyspark.sql.types import StructType
 from kerbstone.sources.tables import SCHEMAS, table_path
 from kerbstone.statements import expand
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "VARCHAR[]": "array<string>",
+    "BIGINT[]": "array<bigint>",
+}
 
 
 def data_folder(name: str) -> str:
