@@ -36,9 +36,9 @@ def scan_licences(
 
     Returns `doc_id`, the `licences` in the order of their rules, the strictest of their `terms`,
     and the `sentence_ids` in the order of the text. A legal sentence that is not known is
-    `UNKNOWN`, and breaks any rule that it falls into. A text with only such sentences has `UNKNOWN`
-    terms. One without any, such as a null or empty text, has the terms `none`. Rows are scanned one
-    by one, so null and repeated ids are passed on.
+    `UNKNOWN`, and breaks any rule that it falls into. A text whose legal sentences fit no rule has
+    `UNKNOWN` terms. One without any, such as a null or empty text, has the terms `none`. Rows are
+    scanned one by one, so null and repeated ids are passed on.
     """
     if unknown := {name for rule in rules for name in rule.sentences.split()} - sentences.keys():
         raise ValueError(f"The rules name unknown sentences: {sorted(unknown)}")
@@ -48,7 +48,7 @@ def scan_licences(
     named = F.flatten(F.transform(legal, lambda sentence: _identifiers(sentence, sentences)))
     sequence = F.when(_is_legal(text), named).otherwise(F.array())
     strictest = F.array_max(F.col("found.strictness"))
-    otherwise = F.when(F.array_contains("sentence_ids", UNKNOWN), UNKNOWN).otherwise("none")
+    otherwise = F.when(F.size("sentence_ids") > 0, UNKNOWN).otherwise("none")
     return (
         id_and_text(docs)
         .withColumn("text", F.lower("text"))
