@@ -19,9 +19,8 @@ from kerbstone.session import materialize
 
 log = logging.getLogger(__name__)
 
-# Each year counts this much less than the next, so after _HISTORY_YEARS nothing is left of it.
+# Each year counts this much less than the next.
 _DISCOUNT = 0.85
-_HISTORY_YEARS = 50
 _LEVEL_YEARS = 3
 # A council's share is expected to drift by about 1% a year.
 _DRIFT_PRECISION = 1 / 0.01**2
@@ -49,7 +48,7 @@ def backtest(crash: DataFrame, year: int = 2025) -> Backtest:
         .groupBy("lga_name", F.expr(f"{year}L - crash_year AS age"), "crash_month")
         .agg(row_count("crashes"))
     ).where("crash_month BETWEEN 1 AND 12")
-    discounted = f"if(age BETWEEN 1 AND {_HISTORY_YEARS}, crashes * pow({_DISCOUNT}D, age), 0)"
+    discounted = f"if(age > 0, crashes * pow({_DISCOUNT}D, age), 0)"
     counts = counts.withColumn("volume", F.expr(discounted))
 
     forecasts = materialize(_forecast(counts, _fit_pooled(counts)))
@@ -62,19 +61,18 @@ def backtest(crash: DataFrame, year: int = 2025) -> Backtest:
 
 
 def _fit_pooled(counts: DataFrame) -> _Pooled:
-    monthly = np.zeros((_HISTORY_YEARS, 12))
-    history = counts.where("volume > 0").groupBy("age", "crash_month").sum("crashes")
-    for age, month, crashes in history.collect():
-        monthly[age - 1, month - 1] = crashes
-    if not monthly.any():
+    history = counts.where("volume > 0").groupBy("age").pivot("crash_month", list(range(1, 13)))
+    years = np.array(sorted(history.sum("crashes").fillna(0).collect()))
+    if not len(years):
         return _Pooled(next_total=0.0, season=[1 / 12] * 12, volume=1.0, mean_age=0, age_variance=0)
 
-    ages, totals = np.arange(1, _HISTORY_YEARS + 1), monthly.sum(axis=1)
+    ages, monthly = years[:, 0], years[:, 1:]
+    totals = monthly.sum(axis=1)
     volumes = totals * _DISCOUNT**ages
     # Medians shrug off one unusual year, and their weights do the same for stray ones.
-    overlap = np.minimum(volumes[:-1], volumes[1:])
-    growth = _median(totals[:-1] / np.maximum(totals[1:], 1), overlap) if overlap.any() else 1.0
-    recent = np.flatnonzero(totals)[:_LEVEL_YEARS]
+    overlap = np.minimum(volumes[:-1], volumes[1:]) * (np.diff(ages) == 1)
+    growth = _median(totals[:-1] / totals[1:], overlap) if overlap.any() else 1.0
+    recent = slice(_LEVEL_YEARS)
     next_total = _median(totals[recent] * growth ** ages[recent], volumes[recent])
 
     season = _DISCOUNT**ages @ monthly + 1

@@ -31,7 +31,6 @@ FEATURES = (
 _HASH_BUCKETS = 2**12
 # The spread of effects, in log odds, that is expected before seeing any data.
 _PRIOR_DEVIATION = 0.5
-_PASSES = 20
 _MIN_PROBABILITY = 1e-9
 
 
@@ -46,8 +45,11 @@ def _encode(crashes: DataFrame) -> DataFrame:
     return hasher.transform(crashes)
 
 
-def fit(profiles: DataFrame, model_path: str) -> None:
-    """Fit and save a ridge logistic regression, from crash counts per features and outcome."""
+def fit(profiles: DataFrame, model_path: str, max_iterations: int = 500) -> None:
+    """Fit and save a ridge logistic regression, from crash counts per features and outcome.
+
+    It runs until it converges, and warns if `max_iterations` come first.
+    """
     # As in Laplace's rule, one blank crash of each outcome keeps the fit defined for any data.
     prior = profiles.sparkSession.range(2, numPartitions=1).selectExpr(
         "id = 1 AS injured", "1L AS crashes"
@@ -58,9 +60,12 @@ def fit(profiles: DataFrame, model_path: str) -> None:
         weightCol="crashes",
         regParam=1 / (crashes * _PRIOR_DEVIATION**2),
         standardization=False,
-        maxIter=_PASSES,
+        maxIter=max_iterations,
     )
-    regression.fit(_encode(examples)).save(model_path)
+    model = regression.fit(_encode(examples))
+    if model.summary.totalIterations >= max_iterations:
+        log.warning("The injury model had not converged after %d iterations", max_iterations)
+    model.save(model_path)
 
 
 def score(crashes: DataFrame, model: LogisticRegressionModel) -> DataFrame:

@@ -1,225 +1,263 @@
 """Recognise a crash across releases when its id was reissued and some details were revised.
 
-Two reports are comparable if they have the same date and the same basic facts. Beyond that they
-may agree on any subset of four facets: time, site, road and units. Each subset is a possible
-matching rule, and the data says which rules to trust. One release lists a crash once, so reports
-of the same release agree only by chance. A rule is trusted if reports of different releases
-satisfy it far more often than that. Chance is a likelier explanation on a crowded day, so such
-days are judged apart. No labels are needed, which leaves the ids whose stem did not change free
-to test the result.
-
-All rules are equalities, so pairs are counted from group sizes and matches are found by grouping.
-No pairs are ever listed.
+Reports with the same basic facts are compared if they are near in time, or near in place within a
+day. A pair is graded by how near it is in each, and by whether road and units agree.
+
+The weights of the grades are learnt without labels. One release lists a crash once, so pairs within
+a release show what chance looks like. Whatever pairs across releases show in excess of that are
+matches. Chance is the likelier explanation in a crowd, so the sizes of the day and of the pair's
+block are terms of the score too. Ids whose stem did not change stay free to test the result.
 """
 
 import logging
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import combinations
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.analysis.duplicates import cluster_reports
+from kerbstone.analysis.spatial import MAP_EXTENT
 from kerbstone.functions.measures import row_count
 from kerbstone.functions.text import release_tag, report_stem
 from kerbstone.functions.times import clock_time, minute_of_day
-from kerbstone.operators.joins import lookup, salted_lookup
-from kerbstone.session import local_frame, materialize, run_concurrently
+from kerbstone.operators.joins import lookup
+from kerbstone.session import materialize, run_concurrently
 
 log = logging.getLogger(__name__)
 
-_DATE = ("crash_year", "crash_month", "day_of_month")
-_BASIC_FACTS = (*_DATE, "crash_type", "total_units", "responsible_unit", "weather_condition")
-_CRASH_FACETS = {
-    "time": ("minute",),
-    "site": ("unique_loc", "longitude", "latitude", "suburb"),
-    "road": (
-        "lga_name",
-        "position_type",
-        "speed_limit",
-        "road_surface",
-        "horizontal_align",
-        "vertical_align",
-        "traffic_controls",
-    ),
+_BASIC_FACTS = ("crash_type", "total_units", "responsible_unit", "weather_condition")
+_SITE = ("unique_loc", "suburb")
+_ROAD = """lga_name position_type speed_limit road_surface horizontal_align vertical_align
+    traffic_controls""".split()
+_UNIT = ("unit_type", "vehicle_year", "driver_sex", "driver_age")
+_DAY = 24 * 60
+
+# What the reports of a block agree on, and how far apart they may lie and still be sure to share
+# one. A crowded block is not paired up, but left to the finer blocks that follow it.
+_BLOCKS = (
+    ((), {"minute": 15}),
+    (("site",), {"minute": _DAY}),
+    ((), {"minute": _DAY, "x": 100, "y": 100}),
+    (("road",), {"minute": 5, "x": 10, "y": 10}),
+    (("road", "units"), {"minute": 15}),
+    (("road", "units", "site"), {"minute": _DAY}),
+)
+_MAX_BLOCK = 32
+
+# The terms of a pair's score. A closer pair also meets the looser grades.
+_GRADES = {
+    "time": "minutes = 0",
+    "time within 15 min": "minutes <= 15",
+    "time within 2 h": "minutes <= 120",
+    "day": f"abs(a.minute - b.minute) <= {_DAY}",
+    "site": "a.site = b.site",
+    "place within 10 m": "metres <= 10",
+    "place within 100 m": "metres <= 100",
+    "road": "a.road = b.road",
+    "units": "a.units = b.units",
 }
-FACETS = (*_CRASH_FACETS, "units")
-
-# Rules are known by their position in this list. The first compares no facet at all.
-RULES = [rule for size in range(len(FACETS) + 1) for rule in combinations(FACETS, size)]
-
-
-class TrustedRule(NamedTuple):
-    """A rule that holds on days whose number of reports has `crowding` digits."""
-
-    crowding: int
-    rule: int
-    agrees_on: str
-    confidence: float
+_CROWDING = {"day size": "ln(day_size)", "block size": "ln(block_size - 1)"}
+_TERMS = {"facts": "true", **_GRADES, "other units": "a.units != b.units", **_CROWDING}
+# Before any data, a pair is no match, each grade speaks for one, and rivals against it.
+_PRIOR = dict.fromkeys(_TERMS, -1.0) | dict.fromkeys(_GRADES, 1.0) | {"facts": -5.0}
+_PRIOR_DEVIATION = 3.0
 
 
 class Linkage(NamedTuple):
-    """The matched reports, the trusted rules, and a test of those rules.
+    """The matched reports, each term's weight in log odds, and a test of those weights.
 
-    `recall` is the share of stems in several releases that the rules recognise without the id.
+    `recall` is the share of stems in several releases that they recognise without the id.
     """
 
     matches: DataFrame
-    rules: list[TrustedRule]
+    weights: dict[str, float]
     recall: float | None
 
 
-class _Pairs(NamedTuple):
-    """Numbers of pairs of reports: within one release, and across releases."""
-
-    within: float
-    across: float
-
-
 def match_renumbered_crashes(
     crash: DataFrame, units: DataFrame, min_confidence: float = 0.9
 ) -> Linkage:
     """Give all reports of a crash that appears under several stems one `crash_id`, the smallest.
 
-    `agrees_on` and `confidence` describe the best rule that ties the report's stem to another.
+    `agrees_on` and `confidence` describe the best pair that ties the report's stem to another.
     """
-    spark = crash.sparkSession
-    reports = materialize(_describe_reports(crash))
-    days = reports.groupBy("date").agg(F.expr("length(string(count(*))) AS crowding"))
-    dated = salted_lookup(reports, materialize(days), ["date"])
-    comparable = materialize(_comparable_reports(dated, units))
-    rules = [rule for rule in _rate_rules(dated, comparable) if rule.confidence >= min_confidence]
-
-    # A count has at most 19 digits, which bounds this table.
-    trusted = local_frame(
-        spark, rules, "crowding int, rule int, agrees_on string, confidence double"
+    reports = materialize(_describe_reports(crash, units))
+    pairs = materialize(_grade(_candidate_pairs(reports), reports))
+    weights = _fit_weights(pairs)
+    score = " + ".join(f"{weight}D * `{term}`" for term, weight in weights.items())
+    likely = (
+        pairs.where("a.tag != b.tag")
+        .withColumn("confidence", F.expr(f"1 / (1 + exp(-({score})))"))
+        .where(F.col("confidence") >= min_confidence)
     )
-    keyed = _match_keys(comparable).join(F.broadcast(trusted), ["crowding", "rule"])
     matches, recall = run_concurrently(
-        spark, [partial(_match, reports, keyed), partial(_recall, reports, keyed)]
+        crash.sparkSession, [partial(_match, reports, likely), partial(_recall, reports, likely)]
     )
-    log.info("Trusted rules: %s; recall on unchanged stems: %s", rules, recall)
-    return Linkage(matches, rules, recall)
+    log.info("Weights: %s; recall on unchanged stems: %s", weights, recall)
+    return Linkage(matches, weights, recall)
+
+
+def _hash(columns: Sequence[str]) -> str:
+    """A hash of the columns that tells apart which of them are null."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
 
 
 def _digest(columns: Sequence[str]) -> str:
-    """A hash of the columns that tells apart which of them are null; null if all are."""
-    all_null = " AND ".join(f"{name} IS NULL" for name in columns)
-    parts = ", ".join(f"{name}, {name} IS NULL" for name in columns)
-    return f"if({all_null}, NULL, xxhash64({parts}))"
+    """The hash, or null if all the columns are."""
+    return f"if({' AND '.join(f'{name} IS NULL' for name in columns)}, NULL, {_hash(columns)})"
 
 
-def _describe_reports(crash: DataFrame) -> DataFrame:
-    """One narrow row per dated report, with a hash for its date, its facts and each crash facet."""
+def _describe_reports(crash: DataFrame, units: DataFrame) -> DataFrame:
+    """One narrow row for each version of a dated report. One without a time is put at noon."""
     # Old releases have the weekday in place of the day, but their timestamps still give it.
     day = F.coalesce("crash_day", F.dayofmonth(clock_time(F.col("crash_date_time"))))
-    digests = {"date": _DATE, "facts": _BASIC_FACTS, **_CRASH_FACETS}
-    report_id = F.col("report_id")
-    return (
-        crash.withColumns({"day_of_month": day, "minute": minute_of_day(F.col("crash_time"))})
-        .groupBy("report_id")
-        .agg(*(F.expr(f"min({_digest(columns)}) AS {name}") for name, columns in digests.items()))
-        .where("date IS NOT NULL")
-        .withColumns({"stem": report_stem(report_id), "tag": release_tag(report_id)})
+    month = "try_cast(format_string('%04d-%d', crash_year, crash_month) AS date)"
+    placed = F.col("longitude").between(*MAP_EXTENT) & F.col("latitude").between(*MAP_EXTENT)
+    versions = crash.withColumns(
+        {
+            "date": F.expr(f"bigint(unix_date({month}))") + day - 1,
+            "clock": minute_of_day(F.col("crash_time")),
+            "x": F.when(placed, F.col("longitude")),
+            "y": F.when(placed, F.col("latitude")),
+        }
+    ).selectExpr(
+        *("report_id", "date", "x", "y"),
+        f"date * {_DAY} + coalesce(clock, {_DAY // 2}) AS minute",
+        "clock IS NOT NULL AS timed",
+        f"{_hash(_BASIC_FACTS)} AS facts",
+        f"if(unique_loc IS NULL, NULL, {_hash(_SITE)}) AS site",
+        f"{_digest(_ROAD)} AS road",
     )
-
-
-def _comparable_reports(reports: DataFrame, units: DataFrame) -> DataFrame:
-    """The reports whose facts also occur in another release, with a hash for their units."""
-    facts = reports.groupBy("facts").agg(F.expr("min(tag) != max(tag) AS recur"))
-    comparable = salted_lookup(reports, facts.where("recur"), ["facts"], "left_semi")
-    unit = "xxhash64(unit_type, vehicle_year, driver_sex, driver_age)"
-    # The extremes identify a small set of units, whatever their order and repeats.
-    fleets = units.groupBy("report_id").agg(F.expr(f"xxhash64(min({unit}), max({unit})) AS units"))
-    return comparable.join(fleets, "report_id", "left")
-
-
-def _match_keys(reports: DataFrame) -> DataFrame:
-    """One row per report and rule whose facets it has. Reports that satisfy a rule share a key."""
-
-    def key(*parts: str) -> str:
-        any_null = " OR ".join(f"{name} IS NULL" for name in parts)
-        return f"if({any_null}, NULL, xxhash64({', '.join(parts)}))"
-
-    keys = ", ".join(key("facts", *rule) for rule in RULES)
-    return reports.selectExpr(
-        "stem", "tag", "facts", "crowding", f"posexplode(array({keys})) AS (rule, key)"
-    ).where("key IS NOT NULL")
-
-
-def _count_pairs(keyed: DataFrame) -> dict[int, dict[int, _Pairs]]:
-    """The pairs of reports that share a key, by crowding and then by rule."""
-    totals = (
-        keyed.groupBy("crowding", "rule", "key", "tag")
-        .agg(F.expr("double(count(*)) AS n"))
-        .groupBy("crowding", "rule", "key")
-        .agg(F.expr("sum(n) AS n"), F.expr("sum(n * n) AS squares"))
-        .groupBy("crowding", "rule")
-        .agg(F.expr("sum(squares - n) / 2"), F.expr("sum(n * n - squares) / 2"))
+    fleets = units.selectExpr("report_id", f"{_hash(_UNIT)} AS unit").distinct()
+    fleets = fleets.groupBy("report_id").agg(F.expr("bit_xor(unit) AS units"))
+    report_id = F.col("report_id")
+    return lookup(versions.distinct().where("date IS NOT NULL"), fleets, ["report_id"]).withColumns(
+        {"stem": report_stem(report_id), "tag": release_tag(report_id)}
     )
-    pairs = defaultdict(dict)
-    for crowding, rule, *counts in sorted(totals.collect()):
-        pairs[crowding][rule] = _Pairs(*counts)
-    return pairs
 
 
-def _exactly(rule: int, at_least: dict[int, _Pairs]) -> _Pairs:
-    """The pairs that agree on a rule's facets and no others, by inclusion and exclusion."""
-    signed = [
-        [(-1) ** (len(RULES[other]) - len(RULES[rule])) * count for count in pairs]
-        for other, pairs in at_least.items()
-        if set(RULES[rule]) <= set(RULES[other])
-    ]
-    return _Pairs(*map(sum, zip(*signed, strict=True)))
+def _block_keys() -> Iterator[str]:
+    """Of d + 1 grids, shifted diagonally, one keeps two near points together on all d axes."""
+    for number, (equal, reaches) in enumerate(_BLOCKS):
+        grids = len(reaches) + 1
+        known = " AND ".join(f"{name} IS NOT NULL" for name in (*equal, *reaches))
+        for shift in range(grids):
+            cells = (f"floor(({axis} / {by} + {shift}) / {grids})" for axis, by in reaches.items())
+            parts = ", ".join(["facts", *equal, *cells])
+            yield f"if({known}, xxhash64({number}, {shift}, {parts}), NULL)"
 
 
-def _rate_rules(reports: DataFrame, comparable: DataFrame) -> Iterator[TrustedRule]:
-    """A rule's confidence is the share of its pairs across releases that chance does not explain.
+def _candidate_pairs(reports: DataFrame) -> DataFrame:
+    """Pairs `a` and `b` that share a small block, with the size of the smallest one.
 
-    Pairs that a stricter rule finds too are left out, so that a loose rule gets no credit for them.
+    Reports that are alike in everything cannot be split further. In a crowd of those, each is
+    paired with the first only.
     """
-    by_day_and_facts = reports.selectExpr("*", "posexplode(array(date, facts)) AS (rule, key)")
-    coarse = _count_pairs(by_day_and_facts)
-    for crowding, at_least in _count_pairs(_match_keys(comparable)).items():
-        same_day, same_facts = coarse[crowding].values()
-        comparable_by_chance = same_day.across * _share(same_facts.within, same_day.within)
-        for rule in at_least:
-            pairs = _exactly(rule, at_least)
-            if pairs.across > 0:
-                by_chance = comparable_by_chance * _share(pairs.within, at_least[0].within)
-                agrees_on = "+".join(("facts", *RULES[rule]))
-                yield TrustedRule(crowding, rule, agrees_on, 1 - by_chance / pairs.across)
-
-
-def _share(part: float, whole: float) -> float:
-    """Jeffreys' estimate of a share, which is never 0 just because nothing was seen."""
-    return (part + 0.5) / (whole + 1)
+    alike = _hash(["facts", "minute", "site", "x", "y", "road", "units"])
+    keys = ", ".join([alike, *_block_keys()])
+    members = reports.selectExpr(
+        "struct(*) AS report", f"posexplode(array({keys})) AS (kind, block)"
+    ).where("block IS NOT NULL")
+    sizes = members.groupBy("kind", "block").agg(row_count("block_size")).where("block_size > 1")
+    small = F.col("block_size") <= _MAX_BLOCK
+    members = materialize(
+        lookup(members, sizes.where(small | (F.col("kind") == 0)), ["kind", "block"], "inner")
+    )
+    paired = (
+        members.where(small)
+        .groupBy("block", "block_size")
+        .agg(F.expr("sort_array(collect_list(report)) AS reports"))
+        .selectExpr("*", "posexplode(reports) AS (place, a)")
+        .selectExpr("a", "explode(slice(reports, place + 2, block_size)) AS b", "block_size")
+    )
+    crowds = members.where(~small)
+    firsts = crowds.groupBy("block").agg(F.min("report").alias("a"))
+    starred = lookup(crowds, firsts, ["block"]).selectExpr("a", "report AS b", "block_size")
+    pairs = paired.union(starred).where("a.report_id != b.report_id")
+    return pairs.groupBy("a", "b").agg(F.min("block_size").alias("block_size"))
+
+
+def _grade(pairs: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each pair's terms, and its `exposure`: the log odds that a chance pair spans releases."""
+    # Half a pair on each side keeps the odds finite on a day with a single release.
+    exposure = "ln((pow(sum(n), 2) - sum(n * n) + 1) / (sum(n * n) - sum(n) + 1)) AS exposure"
+    by_release = reports.groupBy("date", "tag").agg(F.expr("double(count(*)) AS n"))
+    days = by_release.groupBy("date").agg(F.expr("sum(n) AS day_size"), F.expr(exposure))
+    apart = pairs.selectExpr(
+        "*",
+        "a.date",
+        "if(a.timed AND b.timed, abs(a.minute - b.minute), NULL) AS minutes",
+        "hypot(a.x - b.x, a.y - b.y) AS metres",
+    )
+    return lookup(apart, days, ["date"]).selectExpr(
+        *(f"struct({side}.stem, {side}.tag) AS {side}" for side in "ab"),
+        *(f"zeroifnull(double({value})) AS `{term}`" for term, value in _TERMS.items()),
+        "exposure",
+    )
 
 
-def _match(reports: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Link each stem to the smallest one that it shares a trusted key with, and follow the chains.
+def _fit_weights(pairs: DataFrame) -> dict[str, float]:
+    """The likeliest weights, given which pairs span releases, by Fisher scoring.
 
-    A key that two stems of one release share does not single out a crash, so it links nothing.
+    If a match is m times as likely as chance, a pair spans releases with odds of exposure * (1 +
+    m). Pairs are tallied with their logarithms in steps of a quarter, which leaves few distinct
+    rows.
     """
-    group = ("rule", "facts", "key")
-    hubs = (
-        keyed.groupBy(*group, "tag")
-        .agg(F.expr("min(stem) AS stem"), row_count("reports"))
-        .groupBy(*group)
-        .agg(F.expr("min(stem) AS hub"), F.expr("max(reports) = 1 AND count(*) > 1 AS is_match"))
-        .where("is_match")
+    rounded = [F.expr(f"rint(4 * `{name}`) / 4") for name in (*_TERMS, "exposure")]
+    tallies = pairs.groupBy(*rounded).agg(F.expr("count_if(a.tag != b.tag)"), F.count("*"))
+    table = np.array(sorted(tallies.collect()), float).reshape(-1, len(_TERMS) + 3)
+    terms, (exposure, across, total) = table[:, :-3], table[:, -3:].T
+    prior, precision = np.array(list(_PRIOR.values())), _PRIOR_DEVIATION**-2
+
+    def log_odds(weights: np.ndarray) -> np.ndarray:
+        return exposure + np.logaddexp(0, terms @ weights)
+
+    def loss(weights: np.ndarray) -> float:
+        fit = total @ np.logaddexp(0, log_odds(weights)) - across @ log_odds(weights)
+        return fit + precision * np.square(weights - prior).sum() / 2
+
+    weights, step = prior, np.ones(len(prior))
+    while np.abs(step).max() > 1e-5:
+        spans, matches = (1 + np.tanh([log_odds(weights) / 2, terms @ weights / 2])) / 2
+        slopes = terms.T * matches
+        gradient = slopes @ (across - total * spans) - precision * (weights - prior)
+        curvature = slopes * total * spans * (1 - spans) @ slopes.T + precision * np.eye(len(prior))
+        step = np.linalg.solve(curvature, gradient)
+        while loss(weights + step) >= loss(weights) and np.abs(step).max() > 1e-6:
+            step /= 2
+        weights = weights + step
+    return dict(zip(_TERMS, weights.tolist(), strict=True))
+
+
+def _match(reports: DataFrame, likely: DataFrame) -> DataFrame:
+    """Link reports that are each other's one best partner in a release, and follow the chains."""
+    agreed = ", ".join(f"if(`{term}` > 0, '{term}', NULL)" for term in ("facts", *_GRADES))
+    offers = likely.selectExpr(
+        "inline(array(struct(a AS one, b AS other), struct(b AS one, a AS other)))",
+        f"struct(confidence, concat_ws('+', {agreed}) AS agrees_on) AS evidence",
+    )
+    choices = (
+        offers.groupBy("one", "other.tag")
+        .agg(
+            F.expr("max(struct(evidence.confidence, other)).other AS other"),
+            F.expr("min(struct(-evidence.confidence, other)).other AS rival"),
+            F.expr("max(evidence) AS evidence"),
+        )
+        .where("other = rival AND one.stem != other.stem")
     )
-    links = materialize(lookup(keyed, hubs, group, "inner").where("stem != hub"))
-    evidence = (
-        links.selectExpr("explode(array(stem, hub)) AS stem", "confidence", "agrees_on")
-        .groupBy("stem")
-        .agg(F.expr("max(struct(confidence, agrees_on)) AS best"))
+    links = materialize(
+        choices.groupBy(F.expr("sort_array(array(one, other)) AS ends"))
+        .agg(row_count("choices"), F.expr("max(evidence) AS evidence"))
+        .where("choices = 2")
     )
-    matched = materialize(lookup(reports.select("report_id", "stem"), evidence, ["stem"], "inner"))
-    clusters = cluster_reports(matched, links.select("stem", "hub"))
+    evidence = links.selectExpr("explode(ends.stem) AS stem", "evidence").groupBy("stem")
+    evidence = evidence.agg(F.expr("max(evidence) AS best"))
+    ids = reports.select("report_id", "stem")
+    matched = materialize(lookup(ids, evidence, ["stem"], "inner").distinct())
+    clusters = cluster_reports(matched, links.selectExpr("ends[0].stem", "ends[1].stem"))
     return clusters.join(matched, "report_id").selectExpr(
         "report_id",
         "cluster_id AS crash_id",
@@ -229,7 +267,8 @@ def _match(reports: DataFrame, keyed: DataFrame) -> DataFrame:
     )
 
 
-def _recall(reports: DataFrame, keyed: DataFrame) -> float | None:
-    republished = reports.groupBy("stem").count().where("count > 1").count()
-    recognised = keyed.groupBy("stem", "rule", "key").count().where("count > 1")
-    return recognised.select("stem").distinct().count() / republished if republished else None
+def _recall(reports: DataFrame, likely: DataFrame) -> float | None:
+    stems = reports.groupBy("stem").agg(F.expr("min(tag) != max(tag) AS republished"))
+    republished = stems.where("republished").count()
+    recognised = likely.where("a.stem = b.stem").select("a.stem").distinct()
+    return recognised.count() / republished if republished else None

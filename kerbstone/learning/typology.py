@@ -1,7 +1,9 @@
 """Find recurring kinds of crash from their circumstances, units and casualties together."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators import bit_kmeans
-from kerbstone.operators.rows import require_not_null, union_all
+from kerbstone.operators.rows import union_all
 from kerbstone.schema import SEVERE_SEVERITIES
 from kerbstone.session import local_frame, materialize
 
@@ -36,8 +38,6 @@ _CASUALTY_TRAITS = {
     "hospitalised": "hospitalised",
     "child hurt": "age < 18",
 }
-# The commonest labels of three columns are traits too. All traits must fit the bits of a long.
-_LABELS_PER_COLUMN = 16
 _TRAITS_IN_DESCRIPTION = 3
 
 
@@ -49,13 +49,19 @@ class Typology(NamedTuple):
 
 
 def learn_typology(
-    crash: DataFrame, units: DataFrame, casualty: DataFrame, k: int = 8, seed: int = 1
+    crash: DataFrame,
+    units: DataFrame,
+    casualty: DataFrame,
+    k: int = 8,
+    seed: int = 1,
+    max_iterations: int = 100,
 ) -> Typology:
     """Cluster crashes by k-means on yes-or-no traits. Kinds are numbered from the commonest.
 
-    A report's traits are the bits of one number, which tasks combine before the shuffle. Reports
-    with equal traits are clustered as one weighted point. `distance` shows how atypical a crash
-    is of its kind.
+    Every crash type, unit type and casualty type is a trait too, however rare. A report's traits
+    are bits, which tasks combine before the shuffle. Reports with equal traits are clustered as one
+    weighted point, with a warning if `max_iterations` do not suffice. `distance` shows how atypical
+    a crash is of its kind.
     """
     traits, masks = [], []
     for rows, label, fixed in (
@@ -63,19 +69,20 @@ def learn_typology(
         (units, "unit_type", _UNIT_TRAITS),
         (casualty, "casualty_type", _CASUALTY_TRAITS),
     ):
-        labels = _commonest(rows, label)
-        mask = _trait_bits(list(fixed.values()), label, labels, first_bit=len(traits))
-        masks.append(rows.select("report_id", mask, F.lit(rows is crash).alias("is_crash")))
+        labels = sorted(row[0] for row in rows.select(label).dropna().distinct().collect())
+        words = _trait_words(list(fixed.values()), label, labels, first_bit=len(traits))
+        masks.append(rows.select("report_id", *words, F.lit(rows is crash).alias("is_crash")))
         traits += [*fixed, *(f"{label}={value}" for value in labels)]
+    combined = (f"zeroifnull(bit_or(word{word}))" for word in range((len(traits) + 63) // 64))
     reports = materialize(
         union_all(masks)
         .groupBy("report_id")
-        .agg(F.expr("bit_or(traits) AS traits"), F.expr("bool_or(is_crash) AS is_crash"))
+        .agg(F.expr(f"array({', '.join(combined)}) AS traits"), F.max("is_crash").alias("is_crash"))
         .where("is_crash")
     )
 
     profiles = materialize(reports.groupBy("traits").count())
-    centres, sizes = bit_kmeans.fit(profiles, len(traits), k, seed)
+    centres, sizes = bit_kmeans.fit(profiles, len(traits), k, seed, max_iterations)
     overall = sizes @ centres / max(sizes.sum(), 1)
     descriptions = [_describe(traits, centre - overall) for centre in centres]
     log.info("Kinds of crash: %s", "; ".join(descriptions))
@@ -99,22 +106,18 @@ def learn_typology(
     return Typology(assignments, kinds)
 
 
-def _commonest(rows: DataFrame, column: str) -> list[str]:
-    counted = require_not_null(rows, column).groupBy(column).count()
-    return [row[0] for row in counted.orderBy(F.desc("count"), column).take(_LABELS_PER_COLUMN)]
-
-
-def _trait_bits(
+def _trait_words(
     conditions: Sequence[str], column: str, labels: list[str], first_bit: int
-) -> Column:
-    """One bit per condition, then one per label of the column."""
-    fixed = " | ".join(
-        f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions, first_bit)
-    )
-    label_bits = [0, *(1 << (first_bit + len(conditions) + i) for i in range(len(labels)))]
+) -> Iterator[Column]:
+    """The 64-bit words that hold one bit per condition, then one per label of the column."""
+    first_label = first_bit + len(conditions)
     position = F.array_position(F.lit(labels).cast("array<string>"), F.col(column))
-    label_bit = F.get(F.lit(label_bits), F.coalesce(position, F.lit(0)).cast("int"))
-    return F.expr(fixed).bitwiseOR(label_bit).alias("traits")
+    bits = [F.expr(f"if({met}, {bit}, NULL)") for bit, met in enumerate(conditions, first_bit)]
+    bits.append(F.when(position > 0, position.cast("int") + (first_label - 1)))
+    for word in range(first_bit // 64, (first_label + len(labels) + 63) // 64):
+        own = (F.when(F.shiftright(bit, 6) == word, bit % 64) for bit in bits)
+        values = (F.zeroifnull(F.call_function("shiftleft", F.expr("1L"), bit)) for bit in own)
+        yield reduce(add, values).alias(f"word{word}")
 
 
 def _describe(traits: Sequence[str], excess: np.ndarray) -> str:

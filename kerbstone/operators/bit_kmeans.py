@@ -1,15 +1,16 @@
-"""Weighted k-means for points whose yes-or-no coordinates are the bits of a long.
+"""Weighted k-means for points whose yes-or-no coordinates are the bits of an array of longs.
 
 MLlib's k-means ignores weights when it picks its starting centres, so on tallied points it
 starts from rare ones and settles badly.
 """
 
+import logging
 import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,86 +18,114 @@ from pyspark.sql import functions as F
 # Tasks receive this module's functions by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SEEDING_POINTS = 5_000
-_SEEDING_ATTEMPTS = 5
-_MAX_ITERATIONS = 20
+log = logging.getLogger(__name__)
+
+_ATTEMPTS = 8
 _SETTLED = 0.01
+_COORDINATES_AT_ONCE = 1 << 20
 
 
-def fit(points: DataFrame, width: int, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def fit(
+    points: DataFrame, width: int, k: int, seed: int, max_iterations: int = 100
+) -> tuple[np.ndarray, np.ndarray]:
     """Up to k centres for distinct (bits, weight) rows, and their weights, heaviest first.
 
-    The heaviest points suggest where to start. Every iteration after that is one Spark pass over
-    all points, until no coordinate of a centre moves noticeably.
+    Several attempts are seeded and refined side by side, each step in one Spark pass over all
+    points, and the best one wins. An attempt has settled when no coordinate of a centre moves
+    noticeably. There is a warning if `max_iterations` come first.
     """
     points = points.toDF("bits", "weight")
-    heaviest = points.orderBy(F.desc("weight"), "bits").take(_SEEDING_POINTS)
-    if not heaviest:
+    if points.isEmpty():
         return np.zeros((0, width)), np.zeros(0)
-    bits, weights = np.array(heaviest).T
-    centres = _seed(_unpack(bits, width), weights, min(k, len(bits)), np.random.default_rng(seed))
-    for _ in range(_MAX_ITERATIONS):
-        per_batch = points.mapInPandas(partial(_sum_partition, centres), "slot int, total double")
-        slots = sorted(per_batch.groupBy("slot").sum("total").collect())
-        sums = np.array([total for _, total in slots]).reshape(len(centres), width + 1)
-        previous, centres = centres, _means(sums, centres)
-        if np.abs(centres - previous).max() < _SETTLED:
+    centres = _seed(points, width, k, seed)
+    sizes, costs = np.zeros(centres.shape[:2]), np.zeros(_ATTEMPTS)
+    moving = np.arange(_ATTEMPTS)
+    for _ in range(max_iterations):
+        before = centres[moving]
+        per_task = points.mapInArrow(partial(_sum_partition, before), "slot long, total double")
+        slots, totals = per_task.groupBy("slot").sum("total").toArrow().columns
+        sums = np.bincount(slots, totals).reshape(len(moving), -1, width + 2)
+        weights = sums[..., width, None]
+        centres[moving] = np.divide(sums[..., :width], weights, before.copy(), where=weights > 0)
+        sizes[moving], costs[moving] = sums[..., width], sums[..., -1].sum(axis=1)
+        moving = moving[np.abs(centres[moving] - before).max(axis=(1, 2)) >= _SETTLED]
+        if not len(moving):
             break
-    order = np.argsort(-sums[:, -1], kind="stable")
-    return centres[order], sums[order, -1]
+    else:
+        log.warning("%d attempts had not settled after %d iterations", len(moving), max_iterations)
+    order = np.argsort(-sizes[costs.argmin()], kind="stable")
+    return centres[costs.argmin(), order], sizes[costs.argmin(), order]
 
 
 def nearest_centre(bits: Column, centres: np.ndarray) -> Column:
     """A struct of the nearest centre's `index` and the `distance` to it, found in Arrow batches."""
 
-    def locate(batch: pd.Series) -> pd.DataFrame:
-        squares = _squared_distances(_unpack(batch.to_numpy(), centres.shape[1]), centres)
-        return pd.DataFrame({"index": squares.argmin(1), "distance": np.sqrt(squares.min(1))})
-
-    return F.pandas_udf(locate, "index int, distance double")(bits)
+    def locate(batch: pa.Array) -> pa.Array:
+        squares = np.vstack([_squared_distances(part, centres) for part in _unpack(batch, centres)])
+        found = [squares.argmin(axis=1).astype(np.int32), np.sqrt(squares.min(axis=1))]
+        return pa.StructArray.from_arrays(found, ["index", "distance"])
 
+    return F.arrow_udf(locate, "index int, distance double")(bits)
 
-def _unpack(bits: np.ndarray, width: int) -> np.ndarray:
-    return ((bits[:, None] >> np.arange(width)) & 1).astype(float)
 
+def _seed(points: DataFrame, width: int, k: int, seed: int) -> np.ndarray:
+    """Each attempt's starting centres, by weighted k-means++; fewer than k if the points are.
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.maximum(points @ (1 - 2 * centres).T + (centres**2).sum(axis=1), 0)
-
+    A point is drawn with odds of its weight times its squared distance, by letting all points race
+    with exponential waiting times. These come from a hash, so partitioning changes nothing.
+    """
+    centres = np.zeros((_ATTEMPTS, 0, width))
+    for step in range(k):
+        squares = _nearest_squares(F.col("bits"), centres)
+        uniform = f"(pmod(xxhash64({seed}, {step}, attempt, bits), 1L << 52) + 1) / (1L << 52)"
+        drawn = (
+            points.select("*", F.posexplode(squares).alias("attempt", "square"))
+            .groupBy("attempt")
+            .agg(F.expr(f"min_by(bits, try_divide(-ln({uniform}), weight * square)) AS bits"))
+        )
+        bits = drawn.toArrow().sort_by("attempt")["bits"].combine_chunks()
+        if bits.null_count:
+            break
+        centres = np.hstack([centres, np.vstack(list(_unpack(bits, centres)))[:, None]])
+    return centres
 
-def _cluster_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, the weighted sum of its nearest points, followed by their total weight."""
-    nearest = _squared_distances(points, centres).argmin(axis=1)
-    membership = (nearest == np.arange(len(centres))[:, None]) * weights.astype(float)
-    return np.column_stack([membership @ points, membership.sum(axis=1)])
 
+def _unpack(bits: pa.Array, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """The points as rows of zeros and ones, as wide as the centres, in parts of bounded size."""
+    width = centres.shape[-1]
+    packed = bits.flatten().to_numpy().astype("<i8").view(np.uint8).reshape(len(bits), -1)
+    for part in np.array_split(packed, len(bits) * width // _COORDINATES_AT_ONCE + 1):
+        yield np.unpackbits(part, axis=1, count=width, bitorder="little").astype(float)
 
-def _means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.divide(sums[:, :-1], sums[:, -1:], out=centres.copy(), where=sums[:, -1:] > 0)
 
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    products = np.tensordot(points, 1 - 2 * centres, (1, -1))
+    return np.maximum(products + (centres**2).sum(axis=-1), 0)
 
-def _sum_partition(centres: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        points = _unpack(batch["bits"].to_numpy(), centres.shape[1])
-        totals = _cluster_sums(points, batch["weight"].to_numpy(), centres).ravel()
-        yield pd.DataFrame({"slot": np.arange(len(totals)), "total": totals})
 
+def _nearest_squares(bits: Column, centres: np.ndarray) -> Column:
+    """For each attempt, the squared distance to its nearest centre; without any, the greatest."""
 
-def _seed(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """The best of a few runs of weighted k-means++."""
+    def measure(batch: pa.Array) -> pa.Array:
+        squares = np.vstack([_squared_distances(part, centres) for part in _unpack(batch, centres)])
+        return pa.array(list(squares.min(axis=-1, initial=centres.shape[-1])))
 
-    def costs(centres: np.ndarray) -> np.ndarray:
-        return weights * _squared_distances(points, centres).min(axis=1, initial=points.shape[1])
+    return F.arrow_udf(measure, "array<double>")(bits)
 
-    def attempt() -> np.ndarray:
-        centres = points[:0]
-        while len(centres) < k:
-            odds = costs(centres)
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        for _ in range(_MAX_ITERATIONS):
-            centres = _means(_cluster_sums(points, weights, centres), centres)
-        return centres
 
-    return min((attempt() for _ in range(_SEEDING_ATTEMPTS)), key=lambda found: costs(found).sum())
+def _sum_partition(
+    centres: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per attempt and centre, the weighted sum of its points, their weight and their cost."""
+    attempts, k, width = centres.shape
+    sums = np.zeros((attempts, k, width + 2))
+    for batch in batches:
+        weights = batch["weight"].to_numpy()
+        for points in _unpack(batch["bits"], centres):
+            own, weights = np.split(weights, [len(points)])
+            squares = _squared_distances(points, centres)
+            members = (squares.argmin(axis=-1)[..., None] == np.arange(k)) * own[:, None, None]
+            sums[..., :width] += np.tensordot(members.astype(float), points, (0, 0))
+            sums[..., width] += members.sum(axis=0)
+            sums[..., -1] += (members * squares).sum(axis=0)
+    yield pa.record_batch({"slot": np.arange(sums.size), "total": sums.ravel()})

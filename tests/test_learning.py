@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from kerbstone.learning import forecast, injury_risk, linkage, queries, typology
 from kerbstone.models.staging import read_staged
+from kerbstone.operators import bit_kmeans
 from kerbstone.schema import CASUALTY, CRASH, UNITS
+from kerbstone.session import local_frame
 from tests.samples import casualty, crash, unit
 from tests.support import assert_rows, data_folder, run_sql, write_tables
 
@@ -46,6 +49,15 @@ def test_injury_scores_ignore_later_labels_and_cover_odd_rows(spark, awkward_dat
     assert first and all(0 < row.probability < 1 for row in first)
 
 
+def test_an_injury_fit_that_is_cut_short_says_so(spark, tmp_path, caplog):
+    crashes = read_staged(spark, data_folder("sf0.001"), CRASH)
+    profiles = crashes.selectExpr("*", "csef_severity <=> '2: MI' AS injured", "1L AS crashes")
+    injury_risk.fit(profiles, str(tmp_path / "whole"))
+    assert "not converged" not in caplog.text
+    injury_risk.fit(profiles, str(tmp_path / "short"), max_iterations=2)
+    assert "not converged" in caplog.text
+
+
 def test_odds_zero_the_gradient_of_the_penalised_loss(spark, any_data):
     rows = run_sql(
         any_data,
@@ -89,6 +101,12 @@ def test_the_forecast_covers_every_month_and_never_sees_its_year(spark, any_data
     assert all(0 <= row.forecast_crashes < math.inf for row in blind.collect())
 
 
+def test_the_forecast_uses_history_of_any_age(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"raw_crash": [crash(name, year="1950") for name in "abc"]})
+    forecasts = queries.monthly_crash_forecast(spark, data_dir).collect()
+    assert sum(row.forecast_crashes for row in forecasts) == pytest.approx(3)
+
+
 def test_typology_recovers_kinds_that_differ_in_any_of_the_three_tables(spark, tmp_path):
     chance, tables = random.Random(3), {"raw_crash": [], "raw_units": [], "raw_casualty": []}
     for kind, size in (("town", 90), ("country", 60), ("walker", 30)):
@@ -110,6 +128,24 @@ def test_typology_recovers_kinds_that_differ_in_any_of_the_three_tables(spark, t
     assert "unit_type=On foot" in walkers.description
 
 
+def test_a_kind_marked_only_by_the_rarest_of_many_labels_is_found(spark, tmp_path):
+    usual = [unit(str(n), str(k), unit_type=f"type {k}") for n in range(20) for k in range(90)]
+    rare = [unit(str(n), "99", unit_type="zebra") for n in range(3)]
+    tables = {"raw_crash": [crash(str(n)) for n in range(20)], "raw_units": usual + rare}
+    kinds = queries.crash_typology(spark, write_tables(tmp_path, tables)).where("kind_id = 2")
+    assert_rows(kinds.drop("kind_id"), [(str(n), "unit_type=zebra", 0.0) for n in range(3)])
+
+
+def test_a_kind_of_light_points_is_found_behind_thousands_of_heavier_ones(spark, caplog):
+    heavy, light = [([n, 0], 2) for n in range(6_000)], [([n, -1], 1) for n in range(1_500)]
+    points = local_frame(spark, heavy + light, "bits array<long>, weight long").coalesce(2)
+    centres, sizes = bit_kmeans.fit(points, width=128, k=2, seed=1)
+    assert sizes.tolist() == [12_000, 1_500] and centres[:, -1].tolist() == [0, 1]
+    assert "not settled" not in caplog.text
+    bit_kmeans.fit(points, width=128, k=2, seed=1, max_iterations=1)
+    assert "not settled" in caplog.text
+
+
 def test_typology_assigns_every_crash_report_once(spark, any_data):
     assigned = queries.crash_typology(spark, any_data).where("kind_id BETWEEN 1 AND 8")
     reports = run_sql(any_data, "SELECT DISTINCT report_id FROM {{stg_crash}}")
@@ -147,7 +183,34 @@ def test_renumbered_crashes_are_matched_despite_a_revised_time_or_site(spark, tm
     truth = {(f"renumbered{n}-R2", f"{n}-R1") for n in range(200)}
     assert len(found & truth) > 0.95 * max(len(found), len(truth))
     assert result.recall > 0.95
-    assert "facts+road" not in [rule.agrees_on for rule in result.rules]
+    assert all("time" in row.agrees_on or "site" in row.agrees_on for row in matched)
+
+
+@pytest.mark.parametrize("revision", ["across midnight", "time and place", "crowded"])
+def test_slightly_moved_copies_are_matched(spark, tmp_path, revision):
+    chance, tables = random.Random(5), {"raw_crash": []}
+
+    def describe(minute, x, y):
+        at = datetime(2019, 12, 25) + timedelta(minutes=minute)
+        date = {part: str(getattr(at, part)) for part in ("year", "month", "day")}
+        place = {"accloc_x": f"{x:.1f}", "accloc_y": f"{y:.1f}", "unique_loc": f"{x}/{y}"}
+        return {"time": f"{at:%H:%M}", **date, **place}
+
+    for n in range(2_400):
+        minutes, extent = (600, 1_000) if revision == "crowded" else (14 * 1_440, 50_000)
+        at = [chance.randrange(minutes), chance.uniform(9, extent), chance.uniform(9, extent)]
+        facts = {"crash_type": chance.choice("ab"), "lga_name": chance.choice("abcdefgh")}
+        moved = [at[0] + 1, at[1] + 1, at[2]]
+        if revision == "across midnight" and n < 100:
+            at[0] = at[0] // 1_440 * 1_440 + 1_437
+            moved = [at[0] + 5, *at[1:]]
+        tables["raw_crash"].append(crash(f"{n}-R{1 + n // 2_000}", **facts, **describe(*at)))
+        if n < 100:
+            tables["raw_crash"].append(crash(f"copy{n}-R2", **facts, **describe(*moved)))
+    matches = queries.match_renumbered_crashes(spark, write_tables(tmp_path, tables))
+    found = {row[:2] for row in matches.where("report_id != crash_id").collect()}
+    truth = {(f"copy{n}-R2", f"{n}-R1") for n in range(100)}
+    assert len(found & truth) >= 0.9 * max(len(found), len(truth))
 
 
 def test_matching_recognises_republished_crashes_without_their_ids(spark):
