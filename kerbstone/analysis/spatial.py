@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from kerbstone.functions.measures import row_count
 from kerbstone.functions.times import clock_seconds, clock_time
 from kerbstone.operators.components import connected_components
-from kerbstone.operators.joins import lookup, salted_join, salted_lookup
+from kerbstone.operators.joins import lookup, salted_lookup
+from kerbstone.operators.proximity import earlier_in_reach
 from kerbstone.operators.rows import require_not_null, union_all
 from kerbstone.schema import INJURY_SEVERITIES
 from kerbstone.session import local_frame, materialize
@@ -20,8 +21,6 @@ MAP_EXTENT = (1, 100_000_000)
 
 # A cell's number is cell_x times this, plus cell_y, so numbers sort by x and then y.
 _COLUMN_HEIGHT = 2**32
-# Search cells are this many times the search distance, so a search touches three on average.
-_CELL_SIZE = 4
 _SPOT = ("t", "x", "y")
 
 
@@ -73,7 +72,7 @@ def secondary_crashes(crash: DataFrame, metres: int = 500, seconds: int = 3_600)
     """The reports that came shortly after another one nearby, with the closest one in time.
 
     Reports that lie only at one and the same time and place are compared as a single party, so
-    that any number of them costs no more than one. Parties meet only within a grid cell.
+    that any number of them costs no more than one.
     """
     sightings = materialize(
         on_the_map(crash)
@@ -91,10 +90,11 @@ def secondary_crashes(crash: DataFrame, metres: int = 500, seconds: int = 3_600)
         .agg(F.expr("min(report_id) AS party"), row_count("reports"))
         .selectExpr("* EXCEPT (own_id)", "own_id IS NOT NULL AS scattered")
     )
-    followers = materialize(_followers(_nearby_pairs(points, metres, seconds)))
-    single_reports = followers.where("t IS NULL").withColumnRenamed("party", "report_id")
-    crowds = salted_lookup(sightings, followers.where("t IS NOT NULL"), _SPOT, "inner")
-    return union_all([single_reports, crowds.join(scattered, "report_id", "left_anti")]).selectExpr(
+    followers = materialize(earlier_in_reach(points, metres, seconds))
+    crowds = points.where("reports > 1").join(followers, "party")
+    companions = salted_lookup(sightings, materialize(crowds), _SPOT, "inner")
+    companions = companions.where("report_id != party").join(scattered, "report_id", "left_anti")
+    return union_all([followers.withColumnRenamed("party", "report_id"), companions]).selectExpr(
         "report_id",
         "closest.party AS primary_report_id",
         "closest.gap AS gap_seconds",
@@ -102,50 +102,6 @@ def secondary_crashes(crash: DataFrame, metres: int = 500, seconds: int = 3_600)
     )
 
 
-def _followers(pairs: DataFrame) -> DataFrame:
-    """One row per later party. It keeps its time and place if it stands for several reports."""
-    crowded_spot = [F.expr(f"if(reports > 1, {axis}, NULL) AS {axis}") for axis in _SPOT]
-    # Two parties can meet several times only if one is scattered. All other pairs are summed at
-    # once, in the task that finds them, and never shuffled.
-    partner = F.expr("if(scattered OR earlier.scattered, earlier.party, NULL) AS partner")
-    return (
-        pairs.where("party != earlier.party")
-        .groupBy("party", *crowded_spot, partner)
-        .agg(
-            F.expr("min(struct(t - earlier.t AS gap, earlier.party)) AS closest"),
-            F.expr("sum(earlier.reports) AS each_once"),
-            F.expr("max(earlier.reports) AS partner_size"),
-        )
-        .groupBy("party", *_SPOT)
-        .agg(
-            F.expr("min(closest) AS closest"),
-            F.expr("sum(if(partner IS NULL, each_once, partner_size)) AS earlier_reports"),
-        )
-    )
-
-
-def _nearby_pairs(points: DataFrame, metres: int, seconds: int) -> DataFrame:
-    """Each point with every `earlier` one in reach, by an equi-join on cells of space and time."""
-    side, span = _CELL_SIZE * metres, _CELL_SIZE * seconds
-    earlier = points.selectExpr(
-        f"floor(x / {side}) AS cell_x",
-        f"floor(y / {side}) AS cell_y",
-        f"floor(t / {span}) AS cell_t",
-        "struct(*) AS earlier",
-    )
-    reach = {
-        "cell_x": f"floor((x - {metres}) / {side}), floor((x + {metres}) / {side})",
-        "cell_y": f"floor((y - {metres}) / {side}), floor((y + {metres}) / {side})",
-        "cell_t": f"floor((t - {seconds}) / {span}), floor(t / {span})",
-    }
-    for name, ends in reach.items():
-        points = points.withColumn(name, F.expr(f"explode(sequence({ends}))"))
-    return salted_join(points, earlier, list(reach)).where(
-        f"""t - earlier.t BETWEEN 1 AND {seconds}
-        AND (x - earlier.x) * (x - earlier.x) + (y - earlier.y) * (y - earlier.y) <= {metres**2}"""
-    )
-
-
 def injury_crash_centres(crash: DataFrame, k: int = 12, iterations: int = 20) -> DataFrame:
     """Centres of gravity of injury crashes, by k-means started from the busiest councils."""
     injuries = on_the_map(crash).where(F.col("csef_severity").isin(*INJURY_SEVERITIES))

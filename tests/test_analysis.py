@@ -1,12 +1,15 @@
 """Iterative and approximate analyses against brute force, and analyses of hot groups."""
 
 import math
+import random
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
 from kerbstone.analysis import duplicates, queries, road_users, sketches, spatial
 from kerbstone.models.staging import read_staged
+from kerbstone.operators import proximity
 from kerbstone.schema import CRASH
 from kerbstone.session import local_frame
 from tests.support import assert_rows, run_sql
@@ -109,6 +112,45 @@ def test_ten_billion_pairs_at_one_spot_are_counted_without_being_listed(spark):
     assert_rows(followers.groupBy(followers.columns).count(), [("0", 1, 100_000, 100_000)])
 
 
+def sighted(spark, sightings):
+    start = datetime(2019, 12, 31, 23)
+    rows = [(name, str(start + timedelta(seconds=t)), x, y) for name, t, x, y in sightings]
+    schema = "report_id string, crash_date_time string, longitude double, latitude double"
+    return local_frame(spark, rows, schema)
+
+
+def followed_by_brute_force(sightings, names):
+    ids, t, x, y = map(np.array, zip(*sightings, strict=True))
+    for name in names:
+        gaps, dx, dy = (axis[ids == name, None] - axis for axis in (t, x, y))
+        close = (ids != name) & (gaps > 0) & (gaps <= 3_600) & (dx * dx + dy * dy <= 500**2)
+        if close.any():
+            gap = int(gaps[close].min())
+            primary = min(ids[(close & (gaps == gap)).any(axis=0)].tolist())
+            yield name, primary, gap, len(set(ids[close.any(axis=0)]))
+
+
+@pytest.mark.parametrize("slice_points", [150, 16_384])
+def test_secondary_crashes_at_the_very_limits_of_reach(spark, monkeypatch, slice_points):
+    monkeypatch.setattr(proximity, "_SLICE_POINTS", slice_points)
+    chance = random.Random(1)
+    metres = [1500.0, 1700.0, 1999.5, 2000.0, 2100.0, 2300.0, 2400.0, 2500.1]
+    names = [*map(str, range(400)), *map(str, chance.choices(range(100), k=150)), *["hot"] * 200]
+    seconds = [0, 1, 1_800, 3_600, 3_601, 5_400, 7_201, 20_000]
+    sightings = [(name, chance.choice(seconds), *chance.choices(metres, k=2)) for name in names]
+    expected = followed_by_brute_force(sightings, set(names))
+    assert_rows(spatial.secondary_crashes(sighted(spark, sightings)), expected)
+
+
+@pytest.mark.parametrize("side", [300, 1_200])
+def test_a_crowd_of_distinct_points_is_counted_without_pairing_them(spark, side):
+    chance = random.Random(side)
+    places = ([2_100 + side * chance.random() for _ in "xy"] for _ in range(50_000))
+    sightings = [(str(n), chance.randrange(3_600), *place) for n, place in enumerate(places)]
+    found = spatial.secondary_crashes(sighted(spark, sightings)).where("int(report_id) < 50")
+    assert_rows(found, followed_by_brute_force(sightings, map(str, range(50))))
+
+
 def test_the_pairs_in_a_huge_report_are_counted_without_being_listed(spark):
     units = spark.range(10**6).selectExpr(
         "'a' AS report_id", "if(id = 0, 'Bus', 'Car') AS unit_type"
