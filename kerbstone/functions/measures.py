@@ -14,6 +14,14 @@ def sums_or_zero(*columns: str) -> list[Column]:
     return [F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in columns]
 
 
+def known_counts(*columns: str) -> list[Column]:
+    """How many values each column has, under its name with `known_` in front.
+
+    Beside a sum, it tells when taking rows out again has left the sum without any value.
+    """
+    return [F.expr(f"count(`{name}`) AS `known_{name}`") for name in columns]
+
+
 def row_count(name: str) -> Column:
     """The number of rows in the group, under the given name."""
     return F.expr(f"count(*) AS `{name}`")

@@ -3,9 +3,11 @@
 The casualty and vehicle marts count pairs of a child row and a crash row with the same report id.
 Both sides are written as counts that get multiplied, so a report that holds millions of rows on
 each side can be joined as a handful.
+
+Each mart is made in two steps: its totals, which can be added and subtracted, and then the rates.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -13,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.bands import VEHICLE_AGE_YEAR, age_band, vehicle_age_band
-from kerbstone.functions.measures import conditional_counts, rate_pct, row_count, sums
+from kerbstone.functions.measures import conditional_counts, known_counts, rate_pct, row_count, sums
+from kerbstone.functions.text import folded
 from kerbstone.operators.joins import join_counts
 from kerbstone.operators.rows import require_not_null
 from kerbstone.schema import FATAL, MINOR_INJURY, PROPERTY_DAMAGE, SERIOUS_INJURY
@@ -29,6 +32,9 @@ CONDITIONS = (
 )
 CRASH_CLASS = ("crash_year", "csef_severity")
 CASUALTY_PROFILE = ("age_group", "sex", "casualty_type", "injury_extent")
+_CASUALTY_KEY = ("crash_year", *CASUALTY_PROFILE, "csef_severity")
+_VEHICLE_KEY = ("crash_year", "unit_type", "vehicle_age_group", "csef_severity")
+_AXES = ("longitude", "latitude")
 
 # What one row adds to each count.
 CRASH_COUNTS = {"crash_rows": "1", "dui_crashes": "dui_involved", "drug_crashes": "drugs_involved"}
@@ -38,10 +44,10 @@ CASUALTY_COUNTS = {
     "no_seatbelt_count": "0",
     "thrown_out_count": "thrown_out",
 }
-_UNBELTED = "coalesce(upper(seat_belt) IN ('NOT WORN', 'UNKNOWN'), false)"
 _UNIT_COUNTS = {
     "units": "1",
     "casualties": "casualties_in_unit",
+    "known_casualties": "casualties_in_unit IS NOT NULL",
     "rollovers": "rolled_over",
     "fires": "caught_fire",
     "towing": "is_towing",
@@ -55,6 +61,7 @@ _SEVERITY_COUNTS = {
     "minor_injury_crashes": MINOR_INJURY,
     "pdo_crashes": PROPERTY_DAMAGE,
 }
+_SEVERE_COUNTS = ("fatal_crashes", "serious_injury_crashes")
 
 
 def outcome_totals() -> list[Column]:
@@ -62,9 +69,27 @@ def outcome_totals() -> list[Column]:
     return [row_count("total_crashes"), *sums(*_PEOPLE)]
 
 
-def centroid() -> list[Column]:
-    """A group's mean position. Each axis skips its own nulls."""
-    return [F.round(F.avg(axis), 6).alias(f"avg_{axis}") for axis in ("longitude", "latitude")]
+def _position_totals() -> Iterator[Column]:
+    """Sums of whole metres, of fractions and of absurd values, so that none swamps another."""
+    for axis in _AXES:
+        usual, absurd = (f"if(abs({axis}) {test} 1e9, {axis}, NULL)" for test in ("<", ">="))
+        yield F.expr(f"sum(rint({usual})) AS whole_{axis}")
+        yield F.expr(f"sum({usual} - rint({usual})) AS fraction_{axis}")
+        yield F.expr(f"sum({absurd}) AS absurd_{axis}")
+        yield F.expr(f"count({absurd}) AS known_absurd_{axis}")
+    yield from known_counts(*_AXES)
+
+
+def centroid() -> Iterator[Column]:
+    """A group's mean position, from its totals. Each axis skips its own nulls."""
+    for axis in _AXES:
+        total = " + ".join(f"zeroifnull({part}_{axis})" for part in ("whole", "fraction", "absurd"))
+        yield F.expr(f"round(try_divide({total}, known_{axis}), 6) AS avg_{axis}")
+
+
+def is_unbelted(seat_belt: Column) -> Column:
+    """Whether a belt was not worn or is not known to have been, in any case and padding."""
+    return folded(seat_belt).isin("not worn", "unknown").eqNullSafe(True)
 
 
 def _severity_counts(*names: str) -> list[Column]:
@@ -85,17 +110,29 @@ def with_location(crash: DataFrame) -> DataFrame:
     return require_not_null(crash, "suburb", "lga_name")
 
 
+def _crash_totals(crash: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
+    common = (*outcome_totals(), *known_counts(*_PEOPLE), *_substance_counts())
+    return crash.groupBy(*key).agg(*common, *more)
+
+
 def mart_crash_severity_trends(crash: DataFrame) -> DataFrame:
     """Crash outcomes and substance involvement by year and severity."""
-    return (
-        require_not_null(crash, *CRASH_CLASS)
-        .groupBy(*CRASH_CLASS)
-        .agg(*outcome_totals(), *_substance_counts())
-        .select(
-            "*",
-            rate_pct("dui_crashes", "total_crashes", 2).alias("dui_rate_pct"),
-            rate_pct("drug_crashes", "total_crashes", 2).alias("drug_rate_pct"),
-        )
+    return _severity_rates(_severity_totals(crash))
+
+
+def _severity_totals(crash: DataFrame) -> DataFrame:
+    return _crash_totals(require_not_null(crash, *CRASH_CLASS), CRASH_CLASS)
+
+
+def _severity_rates(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        *CRASH_CLASS,
+        "total_crashes",
+        *_PEOPLE,
+        "dui_crashes",
+        "drug_crashes",
+        rate_pct("dui_crashes", "total_crashes", 2).alias("dui_rate_pct"),
+        rate_pct("drug_crashes", "total_crashes", 2).alias("drug_rate_pct"),
     )
 
 
@@ -104,41 +141,46 @@ def mart_high_risk_locations(crash: DataFrame) -> DataFrame:
 
     The fatality rate counts deaths per hundred crashes, so it can exceed 100.
     """
+    return _location_rates(_location_totals(crash))
+
+
+def _location_totals(crash: DataFrame) -> DataFrame:
     severities = _severity_counts(*_SEVERITY_COUNTS)
-    return (
-        with_location(crash)
-        .groupBy(*LOCATION)
-        .agg(*outcome_totals(), *severities, *_substance_counts(), *centroid())
-        .select(
-            *LOCATION,
-            "total_crashes",
-            *_PEOPLE,
-            *_SEVERITY_COUNTS,
-            rate_pct("total_fatalities", "total_crashes", 3).alias("fatality_rate_pct"),
-            rate_pct("dui_crashes", "total_crashes", 2).alias("dui_rate_pct"),
-            "avg_longitude",
-            "avg_latitude",
-        )
+    return _crash_totals(with_location(crash), LOCATION, *severities, *_position_totals())
+
+
+def _location_rates(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        *LOCATION,
+        "total_crashes",
+        *_PEOPLE,
+        *_SEVERITY_COUNTS,
+        rate_pct("total_fatalities", "total_crashes", 3).alias("fatality_rate_pct"),
+        rate_pct("dui_crashes", "total_crashes", 2).alias("dui_rate_pct"),
+        *centroid(),
     )
 
 
 def mart_conditions_analysis(crash: DataFrame) -> DataFrame:
     """Crash outcomes by weather, surface, moisture, light and speed zone."""
-    severe = ("fatal_crashes", "serious_injury_crashes")
-    return (
-        require_not_null(crash, "weather_condition", "road_surface")
-        .groupBy(*CONDITIONS)
-        .agg(*outcome_totals(), *_severity_counts(*severe), *_substance_counts())
-        .select(
-            *CONDITIONS,
-            "total_crashes",
-            *_PEOPLE,
-            *severe,
-            rate_pct("total_fatalities", "total_crashes", 3).alias("fatality_rate_pct"),
-            rate_pct("total_serious_injuries", "total_crashes", 3).alias("serious_injury_rate_pct"),
-            "dui_crashes",
-            "drug_crashes",
-        )
+    return _conditions_rates(_conditions_totals(crash))
+
+
+def _conditions_totals(crash: DataFrame) -> DataFrame:
+    described = require_not_null(crash, "weather_condition", "road_surface")
+    return _crash_totals(described, CONDITIONS, *_severity_counts(*_SEVERE_COUNTS))
+
+
+def _conditions_rates(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        *CONDITIONS,
+        "total_crashes",
+        *_PEOPLE,
+        *_SEVERE_COUNTS,
+        rate_pct("total_fatalities", "total_crashes", 3).alias("fatality_rate_pct"),
+        rate_pct("total_serious_injuries", "total_crashes", 3).alias("serious_injury_rate_pct"),
+        "dui_crashes",
+        "drug_crashes",
     )
 
 
@@ -149,7 +191,10 @@ def crash_counts(crash: DataFrame) -> DataFrame:
 
 def casualty_counts(casualty: DataFrame, count_unbelted: bool = False) -> DataFrame:
     """Each casualty of the mart as counts, with its report and profile."""
-    counts = CASUALTY_COUNTS | ({"no_seatbelt_count": _UNBELTED} if count_unbelted else {})
+    counts = CASUALTY_COUNTS
+    if count_unbelted:
+        casualty = casualty.withColumn("unbelted", is_unbelted(F.col("seat_belt")))
+        counts = counts | {"no_seatbelt_count": "unbelted"}
     return (
         require_not_null(casualty, "sex", "casualty_type")
         .withColumn("age_group", age_band(F.col("age")))
@@ -158,20 +203,20 @@ def casualty_counts(casualty: DataFrame, count_unbelted: bool = False) -> DataFr
 
 
 def sum_casualty_counts(counts: DataFrame) -> DataFrame:
-    """Add up counts that have a crash year and severity into mart rows, each `weight` times."""
-    key = ("crash_year", *CASUALTY_PROFILE, "csef_severity")
+    """Add up counts that have a crash year and severity into totals, each `weight` times."""
     weighted = [F.expr(f"sum({name} * weight) AS {name}") for name in CASUALTY_COUNTS]
-    return (
-        counts.groupBy(*key)
-        .agg(*weighted)
-        .select(
-            *key,
-            "total_casualties",
-            "hospitalised_count",
-            rate_pct("hospitalised_count", "total_casualties", 2).alias("hospitalisation_rate_pct"),
-            "no_seatbelt_count",
-            "thrown_out_count",
-        )
+    return counts.groupBy(*_CASUALTY_KEY).agg(*weighted)
+
+
+def casualty_rates(totals: DataFrame) -> DataFrame:
+    """The rows of the casualty mart, from its totals."""
+    return totals.select(
+        *_CASUALTY_KEY,
+        "total_casualties",
+        "hospitalised_count",
+        rate_pct("hospitalised_count", "total_casualties", 2).alias("hospitalisation_rate_pct"),
+        "no_seatbelt_count",
+        "thrown_out_count",
     )
 
 
@@ -183,6 +228,12 @@ def mart_casualty_demographics(
     Casualties without a crash stay, under a null year. In the published mart `no_seatbelt_count`
     is always 0; `count_unbelted` fills it with the belts that were not worn or not known.
     """
+    return casualty_rates(_casualty_totals(casualty, crash, count_unbelted))
+
+
+def _casualty_totals(
+    casualty: DataFrame, crash: DataFrame, count_unbelted: bool = False
+) -> DataFrame:
     people, counts = casualty_counts(casualty, count_unbelted), [*CASUALTY_COUNTS, *CRASH_COUNTS]
     paired = join_counts(people, crash_counts(crash), ["report_id"], counts, "left")
     return sum_casualty_counts(paired.withColumn("weight", F.expr("coalesce(crash_rows, 1)")))
@@ -195,78 +246,101 @@ def mart_vehicle_analysis(
 
     Units without a crash drop out. Substance flags belong to the crash, so all its units count.
     """
+    return _vehicle_rates(_vehicle_totals(units, crash, as_of))
+
+
+def _vehicle_totals(units: DataFrame, crash: DataFrame, as_of: int = VEHICLE_AGE_YEAR) -> DataFrame:
     vehicles = (
         require_not_null(units, "unit_type")
         .withColumn("vehicle_age_group", vehicle_age_band(F.col("vehicle_year"), as_of))
         .selectExpr("report_id", "unit_type", "vehicle_age_group", *_as_counts(_UNIT_COUNTS))
     )
     crashes = crash_counts(require_not_null(crash, "crash_year"))
-    key = ("crash_year", "unit_type", "vehicle_age_group", "csef_severity")
     return (
         join_counts(vehicles, crashes, ["report_id"], [*_UNIT_COUNTS, *CRASH_COUNTS])
-        .groupBy(*key)
+        .groupBy(*_VEHICLE_KEY)
         .agg(
             F.expr("sum(units * crash_rows) AS total_units_involved"),
             F.expr("sum(casualties * crash_rows) AS total_casualties"),
+            F.expr("sum(known_casualties * crash_rows) AS known_total_casualties"),
             F.expr("sum(rollovers * crash_rows) AS rollover_count"),
             F.expr("sum(fires * crash_rows) AS fire_count"),
             F.expr("sum(units * dui_crashes) AS dui_involved_units"),
             F.expr("sum(units * drug_crashes) AS drug_involved_units"),
             F.expr("sum(towing * crash_rows) AS towing_count"),
         )
-        .select(
-            *key,
-            "total_units_involved",
-            "total_casualties",
-            "rollover_count",
-            "fire_count",
-            rate_pct("rollover_count", "total_units_involved", 3).alias("rollover_rate_pct"),
-            rate_pct("fire_count", "total_units_involved", 3).alias("fire_rate_pct"),
-            "dui_involved_units",
-            "drug_involved_units",
-            "towing_count",
-        )
+    )
+
+
+def _vehicle_rates(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        *_VEHICLE_KEY,
+        "total_units_involved",
+        "total_casualties",
+        "rollover_count",
+        "fire_count",
+        rate_pct("rollover_count", "total_units_involved", 3).alias("rollover_rate_pct"),
+        rate_pct("fire_count", "total_units_involved", 3).alias("fire_rate_pct"),
+        "dui_involved_units",
+        "drug_involved_units",
+        "towing_count",
     )
 
 
 class Mart(NamedTuple):
-    """A mart's builder, its staged inputs, its counting column and its published sort order."""
+    """A mart's two steps, its key, its staged inputs, its counting column and its sort order."""
 
-    build: Callable[..., DataFrame]
+    totals: Callable[..., DataFrame]
+    rates: Callable[[DataFrame], DataFrame]
+    key: tuple[str, ...]
     inputs: tuple[str, ...]
     volume: str
     order: dict[str, Callable[[str], Column]]
 
+    def build(self, *staged: DataFrame) -> DataFrame:
+        """The mart of the staged tables that it names as `inputs`."""
+        return self.rates(self.totals(*staged))
+
 
 _DEADLIEST_FIRST = {"total_fatalities": F.desc_nulls_last, "total_crashes": F.desc_nulls_last}
 
 MARTS = {
     "mart_crash_severity_trends": Mart(
-        mart_crash_severity_trends,
+        _severity_totals,
+        _severity_rates,
+        key=CRASH_CLASS,
         inputs=("stg_crash",),
         volume="total_crashes",
         order={"crash_year": F.asc_nulls_last, "csef_severity": F.asc_nulls_last},
     ),
     "mart_high_risk_locations": Mart(
-        mart_high_risk_locations,
+        _location_totals,
+        _location_rates,
+        key=LOCATION,
         inputs=("stg_crash",),
         volume="total_crashes",
         order=_DEADLIEST_FIRST,
     ),
     "mart_conditions_analysis": Mart(
-        mart_conditions_analysis,
+        _conditions_totals,
+        _conditions_rates,
+        key=CONDITIONS,
         inputs=("stg_crash",),
         volume="total_crashes",
         order=_DEADLIEST_FIRST,
     ),
     "mart_casualty_demographics": Mart(
-        mart_casualty_demographics,
+        _casualty_totals,
+        casualty_rates,
+        key=_CASUALTY_KEY,
         inputs=("stg_casualty", "stg_crash"),
         volume="total_casualties",
         order={"crash_year": F.asc_nulls_last, "total_casualties": F.desc_nulls_last},
     ),
     "mart_vehicle_analysis": Mart(
-        mart_vehicle_analysis,
+        _vehicle_totals,
+        _vehicle_rates,
+        key=_VEHICLE_KEY,
         inputs=("stg_units", "stg_crash"),
         volume="total_units_involved",
         order={"crash_year": F.asc_nulls_last, "total_units_involved": F.desc_nulls_last},

@@ -102,5 +102,4 @@ def top_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def unbelted_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the hurt vehicle occupants whose seat belt was not worn or not known."""
     casualty, crash = (read_staged(spark, data_dir, kind) for kind in (CASUALTY, CRASH))
-    mart = marts.mart_casualty_demographics(casualty, crash, count_unbelted=True)
-    return reports.unbelted_casualties(mart)
+    return reports.unbelted_casualties(casualty, crash)

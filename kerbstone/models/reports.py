@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.measures import rate_pct, sums_or_zero
-from kerbstone.models.marts import LOCATION
+from kerbstone.functions.measures import rate_pct, row_count, sums_or_zero
+from kerbstone.models.marts import LOCATION, is_unbelted
 
 
 class YearRange(NamedTuple):
@@ -77,10 +77,23 @@ def top_vehicle_types(vehicles: DataFrame, years: YearRange, k: int = 10) -> Dat
     return _top(totals, "total_units_involved", ("unit_type",), k)
 
 
-def unbelted_casualties(demographics: DataFrame) -> DataFrame:
-    """Hurt vehicle occupants per year, from a casualty mart built with `count_unbelted`."""
+def unbelted_casualties(casualty: DataFrame, crash: DataFrame) -> DataFrame:
+    """Hurt drivers and passengers per year, and how many were not known to be belted.
+
+    It is counted from the staged rows, because the casualty mart drops those without a sex and
+    repeats others. Each counts once, in the latest year of its report, or a null year without one.
+    """
+    occupants = (
+        casualty.where("casualty_type IN ('Driver', 'Passenger')")
+        .groupBy("report_id")
+        .agg(
+            row_count("total_casualties"),
+            F.count_if(is_unbelted(F.col("seat_belt"))).alias("no_seatbelt_count"),
+        )
+    )
+    years = crash.groupBy("report_id").agg(F.max("crash_year").alias("crash_year"))
     return (
-        demographics.where("casualty_type IN ('Driver', 'Passenger')")
+        occupants.join(years, "report_id", "left")
         .groupBy("crash_year")
         .agg(*sums_or_zero("total_casualties", "no_seatbelt_count"))
         .withColumn("no_seatbelt_rate_pct", rate_pct("no_seatbelt_count", "total_casualties", 2))
