@@ -12,8 +12,9 @@ from kerbstone.models.marts import MARTS
 from kerbstone.models.reports import YearRange
 from kerbstone.models.staging import publish_views, stage_all
 from kerbstone.plans import build, dashboard, export, incremental, ingest, refresh
+from kerbstone.plans.mart_refresh import update_with_marts
+from kerbstone.plans.reconcile import audit_marts
 from kerbstone.session import create_session
-from kerbstone.sources.landing import LandingFolder
 from kerbstone.sources.tables import SCHEMAS, read_table
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming import ingestion, marts, monitors
@@ -25,6 +26,7 @@ _QUERY_PACKAGES = "sources releases models quality plans streaming analysis lear
 _STREAMS = {
     "land-downloads": (ingestion.land_downloads, ["portal_downloads"], ["landing"]),
     "merge-crashes": (ingestion.merge_crashes, ["release_lines"], ["release_files"]),
+    "merge-units": (ingestion.merge_units, ["release_lines"], ["release_files"]),
     "stage-units": (ingestion.stage_units, ["raw_units"], ["raw_crash"]),
     "severity-trends": (marts.severity_trends, ["raw_crash"], []),
     "casualty-demographics": (marts.casualty_demographics, ["raw_casualty", "raw_crash"], []),
@@ -55,18 +57,22 @@ def _show(rows: DataFrame, options: argparse.Namespace, passed: bool = True) ->
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the landing folder's releases into the raw tables."""
     places = (options.landing, options.warehouse)
+    chosen = {name: getattr(options, name) for name in ("strict_keys", "multiline", "whole_rows")}
     if not options.portal:
-        return _show(ingest.ingest_releases(spark, *places, options.strict_keys), options)
+        return _show(ingest.ingest_releases(spark, *places, **chosen), options)
     portal = (read_table(spark, options.portal, f"portal_{n}") for n in ("pages", "downloads"))
-    return _show(ingest.ingest_from_portal(*portal, *places, options.strict_keys), options)
+    return _show(ingest.ingest_from_portal(*portal, *places, **chosen), options)
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> int:
     """Apply newly landed releases to the raw tables, writing only what changed."""
-    source, warehouse = LandingFolder(spark, options.landing), Warehouse(spark, options.warehouse)
-    changes = incremental.apply_new_releases(source, warehouse)
+    reading = ingest.LoadOptions(multiline=options.multiline, whole_rows=options.whole_rows)
+    plan, warehouse = reading.plan(spark, options.landing), Warehouse(spark, options.warehouse)
+    if options.marts:
+        return _show(update_with_marts(plan, warehouse), options)
+    changes = incremental.apply_new_releases(plan, warehouse)
     if options.severity_mart:
-        incremental.refresh_severity_mart(source, warehouse)
+        incremental.refresh_severity_mart(plan, warehouse)
     return _show(changes, options)
 
 
@@ -81,6 +87,12 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show(build.build_results(spark, result), options, result.passed)
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Account for every raw row in the stored marts, changing nothing."""
+    audit = audit_marts(spark, options.warehouse)
+    return _show(audit.rows, options, audit.balanced)
+
+
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> int:
     """Replace the six reports from the stored marts."""
     years = YearRange(*options.years) if options.years else None
@@ -152,6 +164,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict-keys", action="store_true", help="refuse files that lack a key")
     update = command(_update, "landing", "warehouse")
     update.add_argument("--severity-mart", action="store_true", help="refresh its changed years")
+    update.add_argument("--marts", action="store_true", help="refresh all marts from the changes")
+    for reader in (load, update):
+        reader.add_argument("--multiline", action="store_true", help="allow line breaks in quotes")
+        reader.add_argument("--whole-rows", action="store_true", help="without keys, compare rows")
+    command(_audit, "warehouse")
     model = command(_build, "warehouse")
     model.add_argument("--bad-data", choices=("block", "quarantine", "ignore"), default="block")
     model.add_argument("--fill-missing", action="store_true", help="read lacking columns as null")

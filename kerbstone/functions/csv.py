@@ -36,6 +36,8 @@ MISSING_VALUE_TOKENS = (
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
 _FIELD = r'(?:"[^"]*+")++|(?!")[^,]*+'
 _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# Matches all of a line that ends inside a quoted field, in Java and in Python.
+ENDS_IN_QUOTES = r'\ufeff?+(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+"(?:[^"]++|"")*+'
 
 
 def split_fields(line: Column) -> Column:
@@ -51,6 +53,11 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line leaves a quoted field open, so that its line end belongs to that field."""
+    return line.contains('"') & line.rlike(rf"\A{ENDS_IN_QUOTES}\z")
+
+
 def _enclosed(text: Column, mark: str) -> Column:
     return text.startswith(mark) & text.endswith(mark)
 

@@ -58,7 +58,9 @@ def _decode_entities(values: pd.Series) -> pd.Series:
 def decode_entities(value: Column) -> Column:
     """Decode an attribute value as a browser does: '&amp;' is '&', but '&copy=1' stays.
 
-    This runs in Python, in Arrow batches, because Spark has no table of HTML entities.
+    This runs in Python, in Arrow batches, because Spark has no table of HTML entities. Only values
+    with an ampersand are sent there.
     """
     # Marked non-deterministic so that a later filter does not run it a second time.
-    return F.pandas_udf(_decode_entities, "string").asNondeterministic()(value)
+    decode = F.pandas_udf(_decode_entities, "string").asNondeterministic()
+    return F.coalesce(decode(F.when(value.contains("&"), value)), value)

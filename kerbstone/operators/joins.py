@@ -39,6 +39,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return joined.drop(*renamed.values())
 
 
+def broadcast_if_few(rows: DataFrame, most: int) -> DataFrame:
+    """Ask for a broadcast if there are at most so many rows. Otherwise the join shuffles."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left"
 ) -> DataFrame:

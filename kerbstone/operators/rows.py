@@ -1,8 +1,9 @@
 """Filtering, stacking, counting and deduplicating rows."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +39,28 @@ def tally(rows: DataFrame, counts: Collection[str]) -> DataFrame:
     return rows.groupBy(*key).agg(*sums(*(name for name in rows.columns if name in counts)))
 
 
+def tally_within_tasks(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Like `tally` for long `counts`, but only within each batch of rows that a task reads.
+
+    It has no state and no shuffle, so it can thin out a hot key ahead of a stream's stateful step,
+    which gets no partial aggregate from Spark.
+    """
+    columns, key = rows.columns, rows.drop(*counts).columns
+    totals, names = [(name, "sum") for name in counts], {f"{name}_sum": name for name in counts}
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(key, use_threads=False).aggregate(totals)
+            yield from merged.rename_columns(names).select(columns).to_batches()
+
+    return rows.mapInArrow(merge, rows.schema.toNullable())
+
+
 def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Share out a scan that would leave most cores idle. A large scan is not shuffled."""
+    """Share out a scan that would leave most cores idle. Others are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, by) if scan.rdd.getNumPartitions() * 4 <= cores else scan
+    is_small = not scan.isStreaming and scan.rdd.getNumPartitions() * 4 <= cores
+    return scan.repartition(cores, by) if is_small else scan
 
 
 def dedup_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators.rows import union_all
 from kerbstone.session import materialize, run_concurrently
-from kerbstone.sources.archives import list_contents, save_files
+from kerbstone.sources.archives import land_files, list_contents, staging_folder
+from kerbstone.sources.files import Folder
 from kerbstone.sources.portal import choose_downloads, resource_links
 from kerbstone.sources.warehouse import Warehouse
 
@@ -25,31 +26,33 @@ def land_resources(
     """Save the linked files whose names are not in `landed`, unpacking archives.
 
     Returns the stored report: one row per resource, which is 'saved', 'unpacked', 'corrupt' or
-    'failed'. Tasks write the files, each whole or not at all, and a rerun completes the folder.
+    'failed'. Payloads are read and unpacked once, into scratch space, and the winners are then
+    moved in by name. So a file lands whole or not at all, and a rerun completes the folder.
     """
     resources = materialize(choose_downloads(resource_links(pages), downloads, landed))
-    contents = materialize(list_contents(downloads.join(resources, "download_id", "left_semi")))
-    run_concurrently(
-        warehouse.spark,
-        [
-            partial(_save_newest, contents, downloads, landing, warehouse),
-            partial(_report, resources, contents, warehouse),
-        ],
-    )
+    chosen = downloads.join(resources, "download_id", "left_semi")
+    with staging_folder(warehouse.spark) as staging:
+        contents = materialize(list_contents(chosen, staging))
+        run_concurrently(
+            warehouse.spark,
+            [
+                partial(_save_newest, contents, staging, landing, warehouse),
+                partial(_report, resources, contents, warehouse),
+            ],
+        )
     return warehouse.read(FETCH_REPORT)
 
 
-def _save_newest(
-    contents: DataFrame, downloads: DataFrame, landing: str, warehouse: Warehouse
-) -> None:
+def _save_newest(contents: DataFrame, staging: Folder, landing: str, warehouse: Warehouse) -> None:
     offers = contents.where("NOT corrupt").selectExpr("member_path AS file_path", "download_id")
     known = [warehouse.read(FILE_ORIGINS)] if warehouse.exists(FILE_ORIGINS) else []
     newest = union_all([offers, *known]).groupBy("file_path").agg(F.max("download_id"))
     # Archives are unpacked on every run, while saved CSV files are skipped. Recording the origins
     # first keeps a rerun from putting an archive's older copy over such a file.
     warehouse.replace(FILE_ORIGINS, newest.toDF(*offers.columns))
-    wanted = offers.join(warehouse.read(FILE_ORIGINS), offers.columns, "left_semi")
-    warehouse.replace(UNSAVED_FILES, save_files(downloads, wanted, landing))
+    origins = warehouse.read(FILE_ORIGINS).withColumnRenamed("file_path", "member_path")
+    winners = contents.join(origins, origins.columns, "left_semi")
+    warehouse.replace(UNSAVED_FILES, land_files(winners, staging, landing))
     if unsaved := warehouse.read(UNSAVED_FILES).count():
         log.warning("%d files have names that cannot be stored; see %s", unsaved, UNSAVED_FILES)
 

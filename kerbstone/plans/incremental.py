@@ -2,10 +2,11 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.models.marts import SEVERITY_TRENDS_INPUTS, mart_crash_severity_trends
@@ -14,8 +15,9 @@ from kerbstone.operators.rows import union_all
 from kerbstone.plans import ingest
 from kerbstone.plans.ingest import SOURCE_FILE
 from kerbstone.releases.lines import named_cells
-from kerbstone.releases.merge import ReadingPlan, merge_lines, natural_key
-from kerbstone.schema import CHILD_TYPES, CRASH, TABLE_TYPES, TableType
+from kerbstone.releases.merge import ReadingPlan, keep_children, merge_lines, natural_key
+from kerbstone.releases.store import StoredPlan, store_lines
+from kerbstone.schema import CRASH, TABLE_TYPES, TableType
 from kerbstone.session import local_frame, materialize, run_concurrently
 from kerbstone.sources.landing import ReleaseSource
 from kerbstone.sources.warehouse import Warehouse
@@ -25,28 +27,70 @@ log = logging.getLogger(__name__)
 SEVERITY_MART = "mart_crash_severity_trends"
 
 
-def apply_new_releases(source: ReleaseSource, warehouse: Warehouse) -> DataFrame:
+class Changes(NamedTuple):
+    """All rows of the reports that an update changes, and the `raw_state` before and after it.
+
+    Each raw table has a frame with the `change` of each row and its `old` and `new` cells. The
+    'unchanged' rows are there because a changed crash moves its units and casualties with it.
+    """
+
+    before: list[str]
+    after: list[str]
+    tables: Mapping[str, DataFrame]
+
+    def raw(self, side: str) -> dict[str, DataFrame]:
+        """The changed reports' part of the raw tables, as 'old' or as 'new' rows."""
+        return {
+            name: rows.where(f"{side} IS NOT NULL").select(f"{side}.*")
+            for name, rows in self.tables.items()
+        }
+
+
+def raw_state(warehouse: Warehouse, plan: ReadingPlan | None = None) -> list[str]:
+    """What the raw tables are made from now, or will be once a plan has been applied."""
+    return [
+        str(plan.inputs(kind) if plan and plan.of(kind).releases else _made_from(warehouse, kind))
+        for kind in TABLE_TYPES
+    ]
+
+
+def _made_from(warehouse: Warehouse, kind: TableType) -> object:
+    version = warehouse.exists(kind.raw_table) and warehouse.version(kind.raw_table)
+    return version and (version.inputs or [version.external_path, *version.folders.values()])
+
+
+def apply_new_releases(
+    source: ReleaseSource | ReadingPlan,
+    warehouse: Warehouse,
+    on_changes: Callable[[Changes], None] | None = None,
+) -> DataFrame:
     """Insert, update and delete raw rows until the tables equal a full load of the source.
 
-    A table whose releases are unchanged is not read at all. Otherwise all its releases are, because
-    a new one can bring back lines of an old one that had lost their key or lacked their crash.
-    Only partitions with a change are written. Returns the number of changes per table.
+    Only files that are new to the warehouse are parsed, only the reports that new, displaced or
+    re-ranked files touch are merged again, and only partitions with a change are written.
+    `on_changes` is called before any table changes, so it misses nothing if the job stops.
+    Returns the number of changes per table.
     """
-    plan = ReadingPlan.resolve(source)
-    before = _stored_counts(warehouse)
-    apply = partial(_apply, plan, warehouse)
-    crash_changes, _ = run_concurrently(
-        plan.spark, [partial(apply, CRASH), partial(_update_rejects, plan, warehouse)]
+    plan = store_lines(_plan_of(source), warehouse)
+    outdated = {
+        kind: warehouse.inputs(kind.raw_table)
+        for kind in TABLE_TYPES
+        if plan.of(kind).releases and warehouse.inputs(kind.raw_table) != plan.inputs(kind)
+    }
+    counts, *_ = run_concurrently(
+        plan.spark,
+        [
+            partial(_update_tables, plan, outdated, on_changes),
+            partial(ingest.store_malformed, plan),
+            partial(ingest.store_catalog, plan, warehouse),
+        ],
     )
-    child_changes = run_concurrently(plan.spark, [partial(apply, kind) for kind in CHILD_TYPES])
-    after = _stored_counts(warehouse)
-
-    audit = []
-    for kind, changes in zip(TABLE_TYPES, [crash_changes, *child_changes], strict=True):
-        name = kind.raw_table
-        inserted, updated, deleted = changes["inserted"], changes["updated"], changes["deleted"]
-        unchanged = before[name] - updated - deleted
-        audit.append((name, inserted, updated, deleted, unchanged, after[name]))
+    names = [kind.raw_table for kind in TABLE_TYPES]
+    stored, audit = Counter(warehouse.row_counts(list(filter(warehouse.exists, names)))), []
+    for name in names:
+        inserted, updated, deleted = (counts[name, c] for c in ("inserted", "updated", "deleted"))
+        unchanged = stored[name] - inserted - updated
+        audit.append((name, inserted, updated, deleted, unchanged, stored[name]))
     return local_frame(
         plan.spark,
         audit,
@@ -55,102 +99,114 @@ def apply_new_releases(source: ReleaseSource, warehouse: Warehouse) -> DataFrame
     )
 
 
-def _update_rejects(plan: ReadingPlan, warehouse: Warehouse) -> None:
-    """Renew the file catalog, and look for malformed lines only in releases that are new."""
-    known = set(warehouse.inputs(ingest.MALFORMED_LINES) or ())
-    new = tuple(release for release in plan.releases if release.identity not in known)
-    kept = [release.file_path for release in plan.releases if release not in new]
-    parts = [ReadingPlan(plan.source, new).malformed()]
-    if kept:
-        parts.append(warehouse.read(ingest.MALFORMED_LINES).where(F.col("file_path").isin(kept)))
-    ingest.store_malformed(plan, warehouse, parts)
-    ingest.store_catalog(plan, warehouse)
+def _plan_of(source: ReleaseSource | ReadingPlan) -> ReadingPlan:
+    return source if isinstance(source, ReadingPlan) else ReadingPlan.resolve(source)
 
 
-def _stored_counts(warehouse: Warehouse) -> Counter:
-    names = [kind.raw_table for kind in TABLE_TYPES if warehouse.exists(kind.raw_table)]
-    return Counter(warehouse.row_counts(names))
-
-
-def _apply(plan: ReadingPlan, warehouse: Warehouse, kind: TableType) -> Counter:
-    name, columns, inputs = kind.raw_table, plan.of(kind).columns(), plan.inputs(kind)
-    if not plan.of(kind).releases or warehouse.inputs(name) == inputs:
+def _update_tables(
+    plan: StoredPlan,
+    outdated: Mapping[TableType, Sequence[str] | None],
+    on_changes: Callable[[Changes], None] | None,
+) -> Counter:
+    if not outdated:
         return Counter()
-    parents = None if kind is CRASH else ingest.stored_crash_ids(plan, warehouse)
-    target = merge_lines(plan, kind, columns, parents).selectExpr(
-        *named_cells(columns), f"file_path AS `{SOURCE_FILE}`"
+    spark, narrowed, kinds = plan.spark, plan.narrowed(outdated), outdated.keys()
+    compared = TABLE_TYPES if on_changes else kinds
+    comparisons = [partial(_compare, narrowed, kind, on_changes is not None) for kind in compared]
+    changes = dict(zip(compared, run_concurrently(spark, comparisons), strict=True))
+    if on_changes:
+        states = raw_state(plan.warehouse), raw_state(plan.warehouse, plan)
+        on_changes(Changes(*states, _of_changed_reports(changes)))
+    writes = [partial(_apply, plan, kind, changes[kind]) for kind in kinds]
+    return sum(run_concurrently(spark, writes), Counter())
+
+
+def _compare(plan: StoredPlan, kind: TableType, keep_unchanged: bool) -> DataFrame:
+    """The narrowed plan's rows by key. A 'moved' one differs only in its file or extra columns."""
+    name, columns = kind.raw_table, plan.of(kind).columns()
+    target = stored = local_frame(plan.spark, [], kind.raw_schema)
+    if plan.warehouse.exists(name):
+        target = stored = _of_reports(plan.warehouse.read(name), plan.reports)
+    if plan.of(kind).releases:
+        if plan.warehouse.exists(name) and plan.warehouse.version(name).partition_by != SOURCE_FILE:
+            raise ValueError(f"{name} was not written by ingestion; run a full load first.")
+        merged = merge_lines(plan, kind, columns)
+        target = merged.selectExpr(*named_cells(columns), f"file_path AS `{SOURCE_FILE}`")
+
+    same_cells = " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in kind.columns)
+    old, new = _keyed(stored, plan, kind, "old"), _keyed(target, plan, kind, "new")
+    rows = old.join(new, "key", "full").selectExpr(
+        "*",
+        f"""CASE WHEN old IS NULL THEN 'inserted'
+                 WHEN new IS NULL THEN 'deleted'
+                 WHEN old = new THEN 'unchanged'
+                 WHEN {same_cells} THEN 'moved'
+                 ELSE 'updated' END AS change""",
     )
-    if not warehouse.exists(name):
-        warehouse.replace(name, target, SOURCE_FILE, inputs=inputs)
-        return Counter(inserted=warehouse.read(name).count())
-    if warehouse.version(name).partition_by != SOURCE_FILE:
-        raise ValueError(f"{name} was not written by ingestion; run a full load first.")
-
-    stored = warehouse.read(name)
-    comparable = partial(_comparable, kind=kind, columns=columns)
-    changes = materialize(_differences(comparable(stored), comparable(target)))
-    summary = changes.groupBy("change", "old_file", "new_file").count().collect()
-    touched = {file for row in summary for file in (row.old_file, row.new_file) if file}
-    staying = comparable(warehouse.read(name, touched)).join(changes, "key", "left_anti")
-    arriving = changes.where("change != 'deleted'")
-    rows = union_all(part.select("record.*") for part in (staying, arriving))
-    warehouse.replace_partitions(name, rows, touched, inputs)
-
-    counts = Counter()
-    for row in summary:
-        counts[row.change] += row["count"]
-    log.info("%s: %s in %d partitions", name, dict(counts), len(touched))
+    return materialize(rows if keep_unchanged else rows.where("change != 'unchanged'"))
+
+
+def _of_reports(rows: DataFrame, reports: DataFrame | None) -> DataFrame:
+    return keep_children(rows, reports) if "report_id" in rows.columns else rows
+
+
+def _keyed(rows: DataFrame, plan: ReadingPlan, kind: TableType, name: str) -> DataFrame:
+    """Each row's `key`, and a struct of its planned and its standard columns under `name`."""
+    present = rows.columns
+
+    def cell(column: str) -> str:
+        return f"`{column}`" if column in present else "string(NULL)"
+
+    whole_row = plan.whole_row(kind, [column for column in present if column != SOURCE_FILE])
+    key = natural_key(kind, lambda column: F.expr(cell(column)), whole_row)
+    columns = dict.fromkeys([*plan.of(kind).columns(), SOURCE_FILE, *kind.columns])
+    record = ", ".join(f"{cell(column)} AS `{column}`" for column in columns)
+    return rows.select(F.array(*key.values()).alias("key"), F.expr(f"struct({record}) AS {name}"))
+
+
+def _of_changed_reports(changes: Mapping[TableType, DataFrame]) -> dict[str, DataFrame]:
+    report_id = "if(new IS NULL, old.report_id, new.report_id) AS report_id"
+    tables = {k.raw_table: rows.selectExpr("*", report_id) for k, rows in changes.items()}
+    real = (rows.where("change NOT IN ('unchanged', 'moved')") for rows in tables.values())
+    changed = materialize(union_all(rows.select("report_id") for rows in real).distinct())
+    parts = [partial(materialize, keep_children(rows, changed)) for rows in tables.values()]
+    return dict(zip(tables, run_concurrently(changed.sparkSession, parts), strict=True))
+
+
+def _apply(plan: StoredPlan, kind: TableType, compared: DataFrame) -> Counter:
+    warehouse, name, inputs = plan.warehouse, kind.raw_table, plan.inputs(kind)
+    changes = compared.where("change != 'unchanged'")
+    files = (F.col(side)[SOURCE_FILE] for side in ("old", "new"))
+    counts, touched = Counter(), set()
+    for change, *sources, count in changes.groupBy("change", *files).count().collect():
+        counts[name, change] += count
+        touched.update(filter(None, sources))
+
+    rows = changes.where("new IS NOT NULL").select("new")
+    cells = [f"new.`{column}`" for column in (*plan.of(kind).columns(), SOURCE_FILE)]
+    if warehouse.exists(name):
+        stored = _keyed(warehouse.read(name, touched), plan, kind, "new")
+        rows = rows.union(stored.join(changes, "key", "left_anti").select("new"))
+        warehouse.replace_partitions(name, rows.selectExpr(*cells), touched, inputs)
+    else:
+        warehouse.replace(name, rows.selectExpr(*cells), SOURCE_FILE, inputs=inputs)
+    log.info("%s: %d rows changed in %d partitions", name, counts.total(), len(touched))
     return counts
 
 
-def _comparable(rows: DataFrame, kind: TableType, columns: Sequence[str]) -> DataFrame:
-    """Each row as a `record`, with a key and digests that stand in for it in comparisons."""
-    present = set(rows.columns)
-
-    def cell(name: str) -> str:
-        return f"`{name}`" if name in present else "string(NULL)"
-
-    def digest(names: Sequence[str]) -> Column:
-        return F.expr(f"unhex(sha2(to_json(array({', '.join(map(cell, names))})), 256))")
-
-    key = natural_key(kind, lambda name: F.expr(cell(name)))
-    record = ", ".join(f"{cell(name)} AS `{name}`" for name in (*columns, SOURCE_FILE))
-    return rows.select(
-        F.array(*key.values()).alias("key"),
-        F.col(SOURCE_FILE).alias("file"),
-        digest(kind.columns).alias("standard"),
-        digest([SOURCE_FILE, *(n for n in columns if n not in kind.columns)]).alias("rest"),
-        F.expr(f"struct({record}) AS record"),
-    )
+def refresh_severity_mart(source: ReleaseSource | ReadingPlan, warehouse: Warehouse) -> list[int]:
+    """Update the stored severity mart from the releases. Returns the years that were rewritten.
 
-
-def _differences(stored: DataFrame, target: DataFrame) -> DataFrame:
-    """The keys that differ. A 'moved' row differs only in its file or in extra columns."""
-    return (
-        stored.alias("old")
-        .join(target.alias("new"), "key", "full")
-        .selectExpr(
-            "key",
-            """CASE WHEN old.file IS NULL THEN 'inserted'
-                    WHEN new.file IS NULL THEN 'deleted'
-                    WHEN old.standard != new.standard THEN 'updated'
-                    WHEN old.rest != new.rest THEN 'moved' END AS change""",
-            "old.file AS old_file",
-            "new.file AS new_file",
-            "new.record",
-        )
-        .where("change IS NOT NULL")
-    )
-
-
-def refresh_severity_mart(source: ReleaseSource, warehouse: Warehouse) -> list[int]:
-    """Update the stored severity mart from the releases. Returns the years that were rewritten."""
-    plan, columns = ReadingPlan.resolve(source), raw_columns(CRASH, SEVERITY_TRENDS_INPUTS)
+    Only crash files that are new to the warehouse are parsed. Of the others, it reads the nine
+    stored columns that the mart needs.
+    """
+    plan, columns = _plan_of(source).of(CRASH), raw_columns(CRASH, SEVERITY_TRENDS_INPUTS)
     inputs = plan.inputs(CRASH)
     if warehouse.inputs(SEVERITY_MART) == inputs:
         return []
-    merged = merge_lines(plan, CRASH, columns).selectExpr(*named_cells(columns))
-    mart = mart_crash_severity_trends(stage_only(merged, CRASH, SEVERITY_TRENDS_INPUTS))
+    merged = merge_lines(store_lines(plan, warehouse), CRASH, columns)
+    staged = stage_only(merged.selectExpr(*named_cells(columns)), CRASH, SEVERITY_TRENDS_INPUTS)
+    mart = mart_crash_severity_trends(staged)
     if not (warehouse.exists(SEVERITY_MART) and warehouse.version(SEVERITY_MART).partition_by):
         warehouse.replace(SEVERITY_MART, mart, partition_by="crash_year", inputs=inputs)
         return sorted(map(int, warehouse.version(SEVERITY_MART).folders))

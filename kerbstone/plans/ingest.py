@@ -1,7 +1,8 @@
 """Ingestion: load a folder of overlapping CSV releases into three deduplicated raw tables."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -12,8 +13,9 @@ from kerbstone.operators.rows import union_all
 from kerbstone.plans.fetch import land_resources
 from kerbstone.releases.catalog import release_catalog
 from kerbstone.releases.lines import named_cells
-from kerbstone.releases.merge import ReadingPlan, merge_lines
-from kerbstone.schema import CHILD_TYPES, CRASH, TABLE_TYPES, TableType
+from kerbstone.releases.merge import WHOLE_ROW_TYPES, ReadingPlan, merge_lines
+from kerbstone.releases.store import StoredPlan, store_lines
+from kerbstone.schema import TABLE_TYPES, TableType
 from kerbstone.session import local_frame, run_concurrently
 from kerbstone.sources.landing import LandingFolder
 from kerbstone.sources.warehouse import Version, Warehouse
@@ -25,27 +27,49 @@ MALFORMED_LINES = "malformed_lines"
 
 # Raw tables are partitioned by this lineage column. No header title normalises to its name.
 SOURCE_FILE = "source-file"
-_SET_ASIDE = "set-aside"
+
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """How release files are read and merged.
+
+    With `strict_keys`, a release that lacks a key column is refused instead of warned about. With
+    `multiline`, quoted cells may hold line breaks. With `whole_rows`, crashes and casualties that
+    have no key column at all lose only wholly repeated rows, as units always do.
+    """
+
+    strict_keys: bool = False
+    multiline: bool = False
+    whole_rows: bool = False
+
+    def plan(self, spark: SparkSession, landing: str) -> ReadingPlan:
+        """Choose the releases of a landing folder."""
+        source = LandingFolder(spark, landing, self.multiline)
+        return ReadingPlan.resolve(source, TABLE_TYPES if self.whole_rows else WHOLE_ROW_TYPES)
 
 
 def ingest_releases(
-    spark: SparkSession, landing: str, warehouse: str, strict_keys: bool = False
+    spark: SparkSession, landing: str, warehouse: str, **options: bool
 ) -> DataFrame:
-    """Replace the raw tables by the landing folder's releases, and return the load audit."""
-    plan = ReadingPlan.resolve(LandingFolder(spark, landing))
-    return load_releases(plan, Warehouse(spark, warehouse), strict_keys)
+    """Replace the raw tables by the landing folder's releases, and return the load audit.
+
+    The options are those of `LoadOptions`.
+    """
+    chosen = LoadOptions(**options)
+    plan = chosen.plan(spark, landing)
+    return load_releases(plan, Warehouse(spark, warehouse), chosen.strict_keys)
 
 
 def ingest_from_portal(
-    pages: DataFrame, downloads: DataFrame, landing: str, warehouse: str, strict_keys: bool = False
+    pages: DataFrame, downloads: DataFrame, landing: str, warehouse: str, **options: bool
 ) -> DataFrame:
     """Land the portal's new files, then load the whole folder. Returns the rows loaded per file."""
-    spark = pages.sparkSession
+    spark, chosen = pages.sparkSession, LoadOptions(**options)
     tables = Warehouse(spark, warehouse)
     land_resources(pages, downloads, LandingFolder(spark, landing).files, landing, tables)
 
-    plan = ReadingPlan.resolve(LandingFolder(spark, landing))
-    loaded = [row.table_name for row in load_releases(plan, tables, strict_keys).collect()]
+    plan = chosen.plan(spark, landing)
+    loaded = [row.table_name for row in load_releases(plan, tables, chosen.strict_keys).collect()]
     origins = [tables.read(name).select(SOURCE_FILE) for name in loaded]
     rows = dict(union_all(origins).groupBy(SOURCE_FILE).count().collect()) if loaded else {}
     return local_frame(
@@ -68,20 +92,20 @@ def load_releases(
     release that lacks a key column is refused instead of warned about.
     """
     _review_plan(plan, strict_keys)
-    loads, _ = run_concurrently(
+    parsed, _ = run_concurrently(
         plan.spark,
         [
-            partial(_replace_tables, plan, warehouse, on_loaded),
+            partial(store_lines, plan, warehouse, afresh=True),
             partial(store_catalog, plan, warehouse),
         ],
     )
-    stored, _ = run_concurrently(
-        plan.spark,
-        [
-            partial(warehouse.row_counts, [load.table for load in loads]),
-            partial(store_malformed, plan, warehouse, [load.malformed for load in loads]),
-        ],
-    )
+    writes = [partial(_write, parsed, kind) for kind in TABLE_TYPES if plan.of(kind).releases]
+    *loads, _ = run_concurrently(plan.spark, [*writes, partial(store_malformed, parsed)])
+    for load in loads:
+        warehouse.publish(load.table, load.version)
+        on_loaded(load.table)
+
+    stored = warehouse.row_counts([load.table for load in loads])
     audit = [
         (load.table, load.files, load.columns, load.lines, rows, load.lines - rows)
         for load, rows in zip(loads, stored.values(), strict=True)
@@ -94,15 +118,6 @@ def load_releases(
     )
 
 
-def stored_crash_ids(plan: ReadingPlan, warehouse: Warehouse) -> DataFrame | None:
-    """The ids that children must have; None if the plan brings no crashes to compare with."""
-    if not plan.of(CRASH).releases:
-        return None
-    crashes = warehouse.read(CRASH.raw_table)
-    has_ids = "report_id" in crashes.columns
-    return crashes.selectExpr("report_id" if has_ids else "string(NULL) AS report_id")
-
-
 def store_catalog(plan: ReadingPlan, warehouse: Warehouse) -> None:
     """Record which files are used, and why the others are passed over."""
     warehouse.replace(FILE_CATALOG, release_catalog(plan.source.files, plan.frame()))
@@ -111,12 +126,11 @@ def store_catalog(plan: ReadingPlan, warehouse: Warehouse) -> None:
         log.log(level, "%d files are %s; see %s", count, status, FILE_CATALOG)
 
 
-def store_malformed(plan: ReadingPlan, warehouse: Warehouse, parts: Sequence[DataFrame]) -> None:
+def store_malformed(plan: StoredPlan) -> None:
     """Record the malformed lines of the used files."""
-    none = local_frame(warehouse.spark, [], "file_path string, line_text string")
-    lines = union_all(part.select(none.columns) for part in (none, *parts))
-    warehouse.replace(MALFORMED_LINES, lines, inputs=plan.inputs(*TABLE_TYPES))
-    if count := warehouse.read(MALFORMED_LINES).count():
+    parts = (plan.malformed(kind).select("file_path", "line_text") for kind in TABLE_TYPES)
+    plan.warehouse.replace(MALFORMED_LINES, union_all(parts))
+    if count := plan.warehouse.read(MALFORMED_LINES).count():
         log.warning("%d lines are malformed; see %s", count, MALFORMED_LINES)
 
 
@@ -142,43 +156,16 @@ class _Load(NamedTuple):
     files: int
     columns: int
     lines: int
-    malformed: DataFrame
-
-
-def _replace_tables(
-    plan: ReadingPlan, warehouse: Warehouse, on_loaded: Callable[[str], None]
-) -> list[_Load]:
-    """Load crashes, then both child tables side by side."""
-    loads = []
-    for wave in ((CRASH,), CHILD_TYPES):
-        writes = [partial(_write, plan, warehouse, kind) for kind in wave if plan.of(kind).releases]
-        for load in run_concurrently(plan.spark, writes):
-            warehouse.publish(load.table, load.version)
-            on_loaded(load.table)
-            loads.append(load)
-    return loads
-
-
-def _write(plan: ReadingPlan, warehouse: Warehouse, kind: TableType) -> _Load:
-    """Read a type's releases once. Malformed lines go to a partition that the table leaves out."""
-    files, columns = [one.file_path for one in plan.of(kind).releases], plan.of(kind).columns()
-    parents = None if kind is CRASH else stored_crash_ids(plan, warehouse)
-    tally = Observation()
+
+
+def _write(plan: StoredPlan, kind: TableType) -> _Load:
+    files, columns, tally = len(plan.of(kind).releases), plan.of(kind).columns(), Observation()
     rows = (
-        merge_lines(plan, kind, columns, parents, keep_malformed=True)
-        .observe(tally, F.expr("sum(if(malformed IS NULL, copies, 0)) AS lines"))
-        .selectExpr(
-            *named_cells(columns),
-            f"if(malformed IS NULL, file_path, '{_SET_ASIDE}') AS `{SOURCE_FILE}`",
-            f"malformed AS `{_SET_ASIDE}`",
-        )
-    )
-    written = warehouse.write(kind.raw_table, rows, SOURCE_FILE)._replace(inputs=plan.inputs(kind))
-    return _Load(
-        table=kind.raw_table,
-        version=written.subset([*columns, SOURCE_FILE], files),
-        files=len(files),
-        columns=len(columns),
-        lines=tally.get["lines"] if written.folders else 0,
-        malformed=warehouse.scan(written, [_SET_ASIDE]).select(f"{_SET_ASIDE}.*"),
+        merge_lines(plan, kind, columns)
+        .observe(tally, F.expr("sum(copies) AS lines"))
+        .selectExpr(*named_cells(columns), f"file_path AS `{SOURCE_FILE}`")
     )
+    written = plan.warehouse.write(kind.raw_table, rows, SOURCE_FILE)
+    lines = tally.get["lines"] if written.folders else 0
+    version = written._replace(inputs=plan.inputs(kind))
+    return _Load(kind.raw_table, version, files, len(columns), lines)

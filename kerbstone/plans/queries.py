@@ -9,10 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.models.marts import build_marts
+from kerbstone.models.marts import MARTS, build_marts
 from kerbstone.models.reports import YearRange
 from kerbstone.models.staging import stage_all
 from kerbstone.plans import build, dashboard, export, fetch, incremental, ingest, refresh
+from kerbstone.plans.mart_refresh import compare_marts, store_marts_with_totals, update_with_marts
+from kerbstone.plans.reconcile import audit_marts
+from kerbstone.releases import editions
 from kerbstone.releases.merge import ReadingPlan
 from kerbstone.schema import TABLE_TYPES
 from kerbstone.session import run_concurrently, scratch_folder
@@ -80,6 +83,26 @@ def refresh_mart_incremental(
     return mart.withColumn("year_changed", F.col("crash_year").isin(changed_years))
 
 
+def refresh_marts_from_changes(
+    spark: SparkSession, data_dir: str, last_load: datetime = LAST_LOAD
+) -> DataFrame:
+    """Every cell of the five marts, before and after a refresh from the changes since a load."""
+    releases, warehouse = read_releases(spark, data_dir), Warehouse.scratch(spark)
+    ingest.load_releases(ReadingPlan.resolve(releases.landed_before(last_load)), warehouse)
+    store_marts_with_totals(warehouse)
+    earlier = {name: warehouse.read(name) for name in MARTS}
+    update_with_marts(releases, warehouse)
+    return compare_marts(earlier, {name: warehouse.read(name) for name in MARTS})
+
+
+def yearly_totals_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each year's headline totals, with the time in which it held."""
+    history = editions.yearly_totals_history(read_releases(spark, data_dir))
+    warehouse = Warehouse.scratch(spark)
+    warehouse.replace(editions.YEARLY_TOTALS_HISTORY, history)
+    return warehouse.read(editions.YEARLY_TOTALS_HISTORY)
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage, check and build what no failed check blocks; one row per model and check."""
     warehouse = _warehouse_over_raw_tables(spark, data_dir)
@@ -91,6 +114,13 @@ def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.rebuild_marts(spark, _warehouse_over_raw_tables(spark, data_dir).location)
 
 
+def mart_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the marts and account for every raw row in them; one row per mart."""
+    warehouse = _warehouse_over_raw_tables(spark, data_dir)
+    build.store_marts(warehouse, build.read_raw(warehouse))
+    return audit_marts(spark, warehouse.location).rows
+
+
 def build_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the marts from the rows that pass screening; row counts per table and outcome."""
     return build.build_with_quarantine(spark, _warehouse_over_raw_tables(spark, data_dir).location)

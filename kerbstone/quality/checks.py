@@ -80,6 +80,29 @@ def orphans(children: Mapping[str, DataFrame], parent: DataFrame, *key: str) ->
     )
 
 
+def key_faults(
+    tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]], parent: str
+) -> DataFrame:
+    """One row that gives each table its `repeated_keys` and `orphan_rows`, from a single tally.
+
+    Every key starts with the parent's. Rows are shuffled once, and then only counts per parent key.
+    """
+    stacked = union_labelled({name: tables[name].select(*keys[name]) for name in keys}, "name")
+    measures = {"rows": "copies", "repeats": "int(copies > 1)"}
+    by_table = (
+        F.expr(f"sum(if(name = '{name}', {amount}, 0)) AS {name}_{measure}")
+        for name in keys
+        for measure, amount in measures.items()
+    )
+    totals = (
+        f"""struct(zeroifnull(sum({name}_repeats)) AS repeated_keys,
+            zeroifnull(sum(if({parent}_rows = 0, {name}_rows, 0))) AS orphan_rows) AS {name}"""
+        for name in keys
+    )
+    tallied = stacked.groupBy(stacked.columns).agg(row_count("copies"))
+    return tallied.groupBy(*keys[parent]).agg(*by_table).selectExpr(*totals)
+
+
 def month_spellings(raw_crash: DataFrame) -> DataFrame:
     """Each way in which staged crashes spell their month, and whether it gives one from 1 to 12."""
     months = [staged_column(CRASH, name) for name in ("crash_month_name", "crash_month")]

@@ -173,21 +173,18 @@ def _measure_cells(table: str, tables: Mapping[str, DataFrame]) -> dict[str, int
 
 
 def _source_measurements(tables: Mapping[str, DataFrame]) -> Collection[Callable[[], dict]]:
-    def repeated(table: str) -> dict[str, int]:
-        return {_key_check(table).name: checks.repeated_keys(tables[table], KEYS[table]).count()}
-
-    def orphaned() -> dict[str, int]:
-        children = {kind.staged_table: tables[kind.staged_table] for kind in CHILD_TYPES}
-        found = checks.orphans(children, tables["stg_crash"], "report_id")
-        rows = dict(found.groupBy("table_name").sum("orphan_rows").collect())
-        return {Check(t, "relationships", "report_id").name: rows.get(t, 0) for t in children}
+    def miskeyed() -> dict[str, int]:
+        faults = checks.key_faults(tables, KEYS, "stg_crash").first()
+        links = (Check(kind.staged_table, "relationships", "report_id") for kind in CHILD_TYPES)
+        repeated = {_key_check(table).name: faults[table].repeated_keys for table in KEYS}
+        return repeated | {link.name: faults[link.table].orphan_rows for link in links}
 
     def conflicting() -> dict[str, int]:
         conflicts = checks.multi_release_fingerprints(tables["raw_crash"])
         return {_SINGLE_RELEASE.name: conflicts.count()}
 
     raw = {kind.raw_table: tables[kind.raw_table] for kind in TABLE_TYPES}
-    return [*(partial(repeated, t) for t in KEYS), orphaned, conflicting, partial(count_rows, raw)]
+    return [miskeyed, conflicting, partial(count_rows, raw)]
 
 
 def _judge_row_counts(rows: Mapping[str, int]) -> dict[str, int]:

@@ -32,16 +32,18 @@ def _per_type(names: Callable[[TableType], Sequence[str]]) -> Column:
     return F.element_at(F.create_map(*pairs), F.col("table_type"))
 
 
-def _year_and_key() -> Column:
-    return _per_type(lambda kind: ("year", *kind.key))
+def _year_and_key(plan: ReadingPlan) -> Column:
+    """The year, three key parts of which some types have fewer, and any stand-ins for them."""
+    return _per_type(lambda kind: ["year", *(*kind.key, "-", "-")[:3], *plan.whole_row(kind)])
 
 
 def _key_parts() -> dict[str, Column]:
     """The key of a line of any type that was parsed for `_year_and_key`."""
     return {
         "report_id": F.expr("cells[1]"),
-        "unit": canonical_number(F.expr("get(cells, 2)")),
-        "casualty": canonical_number(F.expr("get(cells, 3)")),
+        "unit": canonical_number(F.expr("cells[2]")),
+        "casualty": canonical_number(F.expr("cells[3]")),
+        "whole_row": F.expr("if(size(cells) > 4, slice(cells, 5, size(cells)), NULL)"),
     }
 
 
@@ -60,7 +62,7 @@ def _count_fates(plan: ReadingPlan) -> DataFrame:
     # After tallying, a key has at most one row per file.
     rivals = Window.partitionBy("table_type", "fate", *key)
     tallies = (
-        plan.parse(_year_and_key())
+        plan.parse(_year_and_key(plan))
         .withColumns({"fate": fate, **key})
         .groupBy("table_type", "file_path", "file_rank", "fate", *key)
         .agg(row_count("lines"))
@@ -140,7 +142,7 @@ def release_overlap_inflation(source: ReleaseTables) -> DataFrame:
     )
     survives = has_crash if plan.of(CRASH).releases else F.lit(True)
     rows = (
-        parse_lines(source.lines, dated, _year_and_key())
+        parse_lines(source.lines, dated, _year_and_key(plan))
         .where("status = 'ok'")
         .join(used, "file_path", "left")
         .groupBy("table_type", F.when(is_candidate, key).alias("key"))

@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions import csv
+from kerbstone.operators.joins import broadcast_if_few
 from kerbstone.operators.rows import spread
 
+_MAX_BROADCAST_LAYOUTS = 100_000
+
 
 @cache
 def _header_steps() -> dict[str, Column]:
@@ -66,6 +69,11 @@ def parse_lines(lines: DataFrame, layouts: DataFrame, wanted: Column | None = No
     `wanted` is an array of column names, which may differ by file. Cells follow its order, and are
     null where the file lacks the column. Without it, they follow the header.
     """
+    return parse_by_layout(lines, broadcast_if_few(layouts, _MAX_BROADCAST_LAYOUTS), wanted)
+
+
+def parse_by_layout(lines: DataFrame, layouts: DataFrame, wanted: Column | None) -> DataFrame:
+    """Like `parse_lines`, for a caller that has decided whether to broadcast the layouts."""
     if wanted is None:
         positions = F.expr("transform(names, (name, i) -> i)")
     else:

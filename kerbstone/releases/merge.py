@@ -1,8 +1,9 @@
 """Merge overlapping releases into one row per crash, unit and casualty."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+import hashlib
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,17 @@ from kerbstone.functions.numbers import canonical_number
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import dedup_first
 from kerbstone.releases.catalog import release_plan
-from kerbstone.releases.lines import header_layouts, name_array, named_cells, parse_lines
-from kerbstone.schema import CRASH, TableType
+from kerbstone.releases.lines import header_layouts, name_array, named_cells, parse_by_layout
+from kerbstone.schema import CRASH, UNITS, TableType
 from kerbstone.session import local_frame
 from kerbstone.sources.landing import ReleaseSource
 
+# If no release of these types has any key column, only wholly repeated rows are dropped. The rows
+# of other types would then all have the same key, and collapse into one.
+WHOLE_ROW_TYPES = (UNITS,)
+# Of lines with one key, the first by these columns wins.
+PRECEDENCE = ("file_rank", "line_id")
+
 
 class Release(NamedTuple):
     """A file that owns at least one year, with the usable name at each header position."""
@@ -28,10 +35,15 @@ class Release(NamedTuple):
     names: list[str | None]
     stamp: str
 
+    @property
+    def delivery(self) -> str:
+        """A name for the file as it landed this time."""
+        return hashlib.sha256(f"{self.file_path}\n{self.stamp}".encode()).hexdigest()[:24]
+
     @property
     def identity(self) -> str:
-        """Equal between two loads if the file and its years are the same."""
-        return f"{self.file_path} {self.span} {self.stamp}"
+        """The type, delivery and years, which are equal between two loads if nothing changed."""
+        return " ".join([self.table_type, self.delivery, *self.years])
 
 
 _RELEASE_SCHEMA = """table_type string, file_path string, years array<string>, span string,
@@ -44,9 +56,12 @@ class ReadingPlan:
 
     source: ReleaseSource
     releases: tuple[Release, ...]
+    whole_row_types: Collection[TableType] = WHOLE_ROW_TYPES
 
     @classmethod
-    def resolve(cls, source: ReleaseSource) -> "ReadingPlan":
+    def resolve(
+        cls, source: ReleaseSource, whole_row_types: Collection[TableType] = WHOLE_ROW_TYPES
+    ) -> Self:
         """Choose the releases. There are at most 300, so they can be held as literals."""
         chosen = sorted(release_plan(source.files).collect(), key=lambda row: row.file_rank)
         headers = header_layouts(source.headers([row.file_path for row in chosen]))
@@ -55,16 +70,16 @@ class ReadingPlan:
             Release(table_type, path, years.split(","), span, rank, *layouts[path])
             for table_type, path, years, span, rank in chosen
         )
-        return cls(source, releases)
+        return cls(source, releases, whole_row_types)
 
     @property
     def spark(self) -> SparkSession:
         return self.source.files.sparkSession
 
-    def of(self, table_type: TableType) -> "ReadingPlan":
+    def of(self, table_type: TableType) -> Self:
         """The part of the plan that feeds one table."""
         own = tuple(release for release in self.releases if release.table_type == table_type.name)
-        return ReadingPlan(self.source, own)
+        return replace(self, releases=own)
 
     def inputs(self, *table_types: TableType) -> list[str]:
         """What decides these tables' rows: their own releases, and those of the crashes."""
@@ -75,6 +90,16 @@ class ReadingPlan:
         """Every usable column name in any of the releases, in order of first appearance."""
         return list(dict.fromkeys(name for one in self.releases for name in one.names if name))
 
+    def whole_row(self, table_type: TableType, columns: Sequence[str] | None = None) -> list[str]:
+        """The columns that stand in for the key of a table with these, by default the planned."""
+        columns = self.of(table_type).columns() if columns is None else columns
+        keyless = table_type in self.whole_row_types and set(table_type.key).isdisjoint(columns)
+        return sorted(columns) if keyless else []
+
+    def key(self, table_type: TableType) -> list[str]:
+        """The columns of `candidate_lines` on which a type's lines repeat each other."""
+        return [*table_type.key, "whole_row"] if self.whole_row(table_type) else [*table_type.key]
+
     def frame(self) -> DataFrame:
         """One row per release."""
         return local_frame(self.spark, self.releases, _RELEASE_SCHEMA)
@@ -85,18 +110,32 @@ class ReadingPlan:
 
     def parse(self, wanted: Column) -> DataFrame:
         """The releases' lines, with their status and the wanted cells."""
-        return parse_lines(self.lines(), F.broadcast(self.frame()), wanted)
+        return parse_by_layout(self.lines(), F.broadcast(self.frame()), wanted)
 
-    def malformed(self) -> DataFrame:
-        """The releases' malformed lines."""
-        malformed = self.parse(name_array(())).where("status = 'malformed'")
+    def cells(self, table_type: TableType, names: Sequence[str]) -> DataFrame:
+        """A type's lines, with their status and the named cells."""
+        return self.of(table_type).parse(name_array(names))
+
+    def malformed(self, table_type: TableType) -> DataFrame:
+        """A type's malformed lines."""
+        malformed = self.cells(table_type, ()).where("status = 'malformed'")
         return malformed.select("line_id", "file_path", "line_text")
 
 
-def natural_key(table_type: TableType, cell: Callable[[str], Column]) -> dict[str, Column]:
-    """A type's key parts in comparable form: the report id exactly, and numbers by value."""
+def natural_key(
+    table_type: TableType, cell: Callable[[str], Column], whole_row: Sequence[str] = ()
+) -> dict[str, Column]:
+    """A type's key parts in comparable form: the report id exactly, and numbers by value.
+
+    Columns that stand in for a missing key become one more part, in which null cells leave no
+    trace.
+    """
     report_id, *numbers = table_type.key
-    return {report_id: cell(report_id)} | {name: canonical_number(cell(name)) for name in numbers}
+    key = {report_id: cell(report_id)} | {name: canonical_number(cell(name)) for name in numbers}
+    if whole_row:
+        cells = F.struct(*(cell(name).alias(name) for name in whole_row))
+        key["whole_row"] = F.to_json(cells, {"ignoreNullFields": "true"})
+    return key
 
 
 def owns_year(year: Column) -> Column:
@@ -104,27 +143,19 @@ def owns_year(year: Column) -> Column:
     return F.array_contains("years", canonical_number(year))
 
 
-def candidate_lines(
-    plan: ReadingPlan, table_type: TableType, columns: Sequence[str], keep_malformed: bool = False
-) -> DataFrame:
+def candidate_lines(plan: ReadingPlan, table_type: TableType, columns: Sequence[str]) -> DataFrame:
     """A type's ok lines with their key parts; for crashes, only those of their file's years."""
-    wanted = list(dict.fromkeys([*columns, *table_type.key, "year"]))
+    whole_row = plan.whole_row(table_type)
+    wanted = list(dict.fromkeys([*columns, *table_type.key, "year", *whole_row]))
 
     def cell(name: str) -> Column:
         return F.expr(f"cells[{wanted.index(name)}]")
 
-    is_candidate = F.expr("status = 'ok'")
+    lines = plan.cells(table_type, wanted).where("status = 'ok'")
     if table_type is CRASH:
-        is_candidate &= owns_year(cell("year"))
-    is_malformed = F.expr("status = 'malformed'" if keep_malformed else "false")
-    malformed = F.when(is_malformed, F.struct("file_path", "line_id", "line_text"))
-    return (
-        plan.of(table_type)
-        .parse(name_array(wanted))
-        .where(is_candidate | is_malformed)
-        .withColumns({**natural_key(table_type, cell), "malformed": malformed})
-        .select(*table_type.key, "malformed", "file_path", "file_rank", "line_id", "cells")
-    )
+        lines = lines.where(owns_year(cell("year")))
+    key = natural_key(table_type, cell, whole_row)
+    return lines.withColumns(key).select(*key, "file_path", *PRECEDENCE, "cells")
 
 
 def crash_ids(plan: ReadingPlan) -> DataFrame | None:
@@ -135,35 +166,22 @@ def crash_ids(plan: ReadingPlan) -> DataFrame | None:
 
 
 def keep_children(lines: DataFrame, parents: DataFrame | None) -> DataFrame:
-    """Drop the ok lines whose report id is not among the parents'; none without a parent table."""
-    if parents is None:
-        return lines
-    marked = lookup(lines, parents.withColumn("has_crash", F.lit(True)), ["report_id"])
-    return marked.where("has_crash OR malformed IS NOT NULL").drop("has_crash")
-
-
-def merge_lines(
-    plan: ReadingPlan,
-    table_type: TableType,
-    columns: Sequence[str],
-    parents: DataFrame | None = None,
-    keep_malformed: bool = False,
-) -> DataFrame:
+    """Drop the lines whose report id is not among the parents'; none without a parent table."""
+    return lines if parents is None else lookup(lines, parents, ["report_id"], "left_semi")
+
+
+def merge_lines(plan: ReadingPlan, table_type: TableType, columns: Sequence[str]) -> DataFrame:
     """The winning line of each key: the one from the oldest release, then the first in its file.
 
     Its `cells` begin with the given columns, and `copies` counts the lines that had its key.
     A key column that a release lacks is null, so its rows collapse on the other key parts.
-    With `keep_malformed`, each such line comes along as a row whose `malformed` is not null,
-    so that a load can set it aside without reading the files again.
     """
-    candidates = candidate_lines(plan, table_type, columns, keep_malformed)
-    winners = dedup_first(candidates, [*table_type.key, "malformed"], ["file_rank", "line_id"])
-    return keep_children(winners, parents)
+    candidates = candidate_lines(plan, table_type, columns)
+    winners = dedup_first(candidates, plan.key(table_type), PRECEDENCE)
+    return keep_children(winners, None if table_type is CRASH else crash_ids(plan))
 
 
 def merge_releases(source: ReleaseSource, table_type: TableType) -> DataFrame:
     """A type's merged rows: the standard columns as delivered, and the file that they came from."""
-    plan = ReadingPlan.resolve(source)
-    parents = None if table_type is CRASH else crash_ids(plan)
-    merged = merge_lines(plan, table_type, table_type.columns, parents)
+    merged = merge_lines(ReadingPlan.resolve(source), table_type, table_type.columns)
     return merged.selectExpr(*named_cells(table_type.columns), "file_path")

@@ -1,5 +1,11 @@
-WITH lines AS (
-    SELECT records.*, file_rank,
+WITH unit_keys AS (
+    SELECT column_name FROM {{release_plan}} JOIN {{normalize_headers}} USING (file_path)
+    WHERE table_type = 'Units' AND column_name IN ('report_id', 'unit_no')
+), lines AS (
+    SELECT records.* EXCLUDE (key), file_rank,
+        if(records.table_type = 'Units' AND NOT EXISTS (FROM unit_keys),
+            list_sort([e.key || '=' || e.value FOR e IN map_entries(cell) IF e.value IS NOT NULL]),
+            records.key) AS key,
         coalesce(list_contains(string_split(years, ','), year::VARCHAR), false) AS owns_year
     FROM {{release_records}} AS records
     LEFT JOIN {{release_plan}} USING (file_path)

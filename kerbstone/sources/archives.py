@@ -1,6 +1,6 @@
 """Open downloaded CSV files and ZIP archives inside Spark tasks.
 
-Unpacked bytes never become Spark values. They are streamed into a checksum or a file, so only
+Unpacked bytes never become Spark values. They are streamed into a checksum and a file, so only
 names and sizes are shuffled and a member may be larger than a task's memory.
 """
 
@@ -10,19 +10,22 @@ import io
 import lzma
 import struct
 import sys
+import uuid
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbstone.session import scratch_folder
 from kerbstone.sources.files import Folder
 
 # Tasks receive this module's functions by value, so executors need not have the package.
@@ -45,10 +48,23 @@ _NAME_ERRORS = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, e
 _CHUNK_BYTES = 1 << 20
 
 
-def list_contents(downloads: DataFrame) -> DataFrame:
+class _BrokenArchive(Exception):
+    """An archive cannot be read, as opposed to its members not being stored."""
+
+
+@contextmanager
+def staging_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A place in scratch space for unfinished files, so that none is ever in a landing folder."""
+    scratch = Folder(spark, scratch_folder(spark, "unpacked"))
+    with scratch.workspace() as workspace:
+        yield Folder(spark, scratch.uri(workspace))
+
+
+def list_contents(downloads: DataFrame, staging: Folder | None = None) -> DataFrame:
     """The files in each download: a '.csv' is one file, a '.zip' its members; others hold none.
 
-    A broken archive gives a single row with `corrupt` set, and does not stop the others.
+    A broken archive gives a single row with `corrupt` set, and does not stop the others. Given a
+    staging folder, the same pass unpacks each file there, under the name in `staged`.
     """
     url = F.col("url")
     fetched = downloads.where(
@@ -56,25 +72,25 @@ def list_contents(downloads: DataFrame) -> DataFrame:
     )
     return _map_rows(
         fetched.select("download_id", "url", "payload"),
-        _describe,
-        "download_id long, member_path string, size_bytes long, sha256 string, corrupt boolean",
+        partial(_describe, staging),
+        """download_id long, member_path string, size_bytes long, sha256 string, staged string,
+        corrupt boolean""",
     )
 
 
 def expand_archives(downloads: DataFrame) -> DataFrame:
     """The size and checksum of every member of every downloaded archive."""
-    return list_contents(downloads.where(F.col("url").endswith(".zip")))
+    return list_contents(downloads.where(F.col("url").endswith(".zip"))).drop("staged")
 
 
-def save_files(downloads: DataFrame, wanted: DataFrame, location: str) -> DataFrame:
-    """Write each wanted (download_id, file_path) into a folder, when the result is computed.
+def land_files(contents: DataFrame, staging: Folder, location: str) -> DataFrame:
+    """Move staged files into a folder under their own paths, when the result is computed.
 
-    The result lists the files whose names the storage refuses. Writing again is harmless.
+    The result lists the files whose names the storage refuses. Computing it again is harmless.
     """
-    paths = wanted.groupBy("download_id").agg(F.collect_list("file_path").alias("file_paths"))
     return _map_rows(
-        downloads.join(paths, "download_id").select("download_id", "url", "payload", "file_paths"),
-        partial(_save, Folder(downloads.sparkSession, location)),
+        contents.select("download_id", "member_path", "staged"),
+        partial(_land, staging, Folder(contents.sparkSession, location)),
         "download_id long, file_path string, problem string",
     )
 
@@ -108,32 +124,46 @@ def _safe_path(name: str) -> str:
     return "/".join(segment for segment in name.split("/") if segment not in ("", ".", ".."))
 
 
-def _describe(download_id: int, url: str, payload: bytes) -> list[tuple]:
+def _describe(staging: Folder | None, download_id: int, url: str, payload: bytes) -> list[tuple]:
     try:
-        files = {path: _size_and_checksum(opener) for path, opener in _members(url, payload)}
-    except _UNPACKING_ERRORS:
-        return [(download_id, None, None, None, True)]
+        with _reading():
+            members = _members(url, payload)
+        files = {path: _unpack(opener, staging) for path, opener in members}
+    except _BrokenArchive:
+        return [(download_id, None, None, None, None, True)]
     return [(download_id, path, *facts, False) for path, facts in files.items() if path]
 
 
-def _size_and_checksum(opener: Callable[[], BinaryIO]) -> tuple[int, str]:
-    size, digest = 0, hashlib.sha256()
-    with opener() as content:
-        while chunk := content.read(_CHUNK_BYTES):
+def _unpack(opener: Callable[[], BinaryIO], staging: Folder | None) -> tuple[int, str, str | None]:
+    """A member's size, its checksum, and the name that it is staged under."""
+    size, digest, staged = 0, hashlib.sha256(), staging and uuid.uuid4().hex
+    with staging.open_to_write(staged) if staging else pa.MockOutputStream() as sink:
+        for chunk in _chunks(opener):
             size += len(chunk)
             digest.update(chunk)
-    return size, digest.hexdigest()
+            sink.write(chunk)
+    return size, digest.hexdigest(), staged
+
 
+def _chunks(opener: Callable[[], BinaryIO]) -> Iterator[bytes]:
+    with _reading(), opener() as content:
+        yield from iter(partial(content.read, _CHUNK_BYTES), b"")
 
-def _save(
-    folder: Folder, download_id: int, url: str, payload: bytes, file_paths: list[str]
+
+@contextmanager
+def _reading() -> Iterator[None]:
+    try:
+        yield
+    except _UNPACKING_ERRORS as error:
+        raise _BrokenArchive from error
+
+
+def _land(
+    staging: Folder, folder: Folder, download_id: int, member_path: str, staged: str
 ) -> Iterator[tuple]:
-    openers = dict(_members(url, payload))
-    for path in file_paths:
-        try:
-            with openers[path]() as content:
-                folder.write(path, content)
-        except (OSError, pa.ArrowInvalid) as error:
-            if isinstance(error, OSError) and error.errno not in _NAME_ERRORS:
-                raise
-            yield download_id, path, "unusable file name"
+    try:
+        folder.take(staging, staged, member_path)
+    except (OSError, pa.ArrowInvalid) as error:
+        if isinstance(error, OSError) and error.errno not in _NAME_ERRORS:
+            raise
+        yield download_id, member_path, "unusable file name"

@@ -1,5 +1,7 @@
 """Named files on local, HDFS or object storage, for the application and its tasks alike."""
 
+import errno
+import os
 import posixpath
 import re
 import shutil
@@ -8,7 +10,6 @@ import uuid
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from os import PathLike
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -25,7 +26,7 @@ _CONCURRENT_MOVES = 64
 class Folder:
     """A folder that can be sent to tasks. All paths given to its methods are relative to it."""
 
-    def __init__(self, spark: SparkSession, location: str | PathLike):
+    def __init__(self, spark: SparkSession, location: str | os.PathLike):
         # As for Spark itself, a location without a scheme lies on the default file system.
         path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
         file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -62,15 +63,25 @@ class Folder:
         """The sorted names of the folders directly inside."""
         return self._names(relative, fs.FileType.Directory)
 
+    def has_file(self, relative: str) -> bool:
+        """Whether there is such a file."""
+        return self._storage.get_file_info(self._path(relative)).is_file
+
     def stamp(self, relative: str) -> str:
-        """Text that changes when the file is written again."""
+        """Text that changes when the file is written again. A missing file is an error."""
         info = self._storage.get_file_info(self._path(relative))
+        if not info.is_file:
+            raise FileNotFoundError(f"{self.uri(relative)} is missing.")
         return f"{info.size}@{info.mtime_ns}"
 
     def open(self, relative: str) -> BinaryIO:
         """Open a file to read its bytes."""
         return self._storage.open_input_stream(self._path(relative), compression=None)
 
+    def open_to_write(self, relative: str) -> BinaryIO:
+        """Open a new file that nobody looks at before it is finished."""
+        return self._storage.open_output_stream(self._path(relative), compression=None)
+
     def create(self, relative: str) -> None:
         """Make a subfolder, unless it exists."""
         self._storage.create_dir(self._path(relative))
@@ -83,20 +94,39 @@ class Folder:
             paths = (map(self._path, names) for names in (targets.keys(), targets.values()))
             list(pool.map(self._storage.move, *paths))
 
-    def write(self, relative: str, content: BinaryIO) -> None:
-        """Write a file so that it appears under its name whole or not at all."""
-        target = self._path(relative)
-        parent = posixpath.dirname(target)
-        unfinished = f"{parent}/.{uuid.uuid4().hex}.tmp"
-        self._storage.create_dir(parent)
-        sink = self._storage.open_output_stream(unfinished, compression=None)
-        try:
-            with sink:
+    def write(self, relative: str, content: BinaryIO, replace: bool = True) -> None:
+        """Write a file so that it appears under its name whole or not at all.
+
+        Unless it may `replace` one, a file that is there already raises FileExistsError.
+        """
+        self.create(posixpath.dirname(relative))
+        with self.workspace() as workspace:
+            with self.open_to_write(f"{workspace}/file") as sink:
                 shutil.copyfileobj(content, sink)
-            self._storage.move(unfinished, target)
-        except BaseException:
-            self._storage.delete_file(unfinished)
-            raise
+            finished, target = self._path(f"{workspace}/file"), self._path(relative)
+            if not replace and isinstance(self._storage, fs.LocalFileSystem):
+                os.link(finished, target)
+            elif not replace and self.has_file(relative):
+                raise FileExistsError(self.uri(relative))
+            else:
+                self._storage.move(finished, target)
+
+    def take(self, source: "Folder", finished: str, relative: str) -> None:
+        """Bring in a finished file from another folder: by renaming it if possible, else by copy.
+
+        Taking it a second time, as a task that is run again would, does nothing.
+        """
+        if not source.has_file(finished) and self.has_file(relative):
+            return
+        self.create(posixpath.dirname(relative))
+        if self._storage.equals(source._storage):
+            try:
+                return self._storage.move(source._path(finished), self._path(relative))
+            except OSError as error:
+                if error.errno != errno.EXDEV:
+                    raise
+        with source.open(finished) as content:
+            self.write(relative, content)
 
     @contextmanager
     def workspace(self) -> Iterator[str]:

@@ -1,25 +1,33 @@
 """The landing folder of CSV releases, either as real files or archived in two tables."""
 
 import io
+import json
+import posixpath
 import re
-from collections import defaultdict
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
+from itertools import islice
 from typing import Protocol
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbstone.functions.csv import ENDS_IN_QUOTES
 from kerbstone.operators.rows import union_all
-from kerbstone.session import local_frame, shuffle_partitions
+from kerbstone.session import local_frame, scratch_folder, shuffle_partitions
 from kerbstone.sources.files import Folder
+from kerbstone.sources.records import join_records
 from kerbstone.sources.tables import SCHEMAS, read_table
 
-_PIECE_SUFFIX = ".part-{:06d}"
-_PIECE = re.compile(r"(.+)\.part-[0-9]{6}", re.DOTALL)
+_PIECES = ".pieces"
+_MANIFEST = f"{_PIECES}/manifest.json"
+_PIECE = "address string, name string, file_path string, piece int"
+# A header whose quotes are still open after this many lines is badly quoted.
+_MAX_HEADER_LINES = 10_000
 _ROWS_PER_PARTITION_ID = 2**33
 
 
@@ -68,53 +76,71 @@ def read_releases(spark: SparkSession, data_dir: str) -> ReleaseTables:
 class LandingFolder:
     """The files directly inside a folder, as they were when this object was made.
 
-    A release too large for one writer may lie in pieces, `NAME.csv.part-000000` and so on, cut at
-    line ends. A whole file of the same name replaces its pieces.
+    A release too large for one writer may lie in pieces, cut at line ends. They are in the hidden
+    subfolder `.pieces`, and count only if its manifest lists them. A whole file of the same name
+    replaces its pieces. With `multiline`, a line end inside a quoted cell does not end a line.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._folder = Folder(spark, location)
-        pieces, whole = defaultdict(list), {}
-        for name in self._folder.files():
-            if match := _PIECE.fullmatch(name):
-                pieces[match[1]].append(name)
-            else:
-                whole[name] = [name]
-        self._pieces = {**pieces, **whole}
+    def __init__(self, spark: SparkSession, location: str, multiline: bool = False):
+        self._spark, self._folder, self._multiline = spark, Folder(spark, location), multiline
+        in_pieces = {}
+        if self._folder.has_file(_MANIFEST):
+            with self._folder.open(_MANIFEST) as manifest:
+                in_pieces = json.load(manifest)
+        whole = {name: [name] for name in self._folder.files()}
+        self._pieces = {name: own for name, own in (in_pieces | whole).items() if "/" not in name}
 
     @cached_property
     def files(self) -> DataFrame:
         return local_frame(self._spark, zip(self._pieces), "file_path string")
 
     def headers(self, file_paths: Sequence[str]) -> DataFrame:
-        firsts = ((path, self._pieces[path][0]) for path in file_paths)
-        rows = [(path, self._first_line(name), self._folder.stamp(name)) for path, name in firsts]
-        return local_frame(self._spark, rows, "file_path string, header_line string, stamp string")
+        rows = [(path, self._stamp(path), self._header(path)) for path in file_paths]
+        return local_frame(self._spark, rows, "file_path string, stamp string, header_line string")
 
     def lines_of(self, file_paths: Sequence[str]) -> DataFrame:
         if not file_paths:
             return local_frame(self._spark, [], SCHEMAS["release_lines"])
-        pieces = [piece for path in file_paths for piece in self._pieces[path]]
-        scan = self._spark.read.text([self._folder.pattern(p) for p in pieces], lineSep="\n")
-        scan = scan.select(
-            _url_decoded(F.col("_metadata.file_name")).alias("piece"),
+        pieces = [
+            (*self._readable(piece), path, number)
+            for path in file_paths
+            for number, piece in enumerate(self._pieces[path])
+        ]
+        scan = self._spark.read.text([address for address, *_ in pieces], lineSep="\n").select(
+            _url_decoded(F.col("_metadata.file_name")).alias("name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row"),
-            F.make_valid_utf8("value").alias("text"),
+            F.make_valid_utf8("value").alias("line_text"),
         )
-        piece, text = F.col("piece"), F.col("text")
-        is_whole = piece.endswith(".csv")
-        piece_number = F.when(is_whole, 0).otherwise(piece.substr(-6, 6).try_cast("int"))
-        return scan.where(~_is_first_line([self._pieces[path][0] for path in file_paths])).select(
-            _without_ending(piece, len(_PIECE_SUFFIX.format(0)), ~is_whole).alias("file_path"),
-            F.struct(piece_number.alias("piece"), "block", "row").alias("line_id"),
-            _without_ending(text, 1, text.endswith("\r")).alias("line_text"),
+        if not self._multiline:
+            scan = scan.where(~_is_first_line([name for _, name, _, at in pieces if at == 0]))
+        listing = local_frame(self._spark, pieces, _PIECE)
+        lines = scan.join(F.broadcast(listing), "name").selectExpr(
+            "file_path", "struct(piece, block, row) AS line_id", "line_text"
         )
-
-    def _first_line(self, name: str) -> str:
-        with io.BufferedReader(self._folder.open(name)) as source:
-            return source.readline().decode(errors="replace").removesuffix("\n").removesuffix("\r")
+        records = join_records(lines) if self._multiline else lines
+        return records.withColumn("line_text", _without_carriage_return(F.col("line_text")))
+
+    def _stamp(self, path: str) -> str:
+        return f"{[self._folder.stamp(piece) for piece in self._pieces[path]]} {self._multiline}"
+
+    def _header(self, path: str) -> str:
+        lines = []
+        with io.BufferedReader(self._folder.open(self._pieces[path][0])) as source:
+            for line in islice(source, _MAX_HEADER_LINES if self._multiline else 1):
+                lines.append(line.decode(errors="replace"))
+                if not re.fullmatch(ENDS_IN_QUOTES, '"' * (len(lines) > 1) + lines[-1]):
+                    break
+        return "".join(lines).removesuffix("\n").removesuffix("\r")
+
+    def _readable(self, piece: str) -> tuple[str, str]:
+        """A file's address and name. Hadoop cannot open one with a colon, so that is copied."""
+        if ":" not in piece:
+            return self._folder.pattern(piece), posixpath.basename(piece)
+        copies, name = Folder(self._spark, scratch_folder(self._spark, "copy")), uuid.uuid4().hex
+        with self._folder.open(piece) as content:
+            copies.write(name, content)
+        return copies.pattern(name), name
 
 
 def _url_decoded(name: Column) -> Column:
@@ -122,8 +148,8 @@ def _url_decoded(name: Column) -> Column:
     return F.when(name.contains("%"), decoded).otherwise(name)
 
 
-def _without_ending(text: Column, length: int, condition: Column) -> Column:
-    return F.when(condition, F.left(text, F.length(text) - length)).otherwise(text)
+def _without_carriage_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _is_first_line(pieces: Sequence[str]) -> Column:
@@ -132,7 +158,7 @@ def _is_first_line(pieces: Sequence[str]) -> Column:
     One task may read several files, so each file gets a counter of its own, which advances only
     on that file's first block.
     """
-    counters = [F.when(F.col("piece") == name, F.monotonically_increasing_id()) for name in pieces]
+    counters = [F.when(F.col("name") == name, F.monotonically_increasing_id()) for name in pieces]
     position = F.when(F.col("block") == 0, F.coalesce(*counters) % _ROWS_PER_PARTITION_ID)
     return position.eqNullSafe(0)
 
@@ -140,11 +166,12 @@ def _is_first_line(pieces: Sequence[str]) -> Column:
 def restore_landing_folder(archive: ReleaseTables, location: str) -> None:
     """Write archived files back into an empty folder.
 
-    Lines are spread evenly over tasks, so a large release comes out in pieces.
+    Lines are spread evenly over tasks, so a large release comes out in pieces. Their manifest is
+    written last, so a release is there either whole or not at all.
     """
     spark = archive.files.sparkSession
     folder = Folder(spark, location)
-    if folder.files():
+    if folder.files() or folder.has_file(_MANIFEST):
         raise FileExistsError(f"{folder.location} already holds files.")
     headers = archive.files.selectExpr("file_path", "coalesce(header_line, '') AS line_text")
     lines = union_all([archive.lines.join(archive.files, "file_path", "left_semi"), headers])
@@ -154,12 +181,15 @@ def restore_landing_folder(archive: ReleaseTables, location: str) -> None:
     with folder.workspace() as workspace:
         written = f"{workspace}/lines"
         ordered.write.partitionBy("file_path").text(folder.uri(written), lineSep="\r\n")
-        names = {}
+        names, manifest = {}, {}
         for partition in folder.subfolders(written):
             file_path = unquote(partition.removeprefix("file_path="))
             parts = [p for p in folder.files(f"{written}/{partition}") if p.startswith("part-")]
             parts.sort(key=lambda part: int(part.split("-")[1]))
-            for number, part in enumerate(parts):
-                suffix = _PIECE_SUFFIX.format(number) if len(parts) > 1 else ""
-                names[f"{written}/{partition}/{part}"] = file_path + suffix
+            targets = [file_path]
+            if len(parts) > 1 or ":" in file_path:
+                targets = manifest[file_path] = [f"{_PIECES}/{uuid.uuid4().hex}" for _ in parts]
+            names.update(zip((f"{written}/{partition}/{part}" for part in parts), targets))
         folder.move(names)
+    if manifest:
+        folder.write(_MANIFEST, io.BytesIO(json.dumps(manifest).encode()))

@@ -8,7 +8,7 @@ make up the table:
     <warehouse>/<table>/_versions/0000000007.json
 
 Nothing is ever deleted; `unused_folders` tells a retention job what may go. A table may have any
-number of readers but only one writer at a time.
+number of readers. Of two writers at a time, the second to publish fails.
 """
 
 import io
@@ -33,11 +33,16 @@ _BATCH = "stream-batch"
 _UPSERTS_BEFORE_COMPACTION = 16
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed a table while this one was writing for it."""
+
+
 class Version(NamedTuple):
     """One state of a table. Folders are listed under their partition value, if they have one.
 
     `batch_id` is the last micro-batch applied, `key` and `order` resolve upserted rows, and
     `inputs` names what the rows were made from, so that a job can tell whether they are current.
+    Until it is published, a version knows the number of the one that it `follows`.
     """
 
     schema: dict
@@ -48,6 +53,7 @@ class Version(NamedTuple):
     key: Sequence[str] = ()
     order: Sequence[str] = ()
     inputs: Sequence[str] | None = None
+    follows: int | None = None
 
     def subset(self, columns: Collection[str], partitions: Collection[str]) -> "Version":
         """The same files, seen as a table of fewer columns and partitions."""
@@ -128,10 +134,10 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Version:
         """Write rows for a table without showing them to readers; see `publish`."""
         path = f"{name}/{uuid.uuid4().hex}"
-        schema = rows.schema.jsonValue()
+        schema, follows = rows.schema.jsonValue(), self._latest(name)
         if partition_by is None:
             rows.write.parquet(self._folder.uri(path))
-            return Version(schema, {path: path})
+            return Version(schema, {path: path}, follows=follows)
         partitioned = rows.withColumn(_PARTITION, F.col(partition_by))
         partitioned.write.partitionBy(_PARTITION).parquet(self._folder.uri(path))
         folders = {
@@ -139,22 +145,27 @@ class Warehouse:
             for folder in self._folder.subfolders(path)
             if folder.startswith(_PARTITION)
         }
-        return Version(schema, folders, partition_by=partition_by)
+        return Version(schema, folders, partition_by=partition_by, follows=follows)
 
     def write_routed(
         self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]
     ) -> dict[str, Version]:
         """Write for several tables in one pass. `route` names each row's table in `columns`."""
+        latest = {name: self._latest(name) for name in columns}
         written = self.write(next(iter(columns)), rows.withColumn(_PARTITION, route), _PARTITION)
-        unpartitioned = written._replace(partition_by=None)
-        return {name: unpartitioned.subset(own, [name]) for name, own in columns.items()}
+        return {
+            name: written.subset(own, [name])._replace(partition_by=None, follows=latest[name])
+            for name, own in columns.items()
+        }
 
     def publish(self, name: str, version: Version) -> None:
-        """Switch readers to a version, in one step."""
-        files = self._version_files(name)
-        number = int(files[-1].removesuffix(".json")) + 1 if files else 1
-        content = io.BytesIO(json.dumps(version._asdict()).encode())
-        self._folder.write(f"{name}/_versions/{number:010d}.json", content)
+        """Switch readers to a version in one step, unless the table has changed since its write."""
+        number = (self._latest(name) if version.follows is None else version.follows) + 1
+        content = io.BytesIO(json.dumps(version._replace(follows=None)._asdict()).encode())
+        try:
+            self._folder.write(f"{name}/_versions/{number:010d}.json", content, replace=False)
+        except FileExistsError as taken:
+            raise ConcurrentWriteError(f"Another writer has changed {name}.") from taken
 
     def extend(self, name: str, written: Version, batch_id: int) -> None:
         """Add a micro-batch's written rows in one step, as a partition named by the batch id."""
@@ -237,6 +248,10 @@ class Warehouse:
         else:
             self.extend(name, self.write(name, rows)._replace(key=key, order=order), batch_id)
 
+    def _latest(self, name: str) -> int:
+        files = self._version_files(name)
+        return int(files[-1].removesuffix(".json")) if files else 0
+
     def _version_files(self, name: str) -> list[str]:
         return [file for file in self._folder.files(f"{name}/_versions") if file.endswith(".json")]
 

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbstone.models.staging import FIELDS, stage, staged_column
-from kerbstone.operators.joins import salted_lookup
-from kerbstone.operators.rows import union_all
+from kerbstone.operators.joins import lookup, salted_lookup
+from kerbstone.operators.rows import dedup_first, union_all, union_labelled
 from kerbstone.quality.screening import REASON, first_reason
 from kerbstone.releases.lines import named_cells
-from kerbstone.releases.merge import ReadingPlan, merge_lines
+from kerbstone.releases.merge import (
+    PRECEDENCE,
+    ReadingPlan,
+    candidate_lines,
+    keep_children,
+    merge_lines,
+)
 from kerbstone.schema import CRASH, UNITS
 from kerbstone.session import materialize
-from kerbstone.sources.archives import list_contents, save_files
+from kerbstone.sources.archives import land_files, list_contents, staging_folder
 from kerbstone.sources.landing import ReleaseTables
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming.runner import each_batch_once
@@ -23,6 +29,9 @@ LANDED_FILES = "live_landed_files"
 LANDING_PROBLEMS = "live_landing_problems"
 MERGED_CRASHES = "live_merged_crashes"
 MALFORMED_LINES = "live_malformed_lines"
+MERGED_UNITS = "live_merged_units"
+WAITING_UNITS = "live_waiting_units"
+MALFORMED_UNIT_LINES = "live_malformed_unit_lines"
 STAGED_UNITS = "live_staged_units"
 UNIT_QUARANTINE = "live_unit_quarantine"
 
@@ -34,12 +43,14 @@ def land_downloads(downloads: DataFrame, landing: str, warehouse: Warehouse) ->
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        contents = materialize(list_contents(batch))
-        register = materialize(_updated_register(contents, warehouse))
-        corrupt = contents.where("corrupt").selectExpr("download_id", "'corrupt' AS problem")
-        # Only downloads of this batch have a payload here, so older winners are not rewritten.
-        problems = union_all([save_files(batch, register, landing), corrupt])
-        warehouse.append(LANDING_PROBLEMS, problems, batch_id)
+        with staging_folder(warehouse.spark) as staging:
+            contents = materialize(list_contents(batch, staging))
+            register = materialize(_updated_register(contents, warehouse))
+            newest = register.selectExpr("file_path AS member_path", "download_id")
+            winners = contents.join(newest, newest.columns, "left_semi")
+            corrupt = contents.where("corrupt").selectExpr("download_id", "'corrupt' AS problem")
+            problems = union_all([land_files(winners, staging, landing), corrupt])
+            warehouse.append(LANDING_PROBLEMS, problems, batch_id)
         warehouse.upsert(LANDED_FILES, register, batch_id, key=["file_path"])
 
     return each_batch_once(downloads.drop("fetched_at"), warehouse, LANDED_FILES, apply)
@@ -69,18 +80,68 @@ def merge_crashes(lines: DataFrame, files: DataFrame, warehouse: Warehouse) -> D
     A line's file and position decide whether it replaces the stored one, not its time of arrival.
     """
     plan = ReadingPlan.resolve(ReleaseTables(files, lines)).of(CRASH)
-    precedence = ("file_rank", "line_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = replace(plan, source=ReleaseTables(files, batch))
-        warehouse.append(MALFORMED_LINES, arrived.malformed(), batch_id)
+        warehouse.append(MALFORMED_LINES, arrived.malformed(CRASH), batch_id)
         winners = merge_lines(arrived, CRASH, CRASH.columns)
-        rows = winners.selectExpr(*named_cells(CRASH.columns), "file_path", *precedence)
-        warehouse.upsert(MERGED_CRASHES, rows, batch_id, CRASH.key, precedence)
+        rows = winners.selectExpr(*named_cells(CRASH.columns), "file_path", *PRECEDENCE)
+        warehouse.upsert(MERGED_CRASHES, rows, batch_id, CRASH.key, PRECEDENCE)
 
     return each_batch_once(plan.lines(), warehouse, MERGED_CRASHES, apply)
 
 
+def merge_units(lines: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Upsert the unit lines of a fixed set of files, each as soon as its crash has arrived too.
+
+    The state is two counts per report: of its crash lines and of its unit lines. Units that come
+    first are parked in a table, which is read only when a batch brings the first crash line of a
+    report that has some there.
+    """
+    plan = ReadingPlan.resolve(ReleaseTables(files, lines))
+    key = [f"key_{name}" for name in plan.key(UNITS)]
+    units = candidate_lines(plan, UNITS, UNITS.columns)
+    arrivals = {"unit": units, "malformed": plan.malformed(UNITS)}
+    if plan.of(CRASH).releases:
+        crashes = candidate_lines(plan, CRASH, ()).select("report_id")
+        seen = union_labelled({"crash": crashes, "unit": units.select("report_id")}, "kind")
+        counts = (F.expr(f"count_if(kind = '{one}') AS {one}_lines") for one in ("crash", "unit"))
+        arrivals |= {"crash": crashes, "report": seen.groupBy("report_id").agg(*counts)}
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        malformed = batch.where("kind = 'malformed'").select(arrivals["malformed"].columns)
+        warehouse.append(MALFORMED_UNIT_LINES, malformed, batch_id)
+        admitted = batch.where("kind = 'unit'").select(units.columns)
+        if "report" in arrivals:
+            admitted = _admit(admitted, batch, warehouse, batch_id)
+        rows = dedup_first(admitted, plan.key(UNITS), PRECEDENCE).selectExpr(
+            *(f"{name} AS {stored}" for name, stored in zip(plan.key(UNITS), key, strict=True)),
+            *(*PRECEDENCE, "file_path", *named_cells(UNITS.columns)),
+        )
+        warehouse.upsert(MERGED_UNITS, rows, batch_id, key, PRECEDENCE)
+
+    changes = union_labelled(arrivals, "kind")
+    return each_batch_once(changes, warehouse, MERGED_UNITS, apply, "update")
+
+
+def _admit(units: DataFrame, batch: DataFrame, warehouse: Warehouse, batch_id: int) -> DataFrame:
+    """Park the units that lack a crash. Return the rest, and those that have just got one."""
+    reports = materialize(
+        batch.groupBy("report_id").agg(
+            F.expr("max(crash_lines) > 0 AS has_crash"),
+            F.expr("max(crash_lines) > count_if(kind = 'crash') AS had_crash"),
+            F.expr("max(unit_lines) > count_if(kind = 'unit') AS had_units"),
+        )
+    )
+    parents = reports.where("has_crash")
+    warehouse.append(WAITING_UNITS, lookup(units, parents, ["report_id"], "left_anti"), batch_id)
+    admitted, awaited = keep_children(units, parents), parents.where("had_units AND NOT had_crash")
+    if awaited.isEmpty():
+        return admitted
+    return union_all([admitted, keep_children(warehouse.read(WAITING_UNITS), awaited)])
+
+
 def stage_units(
     raw_units: DataFrame, raw_crash: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:

@@ -7,24 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbstone.functions.measures import sums
 from kerbstone.models import marts
 from kerbstone.models.staging import stage_only
-from kerbstone.operators.rows import tally, union_all
+from kerbstone.operators.rows import tally_within_tasks, union_all
 from kerbstone.schema import CASUALTY, CRASH
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming.runner import each_batch_once
 
 SEVERITY_TRENDS = "live_severity_trends"
 CASUALTY_DEMOGRAPHICS = "live_casualty_demographics"
-REPORT_TALLIES = "live_report_tallies"
 
 # The staged columns that the casualty mart needs from each stream.
 CRASH_INPUTS = ("report_id", *marts.CRASH_CLASS)
 CASUALTY_INPUTS = "report_id age sex casualty_type injury_extent hospitalised thrown_out".split()
 
-_COUNTS = (*marts.CASUALTY_COUNTS, "crash_rows")
-
 
 def severity_trends(raw_crash: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """The batch mart run as a streaming aggregate. Its state is one row per year and severity."""
@@ -42,43 +38,25 @@ def casualty_demographics(
 ) -> DataStreamWriter:
     """The casualty mart from two streams, in which a crash may come long after its casualties.
 
-    A stream-stream outer join cannot take back a casualty that it has counted without a crash.
-    So each batch is added to per-report tallies, and the mart is corrected by what the batch's
-    reports contribute now, less what they contributed before.
+    An outer join of streams cannot take back a casualty that it has counted without a crash. So
+    each counts under a null year on arrival, and an inner join emits the corrections: plus one for
+    every crash row of its report, and minus one under the null year for the first of them. The join
+    keeps its state by report, so a batch reads only the reports that it holds.
     """
+    counts = list(marts.CASUALTY_COUNTS)
     people = marts.casualty_counts(stage_only(raw_casualty, CASUALTY, CASUALTY_INPUTS))
-    crashes = stage_only(raw_crash, CRASH, CRASH_INPUTS).withColumn("crash_rows", F.lit(1))
+    people = people.withColumns({name: F.col(name).cast("long") for name in counts})
+    crashes = stage_only(raw_crash, CRASH, CRASH_INPUTS).selectExpr("*", "1L AS weight")
+    crashes = tally_within_tasks(crashes, ["weight"])
+    firsts = crashes.select("report_id").dropDuplicates().selectExpr("*", "-1L AS weight")
+    corrections = tally_within_tasks(people, counts).join(union_all([crashes, firsts]), "report_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tallies = tally(batch, _COUNTS).withColumn("batch", F.lit(batch_id))
-        warehouse.append(REPORT_TALLIES, tallies, batch_id)
-        parts = [_corrections(warehouse, batch_id)]
+        parts = [batch]
         if warehouse.exists(CASUALTY_DEMOGRAPHICS):
             parts.append(warehouse.read(CASUALTY_DEMOGRAPHICS).withColumn("weight", F.lit(1)))
-        mart = marts.sum_casualty_counts(union_all(parts)).where("total_casualties > 0")
-        warehouse.replace(CASUALTY_DEMOGRAPHICS, mart, batch_id=batch_id)
-
-    return each_batch_once(union_all([people, crashes]), warehouse, CASUALTY_DEMOGRAPHICS, apply)
-
+        totals = marts.sum_casualty_counts(union_all(parts)).where("total_casualties > 0")
+        warehouse.replace(CASUALTY_DEMOGRAPHICS, marts.casualty_rates(totals), batch_id=batch_id)
 
-def _corrections(warehouse: Warehouse, batch_id: int) -> DataFrame:
-    """The batch's reports as they are now with positive weights, and as they were with negative."""
-    arrived = warehouse.read(REPORT_TALLIES, partitions=[batch_id])
-    signed = (
-        warehouse.read(REPORT_TALLIES)
-        .join(arrived, "report_id", "left_semi")
-        .withColumn("sign", F.expr(f"explode(if(batch = {batch_id}, array(1), array(1, -1)))"))
-        .repartition("report_id", "sign")
-    )
-    people = (
-        signed.where("total_casualties IS NOT NULL")
-        .groupBy("report_id", "sign", *marts.CASUALTY_PROFILE)
-        .agg(*sums(*marts.CASUALTY_COUNTS))
-    )
-    crashes = (
-        signed.where("crash_rows IS NOT NULL")
-        .groupBy("report_id", "sign", *marts.CRASH_CLASS)
-        .agg(*sums("crash_rows"))
-    )
-    paired = people.join(crashes, ["report_id", "sign"], "left")
-    return paired.withColumn("weight", F.expr("sign * coalesce(crash_rows, 1)"))
+    changes = union_all([people.selectExpr("*", "1L AS weight"), corrections])
+    return each_batch_once(changes, warehouse, CASUALTY_DEMOGRAPHICS, apply)

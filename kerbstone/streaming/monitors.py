@@ -6,14 +6,14 @@ cluster, keep that state off the heap with the RocksDB state store.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbstone.functions.text import release_tag
 from kerbstone.functions.times import clock_time
 from kerbstone.models.staging import stage_only
-from kerbstone.operators.rows import require_not_null, tally, union_all
+from kerbstone.operators.rows import require_not_null, tally, tally_within_tasks, union_all
 from kerbstone.schema import CRASH, FINGERPRINT, SEVERE_SEVERITIES
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming.runner import each_batch_once
@@ -30,34 +30,25 @@ _WINDOW_WEEKS = 4
 def council_windows(raw_crash: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Distinct reports per council, in four-week windows of crash time that start every Monday.
 
-    The state is one row per council and report, with the weeks in which it was seen. Each batch
-    adds to the stored counts the windows that its reports enter, or turn severe in, for the first
-    time. Deduplicating per window instead would take four times the state.
+    The state is one key for each window that a report has entered, and one for each that it has
+    turned severe in. A redelivery adds nothing to it. Each batch adds its new keys to the counts.
     """
     crashes = stage_only(raw_crash, CRASH, WINDOW_INPUTS).select(
         "lga_name",
         "report_id",
         F.trunc(clock_time(F.col("crash_date_time")).cast("date"), "week").alias("week"),
         F.col("csef_severity").isin(*SEVERE_SEVERITIES).alias("severe"),
-        # In a stream, the current time is that of the micro-batch, also when it is replayed.
-        F.current_timestamp().alias("batch"),
     )
+    starts = ", ".join(f"week - {7 * weeks}" for weeks in range(_WINDOW_WEEKS))
     increments = (
-        require_not_null(crashes, "lga_name")
-        .groupBy("lga_name", "report_id")
-        .agg(F.expr("collect_set(if(week IS NULL, NULL, struct(week, severe, batch))) AS seen"))
-        .select(
-            "lga_name",
-            _new_windows(F.col("seen")).alias("entered"),
-            _new_windows(F.filter("seen", lambda one: one.severe)).alias("turned_severe"),
-        )
-        .withColumn("window_start", F.explode(F.array_union("entered", "turned_severe")))
+        tally_within_tasks(require_not_null(crashes, "lga_name", "week"), [])
         .selectExpr(
-            "lga_name",
-            "window_start",
-            "int(array_contains(entered, window_start)) AS crashes",
-            "int(array_contains(turned_severe, window_start)) AS severe_crashes",
+            *("lga_name", "report_id"),
+            f"explode(array({starts})) AS window_start",
+            "explode(if(severe, array(0, 1), array(0))) AS severe_crashes",
         )
+        .dropDuplicates()
+        .selectExpr("lga_name", "window_start", "1 - severe_crashes AS crashes", "severe_crashes")
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -65,17 +56,7 @@ def council_windows(raw_crash: DataFrame, warehouse: Warehouse) -> DataStreamWri
         windows = tally(union_all([batch, *stored]), ("crashes", "severe_crashes"))
         warehouse.replace(COUNCIL_WINDOWS, windows, batch_id=batch_id)
 
-    return each_batch_once(increments, warehouse, COUNCIL_WINDOWS, add, "update")
-
-
-def _new_windows(sightings: Column) -> Column:
-    """The starts of the windows that hold a sighting from this batch, but none from before it."""
-
-    def starts(one: Column) -> Column:
-        return F.array(*(one.week - 7 * weeks for weeks in range(_WINDOW_WEEKS)))
-
-    earlier = F.filter(sightings, lambda one: one.batch != F.current_timestamp())
-    return F.array_except(*(F.flatten(F.transform(some, starts)) for some in (sightings, earlier)))
+    return each_batch_once(increments, warehouse, COUNCIL_WINDOWS, add)
 
 
 def release_conflicts(raw_crash: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -10,7 +10,7 @@ from kerbstone.models.marts import SEVERITY_TRENDS_INPUTS
 from kerbstone.models.staging import raw_columns
 from kerbstone.operators.rows import union_all
 from kerbstone.quality.screening import REASON
-from kerbstone.schema import CASUALTY, CRASH, FINGERPRINT, TableType
+from kerbstone.schema import CASUALTY, CRASH, FINGERPRINT, UNITS, TableType
 from kerbstone.session import scratch_folder
 from kerbstone.sources.tables import read_table
 from kerbstone.sources.warehouse import Warehouse
@@ -72,6 +72,14 @@ def stream_release_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_unit_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line that won each unit, from a stream in which units may come before their crash."""
+    job = partial(ingestion.merge_units, files=read_table(spark, data_dir, "release_files"))
+    lines = read_table(spark, data_dir, "release_lines")
+    merged = _replayed(job, lines).read(ingestion.MERGED_UNITS)
+    return merged.select("line_id", "file_path", *UNITS.columns)
+
+
 def stream_stage_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many arriving units were accepted per crash year, and how many rejected per reason."""
     job = partial(ingestion.stage_units, raw_crash=read_table(spark, data_dir, "raw_crash"))

@@ -1,5 +1,10 @@
 """Loading folders of made-up release files."""
 
+import csv
+import io
+import json
+import random
+
 import pytest
 
 from kerbstone.plans import incremental, ingest
@@ -7,7 +12,13 @@ from kerbstone.releases.catalog import release_catalog, release_plan
 from kerbstone.releases.merge import ReadingPlan, merge_releases
 from kerbstone.schema import UNITS
 from kerbstone.session import local_frame
-from kerbstone.sources.landing import LandingFolder, read_releases, restore_landing_folder
+from kerbstone.sources.landing import (
+    LandingFolder,
+    ReleaseTables,
+    read_releases,
+    restore_landing_folder,
+)
+from kerbstone.sources.tables import SCHEMAS
 from kerbstone.sources.warehouse import Warehouse
 from tests.support import assert_rows, executed_plan, read_rows
 
@@ -32,6 +43,7 @@ NEWER = {
         '"new, revised",2020.0,checked,b,3: SI\r\nlate,2021,,f,2: MI\r\n"cut\r\n'
     ),
 }
+LARGE, LARGE_LINES = "2020_DATA_SA_Crash.csv", [f"{number},2020" for number in range(100)]
 
 
 def put(folder, files):
@@ -51,6 +63,25 @@ def assert_same_tables(left, right):
         assert_rows(left.read(name), right.read(name).collect())
 
 
+def watch_reads(source, monkeypatch):
+    opened, lines_of = set(), source.lines_of
+    monkeypatch.setattr(source, "lines_of", lambda paths: opened.update(paths) or lines_of(paths))
+    return opened
+
+
+def restored(spark, folder, name, lines):
+    files = local_frame(spark, [(name, None, "REPORT_ID,Year")], SCHEMAS["release_files"])
+    rows = [(number, name, line) for number, line in enumerate(lines)]
+    archive = ReleaseTables(files, local_frame(spark, rows, SCHEMAS["release_lines"]))
+    restore_landing_folder(archive, folder)
+    return folder
+
+
+@pytest.fixture
+def in_pieces(spark, tmp_path):
+    return restored(spark, tmp_path / "pieces", LARGE, LARGE_LINES)
+
+
 @pytest.fixture
 def landing(tmp_path):
     return put(tmp_path / "landing", FILES)
@@ -180,8 +211,7 @@ def test_a_republished_file_is_noticed_and_other_tables_are_not_read(
     ingest.ingest_releases(spark, landing, warehouse.location)
     name = "2019-2020_DATA_SA_Units.csv"
     source = LandingFolder(spark, put(landing, {name: "REPORT_ID,Unit No.\na,1\na,2\na,3\n"}))
-    opened, lines_of = set(), source.lines_of
-    monkeypatch.setattr(source, "lines_of", lambda paths: opened.update(paths) or lines_of(paths))
+    opened = watch_reads(source, monkeypatch)
     changes = incremental.apply_new_releases(source, warehouse)
     assert changes.collect()[-1] == ("raw_units", 1, 1, 2, 1, 3)
     assert opened == {name}
@@ -241,11 +271,92 @@ def test_line_ends_and_invalid_bytes(spark, tmp_path):
     assert lines_in_order(source, "a.csv") == ["a\rb", "", "\N{REPLACEMENT CHARACTER}c", "last"]
 
 
-def test_a_whole_file_replaces_its_pieces(spark, tmp_path):
-    put(tmp_path, {"a.csv.part-000000": "head\n1\n", "a.csv.part-000001": "2\n"})
-    assert lines_in_order(LandingFolder(spark, tmp_path), "a.csv") == ["1", "2"]
-    put(tmp_path, {"a.csv": "head\n3"})
-    assert lines_in_order(LandingFolder(spark, tmp_path), "a.csv") == ["3"]
+def test_a_whole_file_replaces_its_pieces(spark, in_pieces):
+    assert lines_in_order(LandingFolder(spark, in_pieces), LARGE) == LARGE_LINES
+    put(in_pieces, {LARGE: "head\n3"})
+    assert lines_in_order(LandingFolder(spark, in_pieces), LARGE) == ["3"]
+
+
+def test_a_stray_piece_is_no_release(spark, landing, warehouse):
+    stray = "2018-2030_DATA_SA_Crash.csv.part-000003"
+    ingest.ingest_releases(spark, put(landing, {stray: "x,2020\n"}), warehouse.location)
+    assert warehouse.read("raw_crash").count() == 4
+    ignored = warehouse.read(ingest.FILE_CATALOG).where("status = 'ignored'")
+    assert_rows(ignored.select("file_path"), [(stray,)])
+
+
+def test_a_changed_piece_is_noticed_and_a_missing_one_stops_the_load(spark, in_pieces, warehouse):
+    ingest.ingest_releases(spark, in_pieces, warehouse.location)
+    pieces = json.loads((in_pieces / ".pieces/manifest.json").read_text())[LARGE]
+    with open(in_pieces / pieces[-1], "a") as last:
+        last.write("added,2020\n")
+    changes = incremental.apply_new_releases(LandingFolder(spark, in_pieces), warehouse)
+    assert changes.first() == ("raw_crash", 1, 0, 0, 100, 101)
+
+    (in_pieces / pieces[1]).unlink()
+    with pytest.raises(FileNotFoundError, match="is missing"):
+        ingest.ingest_releases(spark, in_pieces, warehouse.location)
+    assert warehouse.read("raw_crash").count() == 101
+
+
+def test_a_colon_in_a_name(spark, tmp_path, warehouse):
+    name = "2020_rev10:30[a]_DATA_SA_Crash.csv"
+    landed = put(tmp_path / "landed", {name: "REPORT_ID,Year\na,2020\n"})
+    for folder in (landed, restored(spark, tmp_path / "restored", name, ["a,2020"])):
+        assert ingest.ingest_releases(spark, folder, warehouse.location).first().rows_after == 1
+
+
+def test_without_key_columns_only_whole_rows_repeat(spark, tmp_path, warehouse):
+    files = {
+        "2020_DATA_SA_Units.csv": "Age,Sex\n30,F\n30,M\n30,F\n030,F\n",
+        "2021_DATA_SA_Units.csv": "Sex,Note,Age\nF,,30\nF,extra,30\n",
+        "2020_DATA_SA_Casualty.csv": "Age\n1\n2\n2\n",
+    }
+    folder = put(tmp_path / "landing", files)
+    for whole_rows, casualties in ((True, 2), (False, 1)):
+        audit = ingest.ingest_releases(spark, folder, warehouse.location, whole_rows=whole_rows)
+        assert [row.rows_after for row in audit.collect()] == [casualties, 4]
+    keyed = put(folder, {"2022_DATA_SA_Units.csv": "REPORT_ID,Unit No.\na,1\n"})
+    changes = incremental.apply_new_releases(LandingFolder(spark, keyed), warehouse)
+    assert changes.collect()[-1].rows_after == 2
+
+
+def test_quoted_line_breaks_survive_any_split_of_the_file(spark, settings, tmp_path, warehouse):
+    settings({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 0})
+    chance, parts = random.Random(0), ["\n", "\r\n", '"', ",", "x", "a,2020\n"]
+    notes = ["".join(chance.choices(parts, k=chance.randint(1, 12))) for _ in range(200)]
+    rows = list(enumerate([*notes, "no quotes for several splits\n" * 80, "last"]))
+    text = io.StringIO()
+    csv.writer(text).writerows([("REPORT_ID", "No\ntes", "Year"), *((*row, 2020) for row in rows)])
+    text.write('inch,5" pipe,2020\nopen,"never closed,2020\nafter,fine,2020')
+    folder = put(tmp_path / "landing", {LARGE: text.getvalue()})
+    ingest.ingest_releases(spark, folder, warehouse.location, multiline=True)
+    expected = [*((str(n), note) for n, note in rows), ("inch", '5" pipe'), ("after", "fine")]
+    assert_rows(warehouse.read("raw_crash").select("report_id", "notes"), expected)
+    assert_rows(warehouse.read(ingest.MALFORMED_LINES), [(LARGE, 'open,"never closed,2020')])
+
+
+def test_updates_that_displace_files_and_revive_lines_equal_a_full_load(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    def release(years, crashes, age):
+        return {
+            f"{years}_DATA_SA_Crash.csv": f"REPORT_ID,Year\n{crashes}".replace(" ", "\n"),
+            f"{years}_DATA_SA_Units.csv": f"REPORT_ID,Unit No.,Age\na,1,{age}\nlate,1,{age}",
+            f"{years}_DATA_SA_Casualty.csv": f"REPORT_ID,Casualty Number\nb,{age}",
+        }
+
+    first = release("2015-2018", "a,2016 a,2018 b,2015", 1) | release("2019", "a,2019 b,2019", 2)
+    folder = put(tmp_path / "landing", first)
+    ingest.ingest_releases(spark, folder, warehouse.location)
+    for files in (release("2014", "late,2014", 3), release("2014-2018", "c,2017", 4)):
+        source = LandingFolder(spark, put(folder, files))
+        opened = watch_reads(source, monkeypatch)
+        incremental.apply_new_releases(source, warehouse)
+        assert opened == files.keys()
+        reloaded = Warehouse.scratch(spark)
+        ingest.ingest_releases(spark, folder, reloaded.location)
+        assert_same_tables(warehouse, reloaded)
 
 
 def test_a_restored_folder_reads_back_exactly(spark, awkward_data, tmp_path):

@@ -5,6 +5,10 @@ import re
 import pytest
 
 from kerbstone.cli import named_queries
+from kerbstone.models.staging import stage_all
+from kerbstone.quality.checks import key_faults
+from kerbstone.quality.suite import KEYS
+from kerbstone.sources.tables import read_raw_tables
 from tests.support import data_folder, executed_plan
 
 QUERIES = named_queries()
@@ -42,6 +46,18 @@ def test_a_merge_splits_each_line_once_and_shuffles_once(plan_of):
     assert "partial_min_by" in plan
 
 
+@pytest.mark.parametrize("name", ["read_release_csv", "union_releases", "crash_version_history"])
+def test_no_line_is_shuffled_by_its_file(plan_of, settings, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert not re.search(r"hashpartitioning\(file_path#\d+, \d+\)", plan_of(name))
+
+
+def test_key_and_orphan_checks_scan_and_shuffle_the_rows_once(spark):
+    staged = stage_all(read_raw_tables(spark, data_folder("sf0.001")))
+    plan = executed_plan(key_faults(staged, KEYS, "stg_crash"))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (3, 2)
+
+
 def test_superseded_files_are_filtered_out_in_the_scan(plan_of):
     pushed = re.search("PushedFilters: .*", plan_of("merge_crash_releases"))[0]
     assert "2023-2025_DATA_SA_Crash.csv" in pushed and "2022_DATA_SA_Crash.csv" not in pushed

@@ -1,13 +1,15 @@
 """From catalogue pages and downloads to files in the landing folder."""
 
 import hashlib
+import os
 from collections import Counter
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from kerbstone.plans import fetch
 from kerbstone.plans import queries as plans
-from kerbstone.sources import queries
+from kerbstone.sources import archives, queries
 from kerbstone.sources.landing import LandingFolder
 from kerbstone.sources.tables import read_table
 from kerbstone.streaming.queries import stream_land_downloads
@@ -136,6 +138,21 @@ def test_a_rerun_completes_the_folder_without_reviving_older_copies(spark, tmp_p
     assert report.where("file_name = 'twice.csv'").isEmpty()
 
 
+def test_a_killed_writer_leaves_nothing_in_the_folder(spark, tmp_path, warehouse, monkeypatch):
+    def die_halfway(opener):
+        yield b"half of a file"
+        os._exit(1)
+
+    data_dir = write_tables(tmp_path / "data", portal(("a.zip", archive(("a.csv", b"whole")))))
+    folder = tmp_path / "landing"
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError, match="crashed"):
+        patch.setattr(archives, "_chunks", die_halfway)
+        land(spark, data_dir, LandingFolder(spark, folder).files, folder, warehouse)
+    assert files_in(folder) == {}
+    land(spark, data_dir, LandingFolder(spark, folder).files, folder, warehouse)
+    assert files_in(folder) == {"a.csv": b"whole"}
+
+
 def test_names_that_cannot_be_stored_do_not_stop_the_others(spark, tmp_path, warehouse):
     members = archive(("x" * 300, b"1"), ("fine.csv", b"2"))
     data_dir = write_tables(tmp_path / "data", portal(("a.zip", members)))

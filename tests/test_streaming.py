@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbstone.quality.screening import REASON
-from kerbstone.session import local_frame
+from kerbstone.session import changed_settings, local_frame
 from kerbstone.sources.tables import SCHEMAS, read_table
 from kerbstone.sources.warehouse import Warehouse
 from kerbstone.streaming import ingestion, marts, monitors, runner
@@ -67,13 +67,48 @@ def test_a_late_crash_claims_its_casualties(deliver, deliver_and_fail, warehouse
     deliver(job, raw_casualty=[casualty("b")], raw_crash=[crash("a")])
     assert_rows(stored(), [(2020, 2), (2021, 1)])
     deliver_and_fail(
-        marts.REPORT_TALLIES, job, raw_casualty=[casualty("a")], raw_crash=[crash("a")]
+        marts.CASUALTY_DEMOGRAPHICS, job, raw_casualty=[casualty("a")], raw_crash=[crash("a")]
     )
-    assert_rows(stored(), [(2020, 2), (2021, 1)])
+    assert_rows(stored(), [(2020, 6), (2021, 1)])
     deliver(job, raw_casualty=[], raw_crash=[])
     assert_rows(stored(), [(2020, 6), (2021, 1)])
 
 
+def progress_of_thirty_batches(spark, folder, job, batch):
+    for number in range(30):
+        for name, rows in batch(number).items():
+            write_table(folder / name / f"{number:02}.parquet", name, rows)
+    reader = spark.readStream.option("maxFilesPerTrigger", 1)
+    streams = [reader.schema(SCHEMAS[name]).parquet(str(folder / name)) for name in batch(0)]
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        query = job(*streams).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query.recentProgress
+
+
+def test_a_casualty_batch_reads_no_history(spark, warehouse, tmp_path):
+    def batch(n):
+        return {"raw_casualty": [casualty(str(n))] * 5, "raw_crash": [crash(str(n - 3))]}
+
+    job = partial(marts.casualty_demographics, warehouse=warehouse)
+    progress = progress_of_thirty_batches(spark, tmp_path, job, batch)
+    assert len(progress) == 30 and len({step.numInputRows for step in progress}) == 1
+    assert max(state.numRowsUpdated for step in progress for state in step.stateOperators) <= 3
+    assert warehouse.tables() == [marts.CASUALTY_DEMOGRAPHICS]
+    stored = warehouse.read(marts.CASUALTY_DEMOGRAPHICS)
+    assert_rows(stored.select("crash_year", "total_casualties"), [(2020, 135), (None, 15)])
+
+
+def test_redeliveries_add_nothing_to_the_state_of_the_windows(spark, warehouse, tmp_path):
+    def batch(n):
+        return {"raw_crash": [crash("a", crash_date_time="2020-01-27 00:00:00"), crash(str(n))]}
+
+    job = partial(monitors.council_windows, warehouse=warehouse)
+    progress = progress_of_thirty_batches(spark, tmp_path, job, batch)
+    assert [step.stateOperators[0].numRowsTotal for step in progress] == [4] * 30
+    assert_rows(warehouse.read(monitors.COUNCIL_WINDOWS).select("crashes"), [(1,)] * 4)
+
+
 def test_a_redelivered_report_counts_once_even_if_upgraded(deliver, warehouse):
     def report(report_id, at, severity="2: MI"):
         return crash(report_id, crash_date_time=at, csef_severity=severity)
@@ -154,6 +189,32 @@ def test_the_earliest_line_wins_whenever_it_arrives(spark, deliver, deliver_and_
     assert_rows(warehouse.read(ingestion.MALFORMED_LINES).select("line_text"), [('"broken',)])
 
 
+def test_a_unit_waits_for_its_crash_across_a_failure(spark, deliver, deliver_and_fail, warehouse):
+    names = {"crashes": "2020_DATA_SA_Crash.csv", "units": "2020_DATA_SA_Units.csv"}
+    headers = zip(names.values(), [EARLY] * 2, ["REPORT_ID,Year", "REPORT_ID,Unit No.,Age"])
+    files = local_frame(spark, headers, SCHEMAS["release_files"])
+
+    def lines(**by_file):
+        return [
+            {"line_id": number, "file_path": names[file], "line_text": text}
+            for file, texts in by_file.items()
+            for number, text in texts.items()
+        ]
+
+    def stored():
+        return warehouse.read(ingestion.MERGED_UNITS).select("report_id", "age")
+
+    job = partial(ingestion.merge_units, files=files)
+    units = {5: "a,1,waits", 6: "b,1,later", 7: ",1,no id", 8: "c,1,never", 9: '"broken'}
+    deliver(job, release_lines=lines(units=units, crashes={20: "b,2020", 21: "c,2019"}))
+    assert_rows(stored(), [("b", "later")])
+    second = lines(units={1: "b,01,earlier", 10: "a,1.0,loses"}, crashes={22: "a,2020"})
+    deliver_and_fail(ingestion.WAITING_UNITS, job, release_lines=second)
+    deliver(job, release_lines=lines(crashes={23: "NA,2020"}))
+    assert_rows(stored(), [("a", "waits"), ("b", "earlier"), (None, "no id")])
+    assert warehouse.read(ingestion.MALFORMED_UNIT_LINES).count() == 1
+
+
 def test_units_are_routed_once_despite_a_failure_between_the_two_tables(
     spark, deliver, deliver_and_fail, warehouse, tmp_path
 ):

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from kerbstone.session import local_frame, materialize, scratch_folder
 from kerbstone.sources import warehouse as warehouse_module
-from kerbstone.sources.warehouse import Warehouse
+from kerbstone.sources.warehouse import ConcurrentWriteError, Warehouse
 from tests.support import assert_rows
 
 
@@ -34,6 +34,14 @@ def test_a_reader_keeps_its_version_and_old_folders_are_only_listed(spark, wareh
     assert Path(unused).name == Path(old.inputFiles()[0]).parent.name
 
 
+def test_the_second_of_two_writers_fails_instead_of_undoing_the_first(spark, warehouse):
+    slow = warehouse.write("t", spark.range(1))
+    Warehouse(spark, warehouse.location).replace("t", spark.range(2))
+    with pytest.raises(ConcurrentWriteError):
+        warehouse.publish("t", slow)
+    assert warehouse.read("t").count() == 2
+
+
 def test_an_unknown_table_is_an_error(warehouse):
     assert warehouse.tables() == []
     with pytest.raises(LookupError, match="no table t"):
