@@ -17,6 +17,9 @@ from kerbstone.llm.tables import read_corpus_table
 from kerbstone.llm.tokens import count_tokens
 from kerbstone.session import materialize
 
+# Fifty words of prose are hardly ever shorter than this.
+MIN_PASSAGE_BYTES = 250
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not surely in a language of the data folder's labelled documents.
@@ -33,11 +36,12 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long string that occurs twice, and count the characters that are left.
+    """Cut out every passage that occurs twice, and count the characters that are left.
 
     A document that loses everything goes. A null text stays null, and so does its `n_chars`.
     """
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    kept = remove_repeats(docs, MIN_PASSAGE_BYTES)
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
