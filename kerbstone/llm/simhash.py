@@ -18,6 +18,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 
 _SEED = 42
+_HASHES_AT_ONCE = 1 << 15
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -30,7 +31,10 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.uint32)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2), signed=True)
 
 
