@@ -197,22 +197,27 @@ def _apply(plan: StoredPlan, kind: TableType, compared: DataFrame) -> Counter:
 def refresh_severity_mart(source: ReleaseSource | ReadingPlan, warehouse: Warehouse) -> list[int]:
     """Update the stored severity mart from the releases. Returns the years that were rewritten.
 
-    Only crash files that are new to the warehouse are parsed. Of the others, it reads the nine
-    stored columns that the mart needs.
+    Only crash files that are new to the warehouse are parsed, and only the years that they can
+    affect are merged again.
     """
     plan, columns = _plan_of(source).of(CRASH), raw_columns(CRASH, SEVERITY_TRENDS_INPUTS)
-    inputs = plan.inputs(CRASH)
-    if warehouse.inputs(SEVERITY_MART) == inputs:
+    made_from, inputs = warehouse.inputs(SEVERITY_MART), plan.inputs(CRASH)
+    if made_from == inputs:
         return []
-    merged = merge_lines(store_lines(plan, warehouse), CRASH, columns)
-    staged = stage_only(merged.selectExpr(*named_cells(columns)), CRASH, SEVERITY_TRENDS_INPUTS)
-    mart = mart_crash_severity_trends(staged)
-    if not (warehouse.exists(SEVERITY_MART) and warehouse.version(SEVERITY_MART).partition_by):
-        warehouse.replace(SEVERITY_MART, mart, partition_by="crash_year", inputs=inputs)
+    plan = store_lines(plan, warehouse)
+
+    def mart_of(part: StoredPlan) -> DataFrame:
+        merged = merge_lines(part, CRASH, columns).selectExpr(*named_cells(columns))
+        return mart_crash_severity_trends(stage_only(merged, CRASH, SEVERITY_TRENDS_INPUTS))
+
+    if made_from is None or not warehouse.version(SEVERITY_MART).partition_by:
+        warehouse.replace(SEVERITY_MART, mart_of(plan), partition_by="crash_year", inputs=inputs)
         return sorted(map(int, warehouse.version(SEVERITY_MART).folders))
 
-    mart = materialize(mart)
-    both = union_all([mart, warehouse.read(SEVERITY_MART)])
+    doubtful = plan.affected_years(made_from)
+    in_doubt = F.col("crash_year").isin(list(map(int, doubtful)))
+    mart = materialize(mart_of(plan.of_years(doubtful)).where(in_doubt))
+    both = union_all([mart, warehouse.read(SEVERITY_MART, doubtful)])
     differing = both.groupBy(both.columns).count().where("count = 1")
     years = sorted(row.crash_year for row in differing.select("crash_year").distinct().collect())
     changed = mart.where(F.col("crash_year").isin(years))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.numbers import canonical_number
 from kerbstone.operators.rows import union_all
 from kerbstone.releases.lines import named_cells
-from kerbstone.releases.merge import ReadingPlan, keep_children
+from kerbstone.releases.merge import ReadingPlan, candidate_lines, keep_children
 from kerbstone.schema import CRASH, TABLE_TYPES, TableType
 from kerbstone.session import local_frame, materialize, run_concurrently
 from kerbstone.sources.warehouse import Warehouse
@@ -119,6 +119,20 @@ class StoredPlan(ReadingPlan):
         ids = [self._report_ids(kind, years) for kind, years in affected.items()]
         return replace(self, reports=materialize(union_all([no_id, *ids]).distinct()))
 
+    def affected_years(self, made_from: Sequence[str]) -> set[str]:
+        """The years whose merged crashes may differ from those of a load with these `inputs`."""
+        old, new = _years(CRASH, made_from), _years(CRASH, self.inputs(CRASH))
+        touched = candidate_lines(self.narrowed({CRASH: made_from}), CRASH, ["year"])
+        years = touched.select(canonical_number(F.expr("cells[0]"))).distinct().collect()
+        return {year for (year,) in years}.union(*_affected_years(CRASH, old, new).values())
+
+    def of_years(self, years: set[str]) -> Self:
+        """The plan for just the reports that have a crash line in one of the years."""
+        owned = {one.delivery: years.intersection(one.years) for one in self.of(CRASH).releases}
+        if owners := {delivery: own for delivery, own in owned.items() if own}:
+            return replace(self, reports=self._report_ids(CRASH, owners).distinct())
+        return replace(self, releases=())
+
     def _report_ids(self, kind: TableType, years: Mapping[str, set[str]]) -> DataFrame:
         lines = self._read(kind, years, ["report_id", "year"])
         if kind is CRASH:

@@ -340,8 +340,9 @@ def test_updates_that_displace_files_and_revive_lines_equal_a_full_load(
     spark, tmp_path, warehouse, monkeypatch
 ):
     def release(years, crashes, age):
+        lines = "".join(f"{line},2: MI\n" for line in crashes.split())
         return {
-            f"{years}_DATA_SA_Crash.csv": f"REPORT_ID,Year\n{crashes}".replace(" ", "\n"),
+            f"{years}_DATA_SA_Crash.csv": f"REPORT_ID,Year,CSEF Severity\n{lines}",
             f"{years}_DATA_SA_Units.csv": f"REPORT_ID,Unit No.,Age\na,1,{age}\nlate,1,{age}",
             f"{years}_DATA_SA_Casualty.csv": f"REPORT_ID,Casualty Number\nb,{age}",
         }
@@ -349,14 +350,19 @@ def test_updates_that_displace_files_and_revive_lines_equal_a_full_load(
     first = release("2015-2018", "a,2016 a,2018 b,2015", 1) | release("2019", "a,2019 b,2019", 2)
     folder = put(tmp_path / "landing", first)
     ingest.ingest_releases(spark, folder, warehouse.location)
+    incremental.refresh_severity_mart(LandingFolder(spark, folder), warehouse)
     for files in (release("2014", "late,2014", 3), release("2014-2018", "c,2017", 4)):
         source = LandingFolder(spark, put(folder, files))
         opened = watch_reads(source, monkeypatch)
         incremental.apply_new_releases(source, warehouse)
+        incremental.refresh_severity_mart(source, warehouse)
         assert opened == files.keys()
         reloaded = Warehouse.scratch(spark)
         ingest.ingest_releases(spark, folder, reloaded.location)
         assert_same_tables(warehouse, reloaded)
+        by_year = reloaded.read("raw_crash").selectExpr("int(year)").groupBy("year").count()
+        mart = warehouse.read(incremental.SEVERITY_MART).select("crash_year", "total_crashes")
+        assert_rows(mart, by_year.collect())
 
 
 def test_a_restored_folder_reads_back_exactly(spark, awkward_data, tmp_path):
