@@ -1,12 +1,7 @@
 """Stupid-backoff language-model scores (Brants et al., 2007), as a join with count tables.
 
-Documents are exploded into hashed n-grams and tallied per shard. The tallies are partitioned by
-hash. Each partition sums them to its slice of the count table and joins that to the n-grams that
-came in. The counts return to their shards, where words are scored and summed per document. No model
-is ever held in one place, and the commonest n-gram costs one entry per shard.
-
-The entries from one shard to one partition travel as a row of packed columns, sorted and
-delta-coded. That takes five bytes for an n-gram, where a row of its own would take over twenty.
+Documents are exploded into hashed n-grams, which are tallied per shard and joined to the corpus's
+count tables. The counts return to their shards, where words are scored and summed per document.
 """
 
 from collections.abc import Iterator
@@ -14,24 +9,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.llm.arrays import (
     offsets_of,
     owners,
-    pack_integers,
     run_edges,
     segment_sums,
     sort_with,
-    unpack_integers,
     window_hashes,
 )
 from kerbstone.llm.batches import arrow_schema, id_and_text, open_shard, rebatch, store_shards
+from kerbstone.llm.count_tables import TALLY, Routing, join_counts, unpack_answers
 from kerbstone.llm.texts import folded_words
 
-_TALLY = "size int, partition long, shard long, keys binary, counts binary"
-_COUNTS = "shard long, size int, partition long, counts binary"
 _SCORE = "doc_id long, n_words long, log10_score double, matched_words array<long>"
 
 
@@ -42,7 +35,8 @@ class StupidBackoff:
     Each word of context that has to be given up costs a factor of `alpha`. An unseen word backs off
     once more, to one over the number of words plus one. N-grams are told apart by `key_bits` of a
     hash, so of n distinct ones a share of n / 2^key_bits borrows another's count. `shard_bytes` and
-    `partition_words` bound the memory of a task and do not change the scores.
+    `partition_words` bound the memory of a task, and `fan_out` the partitions that it sends to.
+    They do not change the scores.
     """
 
     order: int = 3
@@ -50,9 +44,11 @@ class StupidBackoff:
     key_bits: int = 56
     shard_bytes: int = 12 << 20
     partition_words: int = 2_000_000
+    fan_out: int = 4096
 
     def __post_init__(self):
-        if self.order < 1 or not 0 < self.alpha <= 1 or not 0 < self.key_bits < 63:
+        in_range = self.order > 0, 0 < self.alpha <= 1, 0 < self.key_bits < 63, self.fan_out > 1
+        if not all(in_range):
             raise ValueError(f"{self} is out of range.")
 
 
@@ -66,24 +62,22 @@ def score_documents(
     runs of letters and digits in lower case, and n-grams never cross documents. A null or
     wordless text scores 0 with a null perplexity. Repeated rows count for each other.
     """
-    scored = _shards(model, docs)
-    counted = scored if corpus is None else _shards(model, corpus)
+    scored, leave_out = _shards(model, docs), corpus is None
+    counted = scored if leave_out else _shards(model, corpus)
     total = _total_words(counted)
-    if corpus is None:
-        tallies = _tally(model, scored, total)
-    else:
-        words = total + _total_words(scored)
-        asking = _tally(model, scored, words).withColumn("counts", F.lit(None))
-        tallies = _tally(model, counted, words).withColumn("shard", F.lit(None)).union(asking)
-    counts = tallies.groupBy("size", "partition").applyInArrow(_join_counts, _COUNTS)
-    leave_out, layout = corpus is None, arrow_schema(_SCORE)
+    words = total if leave_out else total + _total_words(scored)
+    routing = Routing.of(model.key_bits, words // model.partition_words + 1, model.fan_out)
+    tallies = _tally(model, scored, routing, asks=True, adds=leave_out)
+    if not leave_out:
+        tallies = tallies.union(_tally(model, counted, routing, asks=False, adds=True))
+    counts, layout = join_counts(tallies, routing), arrow_schema(_SCORE)
 
     def score_shard(shard: pa.Table, answers: pa.Table) -> pa.Table:
         columns = _sum_scores(model, open_shard(shard), answers, total, leave_out)
         return pa.table(columns, schema=layout)
 
-    stored = scored.selectExpr("shard AS stored", "rows").groupBy("stored")
-    scores = stored.cogroup(counts.groupBy("shard")).applyInArrow(score_shard, _SCORE)
+    stored = scored.select("shard", "rows").groupBy("shard")
+    scores = stored.cogroup(counts.groupBy("sender")).applyInArrow(score_shard, _SCORE)
     return scores.selectExpr("*", "pow(10, try_divide(-log10_score, n_words)) AS perplexity")
 
 
@@ -104,28 +98,18 @@ def _ngrams(
     return (keys[starts] >> 64 - model.key_bits).view(np.int64), starts + size - 1
 
 
-def _tally(model: StupidBackoff, shards: DataFrame, words: int) -> DataFrame:
-    """Each shard's distinct n-grams and their counts, cut into hash partitions."""
-    keys_per_partition = 2**model.key_bits // (words // model.partition_words + 1) + 1
-    layout = arrow_schema(_TALLY)
+def _tally(
+    model: StupidBackoff, shards: DataFrame, routing: Routing, asks: bool, adds: bool
+) -> DataFrame:
+    """Each shard's distinct n-grams. It `asks` for their counts, `adds` to them, or both."""
+    layout = arrow_schema(TALLY)
 
     def tally_shard(shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        hashes, lengths = _hashed_words(open_shard(shard))
+        (hashes, lengths), number = _hashed_words(open_shard(shard)), shard["shard"][0].as_py()
         for size in range(1, model.order + 1):
             ngrams, _ = _ngrams(model, hashes, owners(lengths), size)
             keys, counts = np.unique(ngrams, return_counts=True)
-            partitions, keys = np.divmod(keys, keys_per_partition)
-            cuts = np.flatnonzero(run_edges(partitions))
-            rows = [
-                {
-                    "size": size,
-                    "partition": partitions[start],
-                    "shard": shard["shard"][0].as_py(),
-                    "keys": pack_integers(np.diff(keys[start:stop], prepend=0)),
-                    "counts": pack_integers(counts[start:stop]),
-                }
-                for start, stop in zip(cuts, cuts[1:])
-            ]
+            rows = routing.cut(keys, counts * adds, sender=number, size=size, asks=asks)
             yield pa.RecordBatch.from_pylist(rows, layout)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +117,7 @@ def _tally(model: StupidBackoff, shards: DataFrame, words: int) -> DataFrame:
             for row in range(len(batch)):
                 yield from tally_shard(batch.slice(row, 1))
 
-    return shards.select("shard", "rows").mapInArrow(tally, _TALLY)
+    return shards.select("shard", "rows").mapInArrow(tally, TALLY)
 
 
 def _sum_scores(
@@ -142,14 +126,11 @@ def _sum_scores(
     """Score each word with ever longer n-grams, and sum the results by document."""
     hashes, lengths = _hashed_words(rows)
     docs, offsets = owners(lengths).astype(np.int32), offsets_of(lengths)
-    answers = answers.sort_by("partition").to_pylist()
     contexts = np.repeat(total - leave_out * lengths, lengths)
     scores, matched = 1 / (contexts + 1), np.zeros(len(hashes), np.int8)
     for size in range(1, model.order + 1):
-        blocks = [answer["counts"] for answer in answers if answer["size"] == size]
-        if not blocks:
-            break
-        counts = _counts_by_word(*_ngrams(model, hashes, docs, size), docs, blocks, leave_out)
+        totals = unpack_answers(answers.filter(pc.equal(answers["size"], size)))
+        counts = _counts_by_word(*_ngrams(model, hashes, docs, size), docs, totals, leave_out)
         np.multiply(scores, model.alpha, out=scores, where=counts == 0)
         np.divide(counts, contexts, out=scores, where=counts > 0)
         matched[counts > 0] = size
@@ -160,13 +141,13 @@ def _sum_scores(
 
 
 def _counts_by_word(
-    keys: np.ndarray, ends: np.ndarray, docs: np.ndarray, blocks: list[bytes], leave_out: bool
+    keys: np.ndarray, ends: np.ndarray, docs: np.ndarray, totals: np.ndarray, leave_out: bool
 ) -> np.ndarray:
     """The count of the n-gram that ends at each word, or -1 too near the start of a text."""
     ends = ends[np.argsort(keys)]
     keys.sort()
     keys, ends = sort_with(np.cumsum(run_edges(keys)[:-1]) - 1, ends)
-    found = np.concatenate(list(map(unpack_integers, blocks)))[keys]
+    found = totals[keys]
     if leave_out:
         own = np.diff(np.flatnonzero(run_edges(keys) | run_edges(docs[ends])))
         found -= np.repeat(own, own)
@@ -184,23 +165,3 @@ def _hashed_words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     parts = (folded_words(part["text"]) for part in rebatch(rows.to_batches()))
     hashes, lengths = zip(*((words.hashes(), words.counts()) for words in parts))
     return np.concatenate(hashes), np.concatenate(lengths)
-
-
-def _join_counts(tallies: pa.Table) -> pa.Table:
-    """Sum one partition of the count table, and look up the keys of each row that has a shard.
-
-    Rows of a separate corpus have no shard to answer, and rows that only ask have no counts.
-    """
-    keys = [np.cumsum(unpack_integers(block.as_py())) for block in tallies["keys"]]
-    offsets = offsets_of(list(map(len, keys)))
-    keys, counts = np.concatenate(keys), np.zeros(offsets[-1], np.int64)
-    for block, start, stop in zip(tallies["counts"], offsets, offsets[1:]):
-        if block.is_valid:
-            counts[start:stop] = unpack_integers(block.as_py())
-    order = np.argsort(keys)
-    groups = np.flatnonzero(run_edges(keys[order]))
-    counts[order] = np.repeat(np.diff(offsets_of(counts[order])[groups]), np.diff(groups))
-    asking = np.flatnonzero(tallies["shard"].is_valid())
-    answers = [pack_integers(counts[offsets[row] : offsets[row + 1]]) for row in asking]
-    addresses = tallies.select(["shard", "size", "partition"]).take(asking)
-    return addresses.append_column("counts", pa.array(answers, pa.binary()))

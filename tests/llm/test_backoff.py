@@ -57,15 +57,16 @@ def test_a_worked_example(spark):
     assert row.matched_words == [1, 2, 1, 1]
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_many_shards_and_partitions_change_no_score(spark, order):
-    rows, model = few_words(order, 80), StupidBackoff(order, shard_bytes=300, partition_words=150)
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 99), (3, 99), (3, 2), (5, 3)])
+def test_many_shards_partitions_and_relays_change_no_score(spark, order, fan_out):
+    rows = few_words(order, 80)
+    model = StupidBackoff(order, shard_bytes=300, partition_words=150, fan_out=fan_out)
     assert_rows(score_documents(documents(spark, rows), model=model), brute_force(rows, order))
 
 
 @pytest.mark.parametrize("corpus", [few_words(1, 60), []])
 def test_a_separate_corpus(spark, corpus):
-    rows, model = few_words(2, 30), StupidBackoff(shard_bytes=500, partition_words=300)
+    rows, model = few_words(2, 30), StupidBackoff(shard_bytes=500, partition_words=300, fan_out=2)
     scores = score_documents(documents(spark, rows), documents(spark, corpus), model)
     assert_rows(scores, brute_force(rows, 3, corpus))
 
