@@ -18,7 +18,7 @@ from kerbstone.llm.arrays import mix, run_edges, segment_sums, window_hashes
 from kerbstone.llm.batches import Columns, id_and_text, map_texts, rebatch, share
 from kerbstone.llm.linear import fit_hinge, fit_sigmoid, sigmoid
 from kerbstone.llm.texts import Spans, Texts, between, is_digit, is_letter, is_space
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import broadcast_if_few, lookup
 from kerbstone.session import materialize
 
 _TOKEN_NGRAMS = (1, 2)
@@ -186,8 +186,7 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     valid = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
     votes = valid.groupBy("doc_id").agg(F.expr("avg(label) AS mean")).where("mean IN (0, 1)")
     agreed = materialize(votes.selectExpr("doc_id", "int(mean) AS label"))
-    if agreed.count() <= _MAX_BROADCAST_LABELS:
-        agreed = F.broadcast(agreed)
+    agreed = broadcast_if_few(agreed, _MAX_BROADCAST_LABELS)
     return lookup(id_and_text(docs), agreed, ["doc_id"], "inner")
 
 

@@ -44,9 +44,9 @@ class Grammar(NamedTuple):
 def re_pair(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
     """Replace frequent pairs of neighbours by nonterminals, until none occurs `min_uses` times.
 
-    A round replaces many pairs at once: each occurrence that is more frequent than both pairs that
+    A pass replaces many pairs at once: each occurrence that is more frequent than both pairs that
     overlap it, which is the one that taking the most frequent pair first would choose. A rare pair
-    stays rare, so later rounds count only where the pair was still frequent.
+    stays rare, so later passes count only where the pair was still frequent.
     """
     terminals = int(ids.max(initial=0)) + 1
     symbols, lengths = ids.astype(np.int32), np.ones(terminals, np.int64)
