@@ -65,19 +65,23 @@ def find_repeats(
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+    spare: Callable[[bytes], bool] = lambda span: False,
 ) -> DataFrame:
     """The documents, with all their columns, after cutting out what `find_repeats` finds.
 
     A character that loses one of its bytes goes whole. A document that is cut down to white space
-    goes too, while one that was null or blank to begin with stays as it is.
+    goes too, while one that was null or blank to begin with stays as it is. A maximal span stays if
+    `spare` says so of its bytes.
     """
 
     def rewrite(rows: pa.Table, spans: pa.ListArray) -> Columns:
         texts = rows["text"].cast(pa.large_binary()).to_pylist()
         stays = np.ones(len(texts), bool)
-        for row, cuts in enumerate(spans.to_pylist()):
-            if cuts:
+        for row, found in enumerate(spans.to_pylist()):
+            if cuts := [one for one in found if not spare(texts[row][one["start"] : one["stop"]])]:
                 rest = "".join(part.decode(errors="ignore") for part in _outside(texts[row], cuts))
                 texts[row], stays[row] = rest.encode(), bool(rest.strip())
         column = pa.array(texts, pa.binary()).view(pa.string())
