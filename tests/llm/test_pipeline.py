@@ -54,6 +54,14 @@ def test_each_stage_removes_its_fault_and_leaves_clean_documents_alone(spark, fo
     assert_rows(corpus_pipeline.run(spark, folder), packed.collect())
 
 
+def test_many_short_words_are_a_passage_but_a_repeated_item_is_left_to_be_found(spark, tmp_path):
+    item, passage = (" ".join(map(str, range(*ends))) for ends in ((1000, 1055), (2000, 2056)))
+    folder = write_corpus(tmp_path, {"benchmark": [{"item_id": 1, "text": item}]})
+    rows = [(n, f"{n} {shared} {n}") for n, shared in enumerate([item, item, passage, passage])]
+    kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), folder)
+    assert_rows(kept.select("doc_id", "text"), [*rows[:2], (2, "22"), (3, "33")])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_none(spark, folder, name, stage):
     docs = documents(spark, odd_rows())
