@@ -61,7 +61,8 @@ _GRADES = {
 }
 _CROWDING = {"day size": "ln(day_size)", "block size": "ln(block_size - 1)"}
 _TERMS = {"facts": "true", **_GRADES, "other units": "a.units != b.units", **_CROWDING}
-# Before any data, a pair is no match, each grade speaks for one, and rivals against it.
+# Before any data, a pair is no match, each grade speaks for one, and rivals against it. The data
+# says how strongly, but cannot turn a grade or a crowd the other way.
 _PRIOR = dict.fromkeys(_TERMS, -1.0) | dict.fromkeys(_GRADES, 1.0) | {"facts": -5.0}
 _PRIOR_DEVIATION = 3.0
 
@@ -211,6 +212,7 @@ def _fit_weights(pairs: DataFrame) -> dict[str, float]:
     table = np.array(sorted(tallies.collect()), float).reshape(-1, len(_TERMS) + 3)
     terms, (exposure, across, total) = table[:, :-3], table[:, -3:].T
     prior, precision = np.array(list(_PRIOR.values())), _PRIOR_DEVIATION**-2
+    signs = np.sign(prior) * [term != "facts" for term in _TERMS]
 
     def log_odds(weights: np.ndarray) -> np.ndarray:
         return exposure + np.logaddexp(0, terms @ weights)
@@ -219,16 +221,21 @@ def _fit_weights(pairs: DataFrame) -> dict[str, float]:
         fit = total @ np.logaddexp(0, log_odds(weights)) - across @ log_odds(weights)
         return fit + precision * np.square(weights - prior).sum() / 2
 
+    def moved(weights: np.ndarray, step: np.ndarray) -> np.ndarray:
+        return np.where(signs * (weights + step) < 0, 0, weights + step)
+
     weights, step = prior, np.ones(len(prior))
     while np.abs(step).max() > 1e-5:
         spans, matches = (1 + np.tanh([log_odds(weights) / 2, terms @ weights / 2])) / 2
         slopes = terms.T * matches
         gradient = slopes @ (across - total * spans) - precision * (weights - prior)
+        free = (weights != 0) | (signs * gradient >= 0)
+        slopes *= free[:, None]
         curvature = slopes * total * spans * (1 - spans) @ slopes.T + precision * np.eye(len(prior))
-        step = np.linalg.solve(curvature, gradient)
-        while loss(weights + step) >= loss(weights) and np.abs(step).max() > 1e-6:
+        step = np.linalg.solve(curvature, gradient * free)
+        while loss(moved(weights, step)) >= loss(weights) and np.abs(step).max() > 1e-6:
             step /= 2
-        weights = weights + step
+        weights = moved(weights, step)
     return dict(zip(_TERMS, weights.tolist(), strict=True))
 
 
