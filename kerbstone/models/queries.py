@@ -1,10 +1,15 @@
 """Staging, marts and reports, computed straight from the raw tables of a data folder."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.models import context, marts, reports
 from kerbstone.models.staging import publish_views, read_staged
+from kerbstone.operators.rows import require_not_null
 from kerbstone.schema import CASUALTY, CRASH, UNITS, TableType
+from kerbstone.session import run_concurrently
 
 
 def _staging_view(spark: SparkSession, data_dir: str, table_type: TableType) -> DataFrame:
@@ -87,16 +92,21 @@ def top_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_weather(mart_conditions_analysis(spark, data_dir))
 
 
+def _with_years(spark: SparkSession, data_dir: str, mart: Callable[..., DataFrame]) -> list:
+    """A mart, and the years on record, which are read while it is being planned."""
+    crashes = require_not_null(read_staged(spark, data_dir, CRASH), *marts.CRASH_CLASS)
+    steps = partial(mart, spark, data_dir), partial(reports.year_domain, crashes)
+    return run_concurrently(spark, steps)
+
+
 def casualties_by_age_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Casualties by age band and role, over the years on record."""
-    years = reports.year_domain(mart_crash_severity_trends(spark, data_dir))
-    return reports.casualties_by_age_type(mart_casualty_demographics(spark, data_dir), years)
+    return reports.casualties_by_age_type(*_with_years(spark, data_dir, mart_casualty_demographics))
 
 
 def top_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten unit types most often in crashes, over the years on record."""
-    years = reports.year_domain(mart_crash_severity_trends(spark, data_dir))
-    return reports.top_vehicle_types(mart_vehicle_analysis(spark, data_dir), years)
+    return reports.top_vehicle_types(*_with_years(spark, data_dir, mart_vehicle_analysis))
 
 
 def unbelted_casualties(spark: SparkSession, data_dir: str) -> DataFrame:

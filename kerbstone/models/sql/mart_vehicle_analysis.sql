@@ -7,5 +7,5 @@ SELECT crash_year, unit_type, vehicle_age_group, csef_severity,
     count(*) FILTER (drugs_involved) AS drug_involved_units,
     count(*) FILTER (is_towing) AS towing_count
 FROM {{unit_context}}
-WHERE COLUMNS(['unit_type', 'crash_year']) IS NOT NULL
+WHERE unit_type IS NOT NULL AND crash_year IS NOT NULL
 GROUP BY 1, 2, 3, 4
