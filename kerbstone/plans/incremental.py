@@ -124,17 +124,17 @@ def _update_tables(
 def _compare(plan: StoredPlan, kind: TableType, keep_unchanged: bool) -> DataFrame:
     """The narrowed plan's rows by key. A 'moved' one differs only in its file or extra columns."""
     name, columns = kind.raw_table, plan.of(kind).columns()
-    target = stored = local_frame(plan.spark, [], kind.raw_schema)
+    stored = local_frame(plan.spark, [], kind.raw_schema)
     if plan.warehouse.exists(name):
-        target = stored = _of_reports(plan.warehouse.read(name), plan.reports)
-    if plan.of(kind).releases:
-        if plan.warehouse.exists(name) and plan.warehouse.version(name).partition_by != SOURCE_FILE:
-            raise ValueError(f"{name} was not written by ingestion; run a full load first.")
-        merged = merge_lines(plan, kind, columns)
-        target = merged.selectExpr(*named_cells(columns), f"file_path AS `{SOURCE_FILE}`")
-
+        stored = _of_reports(plan.warehouse.read(name), plan.reports)
+    old = _keyed(stored, plan, kind, "old")
+    if not plan.of(kind).releases:
+        return old.selectExpr("*", "old AS new", "'unchanged' AS change")
+    if plan.warehouse.exists(name) and plan.warehouse.version(name).partition_by != SOURCE_FILE:
+        raise ValueError(f"{name} was not written by ingestion; run a full load first.")
+
+    new = _keyed(ingest.raw_rows(merge_lines(plan, kind, columns), columns), plan, kind, "new")
     same_cells = " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in kind.columns)
-    old, new = _keyed(stored, plan, kind, "old"), _keyed(target, plan, kind, "new")
     rows = old.join(new, "key", "full").selectExpr(
         "*",
         f"""CASE WHEN old IS NULL THEN 'inserted'

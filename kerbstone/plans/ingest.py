@@ -1,7 +1,7 @@
 """Ingestion: load a folder of overlapping CSV releases into three deduplicated raw tables."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -118,6 +118,11 @@ def load_releases(
     )
 
 
+def raw_rows(merged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Merged lines as the rows of a raw table."""
+    return merged.selectExpr(*named_cells(columns), f"file_path AS `{SOURCE_FILE}`")
+
+
 def store_catalog(plan: ReadingPlan, warehouse: Warehouse) -> None:
     """Record which files are used, and why the others are passed over."""
     warehouse.replace(FILE_CATALOG, release_catalog(plan.source.files, plan.frame()))
@@ -160,12 +165,8 @@ class _Load(NamedTuple):
 
 def _write(plan: StoredPlan, kind: TableType) -> _Load:
     files, columns, tally = len(plan.of(kind).releases), plan.of(kind).columns(), Observation()
-    rows = (
-        merge_lines(plan, kind, columns)
-        .observe(tally, F.expr("sum(copies) AS lines"))
-        .selectExpr(*named_cells(columns), f"file_path AS `{SOURCE_FILE}`")
-    )
-    written = plan.warehouse.write(kind.raw_table, rows, SOURCE_FILE)
+    merged = merge_lines(plan, kind, columns).observe(tally, F.expr("sum(copies) AS lines"))
+    written = plan.warehouse.write(kind.raw_table, raw_rows(merged, columns), SOURCE_FILE)
     lines = tally.get["lines"] if written.folders else 0
     version = written._replace(inputs=plan.inputs(kind))
     return _Load(kind.raw_table, version, files, len(columns), lines)

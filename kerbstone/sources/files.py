@@ -9,7 +9,7 @@ import sys
 import uuid
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -104,13 +104,19 @@ class Folder:
             with self.open_to_write(f"{workspace}/file") as sink:
                 shutil.copyfileobj(content, sink)
             finished, target = self._path(f"{workspace}/file"), self._path(relative)
-            if not replace and isinstance(self._storage, fs.LocalFileSystem):
-                os.link(finished, target)
-            elif not replace and self.has_file(relative):
-                raise FileExistsError(self.uri(relative))
-            else:
+            if replace or not self._link(finished, target):
+                if not replace and self.has_file(relative):
+                    raise FileExistsError(self.uri(relative))
                 self._storage.move(finished, target)
 
+    def _link(self, finished: str, target: str) -> bool:
+        """Give a file a second name if the storage can, which unlike a move never replaces one."""
+        if isinstance(self._storage, fs.LocalFileSystem):
+            with suppress(OSError):
+                os.link(finished, target)
+                return True
+        return False
+
     def take(self, source: "Folder", finished: str, relative: str) -> None:
         """Bring in a finished file from another folder: by renaming it if possible, else by copy.
 
