@@ -145,7 +145,7 @@ def _search(rows: pa.Table, metres: int, seconds: int) -> pa.Table:
     first, last = (np.searchsorted(boxes.names, (later.cell + n) * (parties + 1)) for n in (0, 1))
 
     reports, closest = np.zeros(parties, np.int64), np.full(parties, _NOTHING)
-    meetings = np.empty(0, np.int64)
+    meetings = [np.empty(0, np.int64)]
     batches = (last - first).sum() // _SEARCHES_AT_ONCE + 1
     for batch in np.array_split(np.lexsort((later.party, later.cell)), batches):
         searches = np.repeat(batch, (last - first)[batch]), _ranges(first[batch], last[batch])
@@ -159,14 +159,15 @@ def _search(rows: pa.Table, metres: int, seconds: int) -> pa.Table:
             np.add.at(reports, party, counts * ~named)
             runs = party, np.where(latest.scattered, stop - 1, start), stop
             owner, met = _covered(*(values[named & other] for values in runs), len(earlier.t))
-            if len(met):
-                meetings = np.union1d(meetings, owner * parties + level.points.party[met])
+            meetings.append(owner * parties + level.points.party[met])
+        if sum(map(len, meetings)) >= 2 * len(meetings[0]):
+            meetings = [np.unique(np.concatenate(meetings))]
 
     weights = np.zeros(parties, np.int64)
     weights[earlier.party] = earlier.reports
     followers = np.flatnonzero(closest < _NOTHING)
     gaps, followed = np.divmod(closest[followers], parties)
-    owners, partners = np.divmod(meetings, parties)
+    owners, partners = np.divmod(np.unique(np.concatenate(meetings)), parties)
     pairs = dict(party=names.take(owners), partner=names.take(partners), reports=weights[partners])
     totals = dict(party=names.take(followers), reports=reports[followers], gap=gaps)
     tables = pa.table(pairs), pa.table(totals | {"closest": names.take(followed)})
