@@ -45,7 +45,7 @@ def hamming_links(
         starts = [(mask, mask | c[0], c) for mask in masks for c in ring_chains(mask, max_distance)]
         rings = local_frame(fingerprints.sparkSession, starts, _RING)
         members = (
-            pending.distinct()
+            materialize(pending.distinct())
             .join(rings, "shared")
             .withColumn("bucket", F.expr("xxhash64(shared, agreed, fingerprint & agreed)"))
         )
@@ -64,8 +64,7 @@ def hamming_links(
             .applyInArrow(_link_within_buckets, "node long, root long")
         )
         pending = members.where("crowded").selectExpr("fingerprint", "agreed AS shared")
-        if masks := sorted(totals):
-            pending = materialize(pending)
+        masks = sorted(totals)
     return union_all(links)
 
 
