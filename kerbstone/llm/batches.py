@@ -36,8 +36,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 def content_key(*columns: Column | str) -> Column:
     """A 128-bit key that is never null, for finding a row again without trusting its id."""
     nulls = map(F.isnull, columns)
-    halves = F.xxhash64(*nulls, *columns), F.xxhash64(F.lit("low"), *columns)
-    return F.struct(halves[0].alias("high"), halves[1].alias("low"))
+    return F.array(F.xxhash64(*nulls, *columns), F.xxhash64(F.lit("low"), *columns))
 
 
 def arrow_schema(schema: str | StructType) -> pa.Schema:

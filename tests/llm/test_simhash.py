@@ -10,9 +10,9 @@ import xxhash
 from kerbstone.llm import queries
 from kerbstone.llm.pigeonring import hamming_links, ring_chains
 from kerbstone.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from kerbstone.session import local_frame
+from kerbstone.session import local_frame, materialize
 from tests.llm.corpus import assert_columns_kept, documents, odd_rows, prose
-from tests.support import assert_rows, data_folder, read_rows
+from tests.support import assert_rows, data_folder, executed_plan, read_rows
 
 
 def plain_simhash(text, size=4):
@@ -89,6 +89,15 @@ def test_one_row_of_each_group_stays(spark):
     assert_columns_kept(kept, docs)
 
 
+def test_the_texts_are_shuffled_once_and_nothing_is_cross_joined(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    docs = materialize(documents(spark, [(1, "a"), (2, "b")]))
+    plan = executed_plan(drop_near_duplicates(docs))
+    assert plan.count("Exchange hashpartitioning(key") == 2, "once for texts and once for keepers"
+    links = hamming_links(docs.selectExpr("doc_id AS fingerprint"), 4)
+    assert not re.search("Cartesian|NestedLoop", executed_plan(links))
+
+
 def test_the_query_on_the_sample_data(spark):
     folder = data_folder("sf0.01")
     rows = [(row["doc_id"], row["text"]) for row in read_rows(folder, "documents")]
