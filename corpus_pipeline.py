@@ -5,23 +5,21 @@ those documents with the columns that they came with, whatever their names. No d
 rows, and texts of any length are read whole.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.llm.decontamination import drop_contaminated
+from kerbstone.llm.decontamination import drop_contaminated, item_detector
 from kerbstone.llm.language import TrigramModel, keep_identified
 from kerbstone.llm.packing import pack_documents
 from kerbstone.llm.simhash import drop_near_duplicates
-from kerbstone.llm.substring_dedup import MIN_BYTES, remove_repeats
+from kerbstone.llm.substring_dedup import MIN_BYTES, remove_repeats, whole_words
 from kerbstone.llm.tables import read_corpus_table
 from kerbstone.llm.tokens import count_tokens
 from kerbstone.session import materialize
 
 PASSAGE_WORDS = 50
 # With its space, the mean word of a passage is hardly ever shorter than this.
-MIN_WORD_BYTES = 5
+MIN_WORD_BYTES = 4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,18 +39,22 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur twice, and count the characters that are left.
 
-    A passage has 400 bytes, or else over fifty words and more than any benchmark item: cutting an
-    item out would hide its document from the next stage. A document that loses everything goes. A
-    null text stays null, and so does its `n_chars`.
+    A passage has 400 bytes, or 200 bytes and over fifty words. One of the shorter kind stays if it
+    is a benchmark item, because cutting it out would hide its document from the next stage. A
+    document that loses everything goes. A null text stays null, and so does its `n_chars`.
     """
-    items = read_corpus_table(spark, sf_dir, "benchmark")
-    (longest_item,) = items.select(F.max(F.regexp_count("text", F.lit(r"\S+")))).first()
-    words = max(PASSAGE_WORDS, longest_item or 0)
-
-    def is_short(span: bytes) -> bool:
-        return len(span) < MIN_BYTES and len(re.findall(rb"\s\S+(?=\s)", span)) <= words
-
-    kept = remove_repeats(docs, PASSAGE_WORDS * MIN_WORD_BYTES, spare=is_short)
+    holds_item = item_detector(read_corpus_table(spark, sf_dir, "benchmark"))
+
+    def stays(text: bytes, start: int, stop: int) -> bool:
+        if stop - start >= MIN_BYTES:
+            return False
+        if whole_words(text, start, stop) <= PASSAGE_WORDS:
+            return True
+        # Part of an item may pass for it when alone, yet not among the words around it.
+        in_context = text[max(start - MIN_BYTES, 0) : stop + MIN_BYTES]
+        return holds_item(text[start:stop]) and holds_item(in_context)
+
+    kept = remove_repeats(docs, PASSAGE_WORDS * MIN_WORD_BYTES, spare=stays)
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -6,12 +6,13 @@ item is indexed under all those block values, so no fingerprint within the radiu
 Candidates are then verified by the exact overlap of their shingles, weighted by length.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -86,6 +87,22 @@ def drop_contaminated(
     return lookup(rows, leaks, ["key"], "left_anti").select("row.*")
 
 
+def item_detector(items: DataFrame, matching: Matching = Matching()) -> Callable[[bytes], bool]:
+    """A function that tells a task whether `find_leaks` would find an item in a piece of UTF-8.
+
+    Characters that are cut at the piece's ends are ignored. A worker that calls it keeps all blocks
+    of the benchmark, where the scans above keep one at a time.
+    """
+    indexes = _share_blocks(items, matching)
+
+    def holds_item(piece: bytes) -> bool:
+        column = pa.chunked_array([[piece.decode(errors="ignore")]])
+        found = (index.value.search(column) for index in indexes)
+        return any(leaks and len(leaks[0]) for leaks in found)
+
+    return holds_item
+
+
 def _leaks_by_text(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     return _search(docs.select(content_key("text").alias("key"), valid_text()), items, matching)
 
@@ -94,9 +111,7 @@ def _search(rows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_LEAK)])
     layout = arrow_schema(schema)
 
-    def against(block: DataFrame) -> DataFrame:
-        index = share(rows.sparkSession, ItemIndex(block.toArrow(), matching))
-
+    def against(index: Broadcast) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in rebatch(batches):
                 if leaks := index.value.search(table["text"]):
@@ -105,11 +120,17 @@ def _search(rows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
 
         return rows.mapInArrow(scan, schema)
 
+    return union_all(map(against, _share_blocks(items, matching)))
+
+
+def _share_blocks(items: DataFrame, matching: Matching) -> list[Broadcast]:
+    """Deal the distinct items to blocks of a bounded size, and broadcast each block's index."""
     items = items.select(F.col("item_id").cast("long"), valid_text()).distinct()
     (size,) = items.selectExpr(f"sum(zeroifnull(octet_length(text)) + {_ITEM_BYTES})").first()
     blocks = (size or 0) // matching.block_bytes + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return union_all(against(items.where(block == number)) for number in range(blocks))
+    tables = (items.where(block == number).toArrow() for number in range(blocks))
+    return [share(items.sparkSession, ItemIndex(table, matching)) for table in tables]
 
 
 class _Words(NamedTuple):

@@ -13,6 +13,7 @@ corpus of their own, with longer anchors that tell their surroundings apart.
 """
 
 import math
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -68,20 +69,20 @@ def remove_repeats(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
     shard_bytes: int = SHARD_BYTES,
-    spare: Callable[[bytes], bool] = lambda span: False,
+    spare: Callable[[bytes, int, int], bool] = lambda text, start, stop: False,
 ) -> DataFrame:
     """The documents, with all their columns, after cutting out what `find_repeats` finds.
 
     A character that loses one of its bytes goes whole. A document that is cut down to white space
     goes too, while one that was null or blank to begin with stays as it is. A maximal span stays if
-    `spare` says so of its bytes.
+    `spare` says so, given the bytes of its text and its start and stop in them.
     """
 
     def rewrite(rows: pa.Table, spans: pa.ListArray) -> Columns:
         texts = rows["text"].cast(pa.large_binary()).to_pylist()
         stays = np.ones(len(texts), bool)
         for row, found in enumerate(spans.to_pylist()):
-            if cuts := [one for one in found if not spare(texts[row][one["start"] : one["stop"]])]:
+            if cuts := [one for one in found if not spare(texts[row], one["start"], one["stop"])]:
                 rest = "".join(part.decode(errors="ignore") for part in _outside(texts[row], cuts))
                 texts[row], stays[row] = rest.encode(), bool(rest.strip())
         column = pa.array(texts, pa.binary()).view(pa.string())
@@ -94,6 +95,12 @@ def remove_repeats(
     return rewritten.select(whole).select("row.*")
 
 
+def whole_words(text: bytes, start: int, stop: int) -> int:
+    """How many of a text's words, which lie between ASCII white space, are wholly in a span."""
+    before, after = text[start - 1 : start] or b" ", text[stop : stop + 1] or b" "
+    return len(re.findall(rb"\s\S+(?=\s)", before + text[start:stop] + after))
+
+
 def _outside(text: bytes, spans: list[dict]) -> list[bytes]:
     starts = [0, *(span["stop"] for span in spans)]
     stops = [*(span["start"] for span in spans), len(text)]

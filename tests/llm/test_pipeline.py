@@ -62,6 +62,26 @@ def test_many_short_words_are_a_passage_but_a_repeated_item_is_left_to_be_found(
     assert_rows(kept.select("doc_id", "text"), [*rows[:2], (2, "22"), (3, "33")])
 
 
+def test_fifty_one_words_are_a_passage_however_long_the_benchmark_items_are(spark, tmp_path):
+    def numbers(first, count):
+        return " ".join(map(str, range(first, first + count)))
+
+    item = numbers(100, 80)
+    too_little_of_item, passage, too_short = numbers(500, 57), numbers(200, 51), numbers(300, 50)
+    items = [{"item_id": 1, "text": item}, {"item_id": 2, "text": numbers(500, 80)}]
+    folder = write_corpus(tmp_path, {"benchmark": items})
+    rows, expected = [], []
+    for n, shared in enumerate([item, too_short, passage, too_little_of_item]):
+        left = shared if shared in (item, too_short) else ""
+        for doc_id, layout in ((n, "{}\n" + prose(n, 90)), (n + 10, prose(n + 10, 90) + " {}")):
+            rows.append((doc_id, layout.format(shared)))
+            expected.append((doc_id, layout.format(left)))
+    kept = materialize(corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), folder))
+    assert_rows(kept.select("doc_id", "text"), expected)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, folder)
+    assert_rows(clean.select("doc_id", "text"), expected[2:])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_none(spark, folder, name, stage):
     docs = documents(spark, odd_rows())
