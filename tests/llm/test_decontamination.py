@@ -15,6 +15,7 @@ from kerbstone.llm.decontamination import (
     drop_contaminated,
     find_leaks,
     flag_contaminated,
+    item_detector,
 )
 from kerbstone.session import local_frame
 from tests.llm.corpus import assert_columns_kept, documents, odd_rows, prose
@@ -113,3 +114,10 @@ def test_the_query_flags_just_the_sample_documents_that_quote_an_item(spark):
     assert any(quoted for _, quoted in expected)
     flagged = queries.contaminated_documents(spark, folder)
     assert_rows(flagged.select("doc_id", "item_ids"), expected)
+
+
+def test_the_detector_knows_the_items_of_every_block_and_takes_cut_characters(spark):
+    holds_item = item_detector(benchmark(spark, [*ITEMS, (None, None)]), Matching(block_bytes=1500))
+    assert all(holds_item(f"ü {text} ü".encode()[1:-1]) for _, text in ITEMS)
+    assert not any(map(holds_item, [b"", b"\xbc", prose(1, 200).encode()]))
+    assert not item_detector(benchmark(spark, []))(ITEMS[0][1].encode())

@@ -114,3 +114,10 @@ def test_the_query_on_the_sample_data(spark):
         for doc_id, size, spans, kept in brute_force(rows, 400)
     ]
     assert_rows(queries.repeated_substrings(spark, folder).drop("spans"), expected)
+
+
+@given(st.text("ab \n", max_size=12), st.integers(0, 12), st.integers(0, 12))
+def test_only_words_that_lie_wholly_in_a_span_count(text, one, other):
+    start, stop = sorted(min(end, len(text)) for end in (one, other))
+    inside = [start <= word.start() and word.end() <= stop for word in re.finditer(r"\S+", text)]
+    assert substring_dedup.whole_words(text.encode(), start, stop) == sum(inside)
