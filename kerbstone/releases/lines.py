@@ -44,11 +44,11 @@ def normalize_headers(files: DataFrame) -> DataFrame:
 
 @cache
 def _line_steps() -> dict[str, Column]:
-    picked = F.transform("positions", lambda position: F.get("fields", position))
+    cells = F.transform("positions", lambda position: csv.cell_value(F.get("fields", position)))
     return {
         "fields": _once(csv.split_fields(F.col("line_text"))),
         "status": csv.line_status(F.col("fields"), F.col("width")),
-        "cells": _once(F.transform(picked, csv.cell_value)),
+        "cells": _once(cells),
     }
 
 
