@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -142,9 +142,17 @@ def _search(rows: DataFrame, level: _Level, finish: _Finish, schema: str | Struc
         spans = _maximal_spans(Texts.of(table["text"]).offsets, starts, stops)
         return pa.table(finish(table, spans), layout)
 
-    stored = shards.select("shard", "rows", "starts", "stops").groupBy("shard")
     matches = _across_shards(shards, level).groupBy("shard")
-    return stored.cogroup(matches).applyInArrow(conclude, schema)
+    return _by_shard(shards).cogroup(matches).applyInArrow(conclude, schema)
+
+
+def _by_shard(shards: DataFrame) -> GroupedData:
+    """The stored shards, with the same columns for every step, so that steps share one shuffle."""
+    return shards.selectExpr("shard AS stored", "rows", "starts", "stops").groupBy("stored")
+
+
+def _stretches(shards: DataFrame) -> DataFrame:
+    return shards.selectExpr("shard", "inline(arrays_zip(anchor, first, windows))")
 
 
 def _summarise(level: _Level, rows: pa.Table) -> Columns:
@@ -170,25 +178,18 @@ def _summarise(level: _Level, rows: pa.Table) -> Columns:
 
 def _across_shards(shards: DataFrame, level: _Level) -> DataFrame:
     """The spans (`shard`, `start`, `stop`) whose windows also occur in another shard."""
-    stretches = shards.selectExpr("shard", "inline(arrays_zip(anchor, first, windows))")
-    shared = materialize(stretches.groupBy("anchor").count().where("count > 1"))
+    shared = materialize(_stretches(shards).groupBy("anchor").count().where("count > 1"))
     crowded = F.col("count") > level.bucket_excerpts
     totals = dict(shared.groupBy(crowded).agg(F.sum("count")).collect())
-    slices = F.greatest(F.floor(F.col("count") / level.bucket_excerpts), F.lit(1))
-    wanted = lookup(stretches, shared, ["anchor"], "inner").select(
-        *("shard", "first", "windows"),
-        F.xxhash64("anchor", F.pmod(F.xxhash64("shard", "first"), slices)).alias("route"),
-        crowded.alias("crowded"),
-    )
-    excerpts = _excerpts(shards, wanted, level.width)
     # An anchor as long as a window stands for a single string, which repeats in each slice.
     if True not in totals or len(level.anchor_lengths) == 1:
-        return _merge(excerpts, level, sum(totals.values()))
+        return _merge(_excerpts(shards, shared, level), level, sum(totals.values()))
 
     finer = replace(level, anchor_lengths=level.anchor_lengths[1:])
-    boilerplate = excerpts.where("crowded").repartition("route").sortWithinPartitions("route")
+    # Stored apart, the crowded anchors have a known size, and Spark broadcasts them if they fit.
+    boilerplate = _excerpts(shards, materialize(shared.where(crowded)), level)
     told_apart = _search(
-        boilerplate.select("shard", "first", "text"),
+        boilerplate.repartition("route").sortWithinPartitions("route").drop("route", "windows"),
         finer,
         lambda rows, spans: {"shard": rows["shard"], "first": rows["first"], "spans": spans},
         f"shard long, first int, {_SPANS}",
@@ -196,11 +197,13 @@ def _across_shards(shards: DataFrame, level: _Level) -> DataFrame:
     in_shards = told_apart.selectExpr("shard", "first", "inline(spans)").selectExpr(
         "shard", "first + start AS start", "first + stop AS stop"
     )
-    return _merge(excerpts.where("NOT crowded"), level, totals.get(False, 0)).union(in_shards)
+    others = _excerpts(shards, shared.where(~crowded), level)
+    return _merge(others, level, totals.get(False, 0)).union(in_shards)
 
 
-def _excerpts(shards: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """Give each stretch of windows its `text`."""
+def _excerpts(shards: DataFrame, anchors: DataFrame, level: _Level) -> DataFrame:
+    """The stretches of windows that have one of the counted anchors, with `route` and `text`."""
+    width = level.width
 
     def cut(shard: pa.Table, stretches: pa.Table) -> pa.Table:
         data = Texts.of(open_shard(shard)["text"]).data
@@ -208,9 +211,13 @@ def _excerpts(shards: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         texts = [data[first : first + windows + width - 1].tobytes() for first, windows in places]
         return stretches.append_column("text", pa.array(texts, pa.binary()))
 
-    stored = shards.selectExpr("shard AS stored", "rows").groupBy("stored")
+    slices = F.greatest(F.floor(F.col("count") / level.bucket_excerpts), F.lit(1))
+    wanted = lookup(_stretches(shards), anchors, ["anchor"], "inner").select(
+        *("shard", "first", "windows"),
+        F.xxhash64("anchor", F.pmod(F.xxhash64("shard", "first"), slices)).alias("route"),
+    )
     schema = f"{wanted.schema.toDDL()}, text binary"
-    return stored.cogroup(wanted.groupBy("shard")).applyInArrow(cut, schema)
+    return _by_shard(shards).cogroup(wanted.groupBy("shard")).applyInArrow(cut, schema)
 
 
 def _merge(excerpts: DataFrame, level: _Level, count: int) -> DataFrame:

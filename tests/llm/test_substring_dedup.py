@@ -1,10 +1,12 @@
 """Suffix arrays and the removal of repeated strings, against brute force."""
 
 import hashlib
+import io
 import os
 import random
 import re
 from collections import Counter
+from contextlib import redirect_stdout
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +98,15 @@ def test_boilerplate_is_told_apart_by_longer_anchors_and_never_fills_one_bucket(
     assert largest.keys() == {12, 44, 48} and max(largest.values()) < 128
 
 
+def test_cutting_excerpts_and_reporting_share_one_shuffle_of_the_texts(spark):
+    rows = [(n, f"{prose(n, 100)} {prose(n % 3 - 5, 100)}") for n in range(9)]
+    repeats = find_repeats(documents(spark, rows), shard_bytes=2_000)
+    assert_rows(found(repeats), brute_force(rows, 400))
+    with redirect_stdout(io.StringIO()) as plan:
+        repeats.explain()
+    assert re.search(r"ReusedExchange \[stored.*rows#", plan.getvalue())
+
+
 def test_removal_keeps_whole_characters_and_drops_emptied_documents(spark):
     passage, copy = prose(1, 100), prose(2, 100)
     rows = [(1, f"x{passage}é tail"), (None, f"y{passage}è end"), (3, copy), (3, copy)]
