@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbstone.llm.arrays import mix, roll, run_edges, true_runs
+from kerbstone.llm.arrays import mix, octets, roll, run_edges, true_runs
 from kerbstone.llm.batches import Columns, arrow_schema, open_shard, store_shards, struct_lists
 from kerbstone.llm.suffix_arrays import repeated_windows, sorted_shards
 from kerbstone.llm.texts import Texts
@@ -35,6 +35,7 @@ MIN_BYTES = 400
 SHARD_BYTES = 1 << 18
 
 _SHARDS_PER_BUCKET = 4
+_SORTS_PER_SHARD = 4
 _SPANS = "spans array<struct<start: long, stop: long>>"
 _SHARD_SUMMARY = """
     starts array<int>, stops array<int>, anchor array<long>, first array<int>, windows array<int>
@@ -51,7 +52,7 @@ def find_repeats(
     Returns `doc_id`, `n_bytes`, the maximal covered `spans` as byte offsets, and the bytes `kept`.
     All occurrences count, also overlapping ones in one text, and no match crosses documents.
     Repeated rows repeat each other, null and short texts have no spans, and a null id is passed on.
-    A text longer than `shard_bytes` is sorted in parts, which does not change the result.
+    Long texts are sorted in parts, and `shard_bytes` does not change the result.
     """
 
     def report(rows: pa.Table, spans: pa.ListArray) -> Columns:
@@ -121,6 +122,11 @@ class _Level:
             raise ValueError("min_bytes must lie between 2 and shard_bytes.")
         return cls(width, shard_bytes, (math.ceil(width / 4), width - width // 12, width))
 
+    @property
+    def sort_bytes(self) -> int:
+        """The size of one suffix array, whose working arrays stay in the processor's cache."""
+        return max(self.width, self.shard_bytes // _SORTS_PER_SHARD)
+
     @property
     def bucket_excerpts(self) -> int:
         """How many excerpts of the usual length fill a bucket."""
@@ -160,7 +166,7 @@ def _summarise(level: _Level, rows: pa.Table) -> Columns:
     texts = Texts.of(rows["text"])
     is_repeated = np.zeros(len(texts.data), bool)
     stretches = [np.empty((3, 0), np.int64)]
-    for distinct, repeated in sorted_shards(texts, level.width, level.shard_bytes):
+    for distinct, repeated in sorted_shards(texts, level.width, level.sort_bytes):
         is_repeated[repeated] = True
         start = distinct.min()
         data = texts.data[start : distinct.max() + level.width]
@@ -225,7 +231,7 @@ def _merge(excerpts: DataFrame, level: _Level, count: int) -> DataFrame:
 
     def merge_bucket(bucket: pa.Table) -> pa.Table:
         texts = Texts.of(bucket["text"])
-        starts, stops = true_runs(repeated_windows(texts, level.width, level.shard_bytes))
+        starts, stops = true_runs(repeated_windows(texts, level.width, level.sort_bytes))
         excerpt = np.searchsorted(texts.offsets, starts, "right") - 1
         shift = bucket["first"].to_numpy()[excerpt] - texts.offsets[excerpt]
         spans = {"start": starts + shift, "stop": stops + level.width - 1 + shift}
@@ -239,15 +245,16 @@ def _merge(excerpts: DataFrame, level: _Level, count: int) -> DataFrame:
 def _anchors(data: np.ndarray, length: int, width: int) -> np.ndarray:
     """For every window, the least hash of the strings of `length` bytes inside it."""
 
-    def widen(values: np.ndarray, reach: int, combine: Callable) -> np.ndarray:
-        covered = 1
+    def widen(values: np.ndarray, covered: int, reach: int, combine: Callable) -> np.ndarray:
         while covered < reach:
             step = min(covered, reach - covered)
             values, covered = combine(values[:-step], values[step:]), covered + step
         return values
 
-    hashes = widen(data.astype(np.uint64), length, lambda head, tail: mix(roll(head, tail)))
-    return widen(hashes.view(np.int64), width - length + 1, np.minimum)
+    leading = min(length, 8)
+    hashes = mix(octets(data)[: len(data) - leading + 1] << 64 - 8 * leading)
+    hashes = widen(hashes, leading, length, lambda head, tail: roll(head ^ head >> 29, tail))
+    return widen(hashes.view(np.int64), 1, width - length + 1, np.minimum)
 
 
 def _maximal_spans(offsets: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.ListArray:

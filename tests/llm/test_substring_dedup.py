@@ -63,6 +63,25 @@ def test_shards_merge_to_the_same_windows_whatever_their_size(texts, width, shar
     assert np.flatnonzero(repeated_windows(batch, width, shard_bytes)).tolist() == expected
 
 
+@settings(deadline=None, database=None)
+@given(st.binary(min_size=1), st.binary(), st.binary(), st.integers(1, 40))
+def test_an_anchor_depends_on_its_window_alone(window, before, after, length):
+    def anchors(text):
+        data = np.frombuffer(text, np.uint8)
+        return substring_dedup._anchors(data, min(length, len(window)), len(window))
+
+    among_others = anchors(before + window + after)
+    assert len(among_others) == len(before + after) + 1
+    assert anchors(window).tolist() == [among_others[len(before)]]
+
+
+def test_anchors_as_long_as_a_window_tell_regular_windows_apart():
+    # The Thue-Morse sequence makes plain polynomial hashes collide.
+    text = bytes(97 + number.bit_count() % 2 for number in range(20_000))
+    anchors = substring_dedup._anchors(np.frombuffer(text, np.uint8), 2048, 2048)
+    assert len(set(anchors)) == len({text[at : at + 2048] for at in range(len(anchors))})
+
+
 def test_the_length_is_exact_and_matches_stay_inside_documents(spark):
     long, short, split = (prose(seed, 100) for seed in range(3))
     texts = [f"A{long[:400]}B", f"C{long[:400]}D", f"E{short[:399]}F", f"G{short[:399]}H"]
