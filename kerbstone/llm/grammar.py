@@ -46,11 +46,13 @@ def re_pair(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
 
     A pass replaces many pairs at once: each occurrence that is more frequent than both pairs that
     overlap it, which is the one that taking the most frequent pair first would choose. A rare pair
-    stays rare, so later passes count only where the pair was still frequent.
+    stays rare, so later passes work only on the symbols of pairs that were still frequent.
     """
     terminals = int(ids.max(initial=0)) + 1
     symbols, lengths = ids.astype(np.int32), np.ones(terminals, np.int64)
     lefts, rights = [symbols[:0]], [symbols[:0]]
+    # The whole sequence, with -1 for each symbol that a rule took, and the symbols' places in it.
+    sequence, origins = symbols.copy(), np.arange(len(symbols), dtype=np.int32)
     # Whether the pair that starts at each symbol may yet be replaced.
     is_open = np.arange(len(symbols)) < len(symbols) - 1
     while len(places := np.flatnonzero(is_open)):
@@ -72,12 +74,15 @@ def re_pair(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
         symbols[places] = np.repeat(np.arange(len(uses), dtype=np.int32) + len(lengths), uses)
         lengths = np.concatenate([lengths, lengths[lefts[-1]] + lengths[rights[-1]]])
 
+        places.sort()
+        sequence[origins[places]], sequence[origins[1:][places]] = symbols[places], -1
         is_open[places] = is_open[1:][places]
-        stays = np.ones(len(symbols), bool)
-        stays[1:][places] = False
-        symbols, is_open = symbols.compress(stays), is_open.compress(stays)
+        in_open_pair = is_open | np.roll(is_open, 1)
+        in_open_pair[1:][places] = False
+        stay = np.flatnonzero(in_open_pair)
+        symbols, origins, is_open = symbols.take(stay), origins.take(stay), is_open.take(stay)
     rules = np.concatenate(lefts), np.concatenate(rights), lengths[terminals:]
-    return Grammar(terminals, *rules, symbols)
+    return Grammar(terminals, *rules, sequence.compress(sequence >= 0))
 
 
 def _local_winners(frequency: np.ndarray) -> np.ndarray:
