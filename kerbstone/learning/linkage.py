@@ -24,7 +24,7 @@ from kerbstone.functions.measures import row_count
 from kerbstone.functions.text import release_tag, report_stem
 from kerbstone.functions.times import clock_time, minute_of_day
 from kerbstone.operators.joins import lookup
-from kerbstone.session import materialize, run_concurrently
+from kerbstone.session import materialize, run_concurrently, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ _UNIT = ("unit_type", "vehicle_year", "driver_sex", "driver_age")
 _DAY = 24 * 60
 
 # What the reports of a block agree on, and how far apart they may lie and still be sure to share
-# one. A crowded block is not paired up, but left to the finer blocks that follow it.
+# one. Every block is paired up in full. The finer ones tell how many close rivals a pair has.
 _BLOCKS = (
     ((), {"minute": 15}),
     (("site",), {"minute": _DAY}),
@@ -45,7 +45,8 @@ _BLOCKS = (
     (("road", "units"), {"minute": 15}),
     (("road", "units", "site"), {"minute": _DAY}),
 )
-_MAX_BLOCK = 32
+# A crowded block is shared among tasks in slices of about this size, which changes no result.
+_SLICE_REPORTS = 256
 
 # The terms of a pair's score. A closer pair also meets the looser grades.
 _GRADES = {
@@ -86,7 +87,8 @@ def match_renumbered_crashes(
     `agrees_on` and `confidence` describe the best pair that ties the report's stem to another.
     """
     reports = materialize(_describe_reports(crash, units))
-    pairs = materialize(_grade(_candidate_pairs(reports), reports))
+    # A crowd has far more pairs than reports, so pairs are formed twice rather than stored.
+    pairs = _grade(_candidate_pairs(_with_days(reports)))
     weights = _fit_weights(pairs)
     score = " + ".join(f"{weight}D * `{term}`" for term, weight in weights.items())
     likely = (
@@ -94,8 +96,9 @@ def match_renumbered_crashes(
         .withColumn("confidence", F.expr(f"1 / (1 + exp(-({score})))"))
         .where(F.col("confidence") >= min_confidence)
     )
+    choices = materialize(_choose(likely))
     matches, recall = run_concurrently(
-        crash.sparkSession, [partial(_match, reports, likely), partial(_recall, reports, likely)]
+        crash.sparkSession, [partial(_match, reports, choices), partial(_recall, reports, choices)]
     )
     log.info("Weights: %s; recall on unchanged stems: %s", weights, recall)
     return Linkage(matches, weights, recall)
@@ -151,49 +154,76 @@ def _block_keys() -> Iterator[str]:
             yield f"if({known}, xxhash64({number}, {shift}, {parts}), NULL)"
 
 
-def _candidate_pairs(reports: DataFrame) -> DataFrame:
-    """Pairs `a` and `b` that share a small block, with the size of the smallest one.
+def _with_days(reports: DataFrame) -> DataFrame:
+    """Add the day's size, and its `exposure`: the log odds that a chance pair spans releases."""
+    # Half a pair on each side keeps the odds finite on a day with a single release.
+    exposure = "ln((pow(sum(n), 2) - sum(n * n) + 1) / (sum(n * n) - sum(n) + 1)) AS exposure"
+    by_release = reports.groupBy("date", "tag").agg(F.expr("double(count(*)) AS n"))
+    days = by_release.groupBy("date").agg(F.expr("sum(n) AS day_size"), F.expr(exposure))
+    return lookup(reports, days, ["date"])
 
-    Reports that are alike in everything cannot be split further. In a crowd of those, each is
-    paired with the first only.
-    """
+
+def _block_members(reports: DataFrame) -> DataFrame:
+    """Each `report` in each block that it shares, with those of its blocks that are `smaller`."""
     alike = _hash(["facts", "minute", "site", "x", "y", "road", "units"])
     keys = ", ".join([alike, *_block_keys()])
-    members = reports.selectExpr(
-        "struct(*) AS report", f"posexplode(array({keys})) AS (kind, block)"
-    ).where("block IS NOT NULL")
-    sizes = members.groupBy("kind", "block").agg(row_count("block_size")).where("block_size > 1")
-    small = F.col("block_size") <= _MAX_BLOCK
-    members = materialize(
-        lookup(members, sizes.where(small | (F.col("kind") == 0)), ["kind", "block"], "inner")
+    members = reports.selectExpr("struct(*) AS report", f"explode(array({keys})) AS block")
+    members = members.where("block IS NOT NULL")
+    sizes = members.groupBy("block").agg(row_count("block_size")).where("block_size > 1")
+    return (
+        lookup(members, sizes, ["block"], "inner")
+        .groupBy("report")
+        .agg(F.expr("sort_array(collect_list(struct(block_size, block))) AS blocks"))
+        .selectExpr("*", "posexplode(blocks) AS (place, own)")
+        .selectExpr("report", "own.*", "slice(blocks.block, 1, place) AS smaller")
+    )
+
+
+def _candidate_pairs(reports: DataFrame) -> DataFrame:
+    """All pairs `a` and `b` that share a block, with the size of the smallest one.
+
+    Every two slices of a block meet in a tile, and tiles are dealt to tasks. A pair comes from its
+    smallest block only, so no shuffle is needed to make pairs distinct.
+    """
+    tile = ("block", "block_size", "low", "high")
+    tiles = (
+        materialize(_block_members(reports))
+        .withColumn("slices", F.expr(f"ceil(block_size / {_SLICE_REPORTS})"))
+        .withColumn("own", F.expr("pmod(xxhash64(report), slices)"))
+        .withColumn("other", F.expr("explode(sequence(0, slices - 1))"))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        # Tiles are few bytes but much work, so Spark must not merge their partitions.
+        .repartition(shuffle_partitions(reports.sparkSession), *tile)
+        .groupBy(*tile)
+        .agg(
+            F.expr("collect_list(struct(report, smaller)) FILTER (WHERE own = low) AS lows"),
+            F.expr("collect_list(struct(report, smaller)) FILTER (WHERE own = high) AS highs"),
+        )
     )
-    paired = (
-        members.where(small)
-        .groupBy("block", "block_size")
-        .agg(F.expr("sort_array(collect_list(report)) AS reports"))
-        .selectExpr("*", "posexplode(reports) AS (place, a)")
-        .selectExpr("a", "explode(slice(reports, place + 2, block_size)) AS b", "block_size")
+    in_order = "one.report.report_id < other.report.report_id"
+    return (
+        tiles.selectExpr("block_size", "low = high AS diagonal", "highs", "explode(lows) AS one")
+        .selectExpr("block_size", "diagonal", "one", "explode(highs) AS other")
+        .where(f"if(diagonal, {in_order}, one.report.report_id != other.report.report_id)")
+        .where("NOT arrays_overlap(one.smaller, other.smaller)")
+        .selectExpr(
+            f"if({in_order}, one.report, other.report) AS a",
+            f"if({in_order}, other.report, one.report) AS b",
+            "block_size",
+        )
     )
-    crowds = members.where(~small)
-    firsts = crowds.groupBy("block").agg(F.min("report").alias("a"))
-    starred = lookup(crowds, firsts, ["block"]).selectExpr("a", "report AS b", "block_size")
-    pairs = paired.union(starred).where("a.report_id != b.report_id")
-    return pairs.groupBy("a", "b").agg(F.min("block_size").alias("block_size"))
 
 
-def _grade(pairs: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each pair's terms, and its `exposure`: the log odds that a chance pair spans releases."""
-    # Half a pair on each side keeps the odds finite on a day with a single release.
-    exposure = "ln((pow(sum(n), 2) - sum(n * n) + 1) / (sum(n * n) - sum(n) + 1)) AS exposure"
-    by_release = reports.groupBy("date", "tag").agg(F.expr("double(count(*)) AS n"))
-    days = by_release.groupBy("date").agg(F.expr("sum(n) AS day_size"), F.expr(exposure))
+def _grade(pairs: DataFrame) -> DataFrame:
+    """Each pair's terms and exposure."""
     apart = pairs.selectExpr(
         "*",
-        "a.date",
+        "a.day_size",
+        "a.exposure",
         "if(a.timed AND b.timed, abs(a.minute - b.minute), NULL) AS minutes",
         "hypot(a.x - b.x, a.y - b.y) AS metres",
     )
-    return lookup(apart, days, ["date"]).selectExpr(
+    return apart.selectExpr(
         *(f"struct({side}.stem, {side}.tag) AS {side}" for side in "ab"),
         *(f"zeroifnull(double({value})) AS `{term}`" for term, value in _TERMS.items()),
         "exposure",
@@ -224,37 +254,46 @@ def _fit_weights(pairs: DataFrame) -> dict[str, float]:
     def moved(weights: np.ndarray, step: np.ndarray) -> np.ndarray:
         return np.where(signs * (weights + step) < 0, 0, weights + step)
 
-    weights, step = prior, np.ones(len(prior))
-    while np.abs(step).max() > 1e-5:
-        spans, matches = (1 + np.tanh([log_odds(weights) / 2, terms @ weights / 2])) / 2
-        slopes = terms.T * matches
-        gradient = slopes @ (across - total * spans) - precision * (weights - prior)
-        free = (weights != 0) | (signs * gradient >= 0)
-        slopes *= free[:, None]
-        curvature = slopes * total * spans * (1 - spans) @ slopes.T + precision * np.eye(len(prior))
-        step = np.linalg.solve(curvature, gradient * free)
-        while loss(moved(weights, step)) >= loss(weights) and np.abs(step).max() > 1e-6:
-            step /= 2
-        weights = moved(weights, step)
+    def descend(weights: np.ndarray) -> np.ndarray:
+        step, ridge = np.ones(len(prior)), precision * np.eye(len(prior))
+        while np.abs(step).max() > 1e-5:
+            spans, matches = (1 + np.tanh([log_odds(weights) / 2, terms @ weights / 2])) / 2
+            slopes = terms.T * matches
+            gradient = slopes @ (across - total * spans) - precision * (weights - prior)
+            free = (weights != 0) | (signs * gradient >= 0)
+            slopes *= free[:, None]
+            curvature = slopes * total * spans * (1 - spans) @ slopes.T + ridge
+            step = np.linalg.solve(curvature, gradient * free)
+            while loss(moved(weights, step)) >= loss(weights) and np.abs(step).max() > 1e-6:
+                step /= 2
+            weights = moved(weights, step)
+        return weights
+
+    # In a crowd the prior makes a match so unlikely that the loss is flat around it. So a second
+    # search starts from weights that hold nothing against crowds.
+    starts = prior, prior * [term not in _CROWDING for term in _TERMS]
+    weights = min(map(descend, starts), key=loss)
     return dict(zip(_TERMS, weights.tolist(), strict=True))
 
 
-def _match(reports: DataFrame, likely: DataFrame) -> DataFrame:
-    """Link reports that are each other's one best partner in a release, and follow the chains."""
+def _choose(likely: DataFrame) -> DataFrame:
+    """Each report's best partner in each release, and a `rival` that differs from it on a tie."""
     agreed = ", ".join(f"if(`{term}` > 0, '{term}', NULL)" for term in ("facts", *_GRADES))
     offers = likely.selectExpr(
         "inline(array(struct(a AS one, b AS other), struct(b AS one, a AS other)))",
         f"struct(confidence, concat_ws('+', {agreed}) AS agrees_on) AS evidence",
     )
-    choices = (
-        offers.groupBy("one", "other.tag")
-        .agg(
-            F.expr("max(struct(evidence.confidence, other)).other AS other"),
-            F.expr("min(struct(-evidence.confidence, other)).other AS rival"),
-            F.expr("max(evidence) AS evidence"),
-        )
-        .where("other = rival AND one.stem != other.stem")
+    return offers.groupBy("one", "other.tag").agg(
+        F.expr("max(struct(evidence.confidence, other)).other AS other"),
+        F.expr("min(struct(-evidence.confidence, other)).other AS rival"),
+        F.expr("max(evidence) AS evidence"),
+        F.expr("bool_or(one.stem = other.stem) AS recognised"),
     )
+
+
+def _match(reports: DataFrame, choices: DataFrame) -> DataFrame:
+    """Link reports that are each other's one best partner in a release, and follow the chains."""
+    choices = choices.where("other = rival AND one.stem != other.stem")
     links = materialize(
         choices.groupBy(F.expr("sort_array(array(one, other)) AS ends"))
         .agg(row_count("choices"), F.expr("max(evidence) AS evidence"))
@@ -274,8 +313,8 @@ def _match(reports: DataFrame, likely: DataFrame) -> DataFrame:
     )
 
 
-def _recall(reports: DataFrame, likely: DataFrame) -> float | None:
+def _recall(reports: DataFrame, choices: DataFrame) -> float | None:
     stems = reports.groupBy("stem").agg(F.expr("min(tag) != max(tag) AS republished"))
     republished = stems.where("republished").count()
-    recognised = likely.where("a.stem = b.stem").select("a.stem").distinct()
+    recognised = choices.where("recognised").select("one.stem").distinct()
     return recognised.count() / republished if republished else None

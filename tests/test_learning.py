@@ -213,6 +213,40 @@ def test_slightly_moved_copies_are_matched(spark, tmp_path, revision):
     assert len(found & truth) >= 0.9 * max(len(found), len(truth))
 
 
+@pytest.mark.parametrize("revision", ["place", "hour"])
+def test_copies_without_units_are_matched_in_a_crowd_of_hundreds(spark, tmp_path, revision):
+    chance, rows = random.Random(6), []
+
+    def report(report_id, council, minute):
+        x, y = (chance.uniform(9, 50_000) if revision == "place" else 500 for _ in "xy")
+        place = {"accloc_x": f"{x:.1f}", "accloc_y": f"{y:.1f}", "unique_loc": f"{x}/{y}"}
+        return crash(report_id, lga_name=council, time=f"{minute // 60}:{minute % 60:02}", **place)
+
+    for n in range(700):
+        minute = 480 + chance.randrange(30 if revision == "place" else 600)
+        rows.append(report(f"{n}-R{1 + n // 600}", f"council {n}", minute))
+        if n < 100:
+            rows.append(report(f"copy{n}-R2", f"council {n}", minute + 60 * (revision == "hour")))
+    tables = {"raw_crash": [row | {"day": "5"} for row in rows]}
+    matches = queries.match_renumbered_crashes(spark, write_tables(tmp_path, tables))
+    found = {row[:2] for row in matches.where("report_id != crash_id").collect()}
+    assert len(found) == 100
+    assert found == {(f"copy{n}-R2", f"{n}-R1") for n in range(100)}
+
+
+def test_every_pair_in_a_crowd_of_identical_reports_is_formed_once(spark, tmp_path):
+    rows = [crash(f"{n}-R{n % 2}", day="5", time="8:00", unique_loc="L1") for n in range(600)]
+    data_dir = write_tables(tmp_path, {"raw_crash": rows})
+    staged = (read_staged(spark, data_dir, kind) for kind in (CRASH, UNITS))
+    pairs = linkage._candidate_pairs(linkage._describe_reports(*staged))
+    counts = pairs.selectExpr(
+        "count(*)",
+        "count(DISTINCT a.report_id, b.report_id)",
+        "count_if(a.report_id < b.report_id AND block_size = 600)",
+    )
+    assert set(counts.first()) == {math.comb(600, 2)}
+
+
 def test_matching_recognises_republished_crashes_without_their_ids(spark):
     staged = (read_staged(spark, data_folder("sf0.01"), kind) for kind in (CRASH, UNITS))
     assert linkage.match_renumbered_crashes(*staged).recall > 0.95
