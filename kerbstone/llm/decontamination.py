@@ -3,6 +3,8 @@
 A window of as many words as an item is a candidate if their fingerprints lie within a radius. The
 bits are cut into so many blocks that any such pair differs in at most one bit of some block, and an
 item is indexed under all those block values, so no fingerprint within the radius is missed.
+A similar window can still lie beyond any radius. It must then hold one of the item's *probes*: its
+rarest shingles, so many that the rest cannot reach the similarity. That makes it a candidate too.
 Candidates are then verified by the exact overlap of their shingles, weighted by length.
 """
 
@@ -37,6 +39,7 @@ class Matching:
 
     Similarity is twice the weight of the shingles that both have, over the weight of all their
     shingles. Items are broadcast in blocks of about `block_bytes`, with one scan for each block.
+    Neither that nor the `radius` changes the result.
     """
 
     shingle_words: int = 5
@@ -48,6 +51,11 @@ class Matching:
         if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or not 0 <= self.radius < 64:
             raise ValueError(f"{self} is out of range.")
 
+    @property
+    def share_needed(self) -> int:
+        """Similarity s takes s / (2 - s) of either side's weight: this, in whole 1024ths."""
+        return int(1024 * self.min_similarity / (2 - self.min_similarity))
+
 
 def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each document and benchmark item (`item_id`, `text`) that it holds.
@@ -176,7 +184,7 @@ class ItemIndex:
         self._item_ids, self._sizes = items["item_id"].take(usable), np.unique(sizes)
         parts = np.array_split(np.arange(len(usable)), sizes.sum() // _WINDOWS_AT_ONCE + 1)
         prints = [words.fingerprints(starts[part], starts[part] + sizes[part]) for part in parts]
-        self._prints = np.concatenate(prints)
+        self._prints, self._item_sizes = np.concatenate(prints), sizes
         self._index_blocks(sizes)
         self._index_shingles(words, starts, sizes - self._overhang)
 
@@ -197,6 +205,18 @@ class ItemIndex:
         self._shift = 64 - max(22, (8 * len(shingles)).bit_length())
         self._maybe_held = np.zeros(1 << 64 - self._shift, bool)
         self._maybe_held[shingles >> self._shift] = True
+        self._index_probes(shingles, words.shingle_weights[places], counts)
+
+    def _index_probes(self, shingles: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> None:
+        items = owners(counts)
+        _, kinds, copies = np.unique(shingles, return_inverse=True, return_counts=True)
+        rarest_first = np.lexsort((copies[kinds], items))
+        before = offsets_of(weights[rarest_first])
+        bounds = before[offsets_of(counts)]
+        left, whole = bounds[items + 1] - before[:-1], np.diff(bounds)[items]
+        probes = rarest_first[1024 * left >= self._matching.share_needed * whole]
+        probes = probes[np.argsort(shingles[probes])]
+        self._probes, self._probe_items = shingles[probes], items[probes].astype(np.int32)
 
     def search(self, column: pa.ChunkedArray) -> list:
         """Columns of the best window for each text and item that match, or none if none do.
@@ -206,7 +226,7 @@ class ItemIndex:
         words = _Words.of(column, self._matching.shingle_words)
         matches = []
         for starts, stops, sizes in self._windows(words):
-            windows, items, distances = self.within_radius(words.fingerprints(starts, stops), sizes)
+            windows, items, distances = self._candidates(words, starts, stops, sizes)
             starts, stops = starts[windows], stops[windows]
             scores = self._similarities(words, starts, stops, items)
             close = scores >= self._matching.min_similarity
@@ -226,10 +246,8 @@ class ItemIndex:
 
         To reach similarity s, at least s / (2 - s) of a window's weight must be in item shingles.
         """
-        similarity = self._matching.min_similarity
-        share_needed = int(1024 * similarity / (2 - similarity))
         held = self._maybe_held[(words.shingles >> self._shift).view(np.int64)]
-        surplus = offsets_of(words.shingle_weights * (1024 * held - share_needed))
+        surplus = offsets_of(words.shingle_weights * (1024 * held - self._matching.share_needed))
         hopeful = np.flatnonzero(np.maximum.accumulate(surplus[:0:-1])[::-1] >= surplus[:-1])
         parts = len(hopeful) * len(self._sizes) // _WINDOWS_AT_ONCE + 1
         for part in np.array_split(hopeful, parts):
@@ -242,6 +260,36 @@ class ItemIndex:
             if len(rows):
                 yield part[rows], stops[rows, sizes], self._sizes[sizes]
 
+    def _candidates(
+        self, words: _Words, starts: np.ndarray, stops: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Each window and item of its size that may be similar, and their bit distance."""
+        prints = words.fingerprints(starts, stops)
+        windows, items, _ = self.within_radius(prints, sizes)
+        pairs = [windows * len(self._prints) + items, *self._probed(words, starts, stops, sizes)]
+        windows, items = np.divmod(np.unique(np.concatenate(pairs)), len(self._prints))
+        return windows, items, np.bitwise_count(prints[windows] ^ self._prints[items])
+
+    def _probed(
+        self, words: _Words, starts: np.ndarray, stops: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The numbered pairs of a window and an item of its size of which it holds a probe."""
+        ends = stops - self._overhang
+        low, high = starts.min(), ends.max()
+        held = self._maybe_held[(words.shingles[low:high] >> self._shift).view(np.int64)]
+        places = low + np.flatnonzero(held)
+        shingles = words.shingles[places]
+        first, last = (np.searchsorted(self._probes, shingles, side) for side in ("left", "right"))
+        items = self._probe_items[ranges(first, last - first)]
+        hits = self._item_sizes[items] * high + np.repeat(places, last - first)
+        order = np.argsort(hits)
+        hits, items = hits[order], items[order]
+        first, last = (np.searchsorted(hits, sizes * high + at) for at in (starts, ends))
+        counts = last - first
+        for part in np.array_split(np.flatnonzero(counts), counts.sum() // _SHINGLES_AT_ONCE + 1):
+            found = items[ranges(first[part], counts[part])]
+            yield np.unique(np.repeat(part, counts[part]) * len(self._prints) + found)
+
     def within_radius(self, prints: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each fingerprint and item of its size that lie within the radius, and their distance."""
         pairs = []

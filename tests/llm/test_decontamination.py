@@ -82,11 +82,29 @@ def test_with_a_wide_radius_the_result_is_that_of_all_windows(spark, edited_copi
     assert 40 < len(expected) < 110
 
 
-def test_the_usual_radius_finds_nearly_all_edited_copies(spark, edited_copies):
+def test_the_usual_radius_finds_all_edited_copies(spark, edited_copies):
     rows, expected = edited_copies
     leaks = find_leaks(documents(spark, rows), benchmark(spark, ITEMS))
     found = {row[:2] for row in leaks.collect()}
-    assert found <= {leak[:2] for leak in expected} and len(found) >= 0.97 * len(expected)
+    assert found == {leak[:2] for leak in expected}
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=0)])
+def test_quotes_that_lack_an_end_of_their_item_are_all_found(spark, matching):
+    items, rows, expected = [(n, prose(2000 + n, 20 + n % 40)) for n in range(100)], [], []
+    for n, text in items:
+        words = text.split()
+        cut = len(words) * 15 // 100
+        quotes = [
+            f"{prose(n, 15)} {' '.join(words[cut:])} {prose(n + 100, 15)}",
+            f"{prose(n, 15)} {' '.join(words[:-cut])} {prose(n + 100, 15)}",
+            " ".join(words[len(words) // 4 :]),
+        ]
+        rows += enumerate(quotes, len(rows))
+        expected += brute_force(rows[-3:], [(n, text)])
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items), matching)
+    assert leaks.count() == len(expected) > 200
+    assert_rows(leaks.select("doc_id", "item_id", "similarity", "first_word"), expected)
 
 
 def test_odd_rows_and_items(spark):
