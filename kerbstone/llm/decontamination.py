@@ -9,7 +9,7 @@ Candidates are then verified by the exact overlap of their shingles, weighted by
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -62,8 +62,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
 
     Returns `doc_id`, `item_id`, and the best window's `similarity`, `bit_distance`, `first_word`
     and `n_words`; of equally good windows, the first. Case, spacing and punctuation are ignored. A
-    text shorter than an item is a single window. Texts and items without a whole shingle, such as
-    null ones, match nothing. Null ids are passed on, and repeated items count once.
+    text shorter than an item is a single window. An item shorter than a shingle is its own one
+    shingle, so it must be quoted whole. Texts and items without words, such as null ones, match
+    nothing. Null ids are passed on, and repeated items count once.
     """
     return _search(id_and_text(docs), items, matching)
 
@@ -154,10 +155,16 @@ class _Words(NamedTuple):
     def of(cls, column: pa.ChunkedArray, shingle_words: int) -> "_Words":
         words = folded_words(column)
         hashes, weights = words.hashes(), words.stops - words.starts
+        return cls.shingled(words.offsets, hashes, weights, shingle_words)
+
+    @classmethod
+    def shingled(
+        cls, offsets: np.ndarray, hashes: np.ndarray, weights: np.ndarray, shingle_words: int
+    ) -> "_Words":
         before = offsets_of(weights)
         shingles = window_hashes(hashes, shingle_words)
         totals = before[shingle_words:] - before[: len(shingles)]
-        return cls(words.offsets, hashes, weights, shingles, totals)
+        return cls(offsets, hashes, weights, shingles, totals)
 
     def fingerprints(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """The SimHash of the words in each window, from running sums over the words covered."""
@@ -174,13 +181,22 @@ class _Words(NamedTuple):
 
 
 class ItemIndex:
-    """A block of benchmark items, indexed by length and by the blocks of their fingerprints."""
+    """A block of benchmark items, indexed by length and by the blocks of their fingerprints.
+
+    Items shorter than a shingle get an index for each length, with shingles of just that length.
+    """
 
     def __init__(self, items: pa.Table, matching: Matching):
         self._matching, self._overhang = matching, matching.shingle_words - 1
         words = _Words.of(items["text"], matching.shingle_words)
-        usable = np.flatnonzero(np.diff(words.offsets) > self._overhang)
-        starts, sizes = words.offsets[usable], np.diff(words.offsets)[usable]
+        lengths = np.diff(words.offsets)
+        self._shorter = {
+            size: ItemIndex(items.filter(lengths == size), replace(matching, shingle_words=size))
+            for size in range(1, matching.shingle_words)
+            if size in lengths
+        }
+        usable = np.flatnonzero(lengths > self._overhang)
+        starts, sizes = words.offsets[usable], lengths[usable]
         self._item_ids, self._sizes = items["item_id"].take(usable), np.unique(sizes)
         parts = np.array_split(np.arange(len(usable)), sizes.sum() // _WINDOWS_AT_ONCE + 1)
         prints = [words.fingerprints(starts[part], starts[part] + sizes[part]) for part in parts]
@@ -224,6 +240,17 @@ class ItemIndex:
         They are the text's number, the item's id, similarity, bit distance, first word and length.
         """
         words = _Words.of(column, self._matching.shingle_words)
+        found = [self._best_windows(words)]
+        for size, index in self._shorter.items():
+            shorter = _Words.shingled(words.offsets, words.hashes, words.weights, size)
+            found.append(index._best_windows(shorter))
+        if not any(found):
+            return []
+        texts, item_ids, *place = zip(*filter(None, found))
+        item_ids = pa.chunked_array([part for ids in item_ids for part in ids.chunks], pa.int64())
+        return [np.concatenate(texts), item_ids, *map(np.concatenate, place)]
+
+    def _best_windows(self, words: _Words) -> list:
         matches = []
         for starts, stops, sizes in self._windows(words):
             windows, items, distances = self._candidates(words, starts, stops, sizes)

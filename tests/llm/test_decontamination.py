@@ -107,17 +107,32 @@ def test_quotes_that_lack_an_end_of_their_item_are_all_found(spark, matching):
     assert_rows(leaks.select("doc_id", "item_id", "similarity", "first_word"), expected)
 
 
+@pytest.mark.parametrize("longer", [[], ITEMS])
+def test_items_shorter_than_a_shingle_are_found_when_quoted_whole(spark, longer):
+    short = ["Q7", "q1 q2", "q3, q4 q5?", "q6 q6 q8 q9", "春天来了，花园里的花都开了，你看见了吗？"]
+    items = list(enumerate(short, 100))
+    rows = [(n, f"{prose(n, 9)}. {text.upper()} {prose(n, 9)}") for n, text in items]
+    rows += [(n + 100, text) for n, text in items]
+    rows += [(1, "q2 q1"), (2, "q2 q3 q4"), (3, "q5 q6 q8 q9 q77"), (4, f"q1 q2 {ITEMS[0][1]} q7")]
+    expected = [(n + shift, n, 1.0) for n, _ in items for shift in (0, 100)]
+    expected += [(4, n, 1.0) for n, _ in items[:2] + longer[:1]]
+    leaks = find_leaks(documents(spark, rows, partitions=1), benchmark(spark, items + longer))
+    assert leaks.count() == len(expected)
+    assert_rows(leaks.select("doc_id", "item_id", "similarity"), expected)
+
+
 def test_odd_rows_and_items(spark):
     shouted = "!!\n“".join(ITEMS[1][1].upper().split())
     leaky = [(20, f"{prose(1, 90_000)} {ITEMS[0][1]}"), (None, shouted), (5, ITEMS[2][1])]
     leaky.append(leaky[-1])
     items = benchmark(spark, [*ITEMS, ITEMS[1], (50, None), (51, ""), (52, "one"), (None, "x")])
     docs = documents(spark, odd_rows() + leaky)
-    expected = [(doc_id, False, [], 0.0) for doc_id, _ in odd_rows()]
+    clean = [row for row in odd_rows() if row != (4, "one")]
+    expected = [(doc_id, False, [], 0.0) for doc_id, _ in clean] + [(4, True, [52], 1.0)]
     expected += [(doc_id, True, [item], 1.0) for (doc_id, _), item in zip(leaky, (0, 1, 2, 2))]
     assert_rows(flag_contaminated(docs, items), expected)
     kept = drop_contaminated(docs, items)
-    assert_rows(kept.select("doc_id", "text"), odd_rows())
+    assert_rows(kept.select("doc_id", "text"), clean)
     assert_columns_kept(kept, docs)
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(expected)
 
