@@ -5,14 +5,16 @@ those documents with the columns that they came with, whatever their names. No d
 rows, and texts of any length are read whole.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.llm.decontamination import drop_contaminated, item_detector
+from kerbstone.llm.decontamination import drop_contaminated, holding_items
 from kerbstone.llm.language import TrigramModel, keep_identified
 from kerbstone.llm.packing import pack_documents
 from kerbstone.llm.simhash import drop_near_duplicates
-from kerbstone.llm.substring_dedup import MIN_BYTES, remove_repeats, whole_words
+from kerbstone.llm.substring_dedup import MIN_BYTES, Appeal, remove_repeats, whole_words
 from kerbstone.llm.tables import read_corpus_table
 from kerbstone.llm.tokens import count_tokens
 from kerbstone.session import materialize
@@ -43,18 +45,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     is a benchmark item, because cutting it out would hide its document from the next stage. A
     document that loses everything goes. A null text stays null, and so does its `n_chars`.
     """
-    holds_item = item_detector(read_corpus_table(spark, sf_dir, "benchmark"))
+    items = read_corpus_table(spark, sf_dir, "benchmark")
+
+    def too_short(text: bytes, start: int, stop: int) -> bool:
+        return stop - start < MIN_BYTES and whole_words(text, start, stop) <= PASSAGE_WORDS
 
-    def stays(text: bytes, start: int, stop: int) -> bool:
-        if stop - start >= MIN_BYTES:
-            return False
-        if whole_words(text, start, stop) <= PASSAGE_WORDS:
-            return True
+    def pieces(text: bytes, start: int, stop: int) -> list[str]:
+        if stop - start >= MIN_BYTES or too_short(text, start, stop):
+            return []
         # Part of an item may pass for it when alone, yet not among the words around it.
         in_context = text[max(start - MIN_BYTES, 0) : stop + MIN_BYTES]
-        return holds_item(text[start:stop]) and holds_item(in_context)
+        return [piece.decode(errors="ignore") for piece in (text[start:stop], in_context)]
 
-    kept = remove_repeats(docs, PASSAGE_WORDS * MIN_WORD_BYTES, spare=stays)
+    appeal = Appeal(pieces, partial(holding_items, items=items))
+    kept = remove_repeats(docs, PASSAGE_WORDS * MIN_WORD_BYTES, spare=too_short, appeal=appeal)
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 

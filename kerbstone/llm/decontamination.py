@@ -96,6 +96,12 @@ def drop_contaminated(
     return lookup(rows, leaks, ["key"], "left_anti").select("row.*")
 
 
+def holding_items(rows: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The distinct other columns of the rows in whose `text` `find_leaks` finds an item."""
+    keyed = rows.select(F.struct("*").dropFields("text").alias("row"), valid_text())
+    return _search(keyed, items, matching).select("row.*").distinct()
+
+
 def item_detector(items: DataFrame, matching: Matching = Matching()) -> Callable[[bytes], bool]:
     """A function that tells a task whether `find_leaks` would find an item in a piece of UTF-8.
 

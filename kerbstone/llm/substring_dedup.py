@@ -14,7 +14,7 @@ corpus of their own, with longer anchors that tell their surroundings apart.
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -29,6 +29,7 @@ from kerbstone.llm.batches import Columns, arrow_schema, open_shard, store_shard
 from kerbstone.llm.suffix_arrays import repeated_windows, sorted_shards
 from kerbstone.llm.texts import Texts
 from kerbstone.operators.joins import lookup
+from kerbstone.operators.rows import union_all
 from kerbstone.session import materialize
 
 MIN_BYTES = 400
@@ -44,6 +45,19 @@ _SHARD_SUMMARY = """
 _Finish = Callable[[pa.Table, pa.ListArray], Columns]
 
 
+@dataclass(frozen=True)
+class Appeal:
+    """A test of repeated spans that needs more data than one task should hold.
+
+    `pieces` gives the strings to test, from a text's bytes and a span's start and stop. `passing`
+    takes them as rows with a `text`, and returns the other columns of those that pass, once each.
+    A span stays if it has pieces and all of them pass.
+    """
+
+    pieces: Callable[[bytes, int, int], Sequence[str]]
+    passing: Callable[[DataFrame], DataFrame]
+
+
 def find_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -71,12 +85,13 @@ def remove_repeats(
     min_bytes: int = MIN_BYTES,
     shard_bytes: int = SHARD_BYTES,
     spare: Callable[[bytes, int, int], bool] = lambda text, start, stop: False,
+    appeal: Appeal | None = None,
 ) -> DataFrame:
     """The documents, with all their columns, after cutting out what `find_repeats` finds.
 
     A character that loses one of its bytes goes whole. A document that is cut down to white space
     goes too, while one that was null or blank to begin with stays as it is. A maximal span stays if
-    `spare` says so, given the bytes of its text and its start and stop in them.
+    `spare` says so, given the bytes of its text and its start and stop in them, or by `appeal`.
     """
 
     def rewrite(rows: pa.Table, spans: pa.ListArray) -> Columns:
@@ -91,7 +106,7 @@ def remove_repeats(
 
     without_text = F.struct("*").withField("text", F.lit("")).alias("rest")
     rows = docs.select(F.col("text").cast("string"), without_text)
-    rewritten = _search(rows, _Level.first(min_bytes, shard_bytes), rewrite, rows.schema)
+    rewritten = _search(rows, _Level.first(min_bytes, shard_bytes), rewrite, rows.schema, appeal)
     whole = F.col("rest").withField("text", F.col("text")).alias("row")
     return rewritten.select(whole).select("row.*")
 
@@ -134,22 +149,62 @@ class _Level:
         return max(64, _SHARDS_PER_BUCKET * self.shard_bytes // usual_length)
 
 
-def _search(rows: DataFrame, level: _Level, finish: _Finish, schema: str | StructType) -> DataFrame:
+def _search(
+    rows: DataFrame,
+    level: _Level,
+    finish: _Finish,
+    schema: str | StructType,
+    appeal: Appeal | None = None,
+) -> DataFrame:
     """Apply `finish` to each shard's rows and their repeated spans."""
     shards = store_shards(rows, level.shard_bytes, partial(_summarise, level), _SHARD_SUMMARY)
     layout = arrow_schema(schema)
 
     def conclude(shard: pa.Table, matches: pa.Table) -> pa.Table:
         table = open_shard(shard)
-        starts, stops = (
-            np.concatenate([shard[f"{end}s"][0].values, matches[end]])
-            for end in ("start", "stop")
-        )
-        spans = _maximal_spans(Texts.of(table["text"]).offsets, starts, stops)
+        spans = _shard_spans(shard, Texts.of(table["text"]).offsets, matches)
         return pa.table(finish(table, spans), layout)
 
-    matches = _across_shards(shards, level).groupBy("shard")
-    return _by_shard(shards).cogroup(matches).applyInArrow(conclude, schema)
+    matches = _across_shards(shards, level)
+    if appeal:
+        # Both uses of the matches read this one shuffle, so the buckets are merged only once.
+        matches = matches.repartition("shard")
+        matches = union_all([matches, _upheld(shards, matches, appeal)])
+    return _by_shard(shards).cogroup(matches.groupBy("shard")).applyInArrow(conclude, schema)
+
+
+def _shard_spans(shard: pa.Table, offsets: np.ndarray, matches: pa.Table) -> pa.ListArray:
+    """The maximal spans of a shard's texts, less those whose start `matches` lists as `upheld`."""
+    upheld = []
+    if "upheld" in matches.column_names:
+        upheld = matches["upheld"].drop_null().to_numpy()
+        matches = matches.drop_columns("upheld").drop_null()
+    starts, stops = (
+        np.concatenate([shard[f"{end}s"][0].values, matches[end]]) for end in ("start", "stop")
+    )
+    return _maximal_spans(offsets, starts, stops, upheld)
+
+
+def _upheld(shards: DataFrame, matches: DataFrame, appeal: Appeal) -> DataFrame:
+    """The `shard` of each span that stays by the appeal, and its start there as `upheld`."""
+    schema = "shard long, upheld long, piece int, pieces int, text string"
+    layout, pieces_of = arrow_schema(schema), appeal.pieces
+
+    def list_pieces(shard: pa.Table, matches: pa.Table) -> pa.Table:
+        column, listed = open_shard(shard)["text"], []
+        offsets, texts = Texts.of(column).offsets, column.cast(pa.large_binary()).to_pylist()
+        for row, spans in enumerate(_shard_spans(shard, offsets, matches).to_pylist()):
+            for span in spans:
+                pieces = pieces_of(texts[row], span["start"], span["stop"])
+                place = shard["stored"][0].as_py(), int(offsets[row]) + span["start"]
+                listed += [(*place, n, len(pieces), piece) for n, piece in enumerate(pieces)]
+        return pa.Table.from_pylist([dict(zip(layout.names, row)) for row in listed], layout)
+
+    pieces = _by_shard(shards).cogroup(matches.groupBy("shard")).applyInArrow(list_pieces, schema)
+    # However often the test scans the pieces, this shuffle has them listed only once.
+    passed = appeal.passing(pieces.repartition("shard", "upheld"))
+    verdicts = passed.groupBy("shard", "upheld", "pieces").count()
+    return verdicts.where("count = pieces").select("shard", "upheld")
 
 
 def _by_shard(shards: DataFrame) -> GroupedData:
@@ -257,16 +312,19 @@ def _anchors(data: np.ndarray, length: int, width: int) -> np.ndarray:
     return widen(hashes.view(np.int64), 1, width - length + 1, np.minimum)
 
 
-def _maximal_spans(offsets: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.ListArray:
-    """Join the spans of a shard that touch within a text, and list them by text."""
+def _maximal_spans(
+    offsets: np.ndarray, starts: np.ndarray, stops: np.ndarray, upheld: Sequence[int]
+) -> pa.ListArray:
+    """Join the spans of a shard that touch within a text, and list by text those not upheld."""
     order = np.argsort(starts)
     starts, stops = starts[order], np.maximum.accumulate(stops[order])
     texts = np.searchsorted(offsets, starts, "right") - 1
     edges = run_edges(texts)
     edges[1:-1] |= starts[1:] > stops[:-1]
-    texts = texts[edges[:-1]]
+    joined = np.stack([texts[edges[:-1]], starts[edges[:-1]], stops[edges[1:]]])
+    texts, starts, stops = joined[:, ~np.isin(joined[1], upheld)]
     return struct_lists(
         np.searchsorted(texts, np.arange(len(offsets))),
-        start=starts[edges[:-1]] - offsets[texts],
-        stop=stops[edges[1:]] - offsets[texts],
+        start=starts - offsets[texts],
+        stop=stops - offsets[texts],
     )

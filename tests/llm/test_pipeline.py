@@ -3,9 +3,10 @@
 import inspect
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
-from kerbstone.llm import queries
+from kerbstone.llm import decontamination, queries
 from kerbstone.llm.tables import read_corpus_table
 from kerbstone.session import materialize
 from tests.llm.corpus import assert_columns_kept, documents, odd_rows, prose, write_corpus
@@ -82,6 +83,35 @@ def test_fifty_one_words_are_a_passage_however_long_the_benchmark_items_are(spar
     assert_rows(clean.select("doc_id", "text"), expected[2:])
 
 
+def test_no_task_that_tests_passages_reads_two_blocks_of_items(spark, tmp_path, monkeypatch):
+    quotes = [" ".join(map(str, range(first, first + 56))) for first in range(1000, 1700, 100)]
+    items = [{"item_id": n, "text": text} for n, text in enumerate(quotes[:-1])]
+    folder, log = write_corpus(tmp_path, {"benchmark": items}), tmp_path / "reads"
+    share_blocks = decontamination._share_blocks
+
+    class Watched:
+        def __init__(self, number, block):
+            self.number, self.block = number, block
+
+        @property
+        def value(self):
+            with log.open("a") as file:
+                file.write(f"{TaskContext.get().taskAttemptId()} {self.number}\n")
+            return self.block.value
+
+    def small_blocks(items, _):
+        blocks = share_blocks(items, decontamination.Matching(block_bytes=1000))
+        return [Watched(*numbered) for numbered in enumerate(blocks)]
+
+    monkeypatch.setattr(decontamination, "_share_blocks", small_blocks)
+    rows = [(n, f"{chr(97 + n)} {quotes[n // 2]} {chr(97 + n)}") for n in range(14)]
+    kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), folder)
+    assert_rows(kept.select("doc_id", "text"), [*rows[:12], (12, "mm"), (13, "nn")])
+    tasks, blocks = zip(*map(str.split, set(log.read_text().splitlines())))
+    assert len(set(blocks)) == 3
+    assert max(map(tasks.count, tasks)) == 1
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_none(spark, folder, name, stage):
     docs = documents(spark, odd_rows())
