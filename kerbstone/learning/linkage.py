@@ -10,11 +10,14 @@ block are terms of the score too. Ids whose stem did not change stay free to tes
 """
 
 import logging
+import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +27,14 @@ from kerbstone.functions.measures import row_count
 from kerbstone.functions.text import release_tag, report_stem
 from kerbstone.functions.times import clock_time, minute_of_day
 from kerbstone.operators.joins import lookup
+from kerbstone.operators.rows import task_count
 from kerbstone.session import materialize, run_concurrently, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
+# Tasks receive this module's functions by value, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _BASIC_FACTS = ("crash_type", "total_units", "responsible_unit", "weather_condition")
 _SITE = ("unique_loc", "suburb")
 _ROAD = """lga_name position_type speed_limit road_surface horizontal_align vertical_align
@@ -47,6 +54,10 @@ _BLOCKS = (
 )
 # A crowded block is shared among tasks in slices of about this size, which changes no result.
 _SLICE_REPORTS = 256
+# Blocks of the same facts that begin in one period share a `home`. A report is shuffled once for
+# each home, and not for each block. Neither size changes a result.
+_PERIOD = 32 * _DAY
+_TASK_REPORTS = 65_536
 
 # The terms of a pair's score. A closer pair also meets the looser grades.
 _GRADES = {
@@ -120,9 +131,11 @@ def _describe_reports(crash: DataFrame, units: DataFrame) -> DataFrame:
     day = F.coalesce("crash_day", F.dayofmonth(clock_time(F.col("crash_date_time"))))
     month = "try_cast(format_string('%04d-%d', crash_year, crash_month) AS date)"
     placed = F.col("longitude").between(*MAP_EXTENT) & F.col("latitude").between(*MAP_EXTENT)
-    versions = crash.withColumns(
+    # Spark copies a column's expression into each filter on it, unless a generator makes it.
+    date = F.explode(F.array(F.expr(f"bigint(unix_date({month}))") + day - 1))
+    dated = crash.withColumn("date", date)
+    versions = dated.withColumns(
         {
-            "date": F.expr(f"bigint(unix_date({month}))") + day - 1,
             "clock": minute_of_day(F.col("crash_time")),
             "x": F.when(placed, F.col("longitude")),
             "y": F.when(placed, F.col("latitude")),
@@ -143,15 +156,20 @@ def _describe_reports(crash: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def _block_keys() -> Iterator[str]:
-    """Of d + 1 grids, shifted diagonally, one keeps two near points together on all d axes."""
+def _block_keys() -> Iterator[tuple[str, str]]:
+    """The key of each of a report's blocks, and the minute at which that block begins.
+
+    Of d + 1 grids, shifted diagonally, one keeps two near points together on all d axes.
+    """
+    yield _hash(["facts", "minute", "site", "x", "y", "road", "units"]), "minute"
     for number, (equal, reaches) in enumerate(_BLOCKS):
         grids = len(reaches) + 1
         known = " AND ".join(f"{name} IS NOT NULL" for name in (*equal, *reaches))
         for shift in range(grids):
-            cells = (f"floor(({axis} / {by} + {shift}) / {grids})" for axis, by in reaches.items())
-            parts = ", ".join(["facts", *equal, *cells])
-            yield f"if({known}, xxhash64({number}, {shift}, {parts}), NULL)"
+            cells = {on: f"floor(({on} / {by} + {shift}) / {grids})" for on, by in reaches.items()}
+            parts = ", ".join(["facts", *equal, *cells.values()])
+            start = f"({cells['minute']} * {grids} - {shift}) * {reaches['minute']}"
+            yield f"if({known}, xxhash64({number}, {shift}, {parts}), NULL)", start
 
 
 def _with_days(reports: DataFrame) -> DataFrame:
@@ -160,23 +178,77 @@ def _with_days(reports: DataFrame) -> DataFrame:
     exposure = "ln((pow(sum(n), 2) - sum(n * n) + 1) / (sum(n * n) - sum(n) + 1)) AS exposure"
     by_release = reports.groupBy("date", "tag").agg(F.expr("double(count(*)) AS n"))
     days = by_release.groupBy("date").agg(F.expr("sum(n) AS day_size"), F.expr(exposure))
-    return lookup(reports, days, ["date"])
+    return lookup(reports, materialize(days), ["date"])
+
 
+def _at_home(reports: DataFrame, tasks: int) -> DataFrame:
+    """Each `report` in the task of each `home`, with its `blocks` there. Several homes `split` it.
 
-def _block_members(reports: DataFrame) -> DataFrame:
-    """Each `report` in each block that it shares, with those of its blocks that are `smaller`."""
-    alike = _hash(["facts", "minute", "site", "x", "y", "road", "units"])
-    keys = ", ".join([alike, *_block_keys()])
-    members = reports.selectExpr("struct(*) AS report", f"explode(array({keys})) AS block")
-    members = members.where("block IS NOT NULL")
-    sizes = members.groupBy("block").agg(row_count("block_size")).where("block_size > 1")
+    The blocks of a period that would overfill a task are dealt to several homes by their keys.
+    """
+    longest = max((len(reaches) + 1) * reaches["minute"] for _, reaches in _BLOCKS)
+    periods = f"sequence(floor((minute - {longest}) / {_PERIOD}), floor(minute / {_PERIOD}))"
+    # Each of these periods fills a task, so there are few enough to broadcast.
+    crowded = (
+        reports.selectExpr("facts", f"explode({periods}) AS period")
+        .groupBy("facts", "period")
+        .agg(F.expr(f"ceil(count(*) / {_TASK_REPORTS}) AS homes"))
+        .where("homes > 1")
+        .groupBy("facts")
+        .agg(F.expr("map_from_entries(collect_list(struct(period, homes))) AS homes"))
+    )
+    keys = ", ".join(
+        f"struct({key} AS block, floor({start} / {_PERIOD}) AS period)"
+        for key, start in _block_keys()
+    )
+    home = "xxhash64(facts, one.period, pmod(one.block, coalesce(homes[one.period], 1)))"
+    blocks = f"""transform(filter(array({keys}), one -> one.block IS NOT NULL),
+        one -> struct(one.block AS block, {home} AS home))"""
+    usual = f"transform({periods}, period -> xxhash64(facts, period, 0L))"
+    homes = f"if(homes IS NULL, {usual}, array_distinct({blocks}.home))"
     return (
-        lookup(members, sizes, ["block"], "inner")
-        .groupBy("report")
-        .agg(F.expr("sort_array(collect_list(struct(block_size, block))) AS blocks"))
-        .selectExpr("*", "posexplode(blocks) AS (place, own)")
-        .selectExpr("report", "own.*", "slice(blocks.block, 1, place) AS smaller")
+        reports.join(F.broadcast(crowded), "facts", "left")
+        .withColumn("home", F.expr(f"explode({homes})"))
+        .repartition(tasks, "home")
+        # Neighbours in time have much in common, so in this order they compress well.
+        .sortWithinPartitions("home", "minute")
+        .withColumn("blocks", F.expr(blocks))
+        .selectExpr(
+            f"struct({', '.join(reports.columns)}) AS report",
+            "home",
+            "exists(blocks, one -> one.home != home) AS split",
+            "filter(blocks, one -> one.home = home).block AS blocks",
+        )
+    )
+
+
+def _size_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the `sizes` of each row's `blocks`, in a task that holds all their members."""
+    batches = list(batches)
+    if not batches:
+        return
+    keys = [batch["blocks"].flatten().to_numpy() for batch in batches]
+    distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
+    for batch, own in zip(batches, keys, strict=True):
+        sizes = counts[np.searchsorted(distinct, own)]
+        yield batch.append_column("sizes", pa.ListArray.from_arrays(batch["blocks"].offsets, sizes))
+
+
+def _block_members(reports: DataFrame, tasks: int) -> DataFrame:
+    """Each `report` with the `blocks` that it shares, smallest first, if there are any.
+
+    A block of more than one slice becomes a home of its own.
+    """
+    placed = _at_home(reports, tasks)
+    sized = placed.mapInArrow(_size_blocks, placed.selectExpr("*", "blocks AS sizes").schema)
+    block = f"struct(n AS block_size, key AS block, if(n > {_SLICE_REPORTS}, key, home) AS home)"
+    shared = f"filter(zip_with(blocks, sizes, (key, n) -> {block}), one -> one.block_size > 1)"
+    members = materialize(
+        sized.where("array_max(sizes) > 1").selectExpr("report", "split", f"{shared} AS blocks")
     )
+    gathered = members.where("split").groupBy("report").agg(F.expr("flatten(collect_list(blocks))"))
+    whole = members.where("NOT split").drop("split").union(gathered)
+    return whole.withColumn("blocks", F.sort_array("blocks"))
 
 
 def _candidate_pairs(reports: DataFrame) -> DataFrame:
@@ -185,20 +257,25 @@ def _candidate_pairs(reports: DataFrame) -> DataFrame:
     Every two slices of a block meet in a tile, and tiles are dealt to tasks. A pair comes from its
     smallest block only, so no shuffle is needed to make pairs distinct.
     """
-    tile = ("block", "block_size", "low", "high")
+    tasks, tile = task_count(reports, _TASK_REPORTS), ("home", "low", "high")
+    home = f"struct(one.home AS home, ceil(one.block_size / {_SLICE_REPORTS}) AS slices)"
     tiles = (
-        materialize(_block_members(reports))
-        .withColumn("slices", F.expr(f"ceil(block_size / {_SLICE_REPORTS})"))
+        _block_members(reports, tasks)
+        .selectExpr("*", f"inline(array_distinct(transform(blocks, one -> {home})))")
         .withColumn("own", F.expr("pmod(xxhash64(report), slices)"))
         .withColumn("other", F.expr("explode(sequence(0, slices - 1))"))
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
         # Tiles are few bytes but much work, so Spark must not merge their partitions.
-        .repartition(shuffle_partitions(reports.sparkSession), *tile)
-        .groupBy(*tile)
+        .repartition(max(tasks, shuffle_partitions(reports.sparkSession)), *tile)
+        .selectExpr("*", "posexplode(blocks) AS (place, one)")
+        .where("one.home = home")
+        .selectExpr("*", "one.block", "one.block_size", "slice(blocks.block, 1, place) AS smaller")
+        .groupBy("block", "block_size", *tile)
         .agg(
             F.expr("collect_list(struct(report, smaller)) FILTER (WHERE own = low) AS lows"),
-            F.expr("collect_list(struct(report, smaller)) FILTER (WHERE own = high) AS highs"),
+            F.expr("collect_list(struct(report, smaller)) FILTER (WHERE own != low) AS highs"),
         )
+        .withColumn("highs", F.expr("if(low = high, lows, highs)"))
     )
     in_order = "one.report.report_id < other.report.report_id"
     return (

@@ -1,5 +1,6 @@
 """Filtering, stacking, counting and deduplicating rows."""
 
+import math
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
@@ -56,6 +57,12 @@ def tally_within_tasks(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(merge, rows.schema.toNullable())
 
 
+def task_count(rows: DataFrame, task_rows: int) -> int:
+    """How many tasks give each at most so many of the rows on average, and every core one."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / task_rows))
+
+
 def spread(scan: DataFrame, by: str) -> DataFrame:
     """Share out a scan that would leave most cores idle. Others are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

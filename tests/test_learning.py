@@ -1,8 +1,9 @@
 """Models are judged on held-out data, or on made-up data whose structure is known."""
 
+import itertools
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -13,7 +14,7 @@ from kerbstone.learning import forecast, injury_risk, linkage, queries, typology
 from kerbstone.models.staging import read_staged
 from kerbstone.operators import bit_kmeans
 from kerbstone.schema import CASUALTY, CRASH, UNITS
-from kerbstone.session import local_frame
+from kerbstone.session import local_frame, materialize
 from tests.samples import casualty, crash, unit
 from tests.support import assert_rows, data_folder, run_sql, write_tables
 
@@ -247,6 +248,50 @@ def test_every_pair_in_a_crowd_of_identical_reports_is_formed_once(spark, tmp_pa
     assert set(counts.first()) == {math.comb(600, 2)}
 
 
+@pytest.fixture(scope="module")
+def months_of_reports(spark, tmp_path_factory):
+    chance = random.Random(7)
+    rows = [
+        crash(
+            f"{n}-R{n % 2}",
+            month=str(chance.randrange(1, 5)),
+            day=str(chance.randrange(1, 32)),
+            time=f"8:{chance.randrange(60):02}",
+            unique_loc=chance.choice(["L1", "L2", None]),
+            accloc_x=str(chance.randrange(500, 900)),
+            accloc_y="500",
+        )
+        for n in range(1_000)
+    ]
+    data_dir = write_tables(tmp_path_factory.mktemp("months"), {"raw_crash": rows})
+    staged = (read_staged(spark, data_dir, kind) for kind in (CRASH, UNITS))
+    return materialize(linkage._describe_reports(*staged))
+
+
+def test_a_report_is_shuffled_about_once_for_all_its_blocks(months_of_reports):
+    placed = linkage._at_home(months_of_reports, 4)
+    copies, blocks = placed.selectExpr("count(*)", "sum(size(blocks))").first()
+    assert copies < 1_250 and blocks > 10_000
+
+
+@pytest.mark.parametrize("task_reports", [100, 10_000])
+def test_blocks_stay_whole_across_periods_and_homes(months_of_reports, monkeypatch, task_reports):
+    monkeypatch.setattr(linkage, "_TASK_REPORTS", task_reports)
+    monkeypatch.setattr(linkage, "_SLICE_REPORTS", 16)
+    blocks, keys = defaultdict(list), [key for key, _ in linkage._block_keys()]
+    for report_id, *own in sorted(months_of_reports.selectExpr("report_id", *keys).collect()):
+        for key in filter(None, own):
+            blocks[key].append(report_id)
+    smallest = {
+        pair: len(members)
+        for members in sorted(blocks.values(), key=len, reverse=True)
+        for pair in itertools.combinations(members, 2)
+    }
+    pairs = linkage._candidate_pairs(months_of_reports)
+    expected = [(*pair, size) for pair, size in smallest.items()]
+    assert_rows(pairs.select("a.report_id", "b.report_id", "block_size"), expected)
+
+
 def test_matching_recognises_republished_crashes_without_their_ids(spark):
     staged = (read_staged(spark, data_folder("sf0.01"), kind) for kind in (CRASH, UNITS))
     assert linkage.match_renumbered_crashes(*staged).recall > 0.95
