@@ -81,6 +81,11 @@ def join_counts(
     return _join_in_slices(left, right, key, how, [] if _fits_broadcast(right) else sample.hot_keys)
 
 
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> list[tuple]:
+    """The few keys that would crowd a task, judged by a sample."""
+    return [hot[: len(key)] for hot in _sample_keys(rows, None, key).hot_keys]
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

@@ -1,7 +1,7 @@
 """Checks that return their violations, so that a failure can be looked into.
 
-Tables are compared by stacking and grouping them instead of joining them. Each task then sends
-one row per key, even for a report that holds much of a table.
+Tables are compared by stacking and grouping them instead of joining them. The rows of a report
+that holds much of a table are then tallied by many tasks.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -11,10 +11,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.measures import row_count, safe_ratio, sums_or_zero
+from kerbstone.functions.measures import row_count, safe_ratio, sums, sums_or_zero
 from kerbstone.functions.numbers import is_unreadable
 from kerbstone.functions.text import release_tag
 from kerbstone.models.staging import FIELDS, staged_column
+from kerbstone.operators.grouping import aggregate_nested
 from kerbstone.operators.rows import require_not_null, union_all, union_labelled
 from kerbstone.schema import CRASH, FINGERPRINT, TABLE_TYPES, TableType
 
@@ -88,19 +89,19 @@ def key_faults(
     Every key starts with the parent's. Rows are shuffled once, and then only counts per parent key.
     """
     stacked = union_labelled({name: tables[name].select(*keys[name]) for name in keys}, "name")
-    measures = {"rows": "copies", "repeats": "int(copies > 1)"}
-    by_table = (
-        F.expr(f"sum(if(name = '{name}', {amount}, 0)) AS {name}_{measure}")
-        for name in keys
-        for measure, amount in measures.items()
-    )
+    measures = {}
+    for name in keys:
+        copies = f"sum(if(name = '{name}', copies, 0))"
+        measures |= {f"{name}_rows": copies, f"{name}_repeats": f"int({copies} > 1)"}
+    per_key = [F.expr(f"{amount} AS {measure}") for measure, amount in measures.items()]
     totals = (
         f"""struct(zeroifnull(sum({name}_repeats)) AS repeated_keys,
             zeroifnull(sum(if({parent}_rows = 0, {name}_rows, 0))) AS orphan_rows) AS {name}"""
         for name in keys
     )
-    tallied = stacked.groupBy(stacked.columns).agg(row_count("copies"))
-    return tallied.groupBy(*keys[parent]).agg(*by_table).selectExpr(*totals)
+    detail = stacked.drop("name", *keys[parent]).columns
+    tallied = aggregate_nested(stacked, keys[parent], detail, per_key, sums(*measures))
+    return tallied.selectExpr(*totals)
 
 
 def month_spellings(raw_crash: DataFrame) -> DataFrame:
@@ -134,11 +135,10 @@ def units_per_crash(
 
 def multi_release_fingerprints(raw_crash: DataFrame) -> DataFrame:
     """The crash times and suburbs that appear under more than one release tag."""
-    return (
-        raw_crash.groupBy(*FINGERPRINT)
-        .agg(F.count_distinct(release_tag(F.col("report_id"))).alias("release_count"))
-        .where("release_count > 1")
-    )
+    sightings = raw_crash.select(*FINGERPRINT, release_tag(F.col("report_id")).alias("tag"))
+    per_tag = [F.expr("int(tag IS NOT NULL) AS release_count")]
+    counted = aggregate_nested(sightings, FINGERPRINT, ["tag"], per_tag, sums("release_count"))
+    return counted.where("release_count > 1")
 
 
 def total_mismatches(crash: DataFrame, units: DataFrame, casualty: DataFrame) -> DataFrame:
