@@ -156,17 +156,17 @@ def total_mismatches(crash: DataFrame, units: DataFrame, casualty: DataFrame) ->
         "kind",
     )
     comparisons = ", ".join(f"'{name}', total_{name}, {name}" for name in measures)
+    per_key = [
+        *stated,
+        F.expr("max(int(kind = 'unit')) AS units"),
+        F.expr("max(int(kind = 'casualty')) AS casualties"),
+        F.expr("max(int(died <=> true)) AS fatalities"),
+        F.expr("bool_or(kind = 'crash') AS has_crash"),
+    ]
+    per_report = [*stated, *sums(*measures), F.expr("bool_or(has_crash) AS has_crash")]
+    numbers = ["unit_number", "casualty_number"]
     return (
-        records.groupBy("report_id", "kind", "unit_number", "casualty_number")
-        .agg(*stated, F.expr("bool_or(died) AS died"))
-        .groupBy("report_id")
-        .agg(
-            *stated,
-            F.expr("count_if(kind = 'unit') AS units"),
-            F.expr("count_if(kind = 'casualty') AS casualties"),
-            F.expr("count_if(died) AS fatalities"),
-            F.expr("bool_or(kind = 'crash') AS has_crash"),
-        )
+        aggregate_nested(records, ["report_id"], numbers, per_key, per_report)
         .where("has_crash")
         .selectExpr("report_id", f"stack(3, {comparisons}) AS (measure, stated, counted)")
         .where("NOT stated <=> counted")

@@ -51,3 +51,17 @@ def test_fingerprints_are_tallied_in_tasks_of_a_fixed_size(spark, small_tasks):
     conflicts = checks.multi_release_fingerprints(materialize(raw))
     assert fewest_tasks(conflicts) >= 20
     assert_rows(conflicts, [("2020", "May", "5", "1", None, 2)])
+
+
+def test_crash_totals_are_tallied_in_tasks_of_a_fixed_size(spark, small_tasks):
+    crash = spark.range(2).selectExpr(
+        "id AS report_id", "1000 AS total_units", "0 AS total_casualties", "0 AS total_fatalities"
+    )
+    units = spark.range(1_000).selectExpr("0L AS report_id", "nullif(int(id), 0) AS unit_number")
+    casualty = units.selectExpr(
+        "*", "int(NULL) AS casualty_number", "if(unit_number > 899, 'Fatal', NULL) AS injury_extent"
+    )
+    mismatches = checks.total_mismatches(crash, units.union(units), casualty)
+    assert fewest_tasks(mismatches) >= 30
+    expected = [(0, "casualties", 0, 1_000), (0, "fatalities", 0, 100), (1, "units", 1_000, 0)]
+    assert_rows(mismatches, expected)
