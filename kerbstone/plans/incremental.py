@@ -117,7 +117,7 @@ def _update_tables(
     if on_changes:
         states = raw_state(plan.warehouse), raw_state(plan.warehouse, plan)
         on_changes(Changes(*states, _of_changed_reports(changes)))
-    writes = [partial(_apply, plan, kind, changes[kind]) for kind in kinds]
+    writes = [partial(_apply, narrowed, kind, changes[kind]) for kind in kinds]
     return sum(run_concurrently(spark, writes), Counter())
 
 
@@ -126,7 +126,7 @@ def _compare(plan: StoredPlan, kind: TableType, keep_unchanged: bool) -> DataFra
     name, columns = kind.raw_table, plan.of(kind).columns()
     stored = local_frame(plan.spark, [], kind.raw_schema)
     if plan.warehouse.exists(name):
-        stored = _of_reports(plan.warehouse.read(name), plan.reports)
+        stored = plan.own_rows(plan.warehouse.read(name))
     old = _keyed(stored, plan, kind, "old")
     if not plan.of(kind).releases:
         return old.selectExpr("*", "old AS new", "'unchanged' AS change")
@@ -146,10 +146,6 @@ def _compare(plan: StoredPlan, kind: TableType, keep_unchanged: bool) -> DataFra
     return materialize(rows if keep_unchanged else rows.where("change != 'unchanged'"))
 
 
-def _of_reports(rows: DataFrame, reports: DataFrame | None) -> DataFrame:
-    return keep_children(rows, reports) if "report_id" in rows.columns else rows
-
-
 def _keyed(rows: DataFrame, plan: ReadingPlan, kind: TableType, name: str) -> DataFrame:
     """Each row's `key`, and a struct of its planned and its standard columns under `name`."""
     present = rows.columns
@@ -185,8 +181,9 @@ def _apply(plan: StoredPlan, kind: TableType, compared: DataFrame) -> Counter:
     rows = changes.where("new IS NOT NULL").select("new")
     cells = [f"new.`{column}`" for column in (*plan.of(kind).columns(), SOURCE_FILE)]
     if warehouse.exists(name):
-        stored = _keyed(warehouse.read(name, touched), plan, kind, "new")
-        rows = rows.union(stored.join(changes, "key", "left_anti").select("new"))
+        stored = plan.sift(warehouse.read(name, touched))
+        doubtful, steady = (_keyed(part, plan, kind, "new") for part in stored)
+        rows = rows.union(doubtful.join(changes, "key", "left_anti").union(steady).select("new"))
         warehouse.replace_partitions(name, rows.selectExpr(*cells), touched, inputs)
     else:
         warehouse.replace(name, rows.selectExpr(*cells), SOURCE_FILE, inputs=inputs)

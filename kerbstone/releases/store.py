@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import canonical_number
 from kerbstone.operators.rows import union_all
+from kerbstone.operators.sieve import Sieve
 from kerbstone.releases.lines import named_cells
 from kerbstone.releases.merge import ReadingPlan, candidate_lines, keep_children
 from kerbstone.schema import CRASH, TABLE_TYPES, TableType
@@ -78,6 +79,18 @@ class StoredPlan(ReadingPlan):
 
     warehouse: Warehouse
     reports: DataFrame | None = None
+    sieve: Sieve | None = None
+
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may belong to the plan's reports, and those that surely do not."""
+        if self.sieve is None or "report_id" not in rows.columns:
+            return rows, rows.where("false")
+        return self.sieve.split(rows)
+
+    def own_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the plan's reports, or all rows of a table without report ids."""
+        doubtful, _ = self.sift(rows)
+        return keep_children(doubtful, self.reports) if "report_id" in rows.columns else rows
 
     def cells(self, table_type: TableType, names: Sequence[str]) -> DataFrame:
         releases = self.of(table_type).releases
@@ -90,7 +103,7 @@ class StoredPlan(ReadingPlan):
         )
         lines = self._read(table_type, [one.delivery for one in releases], ["report_id", *names])
         cells = ", ".join(f"`{name}`" for name in names)
-        parsed = keep_children(lines, self.reports).selectExpr(
+        parsed = self.own_rows(lines).selectExpr(
             f"`{_DELIVERY}` AS delivery",
             f"`{_LINE_ID}` AS line_id",
             f"`{_MALFORMED}` AS line_text",
@@ -117,7 +130,8 @@ class StoredPlan(ReadingPlan):
         # Rows without an id change their key if a type starts or stops comparing whole rows.
         no_id = local_frame(self.spark, [(None,)], "report_id string")
         ids = [self._report_ids(kind, years) for kind, years in affected.items()]
-        return replace(self, reports=materialize(union_all([no_id, *ids]).distinct()))
+        reports = materialize(union_all([no_id, *ids]).distinct())
+        return replace(self, reports=reports, sieve=Sieve.of(reports, "report_id"))
 
     def affected_years(self, made_from: Sequence[str]) -> set[str]:
         """The years whose merged crashes may differ from those of a load with these `inputs`."""
@@ -130,7 +144,7 @@ class StoredPlan(ReadingPlan):
         """The plan for just the reports that have a crash line in one of the years."""
         owned = {one.delivery: years.intersection(one.years) for one in self.of(CRASH).releases}
         if owners := {delivery: own for delivery, own in owned.items() if own}:
-            return replace(self, reports=self._report_ids(CRASH, owners).distinct())
+            return replace(self, reports=self._report_ids(CRASH, owners).distinct(), sieve=None)
         return replace(self, releases=())
 
     def _report_ids(self, kind: TableType, years: Mapping[str, set[str]]) -> DataFrame:
