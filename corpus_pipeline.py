@@ -41,9 +41,9 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur twice, and count the characters that are left.
 
-    A passage has 400 bytes, or 200 bytes and over fifty words. One of the shorter kind stays if it
-    is a benchmark item, because cutting it out would hide its document from the next stage. A
-    document that loses everything goes. A null text stays null, and so does its `n_chars`.
+    A passage has 400 bytes, or 200 bytes and over fifty words. If one of the shorter kind is a
+    benchmark item, its whole document goes, because a cut would hide the leak from the next stage.
+    A document that loses everything goes too. A null text stays null, and so does its `n_chars`.
     """
     items = read_corpus_table(spark, sf_dir, "benchmark")
 
@@ -57,7 +57,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         in_context = text[max(start - MIN_BYTES, 0) : stop + MIN_BYTES]
         return [piece.decode(errors="ignore") for piece in (text[start:stop], in_context)]
 
-    appeal = Appeal(pieces, partial(holding_items, items=items))
+    appeal = Appeal(pieces, partial(holding_items, items=items), drops_document=True)
     kept = remove_repeats(docs, PASSAGE_WORDS * MIN_WORD_BYTES, spare=too_short, appeal=appeal)
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -51,11 +51,13 @@ class Appeal:
 
     `pieces` gives the strings to test, from a text's bytes and a span's start and stop. `passing`
     takes them as rows with a `text`, and returns the other columns of those that pass, once each.
-    A span stays if it has pieces and all of them pass.
+    A span is upheld if it has pieces and all of them pass. It then stays, or with `drops_document`
+    its whole document goes.
     """
 
     pieces: Callable[[bytes, int, int], Sequence[str]]
     passing: Callable[[DataFrame], DataFrame]
+    drops_document: bool = False
 
 
 def find_repeats(
@@ -158,11 +160,16 @@ def _search(
 ) -> DataFrame:
     """Apply `finish` to each shard's rows and their repeated spans."""
     shards = store_shards(rows, level.shard_bytes, partial(_summarise, level), _SHARD_SUMMARY)
-    layout = arrow_schema(schema)
+    layout, drops_documents = arrow_schema(schema), appeal is not None and appeal.drops_document
 
     def conclude(shard: pa.Table, matches: pa.Table) -> pa.Table:
         table = open_shard(shard)
-        spans = _shard_spans(shard, Texts.of(table["text"]).offsets, matches)
+        offsets = Texts.of(table["text"]).offsets
+        spans = _shard_spans(shard, offsets, matches)
+        if drops_documents:
+            stays, upheld = np.ones(len(table), bool), matches["upheld"].drop_null().to_numpy()
+            stays[np.searchsorted(offsets, upheld, "right") - 1] = False
+            table, spans = table.filter(stays), spans.filter(stays)
         return pa.table(finish(table, spans), layout)
 
     matches = _across_shards(shards, level)

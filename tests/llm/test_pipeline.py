@@ -60,7 +60,7 @@ def test_many_short_words_are_a_passage_but_a_repeated_item_is_left_to_be_found(
     folder = write_corpus(tmp_path, {"benchmark": [{"item_id": 1, "text": item}]})
     rows = [(n, f"{n} {shared} {n}") for n, shared in enumerate([item, item, passage, passage])]
     kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), folder)
-    assert_rows(kept.select("doc_id", "text"), [*rows[:2], (2, "22"), (3, "33")])
+    assert_rows(kept.select("doc_id", "text"), [(2, "22"), (3, "33")])
 
 
 def test_fifty_one_words_are_a_passage_however_long_the_benchmark_items_are(spark, tmp_path):
@@ -78,11 +78,21 @@ def test_fifty_one_words_are_a_passage_however_long_the_benchmark_items_are(spar
             rows.append((doc_id, layout.format(shared)))
             expected.append((doc_id, layout.format(left)))
     kept = materialize(corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), folder))
-    assert_rows(kept.select("doc_id", "text"), expected)
+    assert_rows(kept.select("doc_id", "text"), expected[2:])
     clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, folder)
     assert_rows(clean.select("doc_id", "text"), expected[2:])
 
 
+def test_a_repeated_item_takes_only_its_own_documents_with_it(spark, tmp_path):
+    twice, once = (" ".join(map(str, range(first, first + 55))) for first in (1000, 2000))
+    items = [{"item_id": 1, "text": twice}, {"item_id": 2, "text": once}]
+    folder = write_corpus(tmp_path, {"benchmark": items})
+    texts = [prose(0, 90), None, "", f"{twice} {prose(3, 90)}", f"{prose(4, 90)} {twice}", once]
+    rows = list(enumerate(texts))
+    kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows).coalesce(1), folder)
+    assert_rows(kept.select("doc_id", "text"), [*rows[:3], rows[5]])
+
+
 def test_no_task_that_tests_passages_reads_two_blocks_of_items(spark, tmp_path, monkeypatch):
     quotes = [" ".join(map(str, range(first, first + 56))) for first in range(1000, 1700, 100)]
     items = [{"item_id": n, "text": text} for n, text in enumerate(quotes[:-1])]
@@ -106,7 +116,7 @@ def test_no_task_that_tests_passages_reads_two_blocks_of_items(spark, tmp_path,
     monkeypatch.setattr(decontamination, "_share_blocks", small_blocks)
     rows = [(n, f"{chr(97 + n)} {quotes[n // 2]} {chr(97 + n)}") for n in range(14)]
     kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), folder)
-    assert_rows(kept.select("doc_id", "text"), [*rows[:12], (12, "mm"), (13, "nn")])
+    assert_rows(kept.select("doc_id", "text"), [(12, "mm"), (13, "nn")])
     tasks, blocks = zip(*map(str.split, set(log.read_text().splitlines())))
     assert len(set(blocks)) == 3
     assert max(map(tasks.count, tasks)) == 1
