@@ -1,5 +1,7 @@
 """Small NumPy building blocks for runs, ragged arrays, hashes and compact storage."""
 
+from collections.abc import Callable
+
 import numpy as np
 import zstandard
 
@@ -29,6 +31,14 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return rolled
 
 
+def widen(values: np.ndarray, covered: int, reach: int, combine: Callable) -> np.ndarray:
+    """From a value for every `covered` consecutive elements to one for every `reach` of them."""
+    while covered < reach:
+        step = min(covered, reach - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
 def octets(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     """A view of the eight bytes from every position up to the end, padded with zeros."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -20,6 +20,7 @@ from kerbstone.operators.rows import union_all
 from kerbstone.session import scratch_folder
 
 QUALITY_THRESHOLD = 0.3
+MIN_PASSAGE_WORDS = 51
 
 _HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
@@ -60,14 +61,21 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
-    return find_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest.
+
+    Repeated passages of over fifty words are reported as well, also those too short to be cut.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_repeats(docs, passage_words=MIN_PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
         "spans",
+        "size(passages) > 0 AS has_repeated_passage",
+        "aggregate(passages, 0L, (total, one) -> total + one.stop - one.start) AS n_passage_bytes",
+        "passages",
     )
 
 

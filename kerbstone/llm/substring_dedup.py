@@ -6,7 +6,8 @@
    with an *anchor*, the least hash of a shorter string inside them. Equal windows have equal
    anchors, and so have long stretches of neighbours, which travel together as one *excerpt*.
 3. Excerpts whose anchor occurs twice meet in buckets of a few shards. There they are sorted and
-   merged by binary search. Hashes only route: every match is established on the bytes.
+   merged by binary search, copies of one excerpt at most once. Hashes only route: every match is
+   established on the bytes.
 
 Boilerplate can give one anchor more excerpts than a bucket holds. Those are searched again as a
 corpus of their own, with longer anchors that tell their surroundings apart.
@@ -16,7 +17,6 @@ import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbstone.llm.arrays import mix, octets, roll, run_edges, true_runs
+from kerbstone.llm.arrays import mix, octets, roll, run_edges, true_runs, widen
 from kerbstone.llm.batches import Columns, arrow_schema, open_shard, store_shards, struct_lists
+from kerbstone.llm.passages import PASSAGE_SUMMARY, PassageSearch
 from kerbstone.llm.suffix_arrays import repeated_windows, sorted_shards
 from kerbstone.llm.texts import Texts
 from kerbstone.operators.joins import lookup
@@ -37,7 +38,9 @@ SHARD_BYTES = 1 << 18
 
 _SHARDS_PER_BUCKET = 4
 _SORTS_PER_SHARD = 4
-_SPANS = "spans array<struct<start: long, stop: long>>"
+_KEY_BYTES = 8
+_RANGES = "array<struct<start: long, stop: long>>"
+_SPANS = f"spans {_RANGES}"
 _SHARD_SUMMARY = """
     starts array<int>, stops array<int>, anchor array<long>, first array<int>, windows array<int>
 """
@@ -61,7 +64,10 @@ class Appeal:
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Find each byte covered by a string of `min_bytes` that also starts anywhere else.
 
@@ -69,17 +75,25 @@ def find_repeats(
     All occurrences count, also overlapping ones in one text, and no match crosses documents.
     Repeated rows repeat each other, null and short texts have no spans, and a null id is passed on.
     Long texts are sorted in parts, and `shard_bytes` does not change the result.
+
+    With `passage_words`, `passages` lists the maximal byte ranges covered by a run of that many
+    words that also starts anywhere else, whatever its spacing. They have no effect on `kept`.
     """
 
     def report(rows: pa.Table, spans: pa.ListArray) -> Columns:
         texts = rows["text"].fill_null(b"").to_pylist()
         kept = [b"".join(_outside(*pair)) for pair in zip(texts, spans.to_pylist())]
         sizes = list(map(len, texts))
-        return {"doc_id": rows["doc_id"], "n_bytes": sizes, "spans": spans, "kept": kept}
+        given = dict(zip(rows.column_names, rows.columns))
+        return given | {"n_bytes": sizes, "spans": spans, "kept": kept}
 
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(string(text)) AS text")
     schema = f"doc_id long, n_bytes long, {_SPANS}, kept binary"
-    return _search(rows, _Level.first(min_bytes, shard_bytes), report, schema)
+    level = _Level.first(min_bytes, shard_bytes)
+    if passage_words is None:
+        return _search(rows, level, report, schema)
+    passages = PassageSearch(passage_words, _SHARDS_PER_BUCKET * shard_bytes // _KEY_BYTES)
+    return _search(rows, level, report, f"{schema}, passages {_RANGES}", passages=passages)
 
 
 def remove_repeats(
@@ -157,15 +171,24 @@ def _search(
     finish: _Finish,
     schema: str | StructType,
     appeal: Appeal | None = None,
+    passages: PassageSearch | None = None,
 ) -> DataFrame:
-    """Apply `finish` to each shard's rows and their repeated spans."""
-    shards = store_shards(rows, level.shard_bytes, partial(_summarise, level), _SHARD_SUMMARY)
+    """Apply `finish` to each shard's rows, with any `passages`, and their repeated spans."""
+
+    def summarise(table: pa.Table) -> Columns:
+        return {**_summarise(level, table), **(passages.summarise(table) if passages else {})}
+
+    summary = f"{_SHARD_SUMMARY}, {PASSAGE_SUMMARY}" if passages else _SHARD_SUMMARY
+    shards = store_shards(rows, level.shard_bytes, summarise, summary)
     layout, drops_documents = arrow_schema(schema), appeal is not None and appeal.drops_document
 
     def conclude(shard: pa.Table, matches: pa.Table) -> pa.Table:
         table = open_shard(shard)
         offsets = Texts.of(table["text"]).offsets
         spans = _shard_spans(shard, offsets, matches)
+        if passages:
+            located = _maximal_spans(offsets, *passages.locate(table, matches), upheld=[])
+            table = table.append_column("passages", located)
         if drops_documents:
             stays, upheld = np.ones(len(table), bool), matches["upheld"].drop_null().to_numpy()
             stays[np.searchsorted(offsets, upheld, "right") - 1] = False
@@ -177,6 +200,8 @@ def _search(
         # Both uses of the matches read this one shuffle, so the buckets are merged only once.
         matches = matches.repartition("shard")
         matches = union_all([matches, _upheld(shards, matches, appeal)])
+    if passages:
+        matches = union_all([matches, passages.matches(shards, _by_shard(shards))])
     return _by_shard(shards).cogroup(matches.groupBy("shard")).applyInArrow(conclude, schema)
 
 
@@ -185,7 +210,7 @@ def _shard_spans(shard: pa.Table, offsets: np.ndarray, matches: pa.Table) -> pa.
     upheld = []
     if "upheld" in matches.column_names:
         upheld = matches["upheld"].drop_null().to_numpy()
-        matches = matches.drop_columns("upheld").drop_null()
+    matches = matches.select(["start", "stop"]).drop_null()
     starts, stops = (
         np.concatenate([shard[f"{end}s"][0].values, matches[end]]) for end in ("start", "stop")
     )
@@ -292,27 +317,33 @@ def _merge(excerpts: DataFrame, level: _Level, count: int) -> DataFrame:
     """Deal `count` excerpts to buckets by their `route`, and find the repeated spans in each."""
 
     def merge_bucket(bucket: pa.Table) -> pa.Table:
-        texts = Texts.of(bucket["text"])
+        copies, rest = _copies_and_rest(bucket)
+        first = copies["first"].to_numpy().astype(np.int64)
+        whole = {"start": first, "stop": first + np.diff(Texts.of(copies["text"]).offsets)}
+        texts = Texts.of(rest["text"])
         starts, stops = true_runs(repeated_windows(texts, level.width, level.sort_bytes))
         excerpt = np.searchsorted(texts.offsets, starts, "right") - 1
-        shift = bucket["first"].to_numpy()[excerpt] - texts.offsets[excerpt]
+        shift = rest["first"].to_numpy()[excerpt] - texts.offsets[excerpt]
         spans = {"start": starts + shift, "stop": stops + level.width - 1 + shift}
-        return pa.table({"shard": bucket["shard"].take(excerpt), **spans})
+        merged = pa.table({"shard": rest["shard"].take(excerpt), **spans})
+        return pa.concat_tables([pa.table({"shard": copies["shard"], **whole}), merged])
 
     bucket = F.pmod("route", F.lit(count // level.bucket_excerpts + 1)).alias("bucket")
-    buckets = excerpts.select(bucket, "shard", "first", "text").groupBy("bucket")
+    buckets = excerpts.select(bucket, "route", "shard", "first", "text").groupBy("bucket")
     return buckets.applyInArrow(merge_bucket, "shard long, start long, stop long")
 
 
-def _anchors(data: np.ndarray, length: int, width: int) -> np.ndarray:
-    """For every window, the least hash of the strings of `length` bytes inside it."""
+def _copies_and_rest(bucket: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The excerpts that repeat whole, and the distinct ones of each route that also has others."""
+    texts = bucket["text"].combine_chunks().dictionary_encode().indices.to_numpy()
+    _, distinct, counts = np.unique(texts, return_index=True, return_counts=True)
+    is_copy, routes = counts[texts] > 1, bucket["route"].to_numpy()
+    unsettled = distinct[np.isin(routes[distinct], routes[~is_copy])]
+    return bucket.filter(is_copy), bucket.take(unsettled)
 
-    def widen(values: np.ndarray, covered: int, reach: int, combine: Callable) -> np.ndarray:
-        while covered < reach:
-            step = min(covered, reach - covered)
-            values, covered = combine(values[:-step], values[step:]), covered + step
-        return values
 
+def _anchors(data: np.ndarray, length: int, width: int) -> np.ndarray:
+    """For every window, the least hash of the strings of `length` bytes inside it."""
     leading = min(length, 8)
     hashes = mix(octets(data)[: len(data) - leading + 1] << 64 - 8 * leading)
     hashes = widen(hashes, leading, length, lambda head, tail: roll(head ^ head >> 29, tail))

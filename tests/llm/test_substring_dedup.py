@@ -15,10 +15,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kerbstone.llm import queries, substring_dedup
+from kerbstone.llm.passages import PassageSearch
 from kerbstone.llm.substring_dedup import find_repeats, remove_repeats
 from kerbstone.llm.suffix_arrays import common_prefixes, repeated_windows, suffix_array
 from kerbstone.llm.texts import Texts
-from tests.llm.corpus import assert_columns_kept, documents, odd_rows, prose
+from tests.llm.corpus import assert_columns_kept, documents, odd_rows, prose, write_corpus
 from tests.support import assert_rows, data_folder, read_rows
 
 FEW_BYTES = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9]), max_size=40).map(b"".join)
@@ -40,6 +41,25 @@ def brute_force(rows, width):
         yield doc_id, len(text), [run.span() for run in re.finditer(b"x+", covered)], kept
 
 
+def brute_force_passages(rows, width):
+    texts = [(text or "").encode() for _, text in rows]
+    for text, starts in zip(texts, repeated_starts([tuple(text.split()) for text in texts], width)):
+        words, covered = list(re.finditer(rb"\S+", text)), bytearray(len(text))
+        for first in starts:
+            start, stop = words[first].start(), words[first + width - 1].end()
+            covered[start:stop] = b"x" * (stop - start)
+        yield [run.span() for run in re.finditer(b"x+", covered)]
+
+
+def assert_repeats_and_passages(repeats, rows, width, words):
+    expected = zip(brute_force(rows, width), brute_force_passages(rows, words))
+    actual = [
+        (*row[:2], list(map(tuple, row.spans)), bytes(row.kept), list(map(tuple, row.passages)))
+        for row in repeats.collect()
+    ]
+    assert_rows(actual, [(*row, passages) for row, passages in expected])
+
+
 def found(repeats):
     return [(*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in repeats.collect()]
 
@@ -117,6 +137,14 @@ def test_boilerplate_is_told_apart_by_longer_anchors_and_never_fills_one_bucket(
     assert largest.keys() == {12, 44, 48} and max(largest.values()) < 128
 
 
+def test_part_of_a_copied_text_is_found_in_another_shard(spark):
+    copied = prose(1, 400)
+    texts = [copied, copied, copied, prose(2, 300) + copied[700:1_101] + prose(3, 300)]
+    rows = list(enumerate(texts))
+    repeats = find_repeats(documents(spark, rows), shard_bytes=2_000)
+    assert_rows(found(repeats), brute_force(rows, 400))
+
+
 def test_cutting_excerpts_and_reporting_share_one_shuffle_of_the_texts(spark):
     rows = [(n, f"{prose(n, 100)} {prose(n % 3 - 5, 100)}") for n in range(9)]
     repeats = find_repeats(documents(spark, rows), shard_bytes=2_000)
@@ -143,9 +171,57 @@ def test_the_query_on_the_sample_data(spark):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(rows, 400)
     ]
+    expected = [
+        (*row, bool(passages), sum(stop - start for start, stop in passages), passages)
+        for row, passages in zip(expected, brute_force_passages(rows, 51))
+    ]
     assert_rows(queries.repeated_substrings(spark, folder).drop("spans"), expected)
 
 
+def test_the_query_reports_passages_of_over_fifty_words_that_are_too_short_to_cut(spark, tmp_path):
+    letters = random.Random(1).choices("abcdefgh", k=101)
+    passage, fifty = " ".join(letters[:51]), " ".join(letters[51:])
+    texts = [f"A {passage} B", passage.replace(" ", "\r\n"), f"C {fifty} D", f"E {fifty} F"]
+    texts += [passage[:50], passage[50:], f"G{passage}", None]
+    docs = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(texts)]
+    result = queries.repeated_substrings(spark, write_corpus(tmp_path, {"documents": docs}))
+    expected = [(0, 0, True, 101, [(2, 103)]), (1, 0, True, 151, [(0, 151)])]
+    assert_rows(
+        result.select("doc_id", "n_removed", "has_repeated_passage", "n_passage_bytes", "passages"),
+        expected + [(doc_id, 0, False, 0, []) for doc_id in range(2, 8)],
+    )
+
+
+@pytest.mark.parametrize("shard_bytes", [2_000, 1 << 18])
+def test_passages_of_odd_rows(spark, shard_bytes):
+    rows = odd_rows()
+    rows.append((11, rows[-1][1][300_000:301_000].replace(" ", "\t ")))
+    repeats = find_repeats(documents(spark, rows), shard_bytes=shard_bytes, passage_words=51)
+    assert_repeats_and_passages(repeats, rows, 400, 51)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, prose(1, 20)), (2, " ")]])
+def test_a_corpus_without_a_whole_window_has_no_passages(spark, rows):
+    repeats = find_repeats(documents(spark, rows), passage_words=51)
+    assert_repeats_and_passages(repeats, rows, 400, 51)
+
+
+def test_long_stretches_of_word_windows_share_an_anchor():
+    summary = PassageSearch(51, 1_000).summarise(pa.table({"text": [prose(1, 10_050)]}))
+    assert summary["word_windows"].sum() == 10_000 and summary["word_windows"].mean() > 15
+
+
+def test_passages_in_boilerplate_that_would_overfill_a_bucket(spark):
+    rng, boilerplate = random.Random(1), prose(0, 20).split()
+    texts = [
+        " ".join([prose(seed, 4), *boilerplate[: rng.choice([5, 11, 12, 20])], prose(-seed, 3)])
+        for seed in range(1, 300)
+    ]
+    rows = list(enumerate([*texts, *(prose(1_000 + n % 20, 14) for n in range(30))]))
+    repeats = find_repeats(documents(spark, rows), shard_bytes=400, passage_words=12)
+    assert_repeats_and_passages(repeats, rows, 400, 12)
+
+
 @given(st.text("ab \n", max_size=12), st.integers(0, 12), st.integers(0, 12))
 def test_only_words_that_lie_wholly_in_a_span_count(text, one, other):
     start, stop = sorted(min(end, len(text)) for end in (one, other))
