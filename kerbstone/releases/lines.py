@@ -69,18 +69,19 @@ def parse_lines(lines: DataFrame, layouts: DataFrame, wanted: Column | None = No
     `wanted` is an array of column names, which may differ by file. Cells follow its order, and are
     null where the file lacks the column. Without it, they follow the header.
     """
-    return parse_by_layout(lines, broadcast_if_few(layouts, _MAX_BROADCAST_LAYOUTS), wanted)
+    layouts = broadcast_if_few(layouts, _MAX_BROADCAST_LAYOUTS)
+    return parse_by_layout(spread(lines, "line_id"), layouts, wanted)
 
 
 def parse_by_layout(lines: DataFrame, layouts: DataFrame, wanted: Column | None) -> DataFrame:
-    """Like `parse_lines`, for a caller that has decided whether to broadcast the layouts."""
+    """Like `parse_lines`, for a caller that has decided what to spread and what to broadcast."""
     if wanted is None:
         positions = F.expr("transform(names, (name, i) -> i)")
     else:
         layouts = layouts.withColumn("wanted", wanted)
         positions = F.expr("transform(wanted, name -> int(array_position(names, name)) - 1)")
     layouts = layouts.withColumns({"positions": positions, "width": F.size("names")})
-    lines = spread(lines, "line_id").join(layouts.drop("names", "wanted"), "file_path")
+    lines = lines.join(layouts.drop("names", "wanted"), "file_path")
     return _with_steps(lines, _line_steps()).drop("fields", "positions", "width")
 
 

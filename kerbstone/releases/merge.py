@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import canonical_number
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.rows import dedup_first
+from kerbstone.operators.rows import dedup_first, spread
 from kerbstone.releases.catalog import release_plan
 from kerbstone.releases.lines import header_layouts, name_array, named_cells, parse_by_layout
 from kerbstone.schema import CRASH, UNITS, TableType
@@ -110,7 +110,9 @@ class ReadingPlan:
 
     def parse(self, wanted: Column) -> DataFrame:
         """The releases' lines, with their status and the wanted cells."""
-        return parse_by_layout(self.lines(), F.broadcast(self.frame()), wanted)
+        # To count the partitions of shuffled lines, `spread` would run their shuffles once more.
+        lines = self.lines() if self.source.shuffles_lines else spread(self.lines(), "line_id")
+        return parse_by_layout(lines, F.broadcast(self.frame()), wanted)
 
     def cells(self, table_type: TableType, names: Sequence[str]) -> DataFrame:
         """A type's lines, with their status and the named cells."""

@@ -38,6 +38,10 @@ class ReleaseSource(Protocol):
     def files(self) -> DataFrame:
         """One row per landed file, with its file_path."""
 
+    @property
+    def shuffles_lines(self) -> bool:
+        """Whether the lines come out of a shuffle, and so are shared out among tasks already."""
+
     def headers(self, file_paths: Sequence[str]) -> DataFrame:
         """The given files' file_path, header_line, and a stamp that changes if they land anew."""
 
@@ -51,6 +55,7 @@ class ReleaseTables:
 
     files: DataFrame
     lines: DataFrame
+    shuffles_lines = False
 
     def headers(self, file_paths: Sequence[str]) -> DataFrame:
         chosen = self.files.where(F.col("file_path").isin(*file_paths))
@@ -94,6 +99,10 @@ class LandingFolder:
     def files(self) -> DataFrame:
         return local_frame(self._spark, zip(self._pieces), "file_path string")
 
+    @property
+    def shuffles_lines(self) -> bool:
+        return self._multiline
+
     def headers(self, file_paths: Sequence[str]) -> DataFrame:
         rows = [(path, self._stamp(path), self._header(path)) for path in file_paths]
         return local_frame(self._spark, rows, "file_path string, stamp string, header_line string")

@@ -36,7 +36,8 @@ def join_records(lines: DataFrame) -> DataFrame:
         *(F.expr(f"max_by(after{state}, row) AS from{state}") for state in _STATES),
         *(F.expr(f"sum(1 - after{state}) AS ends{state}") for state in _STATES),
     )
-    settled = (
+    # Once written, the blocks have a known size, so Spark need not shuffle the lines to join them.
+    settled = materialize(
         _follow(blocks, _BLOCKS_SO_FAR)
         .withColumn("inside", F.expr(f"lag(after0, 1, 0) {_BLOCKS_SO_FAR} = 1"))
         .withColumn("ends", F.expr("if(inside, ends1, ends0)"))

@@ -10,7 +10,7 @@ import pytest
 from kerbstone.plans import incremental, ingest
 from kerbstone.releases.catalog import release_catalog, release_plan
 from kerbstone.releases.merge import ReadingPlan, merge_releases
-from kerbstone.schema import UNITS
+from kerbstone.schema import CRASH, UNITS
 from kerbstone.session import local_frame
 from kerbstone.sources.landing import (
     LandingFolder,
@@ -20,7 +20,7 @@ from kerbstone.sources.landing import (
 )
 from kerbstone.sources.tables import SCHEMAS
 from kerbstone.sources.warehouse import Warehouse
-from tests.support import assert_rows, executed_plan, read_rows
+from tests.support import assert_rows, executed_plan, jobs_run_by, read_rows
 
 RAW_TABLES = ("raw_crash", "raw_casualty", "raw_units")
 FILES = {
@@ -336,6 +336,26 @@ def test_quoted_line_breaks_survive_any_split_of_the_file(spark, settings, tmp_p
     assert_rows(warehouse.read(ingest.MALFORMED_LINES), [(LARGE, 'open,"never closed,2020')])
 
 
+def test_records_are_joined_once_and_in_one_shuffle(spark, tmp_path, monkeypatch):
+    # Made up for the test: a repeated id, a missing one, an empty line and an unclosed quote.
+    text = 'REPORT_ID,Notes\na,"x\ny"\na,"x\ny"\n,"no\r\nid"\n\nb,\nc,"open\n'
+    source = LandingFolder(spark, put(tmp_path, {LARGE: text}), multiline=True)
+    plan, records = ReadingPlan.resolve(source), source.lines_of([LARGE])
+    assert executed_plan(records).count("Exchange hashpartitioning") == 1
+
+    monkeypatch.setattr(source, "lines_of", lambda paths: records)
+    assert jobs_run_by(spark, lambda: plan.cells(CRASH, ["notes"])) == 0
+    parsed = plan.cells(CRASH, ["report_id", "notes"]).orderBy("line_id")
+    assert parsed.select("status", "cells").collect() == [
+        ("ok", ["a", "x\ny"]),
+        ("ok", ["a", "x\ny"]),
+        ("ok", [None, "no\r\nid"]),
+        ("empty", [None, None]),
+        ("ok", ["b", None]),
+        ("malformed", [None, None]),
+    ]
+
+
 def test_updates_that_displace_files_and_revive_lines_equal_a_full_load(
     spark, tmp_path, warehouse, monkeypatch
 ):
