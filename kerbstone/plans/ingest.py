ingest_restart: replace crashes before loading their children

Symptom: A load that stopped after raw_crash had already parsed, merged and written casualties and units, and the restart did it all again.
Evidence: The event log shows the child stages in both loads, although the first never published them, and each child scanning all crash lines again for their ids.
Fix: load_releases replaces raw_crash first, then loads casualties and units against the ids in that table. Readers see the new crashes while those two are still loading.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2040 -> 1901 s, shuffle 3.72 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.68 GB, longest task 19 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9024 -> 5932 s, shuffle 22.49 -> 14.10 GB, spill 3.50 -> 2.06 GB, read 22.45 -> 16.03 GB, longest task 51 -> 42 s, peak JVM execution memory of a task 1107 -> 940 MB; with hot keys, at 1 GB of input CPU 2554 -> 1414 s, shuffle 3.72 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.68 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from kerbstone.releases.catalog import release_catalog
 from kerbstone.releases.lines import named_cells
 from kerbstone.releases.merge import WHOLE_ROW_TYPES, ReadingPlan, merge_lines
 from kerbstone.releases.store import StoredPlan, store_lines
-from kerbstone.schema import TABLE_TYPES, TableType
+from kerbstone.schema import CHILD_TYPES, CRASH, TABLE_TYPES, TableType
 from kerbstone.session import local_frame, run_concurrently
 from kerbstone.sources.landing import LandingFolder
 from kerbstone.sources.warehouse import Version, Warehouse
@@ -88,22 +88,20 @@ def load_releases(
     """Replace each raw table that the plan has releases for, and return one audit row for each.
 
     Other tables keep their rows. Each table changes in one step, after which `on_loaded` gets its
-    name, so a load that stops anywhere is finished by running it again. With `strict_keys`, a
-    release that lacks a key column is refused instead of warned about.
+    name, so a load that stops anywhere is finished by running it again. Crashes are replaced before
+    casualties and units are read, and the new table decides which of those are kept. With
+    `strict_keys`, a release that lacks a key column is refused instead of warned about.
     """
     _review_plan(plan, strict_keys)
-    parsed, _ = run_concurrently(
-        plan.spark,
-        [
-            partial(store_lines, plan, warehouse, afresh=True),
-            partial(store_catalog, plan, warehouse),
-        ],
-    )
-    writes = [partial(_write, parsed, kind) for kind in TABLE_TYPES if plan.of(kind).releases]
-    *loads, _ = run_concurrently(plan.spark, [*writes, partial(store_malformed, parsed)])
-    for load in loads:
-        warehouse.publish(load.table, load.version)
-        on_loaded(load.table)
+    store_catalog(plan, warehouse)
+    parsed = StoredPlan(plan.source, plan.releases, plan.whole_row_types, warehouse=warehouse)
+    loads = _replace_tables(plan, parsed, [CRASH], on_loaded)
+    if "report_id" in plan.of(CRASH).columns():
+        # Spark underestimates a column selected from a wide table, and would broadcast too much.
+        ids = loads[0].version.subset(["report_id"], loads[0].version.folders)
+        parsed = replace(parsed, stored_crash_ids=warehouse.scan(ids))
+    loads += _replace_tables(plan, parsed, CHILD_TYPES, on_loaded)
+    store_malformed(parsed)
 
     stored = warehouse.row_counts([load.table for load in loads])
     audit = [
@@ -163,6 +161,26 @@ class _Load(NamedTuple):
     lines: int
 
 
+def _replace_tables(
+    plan: ReadingPlan,
+    parsed: StoredPlan,
+    kinds: Sequence[TableType],
+    on_loaded: Callable[[str], None],
+) -> list[_Load]:
+    """Parse and merge those of the types that have releases side by side, then publish them."""
+
+    def prepare(kind: TableType) -> _Load:
+        store_lines(plan.of(kind), parsed.warehouse, afresh=True)
+        return _write(parsed, kind)
+
+    writes = [partial(prepare, kind) for kind in kinds if plan.of(kind).releases]
+    loads = run_concurrently(plan.spark, writes)
+    for load in loads:
+        parsed.warehouse.publish(load.table, load.version)
+        on_loaded(load.table)
+    return loads
+
+
 def _write(plan: StoredPlan, kind: TableType) -> _Load:
     files, columns, tally = len(plan.of(kind).releases), plan.of(kind).columns(), Observation()
     merged = merge_lines(plan, kind, columns).observe(tally, F.expr("sum(copies) AS lines"))

@@ -52,11 +52,15 @@ _RELEASE_SCHEMA = """table_type string, file_path string, years array<string>, s
 
 @dataclass(frozen=True)
 class ReadingPlan:
-    """The releases chosen from a source. Other files are never opened."""
+    """The releases chosen from a source. Other files are never opened.
+
+    `stored_crash_ids` are the report ids of their merged crashes, once those have been written.
+    """
 
     source: ReleaseSource
     releases: tuple[Release, ...]
     whole_row_types: Collection[TableType] = WHOLE_ROW_TYPES
+    stored_crash_ids: DataFrame | None = None
 
     @classmethod
     def resolve(
@@ -164,6 +168,8 @@ def crash_ids(plan: ReadingPlan) -> DataFrame | None:
     """The report ids of the merged crashes; None if no crash release is used."""
     if not plan.of(CRASH).releases:
         return None
+    if plan.stored_crash_ids is not None:
+        return plan.stored_crash_ids
     return candidate_lines(plan, CRASH, ()).select("report_id").distinct()
 
 

@@ -156,6 +156,53 @@ def test_a_stopped_load_is_finished_by_running_it_again(spark, landing, warehous
     assert_same_tables(warehouse, undisturbed)
 
 
+def test_a_load_that_stops_after_the_crashes_has_nothing_to_throw_away(
+    spark, landing, warehouse, monkeypatch
+):
+    def stop(table):
+        raise ConnectionError(table)
+
+    source = LandingFolder(spark, landing)
+    opened = watch_reads(source, monkeypatch)
+    with pytest.raises(ConnectionError, match="raw_crash"):
+        ingest.load_releases(ReadingPlan.resolve(source), warehouse, on_loaded=stop)
+    assert opened == {"2018_DATA_SA_Crash.csv", "2019-2020_DATA_SA_Crash.csv"}
+    assert warehouse.read("raw_crash").count() == 4
+    assert not any(warehouse.unused_folders(name) for name in RAW_TABLES)
+
+
+def test_children_are_kept_by_the_written_crashes(spark, tmp_path, warehouse, monkeypatch):
+    # Made up for the test: repeated and missing ids, an empty line and a year that is not owned.
+    files = {
+        "2020_DATA_SA_Crash.csv": "REPORT_ID,Year\na,2020\na,2020\n,2020\nNA,2020\n\nb,2019\n",
+        "2020_DATA_SA_Units.csv": "REPORT_ID,Unit No.\na,1\na,01\n,1\n,\nb,1\nc,1\n",
+    }
+    scanned, write = {}, Warehouse.write
+
+    def watch(self, name, rows, *partition_by):
+        scanned[name] = {path.split("/")[-4] for path in rows.inputFiles()}
+        return write(self, name, rows, *partition_by)
+
+    monkeypatch.setattr(Warehouse, "write", watch)
+    audit = ingest.ingest_releases(spark, put(tmp_path / "landing", files), warehouse.location)
+    assert_rows(audit, [("raw_crash", 1, 2, 4, 2, 2), ("raw_units", 1, 2, 3, 2, 1)])
+    assert_rows(warehouse.read("raw_units").drop(ingest.SOURCE_FILE), [("a", "1"), (None, "1")])
+    assert scanned["raw_units"] == {"raw_units_lines", "raw_crash"}
+
+
+@pytest.mark.parametrize("whole_rows", [False, True])
+def test_crashes_without_an_id_column_keep_the_units_without_an_id(
+    spark, tmp_path, warehouse, whole_rows
+):
+    files = {
+        "2020_DATA_SA_Crash.csv": "Year,Suburb\n2020,one\n2020,other\n",
+        "2020_DATA_SA_Units.csv": "REPORT_ID,Unit No.\na,1\n,2\n",
+    }
+    folder = put(tmp_path / "landing", files)
+    ingest.ingest_releases(spark, folder, warehouse.location, whole_rows=whole_rows)
+    assert_rows(warehouse.read("raw_units").drop(ingest.SOURCE_FILE), [(None, "2")])
+
+
 def test_a_delivery_without_crashes_keeps_that_table_and_all_children(
     spark, tmp_path, warehouse, caplog
 ):
