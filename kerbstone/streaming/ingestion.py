stream_unit_merge: scan a batch twice instead of five times

Symptom: Every micro-batch of release lines was read five times, and its unit lines were parsed three times.
Evidence: The plan had a branch with its own scan for units, malformed lines, crashes, and each of the two counts in the state.
Fix: One scan now sorts out units, malformed lines and crashes, and one more feeds the state. Spark ties a checkpoint to the number of scans, so an existing stream must replay its inbox into a new warehouse.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 993 -> 668 s, shuffle 1.09 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.52 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 344 -> 277 MB; at 6 GB of input CPU 4754 -> 3209 s, shuffle 16.92 -> 16.96 GB, spill 1.60 -> 1.67 GB, read 26.62 -> 15.32 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 962 -> 881 s, shuffle 1.09 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.52 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 344 -> 277 MB.

@@ -1,6 +1,7 @@
 """Land, merge and stage data as it arrives."""
 
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,16 @@ from kerbstone.models.staging import FIELDS, stage, staged_column
 from kerbstone.operators.joins import lookup, salted_lookup
 from kerbstone.operators.rows import dedup_first, union_all, union_labelled
 from kerbstone.quality.screening import REASON, first_reason
-from kerbstone.releases.lines import named_cells
+from kerbstone.releases.lines import name_array, named_cells
 from kerbstone.releases.merge import (
     PRECEDENCE,
     ReadingPlan,
     candidate_lines,
     keep_children,
     merge_lines,
+    owns_year,
 )
-from kerbstone.schema import CRASH, UNITS
+from kerbstone.schema import CRASH, UNITS, TableType
 from kerbstone.session import materialize
 from kerbstone.sources.archives import land_files, list_contents, staging_folder
 from kerbstone.sources.landing import ReleaseTables
@@ -35,6 +37,8 @@ MALFORMED_UNIT_LINES = "live_malformed_unit_lines"
 STAGED_UNITS = "live_staged_units"
 UNIT_QUARANTINE = "live_unit_quarantine"
 
+_ID_AND_YEAR = ("report_id", "year")
+
 
 def land_downloads(downloads: DataFrame, landing: str, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each downloaded or unpacked file's newest copy in a folder, with a register of them.
@@ -100,20 +104,19 @@ def merge_units(lines: DataFrame, files: DataFrame, warehouse: Warehouse) -> Dat
     """
     plan = ReadingPlan.resolve(ReleaseTables(files, lines))
     key = [f"key_{name}" for name in plan.key(UNITS)]
-    units = candidate_lines(plan, UNITS, UNITS.columns)
-    arrivals = {"unit": units, "malformed": plan.malformed(UNITS)}
+    names = list(dict.fromkeys([*_ID_AND_YEAR, *UNITS.columns, *plan.whole_row(UNITS)]))
+    # Each branch of a stream scans the batch anew. One carries the lines, and one feeds the state.
+    branches = {"lines": _arrivals(plan, names)}
     if plan.of(CRASH).releases:
-        crashes = candidate_lines(plan, CRASH, ()).select("report_id")
-        seen = union_labelled({"crash": crashes, "unit": units.select("report_id")}, "kind")
         counts = (F.expr(f"count_if(kind = '{one}') AS {one}_lines") for one in ("crash", "unit"))
-        arrivals |= {"crash": crashes, "report": seen.groupBy("report_id").agg(*counts)}
+        branches["reports"] = _arrivals(plan, _ID_AND_YEAR).groupBy("report_id").agg(*counts)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        malformed = batch.where("kind = 'malformed'").select(arrivals["malformed"].columns)
-        warehouse.append(MALFORMED_UNIT_LINES, malformed, batch_id)
-        admitted = batch.where("kind = 'unit'").select(units.columns)
-        if "report" in arrivals:
+        arrived = _ParsedPlan(plan.source, plan.releases, parsed=batch, names=names)
+        warehouse.append(MALFORMED_UNIT_LINES, arrived.malformed(UNITS), batch_id)
+        admitted = candidate_lines(arrived, UNITS, UNITS.columns)
+        if "reports" in branches:
             admitted = _admit(admitted, batch, warehouse, batch_id)
         rows = dedup_first(admitted, plan.key(UNITS), PRECEDENCE).selectExpr(
             *(f"{name} AS {stored}" for name, stored in zip(plan.key(UNITS), key, strict=True)),
@@ -121,10 +124,49 @@ def merge_units(lines: DataFrame, files: DataFrame, warehouse: Warehouse) -> Dat
         )
         warehouse.upsert(MERGED_UNITS, rows, batch_id, key, PRECEDENCE)
 
-    changes = union_labelled(arrivals, "kind")
+    changes = union_labelled(branches, "branch")
     return each_batch_once(changes, warehouse, MERGED_UNITS, apply, "update")
 
 
+def _arrivals(plan: ReadingPlan, names: Sequence[str]) -> DataFrame:
+    """The lines of `kind` 'unit', 'malformed' (of a unit file) and 'crash' (of an owned year).
+
+    Unit lines get the named cells, of which the first two must be the report id and the year.
+    Crash lines get only those two.
+    """
+    both = replace(plan, releases=plan.of(CRASH).releases + plan.of(UNITS).releases)
+    is_unit, status = F.col("table_type") == UNITS.name, F.col("status")
+    kind = (
+        F.when(is_unit & (status == "ok"), "unit")
+        .when(is_unit & (status == "malformed"), "malformed")
+        .when((status == "ok") & owns_year(F.expr("cells[1]")), "crash")
+    )
+    return (
+        both.parse(F.when(is_unit, name_array(names)).otherwise(name_array(_ID_AND_YEAR)))
+        .withColumn("kind", kind)
+        .where("kind IS NOT NULL")
+        .selectExpr(
+            *("kind", "table_type", "status", "file_path", *PRECEDENCE),
+            "cells[0] AS report_id",
+            "if(kind = 'unit', cells, NULL) AS cells",
+            "if(kind = 'malformed', line_text, NULL) AS line_text",
+        )
+    )
+
+
+@dataclass(frozen=True, kw_only=True)
+class _ParsedPlan(ReadingPlan):
+    """A reading plan whose lines are `parsed` already, into cells with these `names`."""
+
+    parsed: DataFrame
+    names: Sequence[str]
+
+    def cells(self, table_type: TableType, names: Sequence[str]) -> DataFrame:
+        cells = ", ".join(f"cells[{self.names.index(name)}]" for name in names)
+        own = self.parsed.where(F.col("table_type") == table_type.name)
+        return own.withColumn("cells", F.expr(f"array({cells})"))
+
+
 def _admit(units: DataFrame, batch: DataFrame, warehouse: Warehouse, batch_id: int) -> DataFrame:
     """Park the units that lack a crash. Return the rest, and those that have just got one."""
     reports = materialize(

@@ -215,6 +215,46 @@ def test_a_unit_waits_for_its_crash_across_a_failure(spark, deliver, deliver_and
     assert warehouse.read(ingestion.MALFORMED_UNIT_LINES).count() == 1
 
 
+def merge_units_in_one_batch(spark, folder, warehouse, **releases):
+    """Stream each type's header and lines through the unit merge, and return the rows read."""
+    named = {f"2020_DATA_SA_{kind}.csv": texts for kind, texts in releases.items()}
+    headers = [(name, EARLY, texts[0]) for name, texts in named.items()]
+    lines = [(name, text) for name, texts in named.items() for text in texts[1:]]
+    rows = [{"line_id": n, "file_path": at, "line_text": one} for n, (at, one) in enumerate(lines)]
+    write_table(folder / "inbox/0.parquet", "release_lines", rows)
+    stream = read_inbox(spark, str(folder / "inbox"), SCHEMAS["release_lines"])
+    files = local_frame(spark, headers, SCHEMAS["release_files"])
+    query = ingestion.merge_units(stream, files, warehouse).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return sum(step.numInputRows for step in query.recentProgress)
+
+
+def test_the_unit_merge_scans_a_batch_only_for_its_lines_and_its_state(spark, tmp_path, warehouse):
+    # Made up for the test: repeated and missing ids, and empty, null and corrupted lines.
+    crashes = ["2020,a", "2020,a", "2020,", "2019,b", "2020,c,too wide", '"cut', "", None]
+    units = ["a,1,first", "a,01,repeat", "a", ",1,no id", "b,1,", "c,1,", ",,", '"broken', None]
+    read = merge_units_in_one_batch(
+        spark,
+        tmp_path,
+        warehouse,
+        Crash=["Year,REPORT_ID", *crashes],
+        Units=["REPORT_ID,Unit No.,Age", *units],
+    )
+    merged = warehouse.read(ingestion.MERGED_UNITS).select("report_id", "unit_no", "age")
+    assert_rows(merged, [("a", "1", "first"), ("a", None, None), (None, "1", "no id")])
+    assert_rows(warehouse.read(ingestion.WAITING_UNITS).select("report_id"), zip("bc"))
+    malformed = warehouse.read(ingestion.MALFORMED_UNIT_LINES)
+    assert_rows(malformed.select("line_text"), zip(['"broken', None]))
+    assert read == 2 * len(crashes + units)
+
+
+def test_streamed_units_without_keys_or_crashes_are_scanned_once(spark, tmp_path, warehouse):
+    units = ["30,x", "30,x", "30,y"]
+    read = merge_units_in_one_batch(spark, tmp_path, warehouse, Units=["Age,Note", *units])
+    assert_rows(warehouse.read(ingestion.MERGED_UNITS).select("line_id"), [(0,), (2,)])
+    assert read == len(units)
+
+
 def test_units_are_routed_once_despite_a_failure_between_the_two_tables(
     spark, deliver, deliver_and_fail, warehouse, tmp_path
 ):
